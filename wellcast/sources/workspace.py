@@ -1,0 +1,35 @@
+"""The folder that all executors share, for checkpoints and for outputs without a set place."""
+
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a single-machine session may leave it unset, and then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
+    if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        folder = tempfile.mkdtemp(prefix="wellcast-")
+    if not in_use:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
+    """The folder that the caller chose, else a new one in the shared folder."""
+    return chosen or f"{shared_folder(spark)}/wellcast/{job}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once, into a checkpoint that outlives any executor, for several readers."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
