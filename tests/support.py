@@ -1,7 +1,9 @@
 """Building small tables, and comparing results."""
 
+import io
 import math
 import uuid
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -66,6 +68,13 @@ def tuples(result, *columns):
     return sorted(map(tuple, rows), key=_sort_key)
 
 
+def physical_plan(result):
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(statement, data_dir):
     """The columns, with Spark's names for their types, and the rows that DuckDB computes."""
     with duckdb.connect() as connection:
@@ -102,7 +111,7 @@ def _spark_type(kind):
 def _sort_key(row):
     """Doubles may differ in their last digits, so they only decide when all else is equal."""
     exact = [(0,) if value is None or isinstance(value, float) else (1, value) for value in row]
-    return exact, [value for value in row if isinstance(value, float)]
+    return exact, [value if isinstance(value, float) else -math.inf for value in row]
 
 
 def _is_close(left, right):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wellcast.functions.csv_text import header_names, record_fields, typed_value, unless_missing
 from wellcast.functions.rules import broken_constraint
+from wellcast.operators.ordering import number_rows
 from wellcast.operators.skew import lookup
 from wellcast.schema import SOURCE_COLUMNS, SOURCE_TYPES, TRAINING_COLUMNS
 from wellcast.sources.workspace import materialize
@@ -85,9 +86,11 @@ def check_records(lines: DataFrame) -> DataFrame:
     return materialize(checked.select(*LINE_KEY, "reason", refused_text, *SOURCE_COLUMNS))
 
 
-def accepted_records(checked: DataFrame) -> DataFrame:
-    """The filings among checked records, each with the line that it came from."""
-    return checked.where(F.col("reason").isNull()).select(*LINE_KEY, *SOURCE_COLUMNS)
+def accepted_records(checked: DataFrame, first_id: int = 1) -> DataFrame:
+    """The filings among checked records, numbered without gaps by the line that they came from."""
+    accepted = checked.where(F.col("reason").isNull()).select(*LINE_KEY, *SOURCE_COLUMNS)
+    load_number = (F.col("position") + (first_id - 1)).alias("registro_id")
+    return number_rows(accepted, LINE_KEY, "position").select(load_number, *accepted.columns)
 
 
 def rejected_records(checked: DataFrame) -> DataFrame:

@@ -21,38 +21,8 @@ def parse_calls(requests: DataFrame) -> DataFrame:
     A call without items has the ``reason`` (``no_payload``, ``broken_json`` or ``wrong_shape``)
     and keeps its ``payload``. Keys are matched exactly; of a repeated key the last counts.
     """
-    # Spark stops reading after the first JSON value. Parsing the payload as the first element of
-    # an array, whose second must turn out to be the payload's hash, exposes trailing text.
-    seal = F.xxhash64("payload").cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(","), seal, F.lit("]")))
-    is_json = holds(F.try_variant_get("sealed", "$[1]", "string") == seal)
-    body = F.col("body")
-    elements = F.when(F.col("endpoint") == BATCH_ENDPOINT, body.try_cast("array<variant>")).when(
-        is_object(body), F.array(body)
-    )
-    fields = f"struct<{', '.join(f'{name} variant' for name in FEATURES)}>"
-    objects = F.transform(elements, lambda element: element.try_cast(fields))
-    reason = (
-        F.when(F.col("payload").isNull(), "no_payload")
-        .when(body.isNull(), "broken_json")
-        .when(F.col("items").isNull(), "wrong_shape")
-    )
-    calls = (
-        requests.where(F.col("endpoint").isin(SINGLE_ENDPOINT, BATCH_ENDPOINT))
-        .withColumn("sealed", sealed)
-        .withColumn("body", F.when(is_json, F.try_variant_get("sealed", "$[0]", "variant")))
-        .withColumn("items", F.transform(objects, _typed_features))
-        .select(
-            "request_id",
-            "sent_at",
-            "endpoint",
-            "items",
-            reason.alias("reason"),
-            F.when(F.col("items").isNull(), F.col("payload")).alias("payload"),
-        )
-    )
     with session_setting(requests.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
-        return materialize(calls)
+        return materialize(_read_payloads(requests))
 
 
 def unreadable_calls(calls: DataFrame) -> DataFrame:
@@ -111,6 +81,39 @@ def responses(answers: DataFrame, refused: DataFrame) -> DataFrame:
     )
 
 
+def _read_payloads(requests: DataFrame) -> DataFrame:
+    # Spark stops reading after the first JSON value. Parsing the payload as the first element of
+    # an array, whose second must turn out to be the payload's hash, exposes trailing text.
+    seal = F.xxhash64("payload").cast("string")
+    sealed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(","), seal, F.lit("]")))
+    is_json = holds(F.try_variant_get("sealed", "$[1]", "string") == seal)
+    body = F.col("body")
+    elements = F.when(F.col("endpoint") == BATCH_ENDPOINT, body.try_cast("array<variant>")).when(
+        is_object(body), F.array(body)
+    )
+    fields = f"struct<{', '.join(f'{name} variant' for name in FEATURES)}>"
+    objects = F.transform(elements, lambda element: element.try_cast(fields))
+    reason = (
+        F.when(F.col("payload").isNull(), "no_payload")
+        .when(body.isNull(), "broken_json")
+        .when(F.col("items").isNull(), "wrong_shape")
+    )
+    return (
+        requests.where(F.col("endpoint").isin(SINGLE_ENDPOINT, BATCH_ENDPOINT))
+        .withColumn("sealed", sealed)
+        .withColumn("body", F.when(is_json, F.try_variant_get("sealed", "$[0]", "variant")))
+        .withColumn("items", F.transform(objects, _typed_features))
+        .select(
+            "request_id",
+            "sent_at",
+            "endpoint",
+            "items",
+            reason.alias("reason"),
+            F.when(F.col("items").isNull(), F.col("payload")).alias("payload"),
+        )
+    )
+
+
 def _typed_features(fields: Column) -> Column:
     return F.struct(
         whole_number(json_number(fields["mes"])).alias("mes"),

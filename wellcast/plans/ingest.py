@@ -6,17 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wellcast.functions.dates import month_start
 from wellcast.operators.csv_records import (
-    LINE_KEY,
     accepted_records,
     check_records,
     header_report,
     rejected_records,
 )
 from wellcast.operators.fingerprints import file_fingerprints, table_fingerprints
-from wellcast.operators.ordering import number_rows
 from wellcast.operators.quality import constraint_violations, fail_if_any
 from wellcast.operators.rollups import register_views
-from wellcast.schema import SOURCE_COLUMNS
 from wellcast.sources.documents import PublishedDocument
 from wellcast.sources.published import PublishedTable, publish
 from wellcast.sources.tables import read_deliveries, read_filings
@@ -41,9 +38,8 @@ def load_production_table(
         fail_if_any(rejected_records(checked), "Some records cannot be loaded")
     quarantined = publish(rejected_records(checked), f"{output_dir}/quarantine")
 
-    numbered = number_rows(accepted_records(checked), LINE_KEY, "registro_id")
     table = PublishedTable(spark, f"{output_dir}/produccion", month_start())
-    table.replace(numbered.select("registro_id", *LINE_KEY, *SOURCE_COLUMNS))
+    table.replace(accepted_records(checked))
     stored = table.read()
     register_views(stored)
 

@@ -1,7 +1,8 @@
 """Reading filings from CSV files."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from wellcast.functions.csv_text import unless_missing
 from wellcast.functions.numbers import is_finite, whole_number
@@ -17,8 +18,17 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Large files are read in splits, in parallel. Every record must be on one line.
     """
-    lines = spark.read.text(path, pathGlobFilter="*.csv")
-    numbered = _number_in_file_order(lines, "line_no", restart_by=["file_name"])
+    return number_lines(scan_csv_lines(spark.read, path))
+
+
+def scan_csv_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The raw lines of the ``*.csv`` files in a folder, as a table or as a stream."""
+    return _with_split(reader.text(path, pathGlobFilter="*.csv"))
+
+
+def number_lines(scanned: DataFrame) -> DataFrame:
+    """Give lines, straight from :func:`scan_csv_lines`, their position in their file."""
+    numbered = _number_in_file_order(scanned, "line_no", restart_by=["file_name"])
     return numbered.select(
         "file_name", F.col("line_no").cast("int"), F.col("value").alias("line_text")
     )
@@ -39,24 +49,22 @@ def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
             number = text.try_cast("double")
             typed = {"int": whole_number(number), "double": F.when(is_finite(number), number)}
             columns.append(typed.get(kind, text.try_cast(kind)).alias(name))
-    numbered = _number_in_file_order(records, "registro_id", restart_by=[])
+    numbered = _number_in_file_order(_with_split(records), "registro_id", restart_by=[])
     return numbered.select("registro_id", *columns)
 
 
+def _with_split(scan: DataFrame) -> DataFrame:
+    split_start = F.col("_metadata.file_block_start").alias("split_start")
+    return scan.select("*", "_metadata.file_name", split_start)
+
+
 def _number_in_file_order(scan: DataFrame, name: str, restart_by: list[str]) -> DataFrame:
     """Number the rows of a file scan from 1 as they lie in the files, without shuffling them.
 
     A split's rows get consecutive ids as they are read, so each split only needs shifting by the
     rows before it. The window runs over one row per split.
     """
-    rows = materialize(
-        scan.select(
-            "*",
-            "_metadata.file_name",
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("read_id"),
-        )
-    )
+    rows = materialize(scan.withColumn("read_id", F.monotonically_increasing_id()))
     splits = rows.groupBy(_SPLIT).agg(F.count("*").alias("size"), F.max("read_id").alias("last_id"))
     last_number = F.sum("size").over(Window.partitionBy(restart_by).orderBy(_SPLIT))
     shifts = materialize(splits.select(*_SPLIT, (last_number - F.col("last_id")).alias("shift")))

@@ -15,15 +15,12 @@ MAX_FOLDERS_PER_PERIOD = 32
 
 Check = Callable[[DataFrame], None] | None
 
-_FORMAT_OPTIONS = {
-    "csv": {
-        "header": True,
-        "escape": '"',
-        "multiLine": True,
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-    },
+# CSV keeps text exactly: padding and line breaks stay, and quoted empty text is not read as null.
+_CSV = {"header": True, "escape": '"'}
+_WRITE_OPTIONS = {
+    "csv": {**_CSV, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 }
+_READ_OPTIONS = {"csv": {**_CSV, "multiLine": True, "nullValue": "\0"}}
 
 
 @dataclass
@@ -144,13 +141,13 @@ class PublishedTable:
             self.replace_periods(self.read(crowded), crowded)
 
     def _load(self, folders: list[str], file_format: str, schema: StructType) -> DataFrame:
-        options = _FORMAT_OPTIONS.get(file_format, {})
+        options = _READ_OPTIONS.get(file_format, {})
         return self.spark.read.load(folders, file_format, schema, **options)
 
     def _write(self, rows: DataFrame, file_format: str) -> dict[str, list[str]]:
         name = f"write-{self._manifest.version + 1:010d}-{uuid.uuid4().hex[:12]}"
         target = f"{self.path}/{name}"
-        options = _FORMAT_OPTIONS.get(file_format, {})
+        options = _WRITE_OPTIONS.get(file_format, {})
         if self._period is None:
             rows.write.save(target, file_format, **options)
             return {UNDATED: [name]}

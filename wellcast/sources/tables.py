@@ -15,6 +15,11 @@ from wellcast.sources.documents import path_exists
 from wellcast.sources.published import PublishedTable
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder holds the table as Parquet."""
+    return path_exists(spark, f"{data_dir}/{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A Parquet table, read with its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
@@ -22,7 +27,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production table with the columns that it really has, so that absent ones are noticed."""
-    if path_exists(spark, f"{data_dir}/produccion.parquet"):
+    if has_table(spark, data_dir, "produccion"):
         return spark.read.parquet(f"{data_dir}/produccion.parquet")
     if (loaded := PublishedTable(spark, f"{data_dir}/produccion")).exists():
         return loaded.read().drop("file_name", "line_no")
@@ -33,6 +38,6 @@ def read_filings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered files, one row per line."""
-    if path_exists(spark, f"{data_dir}/csv_lines.parquet"):
+    if has_table(spark, data_dir, "csv_lines"):
         return read_table(spark, data_dir, "csv_lines")
     return read_csv_lines(spark, data_dir)

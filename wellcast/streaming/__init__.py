@@ -1,4 +1,4 @@
-"""Structured Streaming jobs over folders in which Parquet files keep arriving.
+"""Structured Streaming jobs over folders in which files keep arriving.
 
 A revision may come years late and must still count, so no watermark could ever expire state.
 These jobs therefore keep none in the executors. What they must remember lies in tables laid out

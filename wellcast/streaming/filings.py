@@ -15,30 +15,41 @@ from wellcast.operators.panel import (
 from wellcast.operators.quality import add_tallies, audit_months, defect_tallies
 from wellcast.operators.revisions import current_updates, effective_updates
 from wellcast.schema import FILING_KEY, LAGGED_MEASURES, LAGS, PANEL_KEY
+from wellcast.sources.csv_files import number_lines, scan_csv_lines
 from wellcast.sources.published import PublishedTable
+from wellcast.sources.tables import has_table
 from wellcast.sources.workspace import materialize, output_folder
 from wellcast.streaming.runner import Pace, run_stream, stream_table
 
+# Each batch numbers its filings within a range of its own, above all that were loaded before.
+IDS_PER_BATCH = 10**12
+
 
 def stream_ingest_csv_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Append the records of arriving CSV files to ``accepted``, or to ``quarantine`` if refused.
+    """Append the records of arriving CSV files to ``produccion``, or to ``quarantine`` if refused.
 
-    All lines of a file must arrive together. Returns each file's counts and accepted oil.
+    Files arrive whole, in the data folder itself or in its table ``csv_lines``. The output folder
+    may hold a full load already. Returns each file's counts and accepted oil.
     """
     output_dir = output_folder(spark, output_dir, "ingest-stream")
-    accepted = PublishedTable(spark, f"{output_dir}/accepted")
+    accepted = PublishedTable(spark, f"{output_dir}/produccion", month_start())
     quarantine = PublishedTable(spark, f"{output_dir}/quarantine")
     files = PublishedTable(spark, f"{output_dir}/files")
+    if has_table(spark, data_dir, "csv_lines"):
+        deliveries = stream_table(spark, data_dir, "csv_lines", pace)
+    else:
+        deliveries = scan_csv_lines(pace.reader(spark), data_dir)
 
-    def ingest(lines: DataFrame, batch_id: int) -> None:
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        lines = batch if "line_no" in batch.columns else number_lines(batch)
         checked = check_records(lines)
-        accepted.append(accepted_records(checked), batch_id)
+        accepted.append(accepted_records(checked, (batch_id + 1) * IDS_PER_BATCH), batch_id)
         quarantine.append(rejected_records(checked), batch_id)
         files.append(lines.select("file_name").distinct(), batch_id)
 
-    run_stream(stream_table(spark, data_dir, "csv_lines", pace), ingest, output_dir, pace)
+    run_stream(deliveries, ingest, output_dir, pace)
     stored = accepted.read().select("file_name", "prod_pet", F.lit(True).alias("is_stored"))
     return (
         stored.unionByName(quarantine.read().select("file_name", "reason"), True)

@@ -4,6 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from wellcast.functions.dates import week_start
 from wellcast.schema import TABLE_SCHEMAS
@@ -24,14 +25,16 @@ class Pace:
     files_per_batch: int | None = None
     every: str | None = None
 
+    def reader(self, spark: SparkSession) -> DataStreamReader:
+        """A reader of file streams that keeps to this pace."""
+        limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
+        return spark.readStream.options(**limit)
+
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
     """The files of a table as a stream with the declared schema."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if pace.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # Only as a pattern may the path name a single file as well as a folder.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return pace.reader(spark).schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def run_stream(stream: DataFrame, handle: BatchHandler, output_dir: str, pace: Pace) -> None:
