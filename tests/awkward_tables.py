@@ -90,7 +90,8 @@ def _csv_lines(draw):
         filings = [_filing(draw, MONTHS) for _ in range(25)]
         return [_csv_line(header), *(_csv_line(map(row.get, header)) for row in filings)]
 
-    numbers = ["1e3", '"1,5"', " 1", "1 ", "+2.50", ".5", "5.", "-", "inf", "1d", "NA", '"NA"', "na"]
+    numbers = ["1e3", '"1,5"', " 1", "1 ", "+2.50", ".5", "5.", "-", "inf", "1d"]
+    numbers += ["NA", '"NA"', "na"]
     wholes = ["3.0", "+3", "03", "2147483648", "0", "marzo", "null"]
     days = ["2023-02-29", "2024-02-29", "2024-2-9", "0000-01-01", "2024-02-29 ", "None"]
     quoting = ['"open', 'mid"dle', '"a"b', '""', '""""', '"a,""b"""', "x,y"]
@@ -145,7 +146,8 @@ def _bundle(draw, number):
         return value if draw.random() < 0.85 else None
 
     def group():
-        bounds = {name: draw.choice([None, 0.0, 10.0, 100.0]) for name in ("lower_lag", "upper_lag")}
+        edges = [None, 0.0, 10.0, 100.0]
+        bounds = {"lower_lag": draw.choice(edges), "upper_lag": draw.choice(edges)}
         return maybe({**bounds, "radius": maybe(float(draw.randrange(300))), "records": 100})
 
     interval = {
@@ -191,7 +193,8 @@ def _requests(draw):
     calls = [("/predict", json.dumps(item)) for item in items]
     calls += [("/predict/batch", json.dumps([feature_row(), item])) for item in items]
     calls += [(path, text) for text in texts for path in ("/predict", "/predict/batch", "/Predict")]
-    for batch in ([], [feature_row()] * 1000, [feature_row()] * 1001, [{}, *[feature_row()] * 1000]):
+    largest = [feature_row()] * 1000
+    for batch in ([], largest, [*largest, feature_row()], [{}, *largest]):
         calls.append(("/predict/batch", json.dumps(batch)))
     draw.shuffle(calls)
     return [
@@ -225,7 +228,8 @@ def _notebooks_and_reports(draw):
         for index, fragments in enumerate(outputs)
     ]
     figures = {"mae": 1.5, "rmse": 2.0, "r2": 0.25}
-    table = [{"month_no": m, "records": 30, "mae": 1.5, "rmse": 2.5, "r2": 0.75} for m in (10, 11, 12)]
+    monthly = {"records": 30, "mae": 1.5, "rmse": 2.5, "r2": 0.75}
+    table = [{"month_no": month, **monthly} for month in (10, 11, 12)]
     indexes = [None, *range(len(outputs) + 1)]
     sections = ["without_history", "with_lag1", "by_month"]
     reports = [

@@ -18,7 +18,8 @@ def test_catalog_views_serve_other_sessions_and_can_be_replaced(spark, data_dir,
 def test_wells_come_best_first(spark, data_dir):
     oil = {"a": 1.0, "b": None, "c": 3.0, "d": -1.0}
     write_table(data_dir, "produccion", loaded([filing(w, 2024, 1, x) for w, x in oil.items()]))
-    assert [row.idpozo for row in exploration.well_averages(spark, data_dir).collect()] == list("cadb")
+    wells = exploration.well_averages(spark, data_dir).collect()
+    assert [row.idpozo for row in wells] == ["c", "a", "d", "b"]
 
 
 def test_a_top_list_reads_two_columns_and_sorts_nothing_whole(spark, sample_dir):

@@ -47,7 +47,8 @@ def test_well_estimates(spark, sample_dir):
 
 def test_repeats_do_not_move_a_well_estimate(spark, awkward_dir):
     filings = read_filings(spark, awkward_dir)
-    once, twice = (estimated_wells(rows, ["cuenca"], 0.02) for rows in (filings, filings.union(filings)))
+    once = estimated_wells(filings, ["cuenca"], 0.02)
+    twice = estimated_wells(filings.union(filings), ["cuenca"], 0.02)
     assert tuples(once.drop("registros")) == tuples(twice.drop("registros"))
 
 

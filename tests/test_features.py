@@ -31,7 +31,8 @@ def test_lags_cross_the_new_year_but_no_gap(spark):
 
 
 def test_missing_columns_are_named_in_order(spark, data_dir):
-    frame(spark, [], "produccion").drop("tef", "cuenca").write.parquet(f"{data_dir}/produccion.parquet")
+    incomplete = frame(spark, [], "produccion").drop("tef", "cuenca")
+    incomplete.write.parquet(f"{data_dir}/produccion.parquet")
     with pytest.raises(DataError, match="missing: cuenca, tef$"):
         features.prepare_training_panel(spark, data_dir)
 

@@ -17,8 +17,10 @@ from wellcast.sources.tables import read_filings
 
 def test_csv_files_become_a_table_that_other_jobs_read(spark, data_dir, output_dir):
     # Made-up deliveries, with one impossible month and one word for a number.
-    Path(data_dir, "b.csv").write_text("mes,anio,idpozo,prod_pet\r\n2,2024,007,4.5\r\n13,2024,8,1\r\n")
-    Path(data_dir, "a.csv").write_text("idpozo,anio,prod_pet\n9,2023,2\n9,2023,mucho\n", "utf-8-sig")
+    windows_lines = "mes,anio,idpozo,prod_pet\r\n2,2024,007,4.5\r\n13,2024,8,1\r\n"
+    other_columns = "idpozo,anio,prod_pet\n9,2023,2\n9,2023,mucho\n"
+    Path(data_dir, "b.csv").write_text(windows_lines)
+    Path(data_dir, "a.csv").write_text(other_columns, "utf-8-sig")
     expected = [(1, "a.csv", 2, "9", None), (2, "b.csv", 2, "007", 2)]
     columns = ["registro_id", "file_name", "line_no", "idpozo", "mes"]
 
@@ -51,7 +53,9 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, data_dir)
 
 def test_an_export_may_have_line_breaks_in_its_fields(spark, data_dir):
     Path(data_dir, "produccion.csv").write_text(
-        'observaciones,mes,idpozo,tef,fecha_data\n"a ""b""\nc",3.0,01,1e1,2024-03-31\nNA,13,,inf,x\n'
+        "observaciones,mes,idpozo,tef,fecha_data\n"
+        '"a ""b""\nc",3.0,01,1e1,2024-03-31\n'
+        "NA,13,,inf,x\n"
     )
     assert tuples(read_filings(spark, data_dir)) == [
         (1, 3, "01", 10.0, 'a "b"\nc', date(2024, 3, 31)),

@@ -34,7 +34,8 @@ def open_table(spark, output_dir):
 
 def test_a_failed_write_leaves_the_previous_rows(rows, open_table):
     open_table().replace(rows(("a", JANUARY, 1)))
-    failing = rows(("b", JANUARY, 2)).repartition(2).withColumn("x", F.raise_error("key").cast("int"))
+    failure = F.raise_error("key").cast("int")
+    failing = rows(("b", JANUARY, 2)).repartition(2).withColumn("x", failure)
     with pytest.raises(PySparkException):
         open_table().replace(failing)
     assert tuples(open_table().read()) == [("a", JANUARY, 1)]
@@ -88,7 +89,7 @@ def test_an_unwritten_table_cannot_be_read(open_table):
 
 
 def test_csv_keeps_text_exactly(rows, output_dir):
-    written = rows((" padded ", JANUARY, 1), ('a,"b"\nc', None, None), ("", MARCH, 3), (None, MARCH, 4))
+    written = rows(*[(text, JANUARY, 1) for text in (" padded ", 'a,"b"\nc', "", None)])
     assert tuples(publish(written, output_dir, "csv")) == tuples(written)
 
 

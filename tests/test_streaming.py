@@ -20,14 +20,14 @@ from wellcast.sources.documents import PublishedDocument
 from wellcast.streaming import filings, filings_sql, forecasts, forecasts_sql
 
 # Each stream, its result once all has arrived, and the tables that arrive bit by bit.
-STREAMS = [
-    (filings.stream_ingest_csv_files, filings_sql.INGESTED_FILES, ["csv_lines"]),
-    (filings.stream_upsert_updates, filings_sql.CURRENT_UPDATES, ["monthly_updates"]),
-    (filings.stream_quality_monitor, analytics_sql.QUALITY_VIEW, ["produccion"]),
-    (filings.stream_lag_features, filings_sql.LAG_FEATURES, ["produccion"]),
-    (forecasts.stream_forecast_errors, forecasts_sql.MONTHLY_ERRORS, ["produccion", "forecast_log"]),
-    (forecasts.stream_category_drift, forecasts_sql.WEEKLY_LABEL_DRIFT, ["score_rows"]),
-]
+STREAMS = {
+    filings.stream_ingest_csv_files: (filings_sql.INGESTED_FILES, "csv_lines"),
+    filings.stream_upsert_updates: (filings_sql.CURRENT_UPDATES, "monthly_updates"),
+    filings.stream_quality_monitor: (analytics_sql.QUALITY_VIEW, "produccion"),
+    filings.stream_lag_features: (filings_sql.LAG_FEATURES, "produccion"),
+    forecasts.stream_forecast_errors: (forecasts_sql.MONTHLY_ERRORS, "produccion", "forecast_log"),
+    forecasts.stream_category_drift: (forecasts_sql.WEEKLY_LABEL_DRIFT, "score_rows"),
+}
 
 
 def halves(rows):
@@ -37,10 +37,11 @@ def halves(rows):
     return [[row for row in rows if (row["file_name"] < "o") == early] for early in (False, True)]
 
 
-@pytest.mark.parametrize(("job", "statement", "tables"), STREAMS, ids=[s[0].__name__ for s in STREAMS])
+@pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
 def test_a_stream_survives_a_stop_after_each_of_its_writes(
-    spark, awkward_dir, data_dir, output_dir, monkeypatch, job, statement, tables
+    spark, awkward_dir, data_dir, output_dir, monkeypatch, job
 ):
+    statement, *tables = STREAMS[job]
     deliveries = {name: halves(table_rows(awkward_dir, name)) for name in tables}
     if "produccion" not in tables:
         write_table(data_dir, "produccion", table_rows(awkward_dir, "produccion"))

@@ -90,7 +90,8 @@ def test_a_report_can_be_made_from_awkward_filings(spark, awkward_dir, output_di
 
 
 @pytest.mark.parametrize(
-    ("job", "months"), [(training.train_forecast_model, 9), (forecasting.rolling_retrain_backtest, 3)]
+    ("job", "months"),
+    [(training.train_forecast_model, 9), (forecasting.rolling_retrain_backtest, 3)],
 )
 def test_too_short_a_history_is_refused(spark, data_dir, job, months):
     filings = [filing("a", 2024, month, 1.0) for month in range(1, months + 2)]
@@ -153,14 +154,16 @@ def test_the_previous_filing_improves_forecasts(spark, sample_dir, output_dir):
     result = experiments.benchmark_history_feature(spark, sample_dir, output_dir, SMALL_FOREST)
     expected = f"""
         select registro_id, mes, prod_pet as "real",
-               if({HAS_KEY}, lag(prod_pet) over (partition by idpozo, anio order by mes, registro_id),
+               if({HAS_KEY},
+                  lag(prod_pet) over (partition by idpozo, anio order by mes, registro_id),
                   null) as prod_pet_lag1
         from produccion qualify prod_pet > 0 and mes >= 10"""
     assert_matches_sql(result.drop("without_history", "with_lag1"), expected, sample_dir)
     assert result.where("isnull(with_lag1) != isnull(prod_pet_lag1)").isEmpty()
     errors = dict(tuples(stored(spark, output_dir, "metrics"), "modelo", "mae"))
     assert errors["with_lag1"] < errors["without_history"]
-    assert {(10,), (11,), (12,)} <= set(tuples(stored(spark, output_dir, "metrics_by_month"), "mes"))
+    by_month = stored(spark, output_dir, "metrics_by_month")
+    assert {(10,), (11,), (12,)} <= set(tuples(by_month, "mes"))
     assert "prod_pet_lag1" in Bundle.load(spark, f"{output_dir}/bundle").forecaster.encoder.features
 
 
@@ -173,7 +176,8 @@ def test_recursion_feeds_forecasts_back_and_sees_nothing_later(spark, awkward_di
              on later.idpozo = origin.idpozo and later.fecha = origin.fecha + to_months(horizon)"""
     )
     assert_matches_sql(result.select("idpozo", "horizon", "real"), expected, awkward_dir)
-    origins = run_sql(from_periods("idpozo, prod_pet, fecha from periods where age = 4"), awkward_dir)[1]
+    at_origin = from_periods("idpozo, prod_pet, fecha from periods where age = 4")
+    _, origins = run_sql(at_origin, awkward_dir)
     next_lag = {well: oil for well, oil, _ in origins}
     for well, _, lag_used, forecast in tuples(result, "idpozo", "horizon", "lag_used", "predicha"):
         assert lag_used == next_lag[well]

@@ -65,7 +65,8 @@ def test_totals_follow_a_growing_feed_and_leave_other_months_alone(spark, fed_di
     restated = updates.refresh_monthly_totals(spark, fed_dir, output_dir)
 
     assert_matches_sql(restated, updates_sql.RESTATED_TOTALS, fed_dir)
-    totals = tuples(stored(spark, output_dir, "monthly_totals"), "mes", "pozos", "produccion_petroleo")
+    table = stored(spark, output_dir, "monthly_totals")
+    totals = tuples(table, "mes", "pozos", "produccion_petroleo")
     assert totals == [(1, 1, 10), (2, 1, -2), (3, 1, 30), (4, 1, 40), (5, 1, 50), (6, 2, 66)]
     assert january() == untouched != []
 
@@ -79,5 +80,5 @@ def test_a_correction_reaches_the_following_month(spark, fed_dir, output_dir):
             (date(2024, 4, 1), "inserted", 30.0),
             (date(2024, 5, 1), "inserted", 40.0),
         ]
-        table = stored(spark, output_dir, "training_rows")
-        assert tuples(table, "prod_pet", "prod_pet_lag1") == [(30, -2), (40, 30), (50, 40), (60, 50)]
+        rows = tuples(stored(spark, output_dir, "training_rows"), "prod_pet", "prod_pet_lag1")
+        assert rows == [(30, -2), (40, 30), (50, 40), (60, 50)]

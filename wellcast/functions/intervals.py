@@ -17,8 +17,8 @@ def interval_radius(interval: Column) -> Column:
         within = group["upper_lag"].isNull() | (lag <= group["upper_lag"])
         return group.isNotNull() & is_finite(lag) & above & within
 
-    group = F.get(F.filter(interval["lag_groups"], holds_lag), 0)
-    return F.when(group.isNotNull(), group["radius"]).otherwise(interval["global_radius"])
+    matching = F.coalesce(F.filter(interval["lag_groups"], holds_lag)["radius"], F.array())
+    return F.array_append(matching, interval["global_radius"])[0]
 
 
 def served_answer(interval: Column, residual_quantiles: Column) -> list[Column]:

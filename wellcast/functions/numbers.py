@@ -44,7 +44,7 @@ def bin_label(number: Column, upper_bounds: Sequence[float], labels: Sequence) -
 
 def served_volume(volume: Column) -> Column:
     """A volume as users see it: never negative, two decimals, halves to even. Null stays null."""
-    return F.bround(F.when(volume < 0, 0.0).otherwise(volume), 2)
+    return F.bround(F.when(volume <= 0, 0.0).otherwise(volume), 2)
 
 
 def random_draw(row_id: str, seed: int = SEED) -> Column:

@@ -87,7 +87,6 @@ class Boosting:
                 minInstancesPerNode=self.min_leaf,
                 lossType="squared",
                 maxBins=MAX_BINS,
-                checkpointInterval=5,
                 seed=self.seed,
             )
         ]

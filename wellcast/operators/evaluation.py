@@ -20,6 +20,7 @@ from wellcast.schema import FILING_KEY
 from wellcast.sources.workspace import materialize
 
 BASELINES = ["persistencia", "media"]
+MAX_PUSHED_YEARS = 100
 
 # Models with equal validation errors are preferred in this order, and then by name.
 PREFERRED_MODELS = ["random_forest", "hist_gradient_boosting"]
@@ -36,7 +37,13 @@ def filed_oil(filings: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
 
 
 def forecast_pairs(log: DataFrame, filings: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
-    """Every finite logged forecast whose month has since been filed with non-negative oil."""
+    """Every finite logged forecast whose month has since been filed with non-negative oil.
+
+    Forecasts cover few of the years on file, so those years are pushed down to the filings' scan.
+    """
+    years = [row.anio for row in log.select("anio").distinct().take(MAX_PUSHED_YEARS + 1)]
+    if len(years) <= MAX_PUSHED_YEARS:
+        filings = filings.where(F.col("anio").isin(years))
     forecasts = log.where(is_finite("predicha") & F.col("idpozo").isNotNull())
     reals = filed_oil(filings, labels).withColumnRenamed("prod_pet", "real")
     return salted_join(forecasts, reals.where(F.col("real") >= 0), FILING_KEY, "forecast_id")

@@ -1,4 +1,4 @@
-"""SHA-256 fingerprints of delivered files and of stored filings."""
+"""Fingerprints of delivered files and of stored filings."""
 
 import hashlib
 from collections.abc import Iterator
@@ -6,9 +6,10 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wellcast.functions.hashing import row_hash
 from wellcast.operators.skew import salted_join
 from wellcast.schema import SOURCE_COLUMNS
 from wellcast.sources.workspace import materialize
@@ -24,26 +25,20 @@ def file_fingerprints(lines: DataFrame) -> DataFrame:
     return copies.select("file_name", "line_count", "byte_count", "sha256", "first_copy")
 
 
-def row_digest(columns: list[Column | str]) -> Column:
-    """SHA-256, in hex, of a row's values. Null, empty text and neighbouring fields never blur."""
-    return F.sha2(F.to_json(F.struct(*columns)), 256)
-
-
 def table_fingerprints(filings: DataFrame, keys: list[str]) -> DataFrame:
     """Per group, or for the whole table without keys: ``registros`` and a ``fingerprint``.
 
-    Row digests are added up in four 64-bit words, without overflow. Addition ignores order and
-    layout and combines before the shuffle; unlike XOR, it doesn't let two equal rows cancel.
+    The fingerprint is the SHA-256 of the group's key, its size and the sums of its row hashes.
+    Addition ignores order and layout and combines before the shuffle; unlike XOR, it doesn't let
+    two equal rows cancel.
     """
     present = [name for name in SOURCE_COLUMNS if name in filings.columns]
-    words = [F.conv(F.substring("digest", start, 16), 16, 10) for start in (1, 17, 33, 49)]
-    sums = F.array(*[F.sum(word.cast("decimal(28, 0)")) for word in words])
-    return (
-        filings.select(*keys, row_digest(present).alias("digest"))
-        .groupBy(keys)
-        .agg(F.count("*").alias("registros"), sums.alias("sums"))
-        .select(*keys, "registros", row_digest([*keys, "registros", "sums"]).alias("fingerprint"))
+    sums = [F.sum(word.cast("decimal(28, 0)")) for word in row_hash(present)]
+    totals = filings.groupBy(keys).agg(
+        F.count("*").alias("registros"), F.array(*sums).alias("sums")
     )
+    fingerprint = F.sha2(F.to_json(F.struct("*")), 256)
+    return totals.select(*keys, "registros", fingerprint.alias("fingerprint"))
 
 
 def _text_blocks(lines: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellcast.functions.dates import month_number
+from wellcast.functions.hashing import row_hash
 from wellcast.operators.ordering import top_rows, with_previous
 from wellcast.operators.quantiles import exact_quantiles
 
@@ -14,11 +15,11 @@ ENTITIES = {"wells": "idpozo", "companies": "empresa", "provinces": "provincia",
 def overview(filings: DataFrame) -> DataFrame:
     """One row: size, fully repeated rows, distinct entities and the month numbers that occur.
 
-    Each distinct count is an aggregation of its own over just the columns that it needs. Their
-    one-row results are stacked and folded into one.
+    Repeats are found by shuffling row hashes in place of rows. Each distinct count is an
+    aggregation of its own over a single column; the one-row results are stacked and folded.
     """
     source = filings.drop("registro_id")
-    copies = source.groupBy(source.columns).count()
+    copies = source.groupBy(row_hash(source.columns)).count()
     figures = copies.agg(
         F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"),
         F.lit(len(source.columns)).alias("column_count"),

@@ -4,34 +4,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellcast.functions.rules import has_full_key
+from wellcast.operators.skew import lookup
 from wellcast.schema import FEED_ORDER, FILING_KEY
+from wellcast.sources.workspace import materialize
 
 VOLUMES = ["prod_pet", "prod_gas", "prod_agua"]
 
 
-def latest_versions(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Per key, the whole row that sorts last by ``order``, and the key's number of ``versions``.
+def latest_rows(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Per key, the whole row that sorts last by ``order``. Nulls sort first.
 
-    Nulls sort first. Each task keeps only its own latest row, so copies are never shuffled.
+    Each task keeps only its own latest row, so copies are never shuffled.
     """
     others = [name for name in rows.columns if name not in keys]
-    latest = F.max_by(F.struct(*others), F.struct(*order))
-    return (
-        rows.groupBy(keys)
-        .agg(latest.alias("latest"), F.count("*").alias("versions"))
-        .select(*keys, "latest.*", "versions")
-        .select(*rows.columns, "versions")
-    )
-
-
-def latest_rows(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Per key, the whole row that sorts last by ``order``."""
-    return latest_versions(rows, keys, order).drop("versions")
+    latest = F.max_by(F.struct(*others), F.struct(*order)).alias("latest")
+    return rows.groupBy(keys).agg(latest).select(*keys, "latest.*").select(rows.columns)
 
 
 def current_filings(filings: DataFrame) -> DataFrame:
-    """The last loaded filing of each well and month, with its number of ``versions``."""
-    return latest_versions(filings.where(has_full_key()), FILING_KEY, ["registro_id"])
+    """The last loaded filing of each well and month, with its number of ``versions``.
+
+    Few well-months are ever revised. They are found from the key columns alone and then looked
+    up, which spares the wide rows a sort and, while the revised keys are few, a shuffle.
+    """
+    keyed = filings.where(has_full_key())
+    revised = (
+        keyed.groupBy(FILING_KEY)
+        .agg(F.max("registro_id").alias("last_id"), F.count("*").alias("versions"))
+        .where(F.col("versions") > 1)
+    )
+    return (
+        lookup(keyed, materialize(revised), FILING_KEY, spread_by="registro_id", how="left")
+        .where(F.col("last_id").isNull() | (F.col("last_id") == F.col("registro_id")))
+        .select(*filings.columns, F.coalesce("versions", F.lit(1)).alias("versions"))
+    )
 
 
 def current_updates(feed: DataFrame) -> DataFrame:

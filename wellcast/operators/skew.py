@@ -55,6 +55,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (size or 0) <= BROADCAST_BYTES
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A stored or materialized table, marked for broadcast if it measures small enough."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: list[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:

@@ -36,12 +36,12 @@ OVERVIEW = f"""
 COLUMN_PROFILE = _column_profile(SOURCE_COLUMNS, "true")
 MODEL_INPUT_PROFILE = _column_profile(["mes", *LAGGED_MEASURES, *LABELS], "prod_pet > 0")
 
+_ONE_VOLUME = f"select '{{0}}' as measure, {_STATISTICS} from volumes"
+
 VOLUME_STATISTICS = f"""
-    with volumes as (select *, if(prod_pet > 0, prod_pet, null) as prod_pet_positive from produccion)
-    {stacked(
-        f"select '{{0}}' as measure, {_STATISTICS} from volumes",
-        [*PROFILED_VOLUMES, "prod_pet_positive"],
-    )}"""
+    with volumes as (
+        select *, if(prod_pet > 0, prod_pet, null) as prod_pet_positive from produccion)
+    {stacked(_ONE_VOLUME, [*PROFILED_VOLUMES, "prod_pet_positive"])}"""
 
 SEASONAL_PROFILE = """
     select mes, coalesce(sum(prod_pet), 0) as produccion_petroleo,

@@ -22,7 +22,7 @@ _CITED_CELL = """
 _SUMMARY_SECTION = f"""
     select report_id, '{{0}}' as section, printed,
            [{{0}}.mae, {{0}}.rmse, {{0}}.r2] as published,
-           [regexp_extract_all(printed, '{_SUMMARY}', capture)[-1] for capture in [1, 2, 3]] as taken
+           [regexp_extract_all(printed, '{_SUMMARY}', n)[-1] for n in [1, 2, 3]] as taken
     from {_CITED_CELL}"""
 
 BUNDLE_STATUS = """

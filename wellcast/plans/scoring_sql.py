@@ -26,7 +26,8 @@ REQUEST_ITEMS = f"""
     calls as (
         select request_id, if(endpoint = '/predict', [payload::json], payload -> '$[*]') as items
         from readable
-        where (endpoint, json_type(payload)) in (('/predict', 'OBJECT'), ('/predict/batch', 'ARRAY'))),
+        where endpoint = '/predict' and json_type(payload) = 'OBJECT'
+           or endpoint = '/predict/batch' and json_type(payload) = 'ARRAY'),
     elements as (
         select request_id, generate_subscripts(items, 1)::int as item_no, unnest(items) as item
         from calls),
@@ -47,5 +48,6 @@ CALL_STATUS = f"""
                     when item_count > 1000 then 413 else 200 end as status
         from score_requests left join judged using (request_id)
         where endpoint in ('/predict', '/predict/batch'))
-    select request_id, unnest(if(status = 200, range(1, item_count + 1), [0]))::int as item_no, status
+    select request_id, unnest(if(status = 200, range(1, item_count + 1), [0]))::int as item_no,
+           status
     from calls"""

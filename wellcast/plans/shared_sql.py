@@ -1,11 +1,10 @@
 """Common table expressions and other pieces that the DuckDB statements have in common."""
 
-from wellcast.schema import LABELS, LAGGED_MEASURES, LAGS, NUMBERS, SOURCE_COLUMNS
+from wellcast.schema import LABELS, LAGGED_MEASURES, LAGS, SOURCE_COLUMNS
 
 SOURCE_LIST = ", ".join(SOURCE_COLUMNS)
 LABEL_LIST = ", ".join(LABELS)
 LAG_LIST = ", ".join(LAGS)
-NUMBER_LIST = ", ".join(NUMBERS)
 
 HAS_KEY = "idpozo is not null and anio is not null and mes is not null"
 HAS_MONTH = "anio between 1000 and 9999 and mes between 1 and 12"

@@ -60,12 +60,14 @@ def train_forecast_model(
     run = run_training(read_filings(spark, data_dir), _candidate_set(candidates), lengths)
 
     holdout = run.holdout.drop("registro_id").withColumnRenamed("modelo", "selected_model")
-    publish(holdout, f"{output_dir}/holdout_predictions", "csv")
-    scatter = scatter_sample(run.holdout, "registro_id", SCATTER_POINTS)
-    publish(scatter, f"{output_dir}/scatter", "csv")
+    concurrently(
+        spark,
+        partial(publish, holdout, f"{output_dir}/holdout_predictions", "csv"),
+        partial(_publish_scatter, run, output_dir),
+        partial(_publish_report, run, output_dir, publish_dir),
+    )
     if explain:
         _publish_attribution(run.bundle.forecaster, run.history, output_dir)
-    _publish_report(run, output_dir, publish_dir)
     run.bundle.save(spark, f"{output_dir}/bundle")
     log.info("Saved %s to %s/bundle", run.bundle.metadata["selected_model"], output_dir)
     return holdout.drop("rango_produccion")
@@ -169,6 +171,11 @@ def _pairs(forecaster: Forecaster, rows: DataFrame) -> DataFrame:
     return forecaster.predict(rows).select(*PANEL_KEY, F.col("prod_pet").alias("real"), "predicha")
 
 
+def _publish_scatter(run: TrainingRun, output_dir: str) -> None:
+    scatter = scatter_sample(run.holdout, "registro_id", SCATTER_POINTS)
+    publish(scatter, f"{output_dir}/scatter", "csv")
+
+
 def _publish_attribution(forecaster: Forecaster, history: History, output_dir: str) -> DataFrame:
     attribution = mean_attribution(forecaster, history.rows("test"), history.development())
     return publish(attribution, f"{output_dir}/attribution", "csv")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wellcast.operators.skew import broadcast_if_small
 from wellcast.sources.documents import PublishedDocument, list_names
 
 UNDATED = "undated"
@@ -125,7 +126,7 @@ class PublishedTable:
         changed = rows if deleting is None else rows.select(keys).union(deleting.select(keys))
         if periods := self.periods_of(changed):
             stored = self.read(periods)
-            untouched = stored.join(changed, keys, "left_anti")
+            untouched = stored.join(broadcast_if_small(changed.select(keys)), keys, "left_anti")
             self.replace_periods(rows.select(stored.columns).unionByName(untouched), periods)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
