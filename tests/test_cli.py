@@ -1,5 +1,7 @@
 """The command line offers every job and passes options on."""
 
+from inspect import signature
+
 import pytest
 
 from tests.support import filing, loaded, stored, tuples, write_table
@@ -8,10 +10,12 @@ from wellcast.cli import build_parser, find_jobs, main
 
 def test_every_job_explains_itself(capsys):
     parser = build_parser()
-    for name in find_jobs():
+    for name, job in find_jobs().items():
         with pytest.raises(SystemExit):
             parser.parse_args([name, "--help"])
-        assert "--data-dir" in capsys.readouterr().out
+        text = capsys.readouterr().out
+        folders = [option for option in signature(job).parameters if option.endswith("_dir")]
+        assert folders and all(f"--{option.replace('_', '-')}" in text for option in folders)
         assert name in parser.format_help()
 
 

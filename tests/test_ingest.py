@@ -5,10 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import filing, frame, loaded, stored, tuples, write_table
+from tests.support import assert_matches_sql, filing, frame, loaded, stored, tuples, write_table
 from wellcast.errors import DataError
 from wellcast.operators.fingerprints import table_fingerprints
-from wellcast.plans import analytics, ingest
+from wellcast.plans import analytics, ingest, ingest_sql
 from wellcast.session import session_setting
 from wellcast.sources.csv_files import read_csv_lines
 from wellcast.sources.documents import PublishedDocument
@@ -71,6 +71,12 @@ def test_strict_constraints_let_nulls_and_long_months_pass(spark, data_dir):
         ingest.check_constraint_violations(spark, data_dir, strict=True)
 
 
+def test_large_files_are_hashed_block_by_block(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("wellcast.operators.fingerprints.WHOLE_FILE_BYTES", 500)
+    digests = ingest.fingerprint_csv_files(spark, awkward_dir)
+    assert_matches_sql(digests, ingest_sql.FILE_FINGERPRINTS, awkward_dir)
+
+
 def test_a_fingerprint_changes_with_content_and_with_nothing_else(spark):
     one, other = filing("a", 2024, 1, 1.0, sigla="x"), filing("b", 2024, 1, 2.0)
 

@@ -3,6 +3,7 @@
 import pytest
 
 from tests.support import assert_matches_sql
+from wellcast.operators import ordering, quantiles, skew
 from wellcast.plans import (
     accuracy,
     accuracy_sql,
@@ -25,6 +26,7 @@ from wellcast.plans import (
     updates,
     updates_sql,
 )
+from wellcast.session import session_setting
 from wellcast.streaming import filings, filings_sql, forecasts, forecasts_sql
 
 STATEMENTS = {
@@ -116,3 +118,26 @@ def test_on_sample_tables(spark, sample_dir, job):
 @every_job
 def test_on_awkward_tables(spark, awkward_dir, job):
     assert_matches_sql(job(spark, awkward_dir), STATEMENTS[job], awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        ingest.load_production_table,
+        updates.merge_monthly_updates,
+        analytics.basin_ranking,
+        exploration.naive_lag_audit,
+        features.encode_ordinal,
+        accuracy.metrics_new_vs_known,
+        intervals.calibrate_intervals,
+        governance.audit_published_metrics,
+    ],
+)
+def test_on_the_paths_that_large_tables_take(spark, awkward_dir, monkeypatch, job):
+    limits = {"BROADCAST_BYTES": 0, "HOT_KEY_ROWS": 3, "PIECE_ROWS": 2, "PROBE_FRACTION": 1.0}
+    for name, value in {**limits, "MAX_HOT_KEYS": 10}.items():
+        monkeypatch.setattr(skew, name, value)
+    monkeypatch.setattr(ordering, "ONE_TASK_ROWS", 3)
+    monkeypatch.setattr(quantiles, "CELLS_PER_PASS", 500)
+    with session_setting(spark, "spark.sql.ansi.enabled", "false"):
+        assert_matches_sql(job(spark, awkward_dir), STATEMENTS[job], awkward_dir)

@@ -44,6 +44,7 @@ def test_top_rows_are_all_rows_when_there_are_fewer(spark):
 def test_predecessors_cross_the_blocks_of_hot_keys(spark, monkeypatch):
     monkeypatch.setattr(ordering, "ONE_TASK_ROWS", 16)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 100)
+    monkeypatch.setattr(skew, "PIECE_ROWS", 10)
     monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
     draw = random.Random(1)
     keys = ["hot", "hot", "warm", *(f"cold{n}" for n in range(20))]
@@ -57,6 +58,7 @@ def test_predecessors_cross_the_blocks_of_hot_keys(spark, monkeypatch):
         last[row["key"]] = row["x"]
 
     table = frame(spark, rows, "id int, key string, x int").repartition(5)
-    assert skew.find_hot_keys(table, ["key"]) is not None
+    hot = table.where(skew.hot_key_pieces(table, ["key"]) > 1)
+    assert set(tuples(hot, "key")) == {("hot",), ("warm",)}
     result = with_previous(table, ["key"], ["id"], F.col("x"), "previous")
     assert tuples(result, "id", "previous") == expected

@@ -13,7 +13,7 @@ from wellcast.errors import ConcurrentWriteError
 from wellcast.sources import published
 from wellcast.sources.documents import PublishedDocument
 from wellcast.sources.published import PublishedTable, publish
-from wellcast.sources.workspace import shared_folder
+from wellcast.workspace import shared_folder
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
 

@@ -26,7 +26,7 @@ def as_frame(spark, groups):
     return frame(spark, rows, "name string, x double")
 
 
-@pytest.mark.parametrize("cells_per_pass", [32, quantiles.CELLS_PER_PASS])
+@pytest.mark.parametrize("cells_per_pass", [32, 5000, quantiles.CELLS_PER_PASS])
 def test_deciles_are_exact_however_many_passes_they_take(spark, monkeypatch, cells_per_pass):
     monkeypatch.setattr(quantiles, "CELLS_PER_PASS", cells_per_pass)
     found = quantiles.exact_quantiles(as_frame(spark, GROUPS), ["name"], F.col("x"), 10).collect()

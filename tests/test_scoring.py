@@ -10,8 +10,9 @@ from tests.support import assert_matches_sql, feature_row, frame, stored, tuples
 from wellcast.errors import BundleError
 from wellcast.functions.intervals import ANSWER_COLUMNS
 from wellcast.models.bundle import Bundle
-from wellcast.plans import forecasting, scoring, scoring_sql
+from wellcast.plans import forecasting, governance, scoring, scoring_sql
 from wellcast.plans.shared_sql import PREPARED
+from wellcast.schema import FEATURES
 from wellcast.sources.published import PublishedTable
 from wellcast.streaming.forecasts import stream_score_rows
 from wellcast.streaming.runner import Pace
@@ -41,6 +42,13 @@ def test_scoring_never_trains(spark, awkward_dir, output_dir):
         scoring.score_feature_rows(spark, awkward_dir, output_dir)
 
 
+def test_the_served_bundle_tells_its_lineage(spark, bundle_dir):
+    [served] = governance.bundle_history(spark, bundle_dir).collect()
+    assert (served.bundle_id, served.features) == (1, FEATURES)
+    assert served.trained_until < served.calibration_from < served.test_from
+    assert served.prediction_interval.coverage_target == 0.9
+
+
 def test_valid_and_rejected_rows_are_written_apart(spark, awkward_dir, output_dir):
     checked = scoring.validate_score_rows(spark, awkward_dir, output_dir)
     valid, rejected = (stored(spark, output_dir, name) for name in ("valid", "quarantine"))

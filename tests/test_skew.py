@@ -43,7 +43,7 @@ def test_salting_changes_the_spread_but_not_the_rows(rows, table, how):
 
 
 def test_even_keys_are_not_hot(spark):
-    assert skew.find_hot_keys(spark.range(ROWS), ["id"]) is None
+    assert skew.hot_key_pieces(spark.range(ROWS), ["id"]) is None
 
 
 def test_lookup_broadcasts_only_what_measures_small(rows, table, monkeypatch):

@@ -1,5 +1,6 @@
 """Streams end up with the batch result, whenever rows arrive and wherever a run is cut short."""
 
+import os
 from datetime import date
 from pathlib import Path
 
@@ -79,6 +80,18 @@ def test_late_filings_and_revisions_repair_lags(spark, data_dir, output_dir):
     assert after_arrival_of(20, (2, -2.0)) == [(march, -2.0)]
 
 
+def test_a_file_counts_however_long_ago_it_was_written(spark, data_dir, output_dir):
+    folder = Path(data_dir, "produccion.parquet")
+    write_table(data_dir, "produccion", loaded([filing("a", 2024, 1, 1.0)]))
+    filings.stream_quality_monitor(spark, data_dir, output_dir)
+    known = set(folder.iterdir())
+    write_table(data_dir, "produccion", loaded([filing("b", 2024, 1, 1.0)], first_id=2))
+    [late] = set(folder.iterdir()) - known
+    os.utime(late, (1e9, 1e9))
+    audit = filings.stream_quality_monitor(spark, data_dir, output_dir)
+    assert tuples(audit, "cantidad_pozos") == [(2,)]
+
+
 def test_rejected_updates_are_quarantined_with_their_reason(spark, awkward_dir, output_dir):
     filings.stream_upsert_updates(spark, awkward_dir, output_dir)
     expected = """

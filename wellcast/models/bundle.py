@@ -5,13 +5,14 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wellcast.errors import BundleError
 from wellcast.functions.intervals import interval_radius, served_answer
 from wellcast.functions.literals import typed_literal
 from wellcast.models.forecaster import Forecaster
 from wellcast.operators.registry import BUNDLE_VERSION, REQUIRED_FIELDS
-from wellcast.schema import INTERVAL_TYPE, RESIDUAL_QUANTILES_TYPE
+from wellcast.schema import INTERVAL_TYPE, RESIDUAL_QUANTILES_TYPE, TABLE_SCHEMAS
 from wellcast.sources.documents import PublishedDocument
 
 
@@ -77,3 +78,12 @@ class Bundle:
 def manifest_of(spark: SparkSession, path: str) -> PublishedDocument:
     """The manifest of the bundle at ``path``: its lineage, readable without loading the model."""
     return PublishedDocument(spark, f"{path}/manifest")
+
+
+def read_manifests(spark: SparkSession, path: str) -> DataFrame:
+    """Every version of the bundle at ``path`` as a row of the model registry, numbered from 1."""
+    reader = spark.read.schema(TABLE_SCHEMAS["model_bundles"])
+    version = F.substring_index("_metadata.file_name", ".", 1).cast("long")
+    return reader.json(manifest_of(spark, path).folder, multiLine=True).withColumns(
+        {"bundle_id": version, "is_bare": F.lit(False), "can_predict": F.lit(True)}
+    )

@@ -9,12 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellcast.functions.literals import typed_literal
-from wellcast.operators.encoding import (
-    declare_categories,
-    label_counts,
-    medians,
-    with_indicator_vector,
-)
+from wellcast.operators.encoding import declare_categories, label_counts, with_indicator_vector
 from wellcast.session import concurrently
 
 MAX_LABELS = 255
@@ -41,13 +36,14 @@ class FeatureEncoder:
     @classmethod
     def fit(cls, rows: DataFrame, numbers: list[str], labels: list[str]) -> "FeatureEncoder":
         """Learn from stored or materialized rows. What is collected has a fixed greatest size."""
-        middles, cuts, frequent = concurrently(
+        sketches, frequent = concurrently(
             rows.sparkSession,
-            lambda: medians(rows, numbers),
-            lambda: _tail_cuts(rows, numbers),
+            lambda: _sketch_numbers(rows, numbers),
             lambda: _frequent_labels(rows, labels),
         )
-        return cls({name: middles.get(name, 0.0) for name in numbers}, cuts, frequent)
+        medians = {name: median for name, (median, *_) in sketches.items()}
+        cuts = {name: _midpoints(grid) for name, (_, *grid) in sketches.items()}
+        return cls(medians, cuts, frequent)
 
     @property
     def features(self) -> list[str]:
@@ -101,15 +97,17 @@ class FeatureEncoder:
         return rows.withColumns(codes)
 
 
-def _tail_cuts(rows: DataFrame, numbers: list[str]) -> dict[str, list[float]]:
-    shares = [1 - (1 - step / GRID_STEPS) ** 2 for step in range(GRID_STEPS + 1)]
-    percentages = F.lit(np.array(shares))
-    grids = rows.agg(*[F.percentile_approx(name, percentages) for name in numbers]).first()
-    cuts = {}
-    for name, grid in zip(numbers, grids):
-        neighbours = pairwise(sorted(set(grid or [])))
-        cuts[name] = sorted({(low + high) / 2 for low, high in neighbours}) or [0.0]
-    return cuts
+def _sketch_numbers(rows: DataFrame, numbers: list[str]) -> dict[str, list[float]]:
+    """Each number's median followed by its grid of quantiles, to a ten-thousandth of the ranks."""
+    grid = 1 - np.linspace(1, 0, GRID_STEPS + 1) ** 2
+    shares = F.lit(np.array([0.5, *grid]))
+    sketches = [F.percentile_approx(F.col(name).cast("double"), shares) for name in numbers]
+    return {name: found or [0.0] for name, found in zip(numbers, rows.agg(*sketches).first())}
+
+
+def _midpoints(values: list[float]) -> list[float]:
+    """Thresholds between the distinct values; at least one, as MLlib demands two bins."""
+    return sorted({(low + high) / 2 for low, high in pairwise(sorted(set(values)))}) or [0.0]
 
 
 def _frequent_labels(rows: DataFrame, features: list[str]) -> dict[str, list[str]]:

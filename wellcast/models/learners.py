@@ -103,7 +103,7 @@ STANDARD_BOOSTING = Boosting(trees=200, depth=5, rate=0.1, min_leaf=20)
 DEEP_BOOSTING = Boosting(trees=300, depth=8, rate=0.05)
 
 # Close to the full models in accuracy at a fraction of their cost, for jobs that refit often.
-COMPACT_FOREST = Forest(trees=20, depth=8, min_leaf=5)
+COMPACT_FOREST = Forest(trees=12, depth=8, min_leaf=5)
 COMPACT_BOOSTING = Boosting(trees=10, depth=6, rate=0.3, min_leaf=5)
 
 # The sets of models that a training run can choose from. Of equally good ones the first wins.

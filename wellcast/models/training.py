@@ -23,7 +23,7 @@ from wellcast.operators.panel import prepare
 from wellcast.operators.splits import Cutoffs, PeriodLengths, find_cutoffs, holdout_wells
 from wellcast.schema import PANEL_KEY
 from wellcast.session import concurrently
-from wellcast.sources.workspace import materialize
+from wellcast.workspace import materialize
 
 _WELL_MONTH = [*PANEL_KEY, "provincia", "cuenca"]
 

@@ -16,7 +16,7 @@ from wellcast.functions.numbers import is_finite
 from wellcast.operators.ordering import rank_rows
 from wellcast.operators.quantiles import exact_quantiles, order_statistics
 from wellcast.operators.skew import lookup
-from wellcast.sources.workspace import materialize
+from wellcast.workspace import materialize
 
 COVERAGE = 0.9
 METHOD = "conformal_by_lag_group"

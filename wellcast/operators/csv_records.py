@@ -15,7 +15,7 @@ from wellcast.functions.rules import broken_constraint
 from wellcast.operators.ordering import number_rows
 from wellcast.operators.skew import lookup
 from wellcast.schema import SOURCE_COLUMNS, SOURCE_TYPES, TRAINING_COLUMNS
-from wellcast.sources.workspace import materialize
+from wellcast.workspace import materialize
 
 LINE_KEY = ["file_name", "line_no"]
 

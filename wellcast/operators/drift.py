@@ -10,7 +10,7 @@ from wellcast.functions.literals import typed_literal
 from wellcast.functions.numbers import is_finite
 from wellcast.operators.encoding import label_counts
 from wellcast.operators.quantiles import exact_quantiles
-from wellcast.sources.workspace import materialize
+from wellcast.workspace import materialize
 
 # The share that an empty bin is taken to have, which keeps the logarithm finite.
 LEAST_SHARE = 1e-6

@@ -17,7 +17,7 @@ from wellcast.operators.quantiles import order_statistics
 from wellcast.operators.skew import lookup, salted_join
 from wellcast.operators.splits import Cutoffs, PeriodLengths, well_status
 from wellcast.schema import FILING_KEY
-from wellcast.sources.workspace import materialize
+from wellcast.workspace import materialize
 
 BASELINES = ["persistencia", "media"]
 MAX_PUSHED_YEARS = 100

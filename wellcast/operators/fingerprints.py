@@ -6,20 +6,37 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellcast.functions.hashing import row_hash
-from wellcast.operators.skew import salted_join
+from wellcast.operators.skew import lookup, salted_join
 from wellcast.schema import SOURCE_COLUMNS
-from wellcast.sources.workspace import materialize
+from wellcast.workspace import materialize
 
+WHOLE_FILE_BYTES = 2 * 2**20
 LINES_PER_BLOCK = 64
 
 
 def file_fingerprints(lines: DataFrame) -> DataFrame:
-    """Per file: its lines, bytes, SHA-256 and the first name under which that content came."""
-    files = materialize(_hash_blocks(_text_blocks(lines)))
+    """Per file: its lines, bytes, SHA-256 and the first name under which that content came.
+
+    A file that measures small is put together and hashed by Spark; a larger one is streamed.
+    """
+    sizes = materialize(
+        lines.groupBy("file_name").agg(
+            F.count("*").alias("line_count"),
+            F.sum(F.octet_length("line_text") + 1).alias("byte_count"),
+        )
+    )
+    is_small = F.col("byte_count") <= WHOLE_FILE_BYTES
+    sized = lookup(lines, sizes, ["file_name"], spread_by="line_no")
+    whole_digest = F.sha2(_joined_lines(), 256).alias("sha256")
+    digests = sized.where(is_small).groupBy("file_name").agg(whole_digest)
+    if not sizes.where(~is_small).isEmpty():
+        digests = digests.unionByName(_streamed_digests(sized.where(~is_small)))
+
+    files = materialize(sizes.join(digests, "file_name"))
     originals = files.groupBy("sha256").agg(F.min("file_name").alias("first_copy"))
     copies = salted_join(files, originals, ["sha256"], spread_by="file_name")
     return copies.select("file_name", "line_count", "byte_count", "sha256", "first_copy")
@@ -41,33 +58,31 @@ def table_fingerprints(filings: DataFrame, keys: list[str]) -> DataFrame:
     return totals.select(*keys, "registros", fingerprint.alias("fingerprint"))
 
 
-def _text_blocks(lines: DataFrame) -> DataFrame:
-    """Runs of neighbouring lines as bytes. Line numbers are unique, which bounds a block."""
+def _joined_lines() -> Column:
+    """A bounded group's lines in order, each with its line feed, as bytes."""
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
-    content = F.concat(F.array_join(in_order, "\n"), F.lit("\n")).cast("binary")
-    block = F.floor(F.col("line_no") / LINES_PER_BLOCK).alias("block")
-    return lines.groupBy("file_name", block).agg(
-        F.count("*").alias("lines"), content.alias("content")
-    )
+    return F.concat(F.array_join(in_order, "\n"), F.lit("\n")).cast("binary")
 
 
-def _hash_blocks(blocks: DataFrame) -> DataFrame:
-    """Feed each file's blocks to SHA-256 in order.
+def _streamed_digests(lines: DataFrame) -> DataFrame:
+    """The SHA-256 of files of any size.
 
-    The algorithm is sequential, so one task has to see a whole file. It only streams blocks that
-    were assembled in parallel, and never holds the file, as Spark's ``sha2`` would need to.
+    The algorithm is sequential, so one task has to see a whole file. It never holds the file,
+    though: blocks of neighbouring lines are assembled in parallel and fed to it one by one.
     """
 
     def hash_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sorted_blocks = (block for batch in batches for block in batch.to_pylist())
         for name, file_blocks in groupby(sorted_blocks, itemgetter("file_name")):
-            digest, file = hashlib.sha256(), {"file_name": name, "line_count": 0, "byte_count": 0}
+            digest = hashlib.sha256()
             for block in file_blocks:
                 digest.update(block["content"])
-                file["line_count"] += block["lines"]
-                file["byte_count"] += len(block["content"])
-            yield pa.RecordBatch.from_pylist([{**file, "sha256": digest.hexdigest()}])
-
-    schema = "file_name string, line_count bigint, byte_count bigint, sha256 string"
-    by_file = blocks.repartition("file_name").sortWithinPartitions("file_name", "block")
-    return by_file.mapInArrow(hash_files, schema)
+            yield pa.RecordBatch.from_pylist([{"file_name": name, "sha256": digest.hexdigest()}])
+
+    return (
+        lines.groupBy("file_name", F.floor(F.col("line_no") / LINES_PER_BLOCK).alias("block"))
+        .agg(_joined_lines().alias("content"))
+        .repartition("file_name")
+        .sortWithinPartitions("file_name", "block")
+        .mapInArrow(hash_files, "file_name string, sha256 string")
+    )

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellcast.functions.literals import typed_literal
-from wellcast.operators.skew import find_hot_keys
-from wellcast.sources.workspace import materialize
+from wellcast.operators.skew import has_at_most, hot_key_pieces
+from wellcast.workspace import materialize
 
 ONE_TASK_ROWS = 20_000
 
@@ -47,7 +47,7 @@ def rank_rows(rows: DataFrame, **orders: Order) -> DataFrame:
     A summary that counts as small is ranked in one task, a larger one by :func:`number_rows`.
     """
     ranked = materialize(rows)
-    is_small = ranked.count() <= ONE_TASK_ROWS
+    is_small = has_at_most(ranked, ONE_TASK_ROWS)
     for name, order in orders.items():
         if is_small:
             ranked = _number_few_rows(ranked, order, name)
@@ -71,10 +71,11 @@ def with_previous(
     before, so that blocks can be worked on apart.
     """
     previous = F.lag(value).over(Window.partitionBy(keys).orderBy(order))
-    is_hot = find_hot_keys(rows, keys)
-    if is_hot is None:
+    pieces = hot_key_pieces(rows, keys)
+    if pieces is None:
         return rows.withColumn(name, previous)
 
+    is_hot = pieces > 1
     own_block = F.floor(F.col("_position") / ONE_TASK_ROWS)
     successor_block = F.floor((F.col("_position") + 1) / ONE_TASK_ROWS)
     block = Window.partitionBy(*keys, "_block").orderBy("_position")

@@ -16,7 +16,7 @@ from wellcast.operators.quality import fail_if_any
 from wellcast.operators.revisions import latest_rows
 from wellcast.operators.skew import salted_join
 from wellcast.schema import LABELS, LAGGED_MEASURES, LAGS, PANEL_KEY, TRAINING_COLUMNS
-from wellcast.sources.workspace import materialize
+from wellcast.workspace import materialize
 
 PANEL_VALUES = [*LAGGED_MEASURES, *LABELS]
 PREPARED_VALUES = ["prod_pet", *LAGS, *LABELS]

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellcast.functions.numbers import is_finite
-from wellcast.operators.skew import lookup
-from wellcast.sources.workspace import materialize
+from wellcast.operators.skew import has_at_most, lookup
+from wellcast.workspace import materialize
 
 # The first histogram has this many bands per factor of e, so all doubles fit in 91,000 bands.
 BANDS_PER_LOG_UNIT = 64
@@ -36,19 +36,21 @@ def order_statistics(
         .where(is_finite(number))
         .withColumn("band", band.cast("int"))
     )
+    are_few = has_at_most(rows, CELLS_PER_PASS)
     cells = (
-        _count_cells(values, [*keys, "band"])
+        _count_cells(values, [*keys, "value" if are_few else "band"])
         .withColumns({"n": F.sum("size").over(Window.partitionBy(keys)), "below": _below(keys)})
         .withColumn("rank", F.explode(F.array_distinct(ranks(F.col("n")))))
         .where(_holds_rank())
     )
-    while True:
+    is_settled = are_few
+    while not is_settled:
         cells = materialize(cells)
         largest = cells.where(F.col("low") < F.col("high")).agg(F.max("size")).first()[0]
         if largest is not None:
             cells = _refine(values, cells, keys)
-        if largest is None or largest <= CELLS_PER_PASS:
-            return cells.select(*keys, "n", "rank", F.col("low").alias("value"))
+        is_settled = largest is None or largest <= CELLS_PER_PASS
+    return cells.select(*keys, "n", "rank", F.col("low").alias("value"))
 
 
 def exact_quantiles(rows: DataFrame, keys: list[str], value: Column, parts: int) -> DataFrame:

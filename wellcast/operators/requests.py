@@ -8,7 +8,7 @@ from wellcast.functions.numbers import whole_number
 from wellcast.functions.rules import failed_features, holds
 from wellcast.schema import FEATURES, LABELS, LAGS
 from wellcast.session import session_setting
-from wellcast.sources.workspace import materialize
+from wellcast.workspace import materialize
 
 SINGLE_ENDPOINT, BATCH_ENDPOINT = "/predict", "/predict/batch"
 ACCEPTED, TOO_LARGE, INVALID = 200, 413, 422

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wellcast.functions.rules import has_full_key
 from wellcast.operators.skew import lookup
 from wellcast.schema import FEED_ORDER, FILING_KEY
-from wellcast.sources.workspace import materialize
+from wellcast.workspace import materialize
 
 VOLUMES = ["prod_pet", "prod_gas", "prod_agua"]
 

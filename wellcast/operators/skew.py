@@ -1,33 +1,43 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wellcast.functions.literals import typed_literal
 from wellcast.functions.numbers import SEED
 
 BROADCAST_BYTES = 32 * 2**20
 HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 2_000
 PROBE_FRACTION = 0.01
+PIECE_ROWS = 1_000
+PIECES_PER_TASK = 4
 
 
-def find_hot_keys(rows: DataFrame, keys: list[str]) -> Column | None:
-    """A test for the heaviest keys in ``rows``, or ``None`` if no key is heavy.
+def hot_key_pieces(rows: DataFrame, keys: list[str]) -> Column | None:
+    """Into how many pieces a row's key should be cut, or ``None`` if that is one for all keys.
 
-    Weights are estimated from a probe. They only decide how work is spread, never what it
-    returns: a key that is missed is processed in full by one task.
+    The heaviest keys and their weights are estimated from a probe. They only decide how work is
+    spread, never what it returns: a key that is missed is processed in full by one task.
     """
     key_hash = F.xxhash64(*[F.col(key).cast("string") for key in keys])
-    heaviest = (
+    weights = dict(
         rows.select(keys)
         .sample(PROBE_FRACTION, seed=SEED)
         .groupBy(key_hash)
-        .count()
-        .where(F.col("count") > HOT_KEY_ROWS * PROBE_FRACTION)
-        .orderBy(F.desc("count"))
+        .agg((F.count("*") / PROBE_FRACTION).alias("weight"))
+        .where(F.col("weight") > HOT_KEY_ROWS)
+        .orderBy(F.desc("weight"))
         .take(MAX_HOT_KEYS)
     )
-    return key_hash.isin([row[0] for row in heaviest]) if heaviest else None
+    if not weights:
+        return None
+    most = PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = {key: min(math.ceil(weight / PIECE_ROWS), most) for key, weight in weights.items()}
+    own_pieces = typed_literal(pieces, "map<string, int>")[key_hash.cast("string")]
+    return F.when(key_hash.isin(list(pieces)), own_pieces).otherwise(1)
 
 
 def salted_join(
@@ -35,20 +45,23 @@ def salted_join(
 ) -> DataFrame:
     """Join (``inner`` or ``left``) many rows per key to a table of any size with few per key.
 
-    The rows of a hot key are dealt over all tasks by the column ``spread_by``, and only that key's
+    The rows of a hot key are dealt into pieces by the column ``spread_by``, and only that key's
     table rows are copied to meet them. Adaptive execution cannot do this when the table comes
     straight from an aggregation, as it does throughout this library.
     """
-    is_hot = find_hot_keys(rows, keys)
-    if is_hot is None:
+    pieces = hot_key_pieces(rows, keys)
+    if pieces is None:
         return rows.join(table, keys, how)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(is_hot, 4 * tasks).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), pieces))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def has_at_most(rows: DataFrame, count: int) -> bool:
+    """Whether there are no more than ``count`` rows. Reading stops as soon as there are."""
+    return not rows.select().offset(count).take(1)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table, measured as JSON, is small enough to hand to every executor."""
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]

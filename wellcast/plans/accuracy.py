@@ -1,5 +1,7 @@
 """How good forecasts turned out to be, once the real volumes were filed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wellcast.functions.metrics import production_range
@@ -9,10 +11,10 @@ from wellcast.operators.evaluation import accuracy_by
 from wellcast.operators.panel import prepare
 from wellcast.operators.splits import find_cutoffs
 from wellcast.sources.tables import read_filings, read_table
-from wellcast.sources.workspace import materialize
+from wellcast.workspace import materialize
 
 
-def logged_pairs(spark: SparkSession, data_dir: str, *labels: str) -> DataFrame:
+def logged_pairs(spark: SparkSession, data_dir: str, labels: Sequence[str] = ()) -> DataFrame:
     """The logged forecasts beside the oil filed later, with the named labels of that filing."""
     log = read_table(spark, data_dir, "forecast_log")
     return evaluation.forecast_pairs(log, read_filings(spark, data_dir), labels)
@@ -33,7 +35,7 @@ def metrics_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's accuracy by province, basin and production range, to find where it is weak."""
-    pairs = logged_pairs(spark, data_dir, "provincia", "cuenca")
+    pairs = logged_pairs(spark, data_dir, ["provincia", "cuenca"])
     ranged = pairs.withColumn("rango_produccion", production_range())
     return evaluation.accuracy_by_segment(ranged, ["provincia", "cuenca", "rango_produccion"])
 

@@ -22,7 +22,7 @@ from wellcast.operators.rollups import (
 from wellcast.session import concurrently
 from wellcast.sources.published import PublishedTable
 from wellcast.sources.tables import read_filings
-from wellcast.sources.workspace import output_folder
+from wellcast.workspace import output_folder
 
 
 def publish_analytics_views(

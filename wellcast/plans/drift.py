@@ -8,7 +8,7 @@ from wellcast.operators.panel import prepare
 from wellcast.operators.splits import find_cutoffs
 from wellcast.schema import LABELS, LAGS, NUMBERS
 from wellcast.sources.tables import read_filings, read_table
-from wellcast.sources.workspace import materialize
+from wellcast.workspace import materialize
 
 
 def drift_numeric_psi(spark: SparkSession, data_dir: str) -> DataFrame:

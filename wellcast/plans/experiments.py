@@ -24,7 +24,7 @@ from wellcast.schema import LABELS, TRAINING_COLUMNS
 from wellcast.session import concurrently
 from wellcast.sources.published import publish
 from wellcast.sources.tables import read_filings
-from wellcast.sources.workspace import materialize, output_folder
+from wellcast.workspace import materialize, output_folder
 
 SAME_MONTH_NUMBERS = ["mes", "iny_agua", "iny_gas", "tef"]
 _MODEL_COLUMNS = ["registro_id", "prod_pet", *SAME_MONTH_NUMBERS, *LABELS]

@@ -9,7 +9,7 @@ from wellcast.operators import profiling
 from wellcast.operators.rollups import MEAN_GAS, MEAN_OIL, rollup
 from wellcast.schema import LABELS, LAGGED_MEASURES
 from wellcast.sources.tables import read_filings
-from wellcast.sources.workspace import materialize
+from wellcast.workspace import materialize
 
 log = logging.getLogger(__name__)
 

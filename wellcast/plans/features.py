@@ -16,7 +16,7 @@ from wellcast.session import concurrently
 from wellcast.sources.documents import PublishedDocument
 from wellcast.sources.published import publish
 from wellcast.sources.tables import read_filings
-from wellcast.sources.workspace import materialize, output_folder
+from wellcast.workspace import materialize, output_folder
 
 
 def prepare_training_panel(

@@ -29,7 +29,7 @@ from wellcast.schema import LAGGED_MEASURES, PANEL_KEY
 from wellcast.session import concurrently
 from wellcast.sources.published import PublishedTable, publish
 from wellcast.sources.tables import read_filings
-from wellcast.sources.workspace import materialize, output_folder
+from wellcast.workspace import materialize, output_folder
 
 
 def forecast_next_month(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellcast.models.bundle import read_manifests
 from wellcast.operators.metric_audit import audit_reports
 from wellcast.operators.quality import fail_if_any
 from wellcast.operators.registry import lineage, with_load_status
@@ -21,6 +22,12 @@ def model_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage(bundles, read_table(spark, data_dir, "forecast_log"))
 
 
+def bundle_history(spark: SparkSession, bundle_dir: str) -> DataFrame:
+    """Show the data, periods and interval of each model saved to a folder, the served one first."""
+    versions = read_manifests(spark, bundle_dir).orderBy(F.desc("bundle_id"))
+    return versions.select("bundle_id", "metadata.*", "features", "prediction_interval")
+
+
 def audit_published_metrics(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Compare each section of each published report with the notebook output that it cites.
 

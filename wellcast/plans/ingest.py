@@ -17,7 +17,7 @@ from wellcast.operators.rollups import register_views
 from wellcast.sources.documents import PublishedDocument
 from wellcast.sources.published import PublishedTable, publish
 from wellcast.sources.tables import read_deliveries, read_filings
-from wellcast.sources.workspace import output_folder
+from wellcast.workspace import output_folder
 
 log = logging.getLogger(__name__)
 

@@ -9,7 +9,7 @@ from wellcast.operators.registry import bundle_coverage, served_forecasts
 from wellcast.plans.accuracy import logged_pairs
 from wellcast.sources.published import publish
 from wellcast.sources.tables import read_filings, read_table
-from wellcast.sources.workspace import output_folder
+from wellcast.workspace import output_folder
 
 
 def calibrate_intervals(

@@ -14,7 +14,7 @@ from wellcast.operators import requests
 from wellcast.operators.quality import check_features, rejected_rows, valid_rows
 from wellcast.sources.published import publish
 from wellcast.sources.tables import read_filings, read_table
-from wellcast.sources.workspace import materialize, output_folder
+from wellcast.workspace import materialize, output_folder
 
 
 def save_serving_bundle(spark: SparkSession, data_dir: str, output_dir: str) -> str:

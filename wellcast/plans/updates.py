@@ -31,7 +31,7 @@ from wellcast.operators.revisions import (
 from wellcast.schema import FEED_ORDER, FILING_KEY, PANEL_KEY, SOURCE_COLUMNS
 from wellcast.sources.published import PublishedTable, publish
 from wellcast.sources.tables import read_filings, read_table
-from wellcast.sources.workspace import materialize, output_folder
+from wellcast.workspace import materialize, output_folder
 
 
 def duplicate_well_months(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

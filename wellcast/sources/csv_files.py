@@ -8,7 +8,7 @@ from wellcast.functions.csv_text import unless_missing
 from wellcast.functions.numbers import is_finite, whole_number
 from wellcast.operators.skew import lookup
 from wellcast.schema import SOURCE_TYPES
-from wellcast.sources.workspace import materialize
+from wellcast.workspace import materialize
 
 _SPLIT = ["file_name", "split_start"]
 

@@ -18,8 +18,8 @@ from wellcast.schema import FILING_KEY, LAGGED_MEASURES, LAGS, PANEL_KEY
 from wellcast.sources.csv_files import number_lines, scan_csv_lines
 from wellcast.sources.published import PublishedTable
 from wellcast.sources.tables import has_table
-from wellcast.sources.workspace import materialize, output_folder
 from wellcast.streaming.runner import Pace, run_stream, stream_table
+from wellcast.workspace import materialize, output_folder
 
 # Each batch numbers its filings within a range of its own, above all that were loaded before.
 IDS_PER_BATCH = 10**12

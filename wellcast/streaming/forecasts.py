@@ -14,8 +14,8 @@ from wellcast.plans.scoring import save_serving_bundle
 from wellcast.schema import FILING_KEY, LABELS
 from wellcast.sources.published import PublishedTable
 from wellcast.sources.tables import read_filings
-from wellcast.sources.workspace import output_folder
 from wellcast.streaming.runner import Pace, once_per_row, run_stream, stream_table
+from wellcast.workspace import output_folder
 
 
 def stream_score_rows(

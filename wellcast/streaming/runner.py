@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 from wellcast.functions.dates import week_start
 from wellcast.schema import TABLE_SCHEMAS
 from wellcast.sources.published import PublishedTable
-from wellcast.sources.workspace import materialize
+from wellcast.workspace import materialize
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -26,9 +26,12 @@ class Pace:
     every: str | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
-        """A reader of file streams that keeps to this pace."""
+        """A reader of file streams that keeps to this pace.
+
+        By default Spark ignores a file that was last changed a week before the newest one.
+        """
         limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
-        return spark.readStream.options(**limit)
+        return spark.readStream.options(maxFileAge="36500d", **limit)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
