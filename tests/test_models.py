@@ -4,6 +4,7 @@ Small ensembles are used throughout; they take the same code paths as the standa
 """
 
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import feature_row, frame, tuples
 from wellcast.errors import BundleError, DataError
 from wellcast.models import encoder, learners
-from wellcast.models.attribution import draw_rows, shapley_values
+from wellcast.models.attribution import draw_rows, shapley_values, typical_rows
 from wellcast.models.bundle import Bundle, manifest_of
 from wellcast.models.encoder import FeatureEncoder
 from wellcast.models.forecaster import Forecaster
@@ -57,6 +58,7 @@ def test_a_forest_beats_the_mean_on_future_months(history, forecaster):
 
 def test_missing_values_and_unseen_labels_are_scored(spark, forecaster):
     odd = [{}, feature_row(), feature_row(prod_pet_lag1=1e15), feature_row(cuenca="", mes=None)]
+    odd.append(feature_row(tef_lag1=np.nan))
     scored = forecaster.predict(frame(spark, odd, "score_rows"))
     assert np.isfinite(tuples(scored, "predicha")).tolist() == [[True]] * len(odd)
 
@@ -79,12 +81,32 @@ def test_nothing_can_be_learned_from_no_rows(history):
 
 def test_contributions_add_up_to_the_forecast_less_one_base_value(history, forecaster):
     rows, background = draw_rows(history.rows("test"), 40), history.development()
-    base = forecaster.predict(draw_rows(background, 8)).agg(F.avg("predicha")).first()[0]
-    values = shapley_values(forecaster, rows, background, walks=8)
+    base = forecaster.predict(typical_rows(background)).agg(F.avg("predicha")).first()[0]
+    values = shapley_values(forecaster, rows, background)
     totals = dict(values.groupBy("registro_id").agg(F.sum("contribution") + base).collect())
     assert totals == pytest.approx(dict(forecasts(forecaster, rows)), abs=1e-8)
 
 
+def test_contributions_of_a_known_formula(history):
+    formula = F.col("mes") * F.col("prod_pet_lag1")
+    product = SimpleNamespace(
+        encoder=SimpleNamespace(features=["mes", "cuenca", "prod_pet_lag1"]),
+        predict=lambda rows: rows.withColumn("predicha", formula),
+    )
+    explained, background = draw_rows(history.rows("test"), 1), history.development()
+    [(month, lag)] = tuples(explained, "mes", "prod_pet_lag1")
+    months, lags = np.array(tuples(typical_rows(background), "mes", "prod_pet_lag1")).T
+    values = shapley_values(product, explained, background)
+    assert dict(tuples(values, "feature", "contribution")) == pytest.approx(
+        {
+            "mes": np.mean((month - months) * (lag + lags) / 2),
+            "prod_pet_lag1": np.mean((lag - lags) * (month + months) / 2),
+            "cuenca": 0,
+        },
+        abs=1e-8,
+    )
+
+
 def test_a_reloaded_bundle_gives_the_same_forecasts(spark, history, forecaster, output_dir):
     saved = Bundle(forecaster, {"selected_model": "forest"}, {"global_radius": 3.0})
     saved.save(spark, output_dir)

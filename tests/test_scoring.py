@@ -3,6 +3,7 @@
 import json
 from datetime import datetime
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -93,7 +94,8 @@ def test_responses_list_forecasts_in_request_order(spark, data_dir, bundle_dir,
     scoring.answer_score_requests(spark, data_dir, bundle_dir, output_dir)
 
     [folder] = PublishedTable(spark, f"{output_dir}/responses").folders()
-    lines = [line for path in Path(folder).glob("*.json") for line in path.read_text().splitlines()]
+    files = Path(urlparse(folder).path).glob("*.json")
+    lines = [line for file in files for line in file.read_text().splitlines()]
     bodies = {call["request_id"]: call["body"] for call in map(json.loads, lines)}
     scored = Bundle.load(spark, bundle_dir).score(frame(spark, rows, "score_rows"))
     expected = [

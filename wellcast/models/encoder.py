@@ -76,7 +76,7 @@ class FeatureEncoder:
 
     def _with_levels(self, rows: DataFrame) -> DataFrame:
         filled = {
-            f"{name}_filled": F.coalesce(F.col(name).cast("double"), F.lit(median))
+            f"{name}_filled": F.nanvl(F.coalesce(name, F.lit(median)), F.lit(median))
             for name, median in self.medians.items()
         }
         bins = Bucketizer(

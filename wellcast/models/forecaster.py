@@ -16,7 +16,6 @@ from wellcast.session import concurrently
 from wellcast.sources.documents import PublishedDocument
 from wellcast.workspace import materialize
 
-MIN_PARTITION_ROWS = 15_000
 MAX_PARTITION_ROWS = 500_000
 
 _LEARNER_KINDS = {kind.__name__: kind for kind in (Forest, Boosting)}
@@ -42,7 +41,7 @@ class Forecaster:
         row_count = rows.count()
         if row_count == 0:
             raise DataError("There are no rows to fit a model on.")
-        partitions = _partition_count(spark, row_count, learner.depth)
+        partitions = _partition_count(spark, row_count, learner)
         encoder = FeatureEncoder.fit(rows, numbers, LABELS)
         dealt = rows.repartition(partitions, "registro_id").sortWithinPartitions("registro_id")
         target = F.log1p("prod_pet") if learner.log_target else F.col("prod_pet")
@@ -107,11 +106,7 @@ def _description(spark: SparkSession, path: str) -> PublishedDocument:
     return PublishedDocument(spark, f"{path}/forecaster")
 
 
-def _partition_count(spark: SparkSession, row_count: int, depth: int) -> int:
-    """One partition per core, unless that makes them too large to cache or too small to pay off.
-
-    Every partition keeps statistics for every node, so its rows should outnumber a tree's nodes.
-    """
-    worthwhile = row_count // max(MIN_PARTITION_ROWS, 2 ** (depth + 1))
-    parallel = min(spark.sparkContext.defaultParallelism, worthwhile)
+def _partition_count(spark: SparkSession, row_count: int, learner: Learner) -> int:
+    """One partition per core, unless that makes them too large to cache or too small to pay off."""
+    parallel = min(spark.sparkContext.defaultParallelism, row_count // learner.least_partition_rows)
     return max(2, parallel, math.ceil(row_count / MAX_PARTITION_ROWS))

@@ -38,6 +38,11 @@ class Forest:
 
     model_class: ClassVar[type] = RandomForestRegressionModel
 
+    @property
+    def least_partition_rows(self) -> int:
+        """Every partition keeps statistics for every node, so its rows should outnumber them."""
+        return max(15_000, 2 ** (self.depth + 1))
+
     def estimators(self, partitions: int) -> list[RandomForestRegressor]:
         """The forest as one or more parts whose trees add up to the whole.
 
@@ -77,6 +82,11 @@ class Boosting:
 
     model_class: ClassVar[type] = GBTRegressionModel
 
+    @property
+    def least_partition_rows(self) -> int:
+        """A task grows one level of one tree, which on fewer rows is quicker than starting it."""
+        return 30_000
+
     def estimators(self, partitions: int) -> list[GBTRegressor]:
         """Always a single part, since each tree corrects the ones before it."""
         return [

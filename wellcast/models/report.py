@@ -28,6 +28,7 @@ SEGMENT_SECTIONS = {
     "estado_pozo": "metrics_new_vs_known_wells",
 }
 MODEL_SECTIONS = {"validation": "validation_metrics_by_model", "test": "metrics_by_model"}
+COUNT_METRICS = {"registros", "month_count", "covered"}
 
 
 def report_figures(run: TrainingRun) -> DataFrame:
@@ -78,7 +79,8 @@ def report_document(run: TrainingRun, figures: DataFrame, figures_path: str) ->
         by_label = [SEGMENT_SECTIONS["provincia"], SEGMENT_SECTIONS["cuenca"]]
         figures = figures.where(~F.col("section").isin(by_label))
     for section, item, metric, value in sorted(figures.collect(), key=lambda row: row[:3]):
-        document.setdefault(section, {}).setdefault(item, {})[metric] = value
+        figure = int(value) if metric in COUNT_METRICS else value
+        document.setdefault(section, {}).setdefault(item, {})[metric] = figure
     return document
 
 

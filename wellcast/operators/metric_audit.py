@@ -11,10 +11,10 @@ MONTH_LINES = 3
 
 # A printed MAE, RMSE and R², with anything in between. Each search resumes where the last ended
 # and never backs up, so a long log with unfinished results is still read in linear time.
-_SUMMARY = r"(?sU)\G" + "".join(rf"(?>.*?{name}:\s+([0-9.]+))" for name in ("MAE", "RMSE", "R²"))
+_SUMMARY = r"(?sU)\G(?>.*?MAE:\s+([0-9.]+))(?>.*?RMSE:\s+([0-9.]+))(?>.*?R²:\s+([0-9.]+))"
 
 # A line of the table of last-quarter months: month, rows, MAE, RMSE and R².
-_MONTH_LINE = r"(?dmU)^[^\S\n]*+(1[012])\s++([0-9]++)\.0" + r"\s++([0-9.]++)" * 3 + r"[^\S\n]*+$"
+_MONTH_LINE = r"(?dmU)^[^\S\n]*(10|11|12)\s+([0-9]+)\.0\s+([0-9.]+)\s+([0-9.]+)\s+([0-9.]+)\s*$"
 
 
 def audit_reports(reports: DataFrame, cells: DataFrame) -> DataFrame:

@@ -1,7 +1,5 @@
 """Dashboard views, totals and rankings. They report on filings as filed, revisions included."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +13,10 @@ from wellcast.operators.rollups import (
     WATER,
     WELLS,
     estimated_wells,
-    reconcile_views,
-    register_views,
     rollup,
 )
-from wellcast.session import concurrently
-from wellcast.sources.published import PublishedTable
 from wellcast.sources.tables import read_filings
+from wellcast.sources.views import publish_views, reconcile_views
 from wellcast.workspace import output_folder
 
 
@@ -30,25 +25,12 @@ def publish_analytics_views(
 ) -> DataFrame:
     """Publish the eight dashboard views, and return totals to check them against the table.
 
-    Without ``database`` they are views of this session, computed when read. With it their rows
-    are stored under ``output_dir`` and the views are entered in that database of the catalog, so
-    that other sessions and dashboards read them without scanning the filings. Publishing again
-    replaces them.
+    Without ``database`` they are views of this session. With it they are stored under
+    ``output_dir`` and entered in that database of the catalog, for dashboards and other sessions.
+    Publishing again replaces them.
     """
-    filings = read_filings(spark, data_dir)
-    if database is None:
-        register_views(filings)
-        return reconcile_views(spark)
-
     output_dir = output_folder(spark, output_dir, "views")
-
-    def store_view(name: str) -> None:
-        table = PublishedTable(spark, f"{output_dir}/{name}")
-        table.replace(VIEWS[name](filings))
-        table.expose_as(f"{database}.{name}")
-
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
-    concurrently(spark, *[partial(store_view, name) for name in VIEWS])
+    publish_views(read_filings(spark, data_dir), output_dir, database)
     return reconcile_views(spark, database)
 
 
@@ -174,7 +156,7 @@ def top_provinces(spark: SparkSession, data_dir: str, count: int = 10) -> DataFr
 
 
 def approx_distinct_wells(
-    spark: SparkSession, data_dir: str, relative_error: float = 0.02
+    spark: SparkSession, data_dir: str, relative_error: float = 0.015
 ) -> DataFrame:
     """Estimate the wells of each province, basin and operator, and overall, in a single scan."""
     dimensions = ["provincia", "cuenca", "empresa"]

@@ -13,24 +13,28 @@ from wellcast.operators.csv_records import (
 )
 from wellcast.operators.fingerprints import file_fingerprints, table_fingerprints
 from wellcast.operators.quality import constraint_violations, fail_if_any
-from wellcast.operators.rollups import register_views
 from wellcast.sources.documents import PublishedDocument
 from wellcast.sources.published import PublishedTable, publish
 from wellcast.sources.tables import read_deliveries, read_filings
+from wellcast.sources.views import publish_views
 from wellcast.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
 
 def load_production_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    database: str | None = None,
 ) -> DataFrame:
     """Replace the production table with the acceptable records of the delivered files.
 
     Records are numbered by file name and line and stored by month as ``produccion``; refused ones
     go to ``quarantine`` and the counts to ``summary``. With ``strict``, one refused record fails
-    the load before anything is written. The dashboard views are pointed at the new table, and the
-    output folder can serve as the data folder of the other jobs.
+    the load before anything is written. The dashboard views are published over the new table, in
+    the catalog's ``database`` if one is named. The output folder can serve other jobs as data.
     """
     output_dir = output_folder(spark, output_dir, "load")
     checked = check_records(read_deliveries(spark, data_dir))
@@ -41,7 +45,7 @@ def load_production_table(
     table = PublishedTable(spark, f"{output_dir}/produccion", month_start())
     table.replace(accepted_records(checked))
     stored = table.read()
-    register_views(stored)
+    publish_views(stored, output_dir, database)
 
     summary = {"stored_rows": stored.count(), "quarantined_rows": quarantined.count()}
     PublishedDocument(spark, f"{output_dir}/summary").publish(summary)

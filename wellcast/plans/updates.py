@@ -15,6 +15,7 @@ from wellcast.operators.panel import (
     PREPARED_VALUES,
     build_panel,
     fail_on_repeats,
+    neighbouring_months,
     prepared_changes,
     prepared_rows,
     repeated_filings,
@@ -117,13 +118,16 @@ def refresh_training_panel(
     A correction changes its own month and, through the lags, the following one.
     """
     output_dir = output_folder(spark, output_dir, "panel-refresh")
-    panel = materialize(build_panel(read_filings(spark, data_dir)))
+    feed = usable_filings(read_table(spark, data_dir, "monthly_updates"))
+    arrivals = feed.select(*PANEL_KEY, *FEED_ORDER, *PANEL_VALUES)
+    panel = build_panel(read_filings(spark, data_dir))
     table = PublishedTable(spark, f"{output_dir}/training_rows", F.col("fecha"))
     if rebuild or not table.exists():
+        panel = materialize(panel)
         table.replace(prepared_rows(with_lags(panel)).select(*PANEL_KEY, *PREPARED_VALUES))
+    else:
+        panel = panel.where(table.in_periods(table.periods_of(neighbouring_months(arrivals))))
 
-    feed = usable_filings(read_table(spark, data_dir, "monthly_updates"))
-    arrivals = feed.select(*PANEL_KEY, *FEED_ORDER, *PANEL_VALUES)
     changes = materialize(prepared_changes(panel, arrivals, FEED_ORDER))
     current, deleted = split_changes(changes)
     table.upsert(current, PANEL_KEY, deleting=deleted)

@@ -17,6 +17,12 @@ def path_exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def absolute_path(spark: SparkSession, location: str) -> str:
+    """The location with its file system and from the root, as any other process can find it."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is absent."""
     file_system, path = _resolve(spark, folder)

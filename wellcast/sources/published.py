@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wellcast.operators.skew import broadcast_if_small
-from wellcast.sources.documents import PublishedDocument, list_names
+from wellcast.sources.documents import PublishedDocument, absolute_path, list_names
 
 UNDATED = "undated"
 MAX_FOLDERS_PER_PERIOD = 32
@@ -48,7 +48,7 @@ class PublishedTable:
 
     def __init__(self, spark: SparkSession, path: str, period: Column | None = None):
         self.spark = spark
-        self.path = path
+        self.path = absolute_path(spark, path)
         self._period = None if period is None else F.coalesce(period.cast("string"), F.lit(UNDATED))
         self._document = PublishedDocument(spark, f"{path}/_manifest")
         self._manifest = _Manifest(**(self._document.read() or {}))
@@ -89,12 +89,6 @@ class PublishedTable:
         schema = StructType.fromJson(self._manifest.schema)
         return self._load(self.folders(periods), self._manifest.file_format, schema)
 
-    def expose_as(self, view: str) -> None:
-        """Point a permanent view of the catalog at the current folders of a Parquet table."""
-        scans = [f"SELECT * FROM parquet.{_quoted(folder)}" for folder in self.folders()]
-        name = ".".join(map(_quoted, view.split(".")))
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(scans)}")
-
     def create_if_absent(self, schema: StructType) -> None:
         """Start the table empty, unless it exists."""
         if not self.exists():
@@ -175,7 +169,3 @@ def publish(
     table = PublishedTable(rows.sparkSession, path)
     table.replace(rows, file_format, check)
     return table.read()
-
-
-def _quoted(identifier: str) -> str:
-    return f"`{identifier.replace('`', '``')}`"
