@@ -38,5 +38,5 @@ def test_deciles_are_exact_however_many_passes_they_take(spark, monkeypatch, cel
 
 def test_only_finite_values_are_ranked(spark):
     rows = as_frame(spark, {"some": [nan, 3.0, None, inf, 1.0, -inf, 2.0], "none": [None, nan]})
-    found = quantiles.order_statistics(rows, ["name"], F.col("x"), lambda n: F.array(F.lit(1), n))
+    found = quantiles.order_statistics(rows, ["name"], F.col("x"), F.array(F.lit(1), "n"))
     assert tuples(found) == [("some", 3, 1, 1.0), ("some", 3, 3, 3.0)]

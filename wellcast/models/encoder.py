@@ -111,6 +111,7 @@ def _midpoints(values: list[float]) -> list[float]:
 
 
 def _frequent_labels(rows: DataFrame, features: list[str]) -> dict[str, list[str]]:
+    """Spark applies a limit on row numbers before the shuffle too, so no task gets all labels."""
     place = F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("count"), "label"))
     ranked = label_counts(rows, features).select(place.alias("place"), "feature", "label")
     frequent = sorted(ranked.where(F.col("place") <= MAX_LABELS).collect())

@@ -37,7 +37,7 @@ def conformal_rank(n: Column, coverage: float) -> Column:
 
 def conformal_radii(rows: DataFrame, keys: list[str], error: Column, coverage: float) -> DataFrame:
     """Per group, the exact ``radius`` and the number of ``records`` behind it."""
-    found = order_statistics(rows, keys, error, lambda n: F.array(conformal_rank(n, coverage)))
+    found = order_statistics(rows, keys, error, F.array(conformal_rank(F.col("n"), coverage)))
     return found.select(*keys, F.col("value").alias("radius"), F.col("n").alias("records"))
 
 

@@ -146,9 +146,8 @@ def scatter_sample(pairs: DataFrame, row_id: str, size: int, seed: int = SEED) -
     """
     columns = [row_id, "modelo", "real", "predicha"]
     drawn = materialize(pairs.select(*columns, random_draw(row_id, seed).alias("draw")))
-    thresholds = order_statistics(
-        drawn, ["modelo"], F.col("draw"), lambda n: F.array(F.least(n, F.lit(size)))
-    )
+    last_kept = F.array(F.least("n", F.lit(size)))
+    thresholds = order_statistics(drawn, ["modelo"], F.col("draw"), last_kept)
     sample = Window.partitionBy("modelo")
     return (
         lookup(drawn, materialize(thresholds), ["modelo"], spread_by=row_id)

@@ -3,12 +3,10 @@
 Spark's exact ``percentile`` gathers all distinct values of a group in one task. These functions
 find a value by counting instead: a coarse histogram tells which cell holds the wanted rank, and
 only that cell is counted again in finer cells, until it holds a single value. Every pass is a
-plain aggregation that combines before it shuffles. Two passes are enough for millions of rows and
-three or four for a trillion.
+plain aggregation that combines before it shuffles. One pass is enough for a few thousand rows, two
+for millions and three or four for a trillion. No window ever spans more than one histogram.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,13 +19,11 @@ BANDS_PER_LOG_UNIT = 64
 CELLS_PER_PASS = 50_000
 
 
-def order_statistics(
-    rows: DataFrame, keys: list[str], value: Column, ranks: Callable[[Column], Column]
-) -> DataFrame:
+def order_statistics(rows: DataFrame, keys: list[str], value: Column, ranks: Column) -> DataFrame:
     """Per group, its number of finite values ``n``, and the ``value`` at each wanted ``rank``.
 
-    ``ranks`` turns ``n`` into an array of ranks between 1 and ``n``. Keys must not be null.
-    ``rows`` is read once per pass, so it should be stored or materialized.
+    ``ranks`` is an array of ranks between 1 and ``n``, and may refer to that column. Keys must not
+    be null. ``rows`` is read once per pass, so it should be stored or materialized.
     """
     number = F.col("value")
     band = F.signum(number) * F.ceil(F.log1p(F.abs(number)) * BANDS_PER_LOG_UNIT)
@@ -40,7 +36,7 @@ def order_statistics(
     cells = (
         _count_cells(values, [*keys, "value" if are_few else "band"])
         .withColumns({"n": F.sum("size").over(Window.partitionBy(keys)), "below": _below(keys)})
-        .withColumn("rank", F.explode(F.array_distinct(ranks(F.col("n")))))
+        .withColumn("rank", F.explode(F.array_distinct(ranks)))
         .where(_holds_rank())
     )
     is_settled = are_few
@@ -73,7 +69,7 @@ def exact_quantiles(rows: DataFrame, keys: list[str], value: Column, parts: int)
 
     neighbours = F.concat(F.transform(steps, rank_below), F.transform(steps, rank_above))
     return (
-        order_statistics(rows, keys, value, lambda _: neighbours)
+        order_statistics(rows, keys, value, neighbours)
         .groupBy(*keys, "n")
         .agg(F.map_from_entries(F.collect_list(F.struct("rank", "value"))).alias("by_rank"))
         .select(*keys, "n", F.transform(steps, interpolate).alias("quantiles"))

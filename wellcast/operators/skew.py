@@ -9,9 +9,13 @@ from wellcast.functions.literals import typed_literal
 from wellcast.functions.numbers import SEED
 
 BROADCAST_BYTES = 32 * 2**20
+
+# A key is hot above this many rows. Past the heaviest ones, none holds over 0.05% of the rows.
 HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 2_000
 PROBE_FRACTION = 0.01
+
+# A hot key is cut into pieces of at least this many rows, and into a few per task at most.
 PIECE_ROWS = 1_000
 PIECES_PER_TASK = 4
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -27,13 +27,26 @@ def build_session(name: str = "wellcast", settings: dict[str, str] | None = None
 
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a SQL setting for the length of a block."""
+    """Change a SQL setting for the length of a block.
+
+    Only a block that changed the setting puts it back, so that overlapping threads leave no trace.
+    """
     previous = spark.conf.get(key)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, previous)
+        if previous != value:
+            spark.conf.set(key, previous)
+
+
+def compilable_code(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, keep generated methods small enough for the JVM to compile.
+
+    By default Spark fuses a stage over all 38 source columns into one method of more than 8,000
+    bytes, which the JVM only ever interprets. Such a stage then costs up to three times as much.
+    """
+    return session_setting(spark, "spark.sql.codegen.hugeMethodLimit", "8000")
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wellcast.operators.skew import broadcast_if_small
+from wellcast.session import compilable_code
 from wellcast.sources.documents import PublishedDocument, absolute_path, list_names
 
 UNDATED = "undated"
@@ -142,13 +143,15 @@ class PublishedTable:
     def _write(self, rows: DataFrame, file_format: str) -> dict[str, list[str]]:
         name = f"write-{self._manifest.version + 1:010d}-{uuid.uuid4().hex[:12]}"
         target = f"{self.path}/{name}"
-        options = _WRITE_OPTIONS.get(file_format, {})
+        writer = rows.write
+        if self._period is not None:
+            # Rebalancing gives a small period one file and splits a large one over many tasks.
+            dated = rows.withColumn("period", self._period).hint("rebalance", "period")
+            writer = dated.write.partitionBy("period")
+        with compilable_code(rows.sparkSession):
+            writer.save(target, file_format, **_WRITE_OPTIONS.get(file_format, {}))
         if self._period is None:
-            rows.write.save(target, file_format, **options)
             return {UNDATED: [name]}
-        # Rebalancing gives a small period one file and still splits a large one over many tasks.
-        dated = rows.withColumn("period", self._period).hint("rebalance", "period")
-        dated.write.save(target, file_format, partitionBy="period", **options)
         return {
             child.removeprefix("period="): [f"{name}/{child}"]
             for child in list_names(self.spark, target)

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wellcast.session import compilable_code
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -32,4 +34,5 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, into a checkpoint that outlives any executor, for several readers."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with compilable_code(rows.sparkSession):
+        return rows.checkpoint()
