@@ -106,3 +106,14 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize("settings", [{}, {"spark.checkpoint.dir": "hdfs:///shared"}])
+def test_a_single_machine_falls_back_only_if_no_folder_is_named(settings):
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
+    folder = shared_folder(SimpleNamespace(sparkContext=context, conf=settings))
+    assert chosen == [folder]
+    assert folder == "hdfs:///shared" if settings else Path(folder).is_dir()

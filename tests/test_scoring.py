@@ -9,11 +9,10 @@ import pytest
 
 from tests.support import assert_matches_sql, feature_row, frame, stored, tuples, write_table
 from wellcast.errors import BundleError
-from wellcast.functions.intervals import ANSWER_COLUMNS
 from wellcast.models.bundle import Bundle
 from wellcast.plans import forecasting, governance, scoring, scoring_sql
 from wellcast.plans.shared_sql import PREPARED
-from wellcast.schema import FEATURES
+from wellcast.schema import ANSWER_COLUMNS, FEATURES
 from wellcast.sources.published import PublishedTable
 from wellcast.streaming.forecasts import stream_score_rows
 from wellcast.streaming.runner import Pace

@@ -42,6 +42,11 @@ def test_salting_changes_the_spread_but_not_the_rows(rows, table, how):
     assert loads.agg(F.max("count")).first()[0] < ROWS / 5
 
 
+def test_a_table_of_unknown_size_is_not_broadcast_on_an_estimate(spark, rows, table):
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "10MB"):
+        assert "Broadcast" not in physical_plan(skew.salted_join(rows, table, ["key"], "id"))
+
+
 def test_even_keys_are_not_hot(spark):
     assert skew.hot_key_pieces(spark.range(ROWS), ["id"]) is None
 

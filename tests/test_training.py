@@ -100,6 +100,11 @@ def test_too_short_a_history_is_refused(spark, data_dir, job, months):
         job(spark, data_dir)
 
 
+def test_strict_training_refuses_unresolved_revisions(spark, awkward_dir):
+    with pytest.raises(DataError, match="more than once"):
+        training.train_forecast_model(spark, awkward_dir, strict=True)
+
+
 def test_the_forest_forecasts_the_test_period(spark, sample_dir):
     forecasts = training.fit_random_forest(spark, sample_dir, learner=SMALL_FOREST)
     expected = from_periods('idpozo, fecha, prod_pet as "real" from periods where age <= 3')

@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellcast.errors import BundleError
-from wellcast.functions.intervals import interval_radius, served_answer
+from wellcast.functions.intervals import interval_radius
 from wellcast.functions.literals import typed_literal
 from wellcast.models.forecaster import Forecaster
+from wellcast.operators.answers import with_answers
 from wellcast.operators.registry import BUNDLE_VERSION, REQUIRED_FIELDS
-from wellcast.schema import INTERVAL_TYPE, RESIDUAL_QUANTILES_TYPE, TABLE_SCHEMAS
+from wellcast.schema import ANSWER_COLUMNS, INTERVAL_TYPE, RESIDUAL_QUANTILES_TYPE, TABLE_SCHEMAS
 from wellcast.sources.documents import PublishedDocument
 
 
@@ -35,11 +36,12 @@ class Bundle:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the served ``produccion_predicha``, ``inferior`` and ``superior``. No shuffle."""
-        answer = served_answer(
+        answers = with_answers(
+            self.forecaster.predict(rows),
             typed_literal(self.prediction_interval, INTERVAL_TYPE),
             typed_literal(self.residual_quantiles, RESIDUAL_QUANTILES_TYPE),
         )
-        return self.forecaster.predict(rows).select(*rows.columns, *answer).drop("interval_kind")
+        return answers.select(*rows.columns, *ANSWER_COLUMNS)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Make this the current bundle at ``path``. The previous one serves until it is whole."""

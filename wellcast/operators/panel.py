@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from wellcast.errors import DataError
 from wellcast.functions.dates import month_start
 from wellcast.operators.quality import fail_if_any
-from wellcast.operators.revisions import latest_rows
-from wellcast.operators.skew import salted_join
+from wellcast.operators.skew import lookup
 from wellcast.schema import LABELS, LAGGED_MEASURES, LAGS, PANEL_KEY, TRAINING_COLUMNS
 from wellcast.workspace import materialize
 
@@ -98,8 +97,8 @@ def repeated_filings(filings: DataFrame) -> DataFrame:
     """Every usable filing whose well and month occur more than once, with the ``copies``."""
     usable = usable_filings(filings).select("registro_id", *PANEL_KEY, "prod_pet")
     counts = usable.groupBy(PANEL_KEY).agg(F.count("*").alias("copies"))
-    repeated = salted_join(usable, counts.where(F.col("copies") > 1), PANEL_KEY, "registro_id")
-    return repeated.select(*usable.columns, "copies")
+    repeated = materialize(counts.where(F.col("copies") > 1))
+    return lookup(usable, repeated, PANEL_KEY, "registro_id").select(*usable.columns, "copies")
 
 
 def fail_on_repeats(filings: DataFrame) -> None:
@@ -142,30 +141,43 @@ def neighbouring_months(rows: DataFrame) -> DataFrame:
 
 
 def prepared_changes(
-    earlier: DataFrame, arrivals: DataFrame, order: list[str], values: list[str] = PREPARED_VALUES
+    earlier: DataFrame, arrivals: DataFrame, order: list[str], labels: list[str] = LABELS
 ) -> DataFrame:
     """The prepared rows that are ``inserted``, ``updated`` or ``deleted`` when filings arrive.
 
-    Both inputs hold usable filings. Before, a well-month's last loaded one is current; after, the
-    last of both inputs by ``order``. A row is updated if one of ``values`` differs; a deleted row
-    shows its old values. An arrival can only change its own month and the next, so only the
-    filings within a month of one are compared.
+    Both inputs hold usable filings, ``earlier`` only a few per well and month. Before, the last
+    loaded of those is current; after, the last of both inputs by ``order``. A row is updated if its
+    oil, a lag or one of ``labels`` differs; a deleted row shows its old values.
+
+    An arrival can only change its own month and the next, so only filings within a month of one
+    are looked at. Their old and new versions go through one aggregation and window side by side.
     """
     around = neighbouring_months(arrivals).distinct()
-    nearby = earlier.join(around, PANEL_KEY, "left_semi")
-    old_panel = materialize(latest_rows(nearby, PANEL_KEY, ["registro_id"]))
-    together = old_panel.unionByName(arrivals, allowMissingColumns=True)
-    new_panel = latest_rows(together, PANEL_KEY, order)
+    values = F.struct(*LAGGED_MEASURES, *labels)
+    versions = (
+        earlier.join(around, PANEL_KEY, "left_semi")
+        .withColumn("earlier_id", F.col("registro_id"))
+        .unionByName(arrivals, allowMissingColumns=True)
+        .groupBy(PANEL_KEY)
+        .agg(
+            F.max_by(values, "earlier_id").alias("old"),
+            F.max_by(values, F.struct(*order)).alias("new"),
+        )
+    )
 
-    def examples(rows: DataFrame, name: str) -> DataFrame:
-        prepared = with_lags(rows).where(is_prepared())
-        return prepared.select(*PANEL_KEY, F.struct(*values).alias(name))
+    def example(version: str) -> Column:
+        own, previous = F.col(version), F.col(f"{version}_lag1")
+        fields = [
+            own["prod_pet"].alias("prod_pet"),
+            *[previous[measure].alias(lag) for measure, lag in zip(LAGGED_MEASURES, LAGS)],
+            *[own[label].alias(label) for label in labels],
+        ]
+        return F.when((own["prod_pet"] >= 0) & previous.isNotNull(), F.struct(*fields))
 
-    old, new = F.col("old"), F.col("new")
+    old, new = example("old"), example("new")
     outcome = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").otherwise("updated")
     return (
-        examples(old_panel, "old")
-        .join(examples(new_panel, "new"), PANEL_KEY, "full")
+        with_lags(versions, ["old", "new"])
         .where(~old.eqNullSafe(new))
         .select(*PANEL_KEY, outcome.alias("outcome"), F.coalesce(new, old).alias("shown"))
         .select(*PANEL_KEY, "outcome", "shown.*")

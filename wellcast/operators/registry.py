@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellcast.functions.intervals import interval_radius, served_answer
+from wellcast.functions.intervals import interval_radius
 from wellcast.functions.numbers import is_finite
 from wellcast.functions.rules import holds, names_where
+from wellcast.operators.answers import with_answers
 from wellcast.operators.conformal import observed_coverage
 from wellcast.operators.skew import lookup
+from wellcast.schema import ANSWER_COLUMNS
 
 BUNDLE_VERSION = 1
 
@@ -67,7 +69,8 @@ def served_forecasts(log: DataFrame, bundles: DataFrame) -> DataFrame:
     intervals = bundles.select("bundle_id", *[_declared(name).alias(name) for name in kinds])
     forecasts = log.where(is_finite("predicha"))
     joined = lookup(forecasts, intervals, ["bundle_id"], spread_by="forecast_id", how="left")
-    return joined.select("forecast_id", *served_answer(*map(F.col, kinds)))
+    answers = with_answers(joined, F.col("prediction_interval"), F.col("residual_quantiles"))
+    return answers.select("forecast_id", "interval_kind", *ANSWER_COLUMNS)
 
 
 def bundle_coverage(pairs: DataFrame, bundles: DataFrame) -> DataFrame:

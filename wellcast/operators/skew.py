@@ -51,8 +51,10 @@ def salted_join(
 
     The rows of a hot key are dealt into pieces by the column ``spread_by``, and only that key's
     table rows are copied to meet them. Adaptive execution cannot do this when the table comes
-    straight from an aggregation, as it does throughout this library.
+    straight from an aggregation, as it does throughout this library. The table is never broadcast
+    on the strength of a size estimate.
     """
+    table = table.hint("merge")
     pieces = hot_key_pieces(rows, keys)
     if pieces is None:
         return rows.join(table, keys, how)

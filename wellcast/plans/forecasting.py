@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellcast.errors import DataError
-from wellcast.functions.intervals import ANSWER_COLUMNS
 from wellcast.functions.metrics import absolute_error
 from wellcast.models.bundle import Bundle
 from wellcast.models.forecaster import Forecaster
@@ -25,7 +24,7 @@ from wellcast.operators.panel import (
 from wellcast.operators.splits import latest_months, reserved_months
 from wellcast.plans.reporting import report_table
 from wellcast.plans.scoring import save_serving_bundle
-from wellcast.schema import LAGGED_MEASURES, PANEL_KEY
+from wellcast.schema import ANSWER_COLUMNS, LAGGED_MEASURES, PANEL_KEY
 from wellcast.session import concurrently
 from wellcast.sources.published import PublishedTable, publish
 from wellcast.sources.tables import read_filings

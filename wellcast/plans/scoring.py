@@ -7,11 +7,11 @@ they run a quick training first and then score with what it saved.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellcast.functions.intervals import ANSWER_COLUMNS
 from wellcast.models.bundle import Bundle
 from wellcast.models.training import train_serving_bundle
 from wellcast.operators import requests
 from wellcast.operators.quality import check_features, rejected_rows, valid_rows
+from wellcast.schema import ANSWER_COLUMNS
 from wellcast.sources.published import publish
 from wellcast.sources.tables import read_filings, read_table
 from wellcast.workspace import materialize, output_folder

@@ -23,6 +23,7 @@ from wellcast.models.report import report_document, report_figures
 from wellcast.models.training import History, TrainingRun, run_training
 from wellcast.operators.evaluation import accuracy_by, scatter_sample
 from wellcast.operators.ordering import top_rows
+from wellcast.operators.panel import fail_on_repeats, require_training_columns
 from wellcast.operators.splits import PeriodLengths
 from wellcast.plans.reporting import report_table
 from wellcast.schema import PANEL_KEY
@@ -45,19 +46,27 @@ def train_forecast_model(
     calibration_months: int = 3,
     test_months: int = 3,
     candidates: str = "standard",
+    strict: bool = False,
     explain: bool = False,
     publish_dir: str | None = None,
 ) -> DataFrame:
     """Select, calibrate, test and save a model; return its forecasts for the test period.
 
     ``candidates`` is ``standard`` (forest and boosting), ``extended`` (deeper boosting as well) or
-    ``compact``. Writes ``holdout_predictions`` and a ``scatter`` of them as CSV, the JSON
-    ``report`` (to ``publish_dir`` too, if given) and its ``figures``, with ``explain`` the feature
+    ``compact``. Fails if required columns are missing, if no month is left to train on, and with
+    ``strict`` if a well-month was filed more than once.
+
+    Writes ``holdout_predictions`` and a ``scatter`` of them as CSV, the JSON ``report`` (to
+    ``publish_dir`` too, if given) and its ``figures``, with ``explain`` the feature
     ``attribution``, and last of all the ``bundle`` that scoring loads.
     """
     lengths = PeriodLengths(validation_months, calibration_months, test_months)
     output_dir = output_folder(spark, output_dir, "training")
-    run = run_training(read_filings(spark, data_dir), _candidate_set(candidates), lengths)
+    filings = read_filings(spark, data_dir)
+    require_training_columns(filings)
+    if strict:
+        fail_on_repeats(filings)
+    run = run_training(filings, _candidate_set(candidates), lengths)
 
     holdout = run.holdout.drop("registro_id").withColumnRenamed("modelo", "selected_model")
     concurrently(

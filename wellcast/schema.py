@@ -60,6 +60,9 @@ LABELS = ["tipoextraccion", "tipoestado", "tipopozo", "provincia", "cuenca"]
 FEATURES = [*NUMBERS, *LABELS]
 TRAINING_COLUMNS = [*FILING_KEY, *LAGGED_MEASURES, *LABELS]
 
+# A forecast as it is served, and the bounds of its interval.
+ANSWER_COLUMNS = ["produccion_predicha", "inferior", "superior"]
+
 INTERVAL_TYPE = """struct<
     method_name string, coverage_target double, global_radius double, calibration_records bigint,
     lag_groups array<struct<lower_lag double, upper_lag double, radius double, records bigint>>>"""

@@ -14,7 +14,7 @@ from wellcast.operators.panel import (
 )
 from wellcast.operators.quality import add_tallies, audit_months, defect_tallies
 from wellcast.operators.revisions import current_updates, effective_updates
-from wellcast.schema import FILING_KEY, LAGGED_MEASURES, LAGS, PANEL_KEY
+from wellcast.schema import FILING_KEY, LAGGED_MEASURES, PANEL_KEY
 from wellcast.sources.csv_files import number_lines, scan_csv_lines
 from wellcast.sources.published import PublishedTable
 from wellcast.sources.tables import has_table
@@ -126,7 +126,7 @@ def stream_lag_features(
         arrivals = materialize(build_panel(batch, LAGGED_MEASURES))
         seen.create_if_absent(arrivals.schema)
         earlier = seen.read(seen.periods_of(neighbouring_months(arrivals)))
-        changes = prepared_changes(earlier, arrivals, ["registro_id"], ["prod_pet", *LAGS])
+        changes = prepared_changes(earlier, arrivals, ["registro_id"], labels=[])
         current, deleted = split_changes(materialize(changes))
         features.upsert(current, PANEL_KEY, deleting=deleted)
         seen.append(arrivals, batch_id)

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellcast.functions.dates import month_start, week_start
-from wellcast.functions.intervals import ANSWER_COLUMNS
 from wellcast.models.bundle import Bundle
 from wellcast.operators.drift import count_labels, label_shares, total_variation
 from wellcast.operators.evaluation import accuracy_by, filed_oil, forecast_pairs
 from wellcast.operators.panel import prepare
 from wellcast.operators.quality import check_features, rejected_rows, valid_rows
 from wellcast.plans.scoring import save_serving_bundle
-from wellcast.schema import FILING_KEY, LABELS
+from wellcast.schema import ANSWER_COLUMNS, FILING_KEY, LABELS
 from wellcast.sources.published import PublishedTable
 from wellcast.sources.tables import read_filings
 from wellcast.streaming.runner import Pace, once_per_row, run_stream, stream_table
