@@ -46,10 +46,12 @@ def frame(spark, rows, schema):
 
 
 def write_table(data_dir, name, rows):
-    """Add one file of rows to a table of a data folder."""
+    """Add one file of rows to a table of a data folder. It appears whole, as streams need."""
     folder = Path(data_dir, f"{name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(rows, name), folder / f"{uuid.uuid4().hex}.parquet")
+    hidden = folder / "_incoming"
+    pq.write_table(arrow_table(rows, name), hidden)
+    hidden.rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def table_rows(data_dir, name):

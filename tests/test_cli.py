@@ -30,3 +30,12 @@ def test_a_result_is_shown_and_saved(spark, data_dir, output_dir, capsys):
     main(["top_wells", "--data-dir", data_dir, "--count", "1", "--save-to", f"{output_dir}/top"])
     assert "best" in capsys.readouterr().out
     assert tuples(stored(spark, output_dir, "top"), "idpozo") == [("best",)]
+
+
+def test_a_stream_is_given_its_pace(spark, data_dir, output_dir):
+    for number in (1, 2):
+        write_table(data_dir, "produccion", loaded([filing("a", 2024, 1, 1.0)], first_id=number))
+    folders = ["--data-dir", data_dir, "--output-dir", output_dir]
+    main(["stream_quality_monitor", *folders, "--files-per-batch", "1"])
+    assert tuples(stored(spark, output_dir, "tallies"), "cantidad_registros") == [(1,), (1,)]
+    assert tuples(stored(spark, output_dir, "audit"), "posibles_duplicados_pozo_mes") == [(1,)]

@@ -43,6 +43,11 @@ def test_csv_files_become_a_table_that_other_jobs_read(spark, data_dir, output_d
     assert tuples(ingest.load_production_table(spark, data_dir, output_dir), "idpozo") == [("007",)]
 
 
+def test_a_folder_without_deliveries_is_not_loaded(spark, data_dir):
+    with pytest.raises(FileNotFoundError, match="no CSV files"):
+        ingest.load_production_table(spark, data_dir)
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, data_dir):
     for name in ("a.csv", "b.csv"):
         Path(data_dir, name).write_text("".join(f"{name} {n}\n" for n in range(1, 501)))

@@ -1,6 +1,8 @@
 """Streams end up with the batch result, whenever rows arrive and wherever a run is cut short."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
@@ -19,6 +21,7 @@ from tests.support import (
 from wellcast.plans import analytics_sql, ingest
 from wellcast.sources.documents import PublishedDocument
 from wellcast.streaming import filings, filings_sql, forecasts, forecasts_sql
+from wellcast.streaming.runner import Pace
 
 # Each stream, its result once all has arrived, and the tables that arrive bit by bit.
 STREAMS = {
@@ -92,6 +95,27 @@ def test_a_file_counts_however_long_ago_it_was_written(spark, data_dir, output_d
     assert tuples(audit, "cantidad_pozos") == [(2,)]
 
 
+def test_a_running_stream_picks_up_new_files(spark, data_dir, output_dir):
+    def wait_for_audit(version):
+        deadline = time.monotonic() + 120
+        while PublishedDocument(spark, f"{output_dir}/audit/_manifest").version() < version:
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    write_table(data_dir, "produccion", loaded([filing("a", 2024, 1, 1.0)]))
+    with ThreadPoolExecutor(1) as pool:
+        pace = Pace(every="1 second")
+        running = pool.submit(filings.stream_quality_monitor, spark, data_dir, output_dir, pace)
+        try:
+            wait_for_audit(1)
+            write_table(data_dir, "produccion", loaded([filing("b", 2024, 1, 1.0)], first_id=2))
+            wait_for_audit(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert tuples(running.result(), "cantidad_pozos") == [(2,)]
+
+
 def test_rejected_updates_are_quarantined_with_their_reason(spark, awkward_dir, output_dir):
     filings.stream_upsert_updates(spark, awkward_dir, output_dir)
     expected = """

@@ -103,7 +103,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if kind is bool:
         command.add_argument(flag, action="store_true")
     elif kind is Pace:
-        command.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
+        command.add_argument("--files-per-batch", type=int, default=default.files_per_batch)
         command.add_argument("--every", help='keep running at an interval such as "5 minutes"')
     elif kind in _OPTION_TYPES and default is parameter.empty:
         command.add_argument(flag, type=_OPTION_TYPES[kind], required=True)

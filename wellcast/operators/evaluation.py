@@ -1,4 +1,4 @@
-"""Judging forecasts against the volumes that were filed later.
+"""Measuring forecasts against the volumes that were filed later.
 
 A *pair* is a row with a model's name ``modelo``, its forecast ``predicha`` and the ``real`` oil.
 """

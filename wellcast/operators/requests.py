@@ -1,4 +1,4 @@
-"""Raw JSON calls to the forecast service: parsing them, judging them and wording the responses."""
+"""Raw JSON calls to the forecast service: parsing and checking them, and the responses."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ def call_items(calls: DataFrame, *kept: str) -> DataFrame:
     return items.select("request_id", (F.col("index") + 1).alias("item_no"), "item.*", *kept)
 
 
-def judge_calls(calls: DataFrame) -> DataFrame:
+def check_calls(calls: DataFrame) -> DataFrame:
     """Give parsed calls a ``status``, and refused ones their ``reason`` and ``failed_fields``.
 
     A call is answered whole or not at all.

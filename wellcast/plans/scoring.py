@@ -86,7 +86,7 @@ def answer_score_requests(
     bundle = Bundle.load(spark, bundle_dir)
     output_dir = output_folder(spark, output_dir, "answers")
     sent = read_table(spark, data_dir, "score_requests")
-    calls = requests.judge_calls(requests.parse_calls(sent))
+    calls = requests.check_calls(requests.parse_calls(sent))
     is_accepted = F.col("status") == requests.ACCEPTED
     items = requests.call_items(calls.where(is_accepted), "endpoint", "status")
     columns = ["request_id", "item_no", "status", *ANSWER_COLUMNS]

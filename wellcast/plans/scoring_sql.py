@@ -39,14 +39,14 @@ REQUEST_ITEMS = f"""
 
 CALL_STATUS = f"""
     with items as ({REQUEST_ITEMS}),
-    judged as (
+    checked as (
         select request_id, count(*) as item_count, max(len({_FAILED_FIELDS})) as failures
         from items group by request_id),
     calls as (
         select request_id, item_count,
                case when failures is distinct from 0 then 422
                     when item_count > 1000 then 413 else 200 end as status
-        from score_requests left join judged using (request_id)
+        from score_requests left join checked using (request_id)
         where endpoint in ('/predict', '/predict/batch'))
     select request_id, unnest(if(status = 200, range(1, item_count + 1), [0]))::int as item_no,
            status

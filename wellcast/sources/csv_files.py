@@ -16,9 +16,13 @@ _SPLIT = ["file_name", "split_start"]
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the ``*.csv`` files in a folder: ``file_name``, ``line_no``, ``line_text``.
 
-    Large files are read in splits, in parallel. Every record must be on one line.
+    Large files are read in splits, in parallel. Every record must be on one line. A folder without
+    such files is an error, so that a mistaken path cannot replace a table with nothing.
     """
-    return number_lines(scan_csv_lines(spark.read, path))
+    scanned = scan_csv_lines(spark.read, path)
+    if scanned.isEmpty():
+        raise FileNotFoundError(f"{path} holds no CSV files.")
+    return number_lines(scanned)
 
 
 def scan_csv_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:

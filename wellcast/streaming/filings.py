@@ -26,12 +26,16 @@ IDS_PER_BATCH = 10**12
 
 
 def stream_ingest_csv_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(files_per_batch=None),
 ) -> DataFrame:
     """Append the records of arriving CSV files to ``produccion``, or to ``quarantine`` if refused.
 
-    Files arrive whole, in the data folder itself or in its table ``csv_lines``. The output folder
-    may hold a full load already. Returns each file's counts and accepted oil.
+    Files arrive whole, in the data folder itself or in its table ``csv_lines``. There one file's
+    lines may span several Parquet files, so by default a batch takes all that has arrived. The
+    output folder may hold a full load already. Returns each file's counts and accepted oil.
     """
     output_dir = output_folder(spark, output_dir, "ingest-stream")
     accepted = PublishedTable(spark, f"{output_dir}/produccion", month_start())

@@ -16,13 +16,13 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream proceeds. By default it takes all that has arrived, in one batch, and ends.
+    """How a stream proceeds. By default it works through all that has arrived, and ends.
 
-    ``files_per_batch`` works through a backlog in smaller batches. ``every``, an interval such as
-    ``"5 minutes"``, keeps the stream running until it is stopped.
+    ``files_per_batch`` bounds a micro-batch, and with it the work lost to a stop; ``None`` takes
+    all files at once. ``every``, such as ``"5 minutes"``, keeps the stream running.
     """
 
-    files_per_batch: int | None = None
+    files_per_batch: int | None = 1_000
     every: str | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
@@ -42,9 +42,17 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> D
 
 def run_stream(stream: DataFrame, handle: BatchHandler, output_dir: str, pace: Pace) -> None:
     """Hand each micro-batch to ``handle``, going on from where the last run there stopped."""
+
+    def handle_cached(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            handle(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.foreachBatch(handle_cached)
         .option("checkpointLocation", f"{output_dir}/progress")
         .trigger(**trigger)
         .start()
