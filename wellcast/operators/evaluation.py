@@ -90,12 +90,20 @@ def accuracy_with_totals(pairs: DataFrame, *keys: str) -> DataFrame:
 
 
 def bias_by_range(pairs: DataFrame) -> DataFrame:
-    """Per model and range of real oil: the mean real, mean forecast and MAE, to two decimals."""
+    """Per model and range of real oil: the mean real, mean forecast and MAE, to two decimals.
+
+    Halves go to even. Means are first taken to nine decimals, so that the order of a sum's terms
+    cannot tip an exact half either way.
+    """
+
+    def mean(value: Column | str) -> Column:
+        return F.bround(F.round(F.avg(value), 9), 2)
+
     return pairs.groupBy("modelo", high_producer_range().alias("rango")).agg(
         F.count("*").alias("registros"),
-        F.bround(F.avg("real"), 2).alias("produccion_media"),
-        F.bround(F.avg("predicha"), 2).alias("prediccion_media"),
-        F.bround(F.avg(absolute_error()), 2).alias("mae"),
+        mean("real").alias("produccion_media"),
+        mean("predicha").alias("prediccion_media"),
+        mean(absolute_error()).alias("mae"),
     )
 
 

@@ -2,6 +2,11 @@
 
 from wellcast.plans.shared_sql import ACCURACY, HAS_MONTH, PAIRS, PERIODS
 
+
+def _two_decimal_mean(value: str) -> str:
+    return f"round_even(round(avg({value}) * 100, 7), 0) / 100"
+
+
 BASELINE_ACCURACY = f"""
     with {PERIODS},
     pairs as (
@@ -55,9 +60,9 @@ BIAS_BY_RANGE = f"""
            case when "real" > 5000 then '>5000' when "real" > 1000 then '1000-5000'
                 when "real" > 500 then '500-1000' when "real" > 100 then '100-500'
                 else '0-100' end as rango,
-           count(*) as registros, round_even(avg("real"), 2) as produccion_media,
-           round_even(avg(predicha), 2) as prediccion_media,
-           round_even(avg(abs("real" - predicha)), 2) as mae
+           count(*) as registros, {_two_decimal_mean('"real"')} as produccion_media,
+           {_two_decimal_mean("predicha")} as prediccion_media,
+           {_two_decimal_mean('abs("real" - predicha)')} as mae
     from pairs group by all"""
 
 MODEL_SELECTION = f"""
