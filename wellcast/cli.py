@@ -7,6 +7,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -51,11 +52,11 @@ JOB_MODULES = [
 _OPTION_TYPES = {int: int, float: float, str: str, str | None: str}
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that return a DataFrame, by name."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -64,11 +65,11 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser("wellcast", description="Run one of the library's jobs.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -80,9 +81,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    """Run the job of ``modules`` that the arguments name."""
+    options = vars(build_parser(modules).parse_args(argv))
     job, shown_rows, save_to = options.pop("job"), options.pop("show"), options.pop("save_to")
     if "every" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("every"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wellcast.functions.literals import typed_literal
 from wellcast.functions.numbers import SEED
 
+BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 32 * 2**20
 
 # A key is hot above this many rows. Past the heaviest ones, none holds over 0.05% of the rows.
@@ -69,7 +70,12 @@ def has_at_most(rows: DataFrame, count: int) -> bool:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table, measured as JSON, is small enough to hand to every executor."""
+    """Whether a table is small enough to hand to every executor.
+
+    Rows are counted first, so that only a short table is ever measured as JSON.
+    """
+    if not has_at_most(table, BROADCAST_ROWS):
+        return False
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     return (size or 0) <= BROADCAST_BYTES
 

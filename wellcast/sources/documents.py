@@ -31,6 +31,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def write_new_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small file; fail if one is already there."""
+    file_system, path = _resolve(spark, location)
+    stream = file_system.create(path, False)
+    try:
+        stream.write(bytearray(content))
+    finally:
+        stream.close()
+
+
 class PublishedDocument:
     """A JSON document whose versions lie in one folder as ``0000000001.json`` and so on.
 
@@ -64,12 +74,9 @@ class PublishedDocument:
         """Make ``content`` current. With ``replacing``, fail if that version has a successor."""
         version = (self.version() if replacing is None else replacing) + 1
         text = json.dumps(content, default=date.isoformat, ensure_ascii=False, indent=2)
-        file_system, draft = _resolve(self.spark, f"{self.folder}/_{uuid.uuid4().hex}.draft")
-        stream = file_system.create(draft, False)
-        try:
-            stream.write(bytearray(f"{text}\n", "utf-8"))
-        finally:
-            stream.close()
+        hidden = f"{self.folder}/_{uuid.uuid4().hex}.draft"
+        write_new_file(self.spark, hidden, f"{text}\n".encode())
+        file_system, draft = _resolve(self.spark, hidden)
         _, final = _resolve(self.spark, self._location(version))
         if file_system.exists(final) or not file_system.rename(draft, final):
             raise ConcurrentWriteError(f"{self.folder} was changed by another run; run again.")
