@@ -80,11 +80,9 @@ def physical_plan(result):
 def run_sql(statement, data_dir):
     """The columns, with Spark's names for their types, and the rows that DuckDB computes."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         relation = connection.sql(statement)
         return list(zip(relation.columns, map(_spark_type, relation.types))), relation.fetchall()
 
