@@ -2,7 +2,7 @@
 
 Byte-pair tokenizers never merge across word boundaries, so a text's ids are those of its words end
 to end. Each worker remembers the ids of the words that it has met and asks the tokenizer only about
-new ones, which is about ten times as fast as encoding every occurrence.
+new ones, which is several times as fast as encoding every occurrence.
 """
 
 import os
@@ -26,8 +26,9 @@ from wellcast.llm.shipping import ship_library
 END_ID = 2
 PORTION_BYTES = 8 * 2**20
 
-# A worker that knows more words than this, or longer ones, forgets the later half of them.
-REMEMBERED_WORDS = 1_500_000
+# A worker that knows more words than this, or longer ones, forgets the latest quarter of them.
+# With a portion's new words they stay under 2**20, where Arrow's hash table would grow fourfold.
+REMEMBERED_WORDS = 900_000
 REMEMBERED_BYTES = 24 * 2**20
 WORDS_PER_CALL = 5_000
 
@@ -119,7 +120,7 @@ class WordMemory:
         ids = pa.concat_arrays([self.ids, *map(self._ask, batched(new_words, WORDS_PER_CALL))])
         kept = len(ids)
         while kept > REMEMBERED_WORDS or coded.dictionary[:kept].nbytes > REMEMBERED_BYTES:
-            kept //= 2
+            kept = kept * 3 // 4
         self.words, self.ids = coded.dictionary[:kept], ids[:kept]
         return ids.take(coded.indices[known:])
 
