@@ -60,12 +60,14 @@ def documents(spark, texts):
 def untidy(docs, *clashing):
     """The documents twice over, with a row that has no id and with further columns."""
     nameless = frame(docs.sparkSession, [{"text": prose(0, 30)}], DOCUMENTS)
-    return docs.union(docs).union(nameless).selectExpr("*", *[f"'x' as {name}" for name in clashing])
+    further = [f"'x' as {name}" for name in clashing]
+    return docs.union(docs).union(nameless).selectExpr("*", *further)
 
 
 def quality_labels(spark, labels):
     """Labels by document id as a DataFrame."""
-    return frame(spark, [{"doc_id": key, "quality": value} for key, value in labels.items()], LABELS)
+    rows = [{"doc_id": doc_id, "quality": label} for doc_id, label in labels.items()]
+    return frame(spark, rows, LABELS)
 
 
 def save_table(data_dir, name, rows, schema):

@@ -19,17 +19,20 @@ def comparing_all(queries, codes, k):
     def number(code):
         return int.from_bytes(code, "little")
 
+    def nearest(own):
+        distances = [((number(own) ^ number(code)).bit_count(), row) for row, code in codes.items()]
+        return sorted(distances)[:k]
+
     return sorted(
         (query, rank, row, distance)
         for query, own in queries.items()
-        for rank, (distance, row) in enumerate(
-            sorted(((number(own) ^ number(code)).bit_count(), row) for row, code in codes.items())[:k],
-            start=1,
-        )
+        for rank, (distance, row) in enumerate(nearest(own), start=1)
     )
 
 
-@pytest.mark.parametrize(("size", "width", "k"), [(1, 1, 3), (7, 3, 7), (3000, 8, 10), (500, 17, 4)])
+@pytest.mark.parametrize(
+    ("size", "width", "k"), [(1, 1, 3), (7, 3, 7), (3000, 8, 10), (500, 17, 4)]
+)
 def test_an_index_is_exact(monkeypatch, size, width, k):
     monkeypatch.setattr(hamming_search, "PROBES_PER_STEP", 500)
     draw = np.random.default_rng(size)

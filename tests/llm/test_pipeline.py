@@ -34,8 +34,11 @@ def test_from_documents_to_sequences(spark, data_dir, output_dir, plain_ids):
 
     packed = corpus_pipeline.run(spark, data_dir, output_dir).collect()
     tables = [spark.read.parquet(f"{output_dir}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
-    assert {table.schema for table in tables} == {spark.createDataFrame([], f"{DOCUMENTS}, score string").schema}
-    good, distinct, redacted, mixed = (dict(one.select("doc_id", "text").collect()) for one in tables)
+    given = spark.read.parquet(f"{data_dir}/documents.parquet")
+    assert all(table.dtypes == given.dtypes for table in tables)
+    good, distinct, redacted, mixed = (
+        dict(table.select("doc_id", "text").collect()) for table in tables
+    )
     assert {key for key in good if key < 400} == {*clean, *copies}
     assert set(distinct) == set(good) - set(copies) and tables[1].count() == len(distinct)
     assert redacted == distinct | {0: clean[0].replace(TOKEN, "[SECRET]")}

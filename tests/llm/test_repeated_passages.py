@@ -36,13 +36,11 @@ def test_previous_factors_equal_those_of_all_pairs(seed):
     draw, depth = np.random.default_rng(seed), 9
     data, places = draw.choice(np.array([0, 255], np.uint8), 200), draw.integers(12, size=192)
     prefixes = [data[start : start + depth].tobytes() for start in range(192)]
-    expected = [
-        max(
-            (len(os.path.commonprefix([own, other])) for other, at in zip(prefixes, places) if at < place),
-            default=0,
-        )
-        for own, place in zip(prefixes, places)
-    ]
+    expected = []
+    for own, place in zip(prefixes, places):
+        earlier = [other for other, at in zip(prefixes, places) if at < place]
+        overlaps = [len(os.path.commonprefix([own, other])) for other in earlier]
+        expected.append(max(overlaps, default=0))
     assert longest_previous_factors(data, np.arange(192), places, depth).tolist() == expected
 
 

@@ -105,7 +105,8 @@ def test_reviewed_findings_teach_what_a_path_means(spark):
     model = train_secret_model(spark, WORDS, frame(spark, reviews, f"{schema}, is_secret boolean"))
     files = [{"text": text(999), "file": path} for path in (None, ".env", "vendor/other.json")]
     scanned = scan_secrets(frame(spark, files, "text string, file string"), model, "text", "file")
-    assert tuples(scanned, "file", "n_secrets") == [(None, 1), (".env", 1), ("vendor/other.json", 0)]
+    counts = dict(tuples(scanned, "file", "n_secrets"))
+    assert counts == {None: 1, ".env": 1, "vendor/other.json": 0}
 
 
 def test_awkward_rows_pass_unchanged(spark, model):

@@ -19,7 +19,8 @@ TEXTS = [*ODD_TEXTS, prose(0, 40_000), *[prose(seed, 150) for seed in range(600)
 
 
 @pytest.mark.parametrize(
-    ("encoding", "stored_as"), [("dictionary", "PLAIN_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
+    ("encoding", "stored_as"),
+    [("dictionary", "PLAIN_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")],
 )
 def test_round_trip(spark, encoder, plain_ids, output_dir, encoding, stored_as):
     doc_ids = [3 * number - 10 for number in range(len(TEXTS))]

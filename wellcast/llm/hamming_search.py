@@ -76,11 +76,12 @@ def nearest_codes(
     (row_count, row_width), (query_count, query_width) = measure(rows), measure(queries)
     width = max(row_width, query_width, 1)
     shards = row_count // codes_per_shard + 1
-    blocks = max(query_count // QUERIES_PER_BLOCK, spark.sparkContext.defaultParallelism // shards) + 1
+    cores = spark.sparkContext.defaultParallelism
+    blocks = max(query_count // QUERIES_PER_BLOCK, cores // shards) + 1
 
     def tiled(table: DataFrame, own: str, owned: int, other: str, others: int) -> DataFrame:
-        every = F.explode(F.sequence(F.lit(0), F.lit(others - 1)))
-        return table.select("id", "code", F.pmod(F.hash("id"), owned).alias(own), every.alias(other))
+        every = F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other)
+        return table.select("id", "code", F.pmod(F.hash("id"), owned).alias(own), every)
 
     found = (
         tiled(queries, "block", blocks, "shard", shards)
@@ -142,7 +143,8 @@ class MultiIndex:
         is_better = entries < best[askers, -1]
         askers, entries = askers[is_better], entries[is_better]
         improved, span = np.unique(askers), (self.bits + 2) * self.size
-        merged = np.sort(np.append(best[improved] + improved[:, None] * span, entries + askers * span))
+        held = best[improved] + improved[:, None] * span
+        merged = np.sort(np.append(held, entries + askers * span))
         merged = merged[changes(merged)]
         firsts = np.searchsorted(merged, improved * span)
         best[improved] = merged[firsts[:, None] + np.arange(best.shape[1])] % span

@@ -133,7 +133,8 @@ def _block_visits(blocked: DataFrame, seed: int) -> DataFrame:
         blocked.groupBy("key", "size", "budget", "block")
         .agg(F.sum("n_tokens").alias("tokens"))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
-        .withColumns({"spent_before": spent - F.col("tokens"), "is_whole": spent <= F.col("budget")})
+        .withColumn("spent_before", spent - F.col("tokens"))
+        .withColumn("is_whole", F.col("spent_before") + F.col("tokens") <= F.col("budget"))
         .where(F.col("spent_before") < F.col("budget"))
         .select("key", "block", "epoch", "spent_before", "is_whole")
     )

@@ -119,8 +119,8 @@ def _sketch(texts: DataFrame, hashing: MinMaxHash) -> DataFrame:
 
 def _neighbourhoods(originals: DataFrame, block_weight: int) -> DataFrame:
     """``leader``, ``doc_id`` and ``weight`` of each member, and its neighbourhood's ``blocks``."""
-    weight = 1 + F.floor(F.col("n_shingles") / SHINGLES_PER_UNIT)
-    banded = originals.select("doc_id", weight.alias("weight"), F.explode("buckets").alias("bucket"))
+    weight = (1 + F.floor(F.col("n_shingles") / SHINGLES_PER_UNIT)).alias("weight")
+    banded = originals.select("doc_id", weight, F.explode("buckets").alias("bucket"))
     leaders = materialize(
         banded.groupBy("bucket")
         .agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))

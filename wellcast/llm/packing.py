@@ -39,7 +39,8 @@ def cut_documents(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for portion in text_portions(batch["text"], PORTION_BYTES):
-                yield _cut(batch["doc_id"][portion], *encoder.encode(batch["text"][portion]), capacity)
+                ids, offsets = encoder.encode(batch["text"][portion])
+                yield _cut(batch["doc_id"][portion], ids, offsets, capacity)
 
     return docs.select(
         F.col(id_column).cast("long").alias("doc_id"), text_bytes(text_column).alias("text")
@@ -81,7 +82,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
             "sequence_id",
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("pieces.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
         )
     )
 

@@ -94,5 +94,6 @@ def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     """32 bits from each word's first and last eight bytes."""
     eights = eight_bytes_at(data)
     surplus_bits = 8 * np.maximum(8 - (ends - starts), 0).astype(np.uint64)
-    head, tail = eights[starts] << surplus_bits, eights[np.maximum(starts, ends - 8)] << surplus_bits
+    head = eights[starts] << surplus_bits
+    tail = eights[np.maximum(starts, ends - 8)] << surplus_bits
     return (scramble(scramble(head) + tail) >> 32).astype(np.int64)

@@ -75,7 +75,8 @@ class TemplateTree:
             if level == (depth or 0):
                 return cls([*levels, nodes.withColumn("branches", F.lit(None).cast(_BRANCHES))])
             paths = paths.where(F.size("segments") > level).drop("parent")
-            branches = _branches(paths.withColumn("segment", F.get("segments", level)), nodes, settings)
+            stepping = paths.withColumn("segment", F.get("segments", level))
+            branches = _branches(stepping, nodes, settings)
             levels.append(materialize(nodes.join(branches, NODE, "left")))
             parent = F.struct("rate", "labelled", "bad").alias("parent")
             paths = lookup(paths, levels[-1].select(*NODE, "branches", parent), NODE, "segments")

@@ -82,7 +82,9 @@ def score_quality(docs: DataFrame, model: AttentionModel, text_column: str = "te
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
-def drop_low_quality(docs: DataFrame, model: AttentionModel, text_column: str = "text") -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: AttentionModel, text_column: str = "text"
+) -> DataFrame:
     """The rows that are predicted to have label 1, with their columns as they were."""
     return docs.where(_score(docs.sparkSession, model, text_column) >= THRESHOLD)
 

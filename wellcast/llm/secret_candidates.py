@@ -49,7 +49,8 @@ _CANDIDATE = re.compile(
             r"(?:(?:\s|\\n)*[A-Za-z0-9+/=]{16,}+)*+"
             r"(?:[A-Za-z0-9+/=\s\\]{0,24}-----END [A-Z ]{0,24}PRIVATE KEY-----)?)",
             r"://[^\s/:@]{1,64}:(?P<url_password>[^\s/@]{3,256})@",
-            rf"(?:[ \t]=|[=:])[ \t]{{0,4}}[\"']?(?!//|-----)(?![a-z+]{{2,16}}://)(?P<assigned>{_VALUE})",
+            r"(?:[ \t]=|[=:])[ \t]{0,4}[\"']?(?!//|-----)(?![a-z+]{2,16}://)"
+            rf"(?P<assigned>{_VALUE})",
             r"(?<![\w+/-])(?P<web_token>eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+)",
             r"(?<![\w+/-])(?P<opaque>[\w+/-]{16,}+(?:={1,2}(?![\w\"'$<{]))?)",
         ]

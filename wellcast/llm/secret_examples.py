@@ -89,7 +89,9 @@ class _Maker:
         identifier = self.pick([name, name.upper(), camel_case, compound])
         hint = self.pick(PLACEHOLDER_WORDS)
         blank = self.pick([f"{hint}_key_here", f"<{name}>", f"${{{name.upper()}}}", "[SECRET]"])
-        blank = self.pick([blank, blank, self.pick("x*0") * self.random.randint(8, 40), f"{name}()"])
+        masked = self.pick("x*0") * self.random.randint(8, 40)
+        blank = self.pick([blank, blank, masked, f"{name}()"])
+        credential_names, site = _KEY_NAMES + _PASSWORD_NAMES, "https://example.org"
         prefixes, _, length = self.pick(list(KEY_FORMATS.values()))
         filler = self.pick(["X", "0", "EXAMPLE"]) * length
         blob = self.chars(_BASE64, 24, 88)
@@ -101,10 +103,10 @@ class _Maker:
                 identifier + self.chars(string.digits, 0, 4),
                 f"{self.pick(_DIGEST_NAMES)} {digest}",
                 self.assign(_DIGEST_NAMES, self.pick([digest, random_id, number, blob])),
-                self.assign(_KEY_NAMES + _PASSWORD_NAMES, self.pick([blank, self.pick(self.words)])),
+                self.assign(credential_names, self.pick([blank, self.pick(self.words)])),
                 self.assign(self.words, self.pick([identifier, number[:8], self.pick(self.words)])),
                 self.pick(prefixes) + filler[:length],
-                self.pick([f"data:image/png;base64,{blob}", f"https://example.org/{name}/{number}"]),
+                self.pick([f"data:image/png;base64,{blob}", f"{site}/{name}/{number}"]),
             ]
         )
 

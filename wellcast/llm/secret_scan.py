@@ -208,7 +208,8 @@ def _scan(
         for texts, paths in batches:
             results = [([], None)] * len(texts)
             for row in np.flatnonzero(pc.match_substring_regex(texts, CANDIDATE_HINT)):
-                text, path = (one[row].as_py().decode(errors="surrogateescape") for one in (texts, paths))
+                text = texts[row].as_py().decode(errors="surrogateescape")
+                path = paths[row].as_py().decode(errors="replace")
                 results[row] = _scan_text(text, path, describer, forest, threshold)
             yield pa.array(results, _SCANNED)
 
@@ -227,5 +228,6 @@ def _scan_text(
         if chance >= threshold:
             kept.append(text[position:start])
             position = start + len(finding.candidate)
-    redacted = MASK.join([*kept, text[position:]]).encode(errors="surrogateescape") if kept else None
-    return findings, redacted
+    if not kept:
+        return findings, None
+    return findings, MASK.join([*kept, text[position:]]).encode(errors="surrogateescape")

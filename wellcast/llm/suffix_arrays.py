@@ -43,7 +43,9 @@ def suffix_array(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.n
     return order, np.concatenate([[0], common, [0]])
 
 
-def _match_with_nearest_smaller(places: np.ndarray, common: np.ndarray, shortest: int) -> np.ndarray:
+def _match_with_nearest_smaller(
+    places: np.ndarray, common: np.ndarray, shortest: int
+) -> np.ndarray:
     """What each suffix shares with the nearest one before it in order that has a smaller place.
 
     All suffixes search at once. One whose candidate is not smaller takes over that candidate's own

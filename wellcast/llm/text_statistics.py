@@ -53,7 +53,7 @@ def _repeated_words(words: Column) -> Column:
     starts = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
     hashes = let(
         F.transform(words, lambda word: F.xxhash64(word)),
-        lambda hashed: F.transform(starts, lambda at: F.xxhash64(F.slice(hashed, at, WINDOW_WORDS))),
+        lambda keys: F.transform(starts, lambda at: F.xxhash64(F.slice(keys, at, WINDOW_WORDS))),
     )
     windows = F.transform(
         starts,
