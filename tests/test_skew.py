@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import physical_plan
 from wellcast.operators import skew
+from wellcast.operators.quantiles import values_in_cells
 from wellcast.session import session_setting
 
 ROWS = 120_000
@@ -58,3 +59,12 @@ def test_lookup_broadcasts_only_what_measures_small(rows, table, monkeypatch):
     assert "BroadcastHashJoin" in physical_plan(small)
     assert "Broadcast" not in physical_plan(large)
     assert checksum(small) == checksum(large)
+
+
+def test_equal_values_do_not_meet_in_one_task_of_a_quantile_pass(spark):
+    value = F.when(F.col("id") % 5 < 2, 0).otherwise(F.col("id"))
+    values = spark.range(ROWS).select(F.lit(0), value, F.lit(1)).toDF("band", "value", "copies")
+    joined = values_in_cells(values, values.select("band").limit(1), [], are_small=False)
+    loads = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("copies")).collect()
+    assert sum(copies for *_, copies in loads) == ROWS
+    assert max(rows for _, rows, _ in loads) < ROWS / 5

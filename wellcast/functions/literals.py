@@ -3,7 +3,7 @@
 import json
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -16,3 +16,9 @@ def typed_literal(value: Any, kind: str) -> Column:
     if value is None:
         return F.lit(None).cast(kind)
     return F.from_json(F.lit(json.dumps(value)), kind, {"mode": "FAILFAST"})
+
+
+def literal_table(spark: SparkSession, rows: list[dict[str, Any]], columns: str) -> DataFrame:
+    """A few rows, with dates as text, as a table that needs no Python worker to be read."""
+    values = typed_literal(rows, f"array<struct<{columns}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(values))

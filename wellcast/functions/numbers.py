@@ -13,7 +13,8 @@ _PLAIN_INTEGER = r"\A[+-]?[0-9]++\z"
 
 def is_finite(number: Column | str) -> Column:
     """False for NaN (which Spark sorts above infinity) and both infinities; null for null."""
-    return F.abs(number) < float("inf")
+    number = F.col(number) if isinstance(number, str) else number
+    return F.abs(number.cast("double")) < float("inf")
 
 
 def plain_decimal(text: Column) -> Column:

@@ -19,7 +19,7 @@ from wellcast.operators.skew import lookup
 from wellcast.workspace import materialize
 
 COVERAGE = 0.9
-METHOD = "conformal_by_lag_group"
+METHOD = "mondrian_split_conformal_absolute_residual"
 
 # A lag group with fewer calibration pairs gets no radius of its own; the global one serves it.
 MIN_GROUP_PAIRS = 100
@@ -35,9 +35,12 @@ def conformal_rank(n: Column, coverage: float) -> Column:
     return F.least(n, F.ceil((n + 1) * F.lit(Decimal(str(coverage)))).cast("long"))
 
 
-def conformal_radii(rows: DataFrame, keys: list[str], error: Column, coverage: float) -> DataFrame:
+def conformal_radii(
+    rows: DataFrame, keys: list[str], error: Column, coverage: float, count: int | None = None
+) -> DataFrame:
     """Per group, the exact ``radius`` and the number of ``records`` behind it."""
-    found = order_statistics(rows, keys, error, F.array(conformal_rank(F.col("n"), coverage)))
+    rank = F.array(conformal_rank(F.col("n"), coverage))
+    found = order_statistics(rows, keys, error, rank, count)
     return found.select(*keys, F.col("value").alias("radius"), F.col("n").alias("records"))
 
 
@@ -49,27 +52,24 @@ def calibrate(pairs: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     ``lower_lag`` up to ``upper_lag``; a null bound is open. The result is materialized.
     """
     lag, group = F.col("prod_pet_lag1"), F.col("group_no")
-    errors = materialize(
-        pairs.where(is_finite(lag)).select("modelo", lag, absolute_error().alias("error"))
-    )
-    if errors.isEmpty():
+    errors = _stored_errors(pairs.where(is_finite(lag)), absolute_error(), "modelo", lag)
+    if (count := errors.count()) == 0:
         raise DataError("No forecast has a real volume and a lag to calibrate intervals with.")
 
     edges = F.array_distinct("quantiles")
     inner = F.filter(edges, lambda _, index: index.between(1, F.size(edges) - 2))
-    quartiles = exact_quantiles(errors, ["modelo"], lag, parts=4)
+    quartiles = exact_quantiles(errors, ["modelo"], lag, parts=4, count=count)
     cuts = materialize(
         quartiles.select("modelo", inner.alias("cuts"), (F.size(edges) > 1).alias("has_groups"))
     )
     own_group = F.size(F.filter("cuts", lambda cut: cut < lag)) + 1
     groups = F.when(F.col("has_groups"), F.array(F.lit(0), own_group)).otherwise(F.lit([0]))
-    grouped = lookup(errors, cuts, ["modelo"], spread_by="error").select(
-        "modelo", "error", F.explode(groups).alias("group_no")
+    grouped = lookup(errors, cuts, ["modelo"], spread_by="row_id").select(
+        "modelo", "cuts", "error", F.explode(groups).alias("group_no")
     )
     return materialize(
-        conformal_radii(grouped, ["modelo", "group_no"], F.col("error"), coverage)
+        conformal_radii(grouped, ["modelo", "group_no", "cuts"], F.col("error"), coverage, count)
         .where((group == 0) | (F.col("records") >= MIN_GROUP_PAIRS))
-        .join(cuts, "modelo")
         .select(
             "modelo",
             group,
@@ -98,7 +98,8 @@ def prediction_intervals(groups: DataFrame, coverage: float = COVERAGE) -> DataF
 def calibrate_one_model(pairs: DataFrame, coverage: float = COVERAGE) -> dict[str, Any]:
     """The prediction interval for pairs that all come from one model, as a bundle stores it."""
     groups = calibrate(pairs.withColumn("modelo", F.lit("")), coverage)
-    return prediction_intervals(groups, coverage).first().prediction_interval.asDict(True)
+    interval = prediction_intervals(groups, coverage).first().prediction_interval.asDict(True)
+    return {**interval, "conditional_feature": "prod_pet_lag1"}
 
 
 def estimated_radii(pairs: DataFrame, coverage: float = COVERAGE) -> DataFrame:
@@ -107,7 +108,7 @@ def estimated_radii(pairs: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     The sketch is read at the first step that lies beyond rank k by the sketch's own rank error.
     The radius is thus never too narrow, and too wide by about 0.2% of the ranks at most.
     """
-    errors = materialize(pairs.select("modelo", absolute_error().alias("error")))
+    errors = _stored_errors(pairs, absolute_error(), "modelo")
     first_step = int(coverage * SKETCH_STEPS)
     shares = [step / SKETCH_STEPS for step in range(first_step, SKETCH_STEPS + 1)]
     count = F.count("*")
@@ -118,7 +119,7 @@ def estimated_radii(pairs: DataFrame, coverage: float = COVERAGE) -> DataFrame:
         errors.groupBy("modelo").agg(count.alias("records"), radius.alias("radius"))
     )
     return (
-        lookup(errors, radii, ["modelo"], spread_by="error")
+        lookup(errors, radii, ["modelo"], spread_by="row_id")
         .groupBy("modelo", "records", "radius")
         .agg(_share_within_radius())
     )
@@ -142,18 +143,24 @@ def backtest_persistence(prepared: DataFrame, window: int, coverage: float = COV
     if window < 1:
         raise ValueError(f"Calibration needs at least one month, not {window}.")
     error = F.abs(F.col("prod_pet") - F.col("prod_pet_lag1"))
-    errors = materialize(prepared.select("fecha", error.alias("error")))
+    errors = _stored_errors(prepared, error, "fecha")
     months = rank_rows(errors.select("fecha").distinct(), month_no=["fecha"])
-    numbered = lookup(errors, months, ["fecha"], spread_by="error")
+    numbered = lookup(errors, months, ["fecha"], spread_by="row_id")
     later_months = F.explode(F.sequence(F.col("month_no") + 1, F.col("month_no") + window))
     offered = numbered.withColumn("month_no", later_months).where(F.col("month_no") > window)
     radii = materialize(conformal_radii(offered, ["month_no"], F.col("error"), coverage))
     return (
-        lookup(numbered, radii, ["month_no"], spread_by="error")
+        lookup(numbered, radii, ["month_no"], spread_by="row_id")
         .groupBy("fecha", F.col("records").alias("calibration_records"), "radius")
         .agg(F.count("*").alias("registros"), F.avg("error").alias("mae"), _share_within_radius())
     )
 
 
+def _stored_errors(rows: DataFrame, error: Column, *kept: Column | str) -> DataFrame:
+    """Each row's ``error`` with a ``row_id`` to salt joins by, since many errors are equal."""
+    row_id = F.monotonically_increasing_id().alias("row_id")
+    return materialize(rows.select(*kept, error.alias("error"), row_id))
+
+
 def _share_within_radius() -> Column:
     return (F.count_if(F.col("error") <= F.col("radius")) / F.count("*")).alias("coverage")

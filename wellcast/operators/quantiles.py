@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellcast.functions.numbers import is_finite
-from wellcast.operators.skew import has_at_most, lookup
+from wellcast.operators.skew import is_broadcastable, salted_join
 from wellcast.workspace import materialize
 
 # The first histogram has this many bands per factor of e, so all doubles fit in 91,000 bands.
@@ -19,20 +19,23 @@ BANDS_PER_LOG_UNIT = 64
 CELLS_PER_PASS = 50_000
 
 
-def order_statistics(rows: DataFrame, keys: list[str], value: Column, ranks: Column) -> DataFrame:
+def order_statistics(
+    rows: DataFrame, keys: list[str], value: Column, ranks: Column, count: int | None = None
+) -> DataFrame:
     """Per group, its number of finite values ``n``, and the ``value`` at each wanted ``rank``.
 
     ``ranks`` is an array of ranks between 1 and ``n``, and may refer to that column. Keys must not
-    be null. ``rows`` is read once per pass, so it should be stored or materialized.
+    be null. ``rows`` is read once per pass, so it should be stored or materialized. A caller that
+    knows a ``count`` which no group exceeds saves the pass that counts the rows.
     """
     number = F.col("value")
     band = F.signum(number) * F.ceil(F.log1p(F.abs(number)) * BANDS_PER_LOG_UNIT)
     values = (
         rows.select(*keys, value.cast("double").alias("value"))
         .where(is_finite(number))
-        .withColumn("band", band.cast("int"))
+        .withColumns({"band": band.cast("int"), "copies": F.lit(1)})
     )
-    are_few = has_at_most(rows, CELLS_PER_PASS)
+    are_few = (rows.count() if count is None else count) <= CELLS_PER_PASS
     cells = (
         _count_cells(values, [*keys, "value" if are_few else "band"])
         .withColumns({"n": F.sum("size").over(Window.partitionBy(keys)), "below": _below(keys)})
@@ -42,14 +45,17 @@ def order_statistics(rows: DataFrame, keys: list[str], value: Column, ranks: Col
     is_settled = are_few
     while not is_settled:
         cells = materialize(cells)
-        largest = cells.where(F.col("low") < F.col("high")).agg(F.max("size")).first()[0]
+        open_cells = cells.where(F.col("low") < F.col("high"))
+        largest, are_small = open_cells.agg(F.max("size"), is_broadcastable()).first()
         if largest is not None:
-            cells = _refine(values, cells, keys)
+            cells = _refine(values, cells, keys, are_small)
         is_settled = largest is None or largest <= CELLS_PER_PASS
     return cells.select(*keys, "n", "rank", F.col("low").alias("value"))
 
 
-def exact_quantiles(rows: DataFrame, keys: list[str], value: Column, parts: int) -> DataFrame:
+def exact_quantiles(
+    rows: DataFrame, keys: list[str], value: Column, parts: int, count: int | None = None
+) -> DataFrame:
     """Per group, ``n`` and the ``quantiles`` that cut it in equal parts, both extremes included.
 
     Quantile p is interpolated linearly at position p·(n − 1). Positions are worked out in whole
@@ -69,19 +75,29 @@ def exact_quantiles(rows: DataFrame, keys: list[str], value: Column, parts: int)
 
     neighbours = F.concat(F.transform(steps, rank_below), F.transform(steps, rank_above))
     return (
-        order_statistics(rows, keys, value, neighbours)
+        order_statistics(rows, keys, value, neighbours, count)
         .groupBy(*keys, "n")
         .agg(F.map_from_entries(F.collect_list(F.struct("rank", "value"))).alias("by_rank"))
         .select(*keys, "n", F.transform(steps, interpolate).alias("quantiles"))
     )
 
 
-def _refine(values: DataFrame, cells: DataFrame, keys: list[str]) -> DataFrame:
+def values_in_cells(
+    values: DataFrame, cells: DataFrame, keys: list[str], are_small: bool
+) -> DataFrame:
+    """Join values to the cells of their band. If that takes a shuffle, equal values go as one."""
+    if are_small:
+        return values.join(F.broadcast(cells), [*keys, "band"])
+    counted = values.groupBy(*keys, "band", "value").agg(F.sum("copies").alias("copies"))
+    return salted_join(materialize(counted), cells, [*keys, "band"], spread_by="value")
+
+
+def _refine(values: DataFrame, cells: DataFrame, keys: list[str], are_small: bool) -> DataFrame:
     """Replace each cell that holds several values by the finer cell in which its rank falls."""
     number, low, high = F.col("value"), F.col("low"), F.col("high")
     equal_step = F.floor((number - low) / (high - low) * CELLS_PER_PASS)
     inside = (
-        lookup(values, cells.where(low < high), [*keys, "band"], spread_by="value")
+        values_in_cells(values, cells.where(low < high), keys, are_small)
         .where(number.between(low, high))
         .withColumn("cell", F.when(F.col("size") <= CELLS_PER_PASS, number).otherwise(equal_step))
     )
@@ -95,7 +111,7 @@ def _refine(values: DataFrame, cells: DataFrame, keys: list[str]) -> DataFrame:
 
 def _count_cells(values: DataFrame, cell: list[str]) -> DataFrame:
     return values.groupBy(cell).agg(
-        F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
+        F.sum("copies").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
     )
 
 

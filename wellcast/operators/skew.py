@@ -46,7 +46,7 @@ def hot_key_pieces(rows: DataFrame, keys: list[str]) -> Column | None:
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: list[str], spread_by: str, how: str = "inner"
+    rows: DataFrame, table: DataFrame, keys: list[str], spread_by: Column | str, how: str = "inner"
 ) -> DataFrame:
     """Join (``inner`` or ``left``) many rows per key to a table of any size with few per key.
 
@@ -69,6 +69,11 @@ def has_at_most(rows: DataFrame, count: int) -> bool:
     return not rows.select().offset(count).take(1)
 
 
+def is_broadcastable() -> Column:
+    """The aggregate that tells whether rows, measured as JSON, may be broadcast."""
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0)) <= BROADCAST_BYTES
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table is small enough to hand to every executor.
 
@@ -76,8 +81,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     """
     if not has_at_most(table, BROADCAST_ROWS):
         return False
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= BROADCAST_BYTES
+    return table.agg(is_broadcastable()).first()[0]
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -86,7 +90,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: list[str], spread_by: str, how: str = "inner"
+    rows: DataFrame, table: DataFrame, keys: list[str], spread_by: Column | str, how: str = "inner"
 ) -> DataFrame:
     """Join to a table that is usually small: by broadcast if it measures so, else by salting.
 
