@@ -64,6 +64,12 @@ def stored(spark, output_dir, name):
     return PublishedTable(spark, f"{output_dir}/{name}").read()
 
 
+def written_rows(output_dir, name):
+    """The number of rows in all Parquet files that were ever written for an output table."""
+    files = Path(output_dir, name).rglob("*.parquet")
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
 def tuples(result, *columns):
     """A result's rows, or some of their columns, as sorted tuples."""
     rows = (result.select(*columns) if columns else result).collect()

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import frame, tuples
+from tests.support import frame, tuples, written_rows
 from wellcast.errors import ConcurrentWriteError
 from wellcast.sources import published
 from wellcast.sources.documents import PublishedDocument
@@ -62,6 +62,36 @@ def test_upsert_rewrites_only_touched_periods(rows, open_table):
     assert table.folders(["2024-01-01"]) == january
 
 
+def test_scattered_corrections_cost_what_they_change(
+    spark, rows, open_table, output_dir, monkeypatch
+):
+    keys, months = ["key", "month"], [JANUARY, FEBRUARY, MARCH]
+    history = spark.range(5000).select(
+        F.col("id").cast("string").alias("key"), F.explode(F.lit(months)), F.hash("id")
+    )
+    open_table().replace(history.toDF("key", "month", "x"))
+    open_table().upsert(rows(*[("7", month, 1) for month in months]), keys)
+    open_table().upsert(rows(("7", JANUARY, 2)), keys, deleting=rows(("7", MARCH, None)))
+    corrected = [("7", JANUARY, 2), ("7", FEBRUARY, 1)]
+    assert tuples(open_table().read().where("key = '7'")) == corrected
+    assert written_rows(output_dir, "") == 15_000 + 5
+
+    monkeypatch.setattr(published, "MAX_CHANGED_SHARE", 0.01)
+    open_table().upsert(rows(("new", MARCH, 3)), keys)
+    assert len(open_table().folders([str(MARCH)])) == 1 < len(open_table().folders([str(JANUARY)]))
+    assert tuples(open_table().read().where("key = '7'")) == corrected
+    assert open_table().read().count() == 15_000
+
+
+def test_a_large_folder_is_spared_when_small_ones_are_merged(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(published, "MAX_FOLDERS_PER_PERIOD", 2)
+    table = PublishedTable(spark, output_dir)
+    for batch_id, size in enumerate((50_000, 1, 1)):
+        table.append(spark.range(size).coalesce(1), batch_id)
+    assert (len(table.folders()), table.read().count()) == (2, 50_002)
+    assert written_rows(output_dir, "") == 50_004
+
+
 def test_rows_may_not_stray_into_other_periods(rows, open_table):
     with pytest.raises(ValueError, match="2024-02-01"):
         open_table().replace_periods(rows(("a", FEBRUARY, 1)), ["2024-01-01"])

@@ -4,10 +4,20 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.support import assert_matches_sql, filing, loaded, stored, tuples, write_table
+from tests.support import (
+    assert_matches_sql,
+    filing,
+    loaded,
+    physical_plan,
+    stored,
+    tuples,
+    write_table,
+)
 from wellcast.errors import DataError
+from wellcast.functions.dates import UNDATED, filed_in, month_start
 from wellcast.plans import updates, updates_sql
 from wellcast.sources.published import PublishedTable
+from wellcast.sources.tables import read_filings
 
 
 def update(number, day, *source):
@@ -82,3 +92,12 @@ def test_a_correction_reaches_the_following_month(spark, fed_dir, output_dir):
         ]
         rows = tuples(stored(spark, output_dir, "training_rows"), "prod_pet", "prod_pet_lag1")
         assert rows == [(30, -2), (40, 30), (50, 40), (60, 50)]
+
+
+def test_touched_months_are_pushed_to_the_scan(spark, awkward_dir):
+    filings = read_filings(spark, awkward_dir)
+    touched = filings.where(filed_in(["2024-02-01", "2024-05-01", UNDATED]))
+    [pushed] = [line for line in physical_plan(touched).splitlines() if "PushedFilters" in line]
+    assert "EqualTo(anio,2024)" in pushed and "In(mes, [2,5])" in pushed
+    wanted = month_start().isNull() | month_start().isin(date(2024, 2, 1), date(2024, 5, 1))
+    assert tuples(touched, "registro_id") == tuples(filings.where(wanted), "registro_id")

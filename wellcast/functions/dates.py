@@ -1,8 +1,14 @@
 """Calendar expressions that never fail on an impossible year or month."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The period of rows that name no real month.
+UNDATED = "undated"
+
 
 def has_valid_month() -> Column:
     """Whether ``anio`` has four digits and ``mes`` is a month; null if that cannot be told."""
@@ -14,6 +20,16 @@ def month_start() -> Column:
     return F.when(has_valid_month(), F.make_date("anio", "mes", F.lit(1)))
 
 
+def filed_in(periods: Collection[str]) -> Column:
+    """Whether a filing is for one of these months, in terms that a Parquet scan can skip by."""
+    months = [date.fromisoformat(period) for period in periods if period != UNDATED]
+    years, numbers = {month.year for month in months}, {month.month for month in months}
+    may_be = F.col("anio").isin(sorted(years)) & F.col("mes").isin(sorted(numbers))
+    if UNDATED in periods:
+        may_be |= F.col("anio").isNull() | F.col("mes").isNull() | ~has_valid_month()
+    return may_be & (month_start().isNull() | month_start().isin(months))
+
+
 def month_number() -> Column:
     """Months since year zero, so that consecutive months differ by one. Any year will do."""
     return F.when(F.col("mes").between(1, 12), F.col("anio").cast("long") * 12 + F.col("mes"))

@@ -1,14 +1,15 @@
 """Keeping stored tables current as operators revise their filings and the monthly feed comes in.
 
 The jobs that apply the feed build their table from ``produccion`` only if ``output_dir`` doesn't
-hold it yet, or if ``rebuild`` is set, as it should be after a full load. Otherwise they rewrite
-just the months that the feed touches. The feed holds all updates since that load.
+hold it yet, or if ``rebuild`` is set, as it should be after a full load. Otherwise they read just
+the months that the feed touches and write just the rows that it changes. The feed holds all
+updates since that load.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellcast.functions.dates import month_start
+from wellcast.functions.dates import filed_in, month_start
 from wellcast.functions.rules import has_full_key
 from wellcast.operators.panel import (
     PANEL_VALUES,
@@ -30,6 +31,7 @@ from wellcast.operators.revisions import (
     restated_totals,
 )
 from wellcast.schema import FEED_ORDER, FILING_KEY, PANEL_KEY, SOURCE_COLUMNS
+from wellcast.session import concurrently
 from wellcast.sources.published import PublishedTable, publish
 from wellcast.sources.tables import read_filings, read_table
 from wellcast.workspace import materialize, output_folder
@@ -70,14 +72,20 @@ def merge_monthly_updates(
     output_dir = output_folder(spark, output_dir, "merge")
     feed = read_table(spark, data_dir, "monthly_updates")
     table = PublishedTable(spark, f"{output_dir}/merged", month_start())
-    if rebuild or not table.exists():
-        current = current_filings(read_filings(spark, data_dir))
-        unsent = [F.lit(None).cast(feed.schema[name].dataType).alias(name) for name in FEED_ORDER]
-        table.replace(current.select(*SOURCE_COLUMNS, *unsent, F.lit("kept").alias("outcome")))
 
-    publish(feed.where(~has_full_key()), f"{output_dir}/quarantine")
-    touched = table.read(table.periods_of(feed))
-    table.upsert(materialize(effective_updates(touched, current_updates(feed))), FILING_KEY)
+    def store_current_filings() -> None:
+        if rebuild or not table.exists():
+            current = current_filings(read_filings(spark, data_dir))
+            unsent = [F.lit(None).cast(dict(feed.dtypes)[name]).alias(name) for name in FEED_ORDER]
+            table.replace(current.select(*SOURCE_COLUMNS, *unsent, F.lit("kept").alias("outcome")))
+
+    updates, *_ = concurrently(
+        spark,
+        lambda: materialize(current_updates(feed)),
+        lambda: publish(feed.where(~has_full_key()), f"{output_dir}/quarantine"),
+        store_current_filings,
+    )
+    table.upsert(effective_updates(table.read_keys(updates, FILING_KEY), updates), FILING_KEY)
     return table.read().drop("sent_at")
 
 
@@ -93,7 +101,7 @@ def refresh_monthly_totals(
         months = materialize(restated_totals(filings, feed))
         table.replace(months.where("before.pozos > 0").select("anio", "mes", "before.*"))
     else:
-        touched_filings = filings.where(table.in_periods(table.periods_of(feed)))
+        touched_filings = filings.where(filed_in(table.periods_of(feed)))
         months = materialize(restated_totals(touched_filings, feed))
 
     touched = months.where("is_touched")
@@ -120,13 +128,14 @@ def refresh_training_panel(
     output_dir = output_folder(spark, output_dir, "panel-refresh")
     feed = usable_filings(read_table(spark, data_dir, "monthly_updates"))
     arrivals = feed.select(*PANEL_KEY, *FEED_ORDER, *PANEL_VALUES)
-    panel = build_panel(read_filings(spark, data_dir))
+    filings = read_filings(spark, data_dir)
     table = PublishedTable(spark, f"{output_dir}/training_rows", F.col("fecha"))
     if rebuild or not table.exists():
-        panel = materialize(panel)
+        panel = materialize(build_panel(filings))
         table.replace(prepared_rows(with_lags(panel)).select(*PANEL_KEY, *PREPARED_VALUES))
     else:
-        panel = panel.where(table.in_periods(table.periods_of(neighbouring_months(arrivals))))
+        months = table.periods_of(neighbouring_months(arrivals))
+        panel = build_panel(filings.where(filed_in(months)))
 
     changes = materialize(prepared_changes(panel, arrivals, FEED_ORDER))
     current, deleted = split_changes(changes)

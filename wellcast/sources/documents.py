@@ -31,6 +31,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def write_new_file(spark: SparkSession, location: str, content: bytes) -> None:
     """Write a small file; fail if one is already there."""
     file_system, path = _resolve(spark, location)

@@ -8,13 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wellcast.functions.dates import UNDATED
+from wellcast.operators.revisions import latest_rows
 from wellcast.operators.skew import broadcast_if_small
 from wellcast.session import compilable_code
-from wellcast.sources.documents import PublishedDocument, absolute_path, list_names
+from wellcast.sources.documents import PublishedDocument, absolute_path, folder_bytes, list_names
 
-UNDATED = "undated"
 MAX_FOLDERS_PER_PERIOD = 32
 
+# A period is rewritten once the changes beside it take more than this share of its own bytes.
+MAX_CHANGED_SHARE = 0.25
+
 Check = Callable[[DataFrame], None] | None
 
 # CSV keeps text exactly: padding and line breaks stay, and quoted empty text is not read as null.
@@ -27,13 +31,22 @@ _READ_OPTIONS = {"csv": {**_CSV, "multiLine": True, "nullValue": "\0"}}
 
 @dataclass
 class _Manifest:
-    """Which folders make up each period of a table, and the last stream batch that they hold."""
+    """Which folders make up each period of a table, and the last stream batch that they hold.
+
+    The rows in ``changes`` take the place of those with the same ``keys``. ``replaced_in`` is the
+    version that last replaced the whole table, and ``arrived`` has the folders that this version
+    replaced it with or appended to it.
+    """
 
     version: int = 0
     file_format: str = "parquet"
     schema: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     last_batch: int = -1
+    changes: dict[str, list[str]] = field(default_factory=dict)
+    keys: list[str] = field(default_factory=list)
+    replaced_in: int = 0
+    arrived: list[str] = field(default_factory=list)
 
 
 class PublishedTable:
@@ -44,7 +57,7 @@ class PublishedTable:
     Nothing is ever deleted; see :meth:`superseded_folders`.
 
     ``period`` is a date expression, such as a row's month. With it the table is laid out by
-    period, and a change reads and rewrites only the periods that it touches.
+    period, and a change concerns only the periods that it touches.
     """
 
     def __init__(self, spark: SparkSession, path: str, period: Column | None = None):
@@ -58,18 +71,22 @@ class PublishedTable:
         """Whether a write has been completed."""
         return self._manifest.version > 0
 
+    def replaced_in(self) -> int:
+        """The version in which the whole table was last replaced; 0 if it never was."""
+        return self._manifest.replaced_in
+
+    def holds_batch(self, batch_id: int) -> bool:
+        """Whether a stream's batch has been written already."""
+        return batch_id <= self._manifest.last_batch
+
     def folders(self, periods: Collection[str] | None = None) -> list[str]:
-        """The current data folders, of the given periods or of all."""
-        return [
-            f"{self.path}/{folder}"
-            for period, folders in self._manifest.folders.items()
-            if periods is None or period in periods
-            for folder in folders
-        ]
+        """The current data folders, those of changes last, of the given periods or of all."""
+        manifest = self._manifest
+        return self._paths(manifest.folders, periods) + self._paths(manifest.changes, periods)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that a retention policy may remove once no reader or writer is running."""
-        in_use = {name.split("/")[0] for names in self._manifest.folders.values() for name in names}
+        """Folders that a retention policy may remove once no reader or writer is behind."""
+        in_use = {path.removeprefix(f"{self.path}/").split("/")[0] for path in self.folders()}
         written = (name for name in list_names(self.spark, self.path) if name.startswith("write-"))
         return [f"{self.path}/{name}" for name in written if name not in in_use]
 
@@ -79,16 +96,32 @@ class PublishedTable:
             return [UNDATED]
         return [row[0] for row in rows.select(self._period).distinct().collect()]
 
-    def in_periods(self, periods: Collection[str]) -> Column:
-        """Whether a row belongs in one of the given periods."""
-        return self._period.isin(list(periods))
-
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The rows of the given periods, or all rows. Later writes don't affect the result."""
         if not self.exists():
             raise FileNotFoundError(f"No table has been published at {self.path}.")
         schema = StructType.fromJson(self._manifest.schema)
-        return self._load(self.folders(periods), self._manifest.file_format, schema)
+        rows = self._load(self._paths(self._manifest.folders, periods), schema)
+        if not (changed := self._paths(self._manifest.changes, periods)):
+            return rows
+        keys = self._manifest.keys
+        marked = StructType(list(schema)).add("_version", "long").add("_is_deleted", "boolean")
+        changes = self._load(changed, marked)
+        untouched = rows.join(broadcast_if_small(changes.select(keys)), keys, "left_anti")
+        if any(len(names) > 1 for names in self._manifest.changes.values()):
+            changes = latest_rows(changes, keys, ["_version"])
+        return changes.where(~F.col("_is_deleted")).select(schema.names).unionByName(untouched)
+
+    def read_keys(self, wanted: DataFrame, keys: list[str]) -> DataFrame:
+        """The stored rows that have the keys of some materialized rows."""
+        stored = self.read(self.periods_of(wanted))
+        return stored.join(broadcast_if_small(wanted.select(keys)), keys, "left_semi")
+
+    def arrivals(self, versions: Collection[int]) -> DataFrame:
+        """The rows that these versions loaded or appended, unless a later load replaced them."""
+        manifests = [self._document.read(one) for one in versions if one >= self.replaced_in()]
+        folders = [f"{self.path}/{name}" for manifest in manifests for name in manifest["arrived"]]
+        return self._load(folders, StructType.fromJson(self._manifest.schema))
 
     def create_if_absent(self, schema: StructType) -> None:
         """Start the table empty, unless it exists."""
@@ -99,44 +132,114 @@ class PublishedTable:
         """Make ``rows`` the whole table. ``check`` sees them as written and may raise to object."""
         folders = self._write(rows, file_format)
         if check:
-            written = [f"{self.path}/{name}" for names in folders.values() for name in names]
-            check(self._load(written, file_format, rows.schema))
-        self._commit(file_format=file_format, schema=rows.schema.jsonValue(), folders=folders)
+            check(self._load(self._paths(folders), rows.schema, file_format))
+        self._commit(
+            file_format=file_format,
+            schema=rows.schema.jsonValue(),
+            folders=folders,
+            changes={},
+            replaced_in=self._manifest.version + 1,
+            arrived=[name for [name] in folders.values()],
+        )
 
-    def replace_periods(self, rows: DataFrame, periods: Collection[str]) -> None:
+    def replace_periods(
+        self, rows: DataFrame, periods: Collection[str], batch_id: int = -1
+    ) -> None:
         """Make ``rows`` the whole content of the given periods and leave the others alone."""
-        written = self._write(rows, self._manifest.file_format)
+        manifest = self._manifest
+        written = self._write(rows, manifest.file_format)
         if stray := sorted(set(written) - set(periods)):
             raise ValueError(f"Rows belong to periods that are not being replaced: {stray}")
-        kept = {key: names for key, names in self._manifest.folders.items() if key not in periods}
-        self._commit(schema=rows.schema.jsonValue(), folders={**kept, **written})
+        kept, changes = (
+            {period: names for period, names in by_period.items() if period not in periods}
+            for by_period in (manifest.folders, manifest.changes)
+        )
+        self._commit(
+            schema=rows.schema.jsonValue(),
+            folders=kept | written,
+            changes=changes,
+            last_batch=max(batch_id, manifest.last_batch),
+        )
 
     def upsert(self, rows: DataFrame, keys: list[str], deleting: DataFrame | None = None) -> None:
         """Put each row in place of the one with its key, and remove the keys in ``deleting``.
 
-        Both have one row per key, with no null in it, and are read several times, so they should
-        be materialized. Applying the same changes again gives the same table.
+        Only the changes are written, and reading resolves them, until those of a period are worth
+        rewriting it for. Both inputs together have one row per key, with no null in it. Applying
+        the same changes again gives the same table.
         """
         self.create_if_absent(rows.schema)
-        changed = rows if deleting is None else rows.select(keys).union(deleting.select(keys))
-        if periods := self.periods_of(changed):
-            stored = self.read(periods)
-            untouched = stored.join(broadcast_if_small(changed.select(keys)), keys, "left_anti")
-            self.replace_periods(rows.select(stored.columns).unionByName(untouched), periods)
+        manifest = self._manifest
+        marked = rows.select(StructType.fromJson(manifest.schema).names)
+        marked = marked.withColumn("_is_deleted", F.lit(False))
+        if deleting is not None and manifest.folders:
+            if self._period is not None:
+                deleting = deleting.where(self._period.isin(list(manifest.folders)))
+            deleted = deleting.select(*keys, F.lit(True).alias("_is_deleted"))
+            marked = marked.unionByName(deleted, allowMissingColumns=True)
+        version = F.lit(manifest.version + 1).cast("long")
+        written = self._write(marked.withColumn("_version", version), manifest.file_format)
+        changes = {
+            period: manifest.changes.get(period, []) + names
+            for period, names in written.items()
+            if period in manifest.folders
+        }
+        folders = written | manifest.folders
+        self._commit(folders=folders, changes=manifest.changes | changes, keys=keys)
+        if worn := [period for period in changes if self._is_worn(period)]:
+            self.replace_periods(self.read(worn), worn)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a stream's batch. A batch that is replayed after a stop is not added again."""
-        if batch_id <= self._manifest.last_batch:
+        if self.holds_batch(batch_id):
             return
         folders = dict(self._manifest.folders)
-        for period, written in self._write(rows, self._manifest.file_format).items():
-            folders[period] = folders.get(period, []) + written
-        self._commit(schema=rows.schema.jsonValue(), folders=folders, last_batch=batch_id)
-        crowded = [key for key, names in folders.items() if len(names) > MAX_FOLDERS_PER_PERIOD]
-        if crowded and self._period is not None:
-            self.replace_periods(self.read(crowded), crowded)
-
-    def _load(self, folders: list[str], file_format: str, schema: StructType) -> DataFrame:
+        written = self._write(rows, self._manifest.file_format)
+        for period, names in written.items():
+            folders[period] = folders.get(period, []) + names
+        self._commit(
+            schema=rows.schema.jsonValue(),
+            folders=folders,
+            last_batch=batch_id,
+            arrived=[name for [name] in written.values()],
+        )
+        if crowded := [key for key in folders if len(folders[key]) > MAX_FOLDERS_PER_PERIOD]:
+            self._merge_small_folders(crowded, rows.schema)
+
+    def _is_worn(self, period: str) -> bool:
+        changes = self._manifest.changes[period]
+        allowance = MAX_CHANGED_SHARE * sum(map(self._bytes, self._manifest.folders[period]))
+        return len(changes) > MAX_FOLDERS_PER_PERIOD or sum(map(self._bytes, changes)) > allowance
+
+    def _merge_small_folders(self, periods: list[str], schema: StructType) -> None:
+        """A folder that outweighs all smaller ones stays, so that rows are seldom rewritten."""
+        folders, small = dict(self._manifest.folders), {}
+        for period in periods:
+            sized = sorted((self._bytes(name), name) for name in folders[period])
+            while len(sized) > 2 and sized[-1][0] > sum(size for size, _ in sized[:-1]):
+                sized.pop()
+            small[period] = [name for _, name in sized]
+        merged = self._write(self._load(self._paths(small), schema), self._manifest.file_format)
+        for period in periods:
+            large = [name for name in folders[period] if name not in small[period]]
+            folders[period] = large + merged[period]
+        self._commit(folders=folders)
+
+    def _bytes(self, folder: str) -> int:
+        return folder_bytes(self.spark, f"{self.path}/{folder}")
+
+    def _paths(
+        self, by_period: dict[str, list[str]], periods: Collection[str] | None = None
+    ) -> list[str]:
+        return [
+            f"{self.path}/{name}"
+            for period, names in by_period.items()
+            if periods is None or period in periods
+            for name in names
+        ]
+
+    def _load(self, folders: list[str], schema: StructType, file_format: str = "") -> DataFrame:
+        file_format = file_format or self._manifest.file_format
         options = _READ_OPTIONS.get(file_format, {})
         return self.spark.read.load(folders, file_format, schema, **options)
 
@@ -160,7 +263,7 @@ class PublishedTable:
 
     def _commit(self, **changed) -> None:
         current = self._manifest.version
-        content = {**asdict(self._manifest), **changed, "version": current + 1}
+        content = {**asdict(self._manifest), "arrived": [], **changed, "version": current + 1}
         self._document.publish(content, replacing=current)
         self._manifest = _Manifest(**content)
 
