@@ -1,11 +1,74 @@
 """Publishing views, result order, and the shape of the plans that matter most at scale."""
 
-from tests.support import assert_matches_sql, filing, loaded, physical_plan, tuples, write_table
+import pytest
+
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    filing,
+    loaded,
+    physical_plan,
+    stored,
+    tuples,
+    write_table,
+)
 from wellcast.operators.panel import prepare
+from wellcast.operators.rollups import VIEWS
 from wellcast.plans import analytics, analytics_sql, exploration, intervals
 from wellcast.sources.tables import read_filings
 
 
+@pytest.fixture
+def small_dir(spark, data_dir):
+    """Well a in the north, with a revision, well b in the south, and a filing without a well."""
+    north = {"provincia": "N", "cuenca": "n", "empresa": "X", "prod_gas": 1.0, "profundidad": 900.0}
+    south = {"provincia": "S", "cuenca": "s", "empresa": "Y", "prod_gas": 8.0, "tef": 40.0}
+    oil_by_month = [(1, 10.0), (1, 20.0), (2, 30.0)]
+    filings = [filing("a", 2024, month, oil, **north) for month, oil in oil_by_month]
+    filings += [filing("b", 2024, 1, 5.0, **south), filing("b", 2024, 2, None, **south)]
+    write_table(data_dir, "produccion", loaded([*filings, filing(None, 2024, 2, -1.0)]))
+    return data_dir
+
+
+def test_views_by_hand(spark, small_dir):
+    assert tuples(analytics.province_view(spark, small_dir)) == [
+        (None, 0, -1.0, None, None, -1.0, None),
+        ("N", 1, 60.0, 3.0, None, 20.0, 1.0),
+        ("S", 1, 5.0, 16.0, None, 5.0, 8.0),
+    ]
+    months = tuples(analytics.monthly_view(spark, small_dir))
+    assert [month[:4] for month in months] == [(2024, 1, 35.0, 10.0), (2024, 2, 29.0, 9.0)]
+    quality = tuples(analytics.quality_view(spark, small_dir))
+    assert quality == [(2024, 1, 3, 2, 0, 0, 0, 1, 1), (2024, 2, 3, 2, 1, 1, 1, 1, 0)]
+
+
+def test_rankings_by_hand(spark, small_dir):
+    companies = tuples(analytics.top_companies(spark, small_dir))
+    assert companies == [(1, "X", 60.0), (2, "Y", 5.0), (3, None, -1.0)]
+    assert tuples(analytics.top_provinces(spark, small_dir)) == [(1, "N", 60.0), (2, "S", 5.0)]
+    assert tuples(analytics.deepest_wells(spark, small_dir)) == [(1, "a", 900.0)]
+
+
+def test_profiles_by_hand(spark, small_dir, output_dir):
+    assert tuples(exploration.well_history(spark, small_dir)) == [("a", 3, 20, 30), ("b", 1, 5, 5)]
+    exploration.profile_overview(spark, small_dir, output_dir)
+    preview = tuples(stored(spark, output_dir, "preview"), "registro_id", "prod_pet")
+    assert preview == [(1, 10), (2, 20), (3, 30), (4, 5), (5, None)]
+    exploration.naive_lag_audit(spark, small_dir, output_dir)
+    assert tuples(stored(spark, output_dir, "lag_counts"), "with_lag", "without_lag") == [(3, 2)]
+
+
+def test_published_views_come_from_stored_totals_in_any_session(spark, awkward_dir, output_dir):
+    analytics.publish_analytics_views(spark, awkward_dir, output_dir)
+    later = spark.newSession()
+    totals = analytics.open_analytics_views(later, output_dir)
+    assert not any("produccion.parquet" in file for file in totals.inputFiles())
+    for name, define in VIEWS.items():
+        direct = define(read_filings(spark, awkward_dir))
+        assert later.table(name).dtypes == direct.dtypes
+        assert_same_rows(tuples(later.table(name)), tuples(direct))
+
+
 def test_catalog_views_serve_other_sessions_and_can_be_replaced(spark, data_dir, output_dir):
     for number in (1, 2):
         write_table(data_dir, "produccion", loaded([filing("a", 2024, 1, 5.0)], first_id=number))

@@ -1,14 +1,16 @@
 """Auditing filings and scoring inputs against their rules."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellcast.errors import DataError
 from wellcast.functions.rules import failed_features, has_bad_month, has_bad_operating_days, holds
+from wellcast.operators.skew import broadcast_if_small
 from wellcast.schema import FEATURES, FILING_KEY
 
 EXAMPLES_SHOWN = 5
 DEFECTS = ["idpozo_faltante", "produccion_faltante", "produccion_negativa", "tef_fuera_de_rango"]
+AUDIT_COUNTS = ["cantidad_registros", "cantidad_pozos", *DEFECTS, "posibles_duplicados_pozo_mes"]
 
 # When repeats are counted, filings without a well id count as filings of a well with this id.
 NULL_WELL = "<NULL>"
@@ -32,14 +34,15 @@ def constraint_violations(filings: DataFrame) -> DataFrame:
     ).where(has_bad_month() | has_bad_operating_days())
 
 
-def defect_tallies(filings: DataFrame) -> DataFrame:
-    """Per well and month: the number of filings, and of those with each defect."""
+def defect_tallies(filings: DataFrame, *further: Column) -> DataFrame:
+    """Per well and month: the number of filings, of those with each defect, and further figures."""
     return filings.groupBy(FILING_KEY).agg(
         F.count("*").alias("cantidad_registros"),
         F.count_if(~holds(F.trim("idpozo") != "")).alias("idpozo_faltante"),
         F.count_if(F.col("prod_pet").isNull()).alias("produccion_faltante"),
         F.count_if(F.col("prod_pet") < 0).alias("produccion_negativa"),
         F.count_if(~F.col("tef").between(0, 31)).alias("tef_fuera_de_rango"),
+        *further,
     )
 
 
@@ -49,7 +52,7 @@ def add_tallies(tallies: DataFrame) -> DataFrame:
     return tallies.groupBy(FILING_KEY).agg(*[F.sum(name).alias(name) for name in counters])
 
 
-def audit_months(tallies: DataFrame) -> DataFrame:
+def audit_months(tallies: DataFrame, *further: Column) -> DataFrame:
     """From one tally per well and month to each month's filings, wells, defects and repeats."""
     filings = F.sum("cantidad_registros")
     is_named = holds(F.col("idpozo") != NULL_WELL)
@@ -60,9 +63,25 @@ def audit_months(tallies: DataFrame) -> DataFrame:
         F.count("idpozo").alias("cantidad_pozos"),
         *[F.sum(name).alias(name) for name in DEFECTS],
         (filings - keys).alias("posibles_duplicados_pozo_mes"),
+        *further,
     )
 
 
+def extended_audit(audit: DataFrame, tallies: DataFrame, arrived: DataFrame) -> DataFrame:
+    """An audit of ``tallies``, once the materialized tallies that ``arrived`` are counted too.
+
+    Every count is a sum over wells, so only the arrived wells are audited, before and after.
+    """
+    well = F.coalesce("idpozo", F.lit(NULL_WELL))
+    wells = broadcast_if_small(arrived.select(well.alias("well"), "anio", "mes"))
+    is_arrived = F.struct(well, "anio", "mes") == F.col("arrived")
+    before = tallies.join(wells.select(F.struct("*").alias("arrived")), is_arrived, "left_semi")
+    after = audit_months(add_tallies(before.unionByName(arrived)))
+    undone = audit_months(add_tallies(before)).withColumns({n: -F.col(n) for n in AUDIT_COUNTS})
+    months = audit.unionByName(after).unionByName(undone).groupBy("anio", "mes")
+    return months.agg(*[F.sum(name).alias(name) for name in AUDIT_COUNTS])
+
+
 def monthly_quality(filings: DataFrame) -> DataFrame:
     """Per month: filings, wells, missing ids, bad volumes, bad operating days and repeats."""
     return audit_months(defect_tallies(filings))

@@ -1,12 +1,11 @@
 """Production rollups and the dashboard views. Every filing counts, revised or not."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellcast.operators.quality import monthly_quality
+from wellcast.operators.quality import audit_months, defect_tallies, monthly_quality
 
 OIL, GAS, WATER = "produccion_petroleo", "produccion_gas", "produccion_agua"
 MEAN_OIL, MEAN_GAS = "promedio_petroleo", "promedio_gas"
@@ -14,20 +13,20 @@ WELLS = "cantidad_pozos"
 
 # Every figure that a rollup can show, so that a name means the same everywhere.
 MEASURES = {
-    "registros": (F.count, "*"),
-    WELLS: (F.count_distinct, "idpozo"),
-    OIL: (F.sum, "prod_pet"),
-    GAS: (F.sum, "prod_gas"),
-    WATER: (F.sum, "prod_agua"),
-    MEAN_OIL: (F.avg, "prod_pet"),
-    MEAN_GAS: (F.avg, "prod_gas"),
-    "inyeccion_agua": (F.sum, "iny_agua"),
-    "inyeccion_gas": (F.sum, "iny_gas"),
-    "inyeccion_co2": (F.sum, "iny_co2"),
-    "inyeccion_otro": (F.sum, "iny_otro"),
-    "profundidad": (F.max, "profundidad"),
-    "profundidad_promedio": (F.avg, "profundidad"),
-    "tef_promedio": (F.avg, "tef"),
+    "registros": ("count", "*"),
+    WELLS: ("count_distinct", "idpozo"),
+    OIL: ("sum", "prod_pet"),
+    GAS: ("sum", "prod_gas"),
+    WATER: ("sum", "prod_agua"),
+    MEAN_OIL: ("avg", "prod_pet"),
+    MEAN_GAS: ("avg", "prod_gas"),
+    "inyeccion_agua": ("sum", "iny_agua"),
+    "inyeccion_gas": ("sum", "iny_gas"),
+    "inyeccion_co2": ("sum", "iny_co2"),
+    "inyeccion_otro": ("sum", "iny_otro"),
+    "profundidad": ("max", "profundidad"),
+    "profundidad_promedio": ("avg", "profundidad"),
+    "tef_promedio": ("avg", "tef"),
 }
 
 
@@ -35,30 +34,68 @@ def rollup(filings: DataFrame, keys: list[str], measures: list[str]) -> DataFram
     """The named :data:`MEASURES` per combination of keys. Null is a key like any other."""
     chosen = {name: MEASURES[name] for name in measures}
     return filings.groupBy(keys).agg(
-        *[aggregate(source).alias(name) for name, (aggregate, source) in chosen.items()]
+        *[getattr(F, kind)(source).alias(name) for name, (kind, source) in chosen.items()]
     )
 
 
-def _view(keys: list[str], measures: list[str]) -> Callable[[DataFrame], DataFrame]:
-    return partial(rollup, keys=keys, measures=measures)
+MONTHLY_VIEW, QUALITY_VIEW = "vw_produccion_mensual", "vw_calidad_datos_mensual"
+MONTHLY_MEASURES = [OIL, GAS, WATER, "inyeccion_agua", "inyeccion_gas"]
 
-
-VIEWS = {
-    "vw_produccion_mensual": _view(
-        ["anio", "mes"], [OIL, GAS, WATER, "inyeccion_agua", "inyeccion_gas"]
-    ),
-    "vw_produccion_provincia": _view(["provincia"], [WELLS, OIL, GAS, WATER, MEAN_OIL, MEAN_GAS]),
-    "vw_produccion_cuenca": _view(["cuenca"], [WELLS, OIL, GAS, WATER]),
-    "vw_produccion_empresa": _view(["empresa"], [WELLS, OIL, GAS, MEAN_OIL, MEAN_GAS]),
-    "vw_tipo_extraccion": _view(["tipoextraccion"], [WELLS, OIL, GAS]),
-    "vw_tipo_recurso": _view(["tipo_de_recurso"], [WELLS, OIL, GAS]),
-    "vw_produccion_pozo": _view(
+# The views that group wells, with their keys and measures.
+WELL_VIEWS = {
+    "vw_produccion_provincia": (["provincia"], [WELLS, OIL, GAS, WATER, MEAN_OIL, MEAN_GAS]),
+    "vw_produccion_cuenca": (["cuenca"], [WELLS, OIL, GAS, WATER]),
+    "vw_produccion_empresa": (["empresa"], [WELLS, OIL, GAS, MEAN_OIL, MEAN_GAS]),
+    "vw_tipo_extraccion": (["tipoextraccion"], [WELLS, OIL, GAS]),
+    "vw_tipo_recurso": (["tipo_de_recurso"], [WELLS, OIL, GAS]),
+    "vw_produccion_pozo": (
         ["idpozo", "provincia", "cuenca", "empresa", "tipopozo", "tipoextraccion"],
         ["profundidad", OIL, GAS, "tef_promedio"],
     ),
-    "vw_calidad_datos_mensual": monthly_quality,
 }
 
+VIEWS = {
+    MONTHLY_VIEW: partial(rollup, keys=["anio", "mes"], measures=MONTHLY_MEASURES),
+    **{
+        name: partial(rollup, keys=keys, measures=measures)
+        for name, (keys, measures) in WELL_VIEWS.items()
+    },
+    QUALITY_VIEW: monthly_quality,
+}
+
+# What a kind of measure keeps per well, and the SQL that combines those parts.
+_PARTS = {
+    "sum": (["sum"], "sum({0}_sum)"),
+    "max": (["max"], "max({0}_max)"),
+    "avg": (["sum", "count"], "try_divide(sum({0}_sum), sum({0}_count))"),
+    "count_distinct": ([], "count(DISTINCT {0})"),
+}
+
+
+def well_totals(filings: DataFrame) -> DataFrame:
+    """One row per well and combination of its labels, from which all of its views follow."""
+    keys = sorted({key for view_keys, _ in WELL_VIEWS.values() for key in view_keys})
+    used = {MEASURES[name] for _, measures in WELL_VIEWS.values() for name in measures}
+    parts = sorted({(source, part) for kind, source in used for part in _PARTS[kind][0]})
+    return filings.groupBy(keys).agg(
+        *[getattr(F, part)(source).alias(f"{source}_{part}") for source, part in parts]
+    )
+
+
+def well_view_sql(view: str, totals: str) -> str:
+    """The query for a view over a table of :func:`well_totals`."""
+    keys, measures = WELL_VIEWS[view]
+    chosen = [(name, *MEASURES[name]) for name in measures]
+    combined = [f"{_PARTS[kind][1].format(source)} AS {name}" for name, kind, source in chosen]
+    return f"SELECT {', '.join(keys + combined)} FROM {totals} GROUP BY {', '.join(keys)}"
+
+
+def month_totals(filings: DataFrame) -> DataFrame:
+    """The columns of the quality view and of the monthly view, from one scan."""
+    volumes = [F.sum(MEASURES[name][1]).alias(name) for name in MONTHLY_MEASURES]
+    added_up = [F.sum(name).alias(name) for name in MONTHLY_MEASURES]
+    return audit_months(defect_tallies(filings, *volumes), *added_up)
+
 
 def estimated_wells(filings: DataFrame, dimensions: list[str], relative_error: float) -> DataFrame:
     """Filings and estimated wells per segment of each dimension, and in ``total``.

@@ -16,7 +16,7 @@ from wellcast.operators.rollups import (
     rollup,
 )
 from wellcast.sources.tables import read_filings
-from wellcast.sources.views import publish_views, reconcile_views
+from wellcast.sources.views import create_views, publish_views, reconcile_views
 from wellcast.workspace import output_folder
 
 
@@ -25,8 +25,8 @@ def publish_analytics_views(
 ) -> DataFrame:
     """Publish the eight dashboard views, and return totals to check them against the table.
 
-    Without ``database`` they are views of this session. With it they are stored under
-    ``output_dir`` and entered in that database of the catalog, for dashboards and other sessions.
+    They read totals that are stored under ``output_dir``. Without ``database`` they are views of
+    this session; with it they are entered in that database of the catalog, for dashboards.
     Publishing again replaces them.
     """
     output_dir = output_folder(spark, output_dir, "views")
@@ -34,6 +34,12 @@ def publish_analytics_views(
     return reconcile_views(spark, database)
 
 
+def open_analytics_views(spark: SparkSession, views_dir: str) -> DataFrame:
+    """Give this session the views that were published to a folder, and return their totals."""
+    create_views(spark, views_dir)
+    return reconcile_views(spark)
+
+
 def monthly_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Oil, gas and water produced, and water and gas injected, month by month."""
     return VIEWS["vw_produccion_mensual"](read_filings(spark, data_dir))

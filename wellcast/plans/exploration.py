@@ -1,17 +1,14 @@
 """A first look at the filings, before anything is modelled."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellcast.operators import profiling
 from wellcast.operators.rollups import MEAN_GAS, MEAN_OIL, rollup
+from wellcast.plans.reporting import report_table
 from wellcast.schema import LABELS, LAGGED_MEASURES
 from wellcast.sources.tables import read_filings
-from wellcast.workspace import materialize
-
-log = logging.getLogger(__name__)
+from wellcast.workspace import materialize, output_folder
 
 PROFILED_VOLUMES = ["prod_pet", "prod_gas", "prod_agua", "iny_agua", "iny_gas", "iny_co2"]
 DECILES_AND_QUARTILES = sorted([*range(10, 100, 10), 25, 75])
@@ -29,10 +26,15 @@ def preview_filings(spark: SparkSession, data_dir: str, count: int = 5) -> DataF
     return filings.where(F.col("registro_id") <= last_id).orderBy("registro_id").limit(count)
 
 
-def profile_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table's size, repeated rows, distinct entities and months; logs its first five rows."""
-    for filing in preview_filings(spark, data_dir).collect():
-        log.info("Preview: %s", filing.asDict())
+def profile_overview(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The table's size, repeated rows, distinct entities and months.
+
+    Its first five rows are stored as ``preview``.
+    """
+    output_dir = output_folder(spark, output_dir, "overview")
+    report_table(preview_filings(spark, data_dir), output_dir, "preview")
     return profiling.overview(read_filings(spark, data_dir))
 
 
@@ -81,12 +83,15 @@ def history_depth_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.describe(depths).drop("measure")
 
 
-def naive_lag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def naive_lag_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show, filing by filing, what goes wrong when a lag is ordered by month number alone.
 
-    Logs how many filings get a lag at all.
+    The numbers of filings with and without a lag are stored as ``lag_counts``.
     """
     audited = materialize(profiling.naive_lags(read_filings(spark, data_dir)))
-    filings, with_lag = audited.agg(F.count("*"), F.count("naive_lag")).first()
-    log.info("%d filings have a naive lag and %d have none", with_lag, filings - with_lag)
+    counts = audited.agg(
+        F.count("naive_lag").alias("with_lag"),
+        F.count_if(F.col("naive_lag").isNull()).alias("without_lag"),
+    )
+    report_table(counts, output_folder(spark, output_dir, "lag-audit"), "lag_counts")
     return audited

@@ -1,38 +1,49 @@
-"""Making the dashboard views available to SQL readers."""
+"""Making the dashboard views available to SQL readers.
+
+The filings are scanned twice, into ``well_totals`` and ``month_totals``. All eight views are
+queries over these two stored tables, so no reader scans the filings again.
+"""
 
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellcast.operators import rollups
+from wellcast.operators.quality import AUDIT_COUNTS
 from wellcast.operators.rollups import OIL, VIEWS, WELLS
 from wellcast.session import concurrently
-from wellcast.sources.published import PublishedTable
+from wellcast.sources.published import PublishedTable, publish
+
+_TOTALS = {"well_totals": rollups.well_totals, "month_totals": rollups.month_totals}
 
 
 def publish_views(filings: DataFrame, output_dir: str, database: str | None = None) -> None:
-    """Create or replace the eight views.
-
-    Without ``database`` they are views of this session, beside ``produccion`` itself, and are
-    computed when read. With it their rows are stored under ``output_dir`` and they are entered in
-    that database of the catalog, so that other sessions read them without scanning the filings.
-    """
-    spark = filings.sparkSession
-    if database is None:
-        filings.createOrReplaceTempView("produccion")
-        for name, define in VIEWS.items():
-            define(filings).createOrReplaceTempView(name)
-        return
-
-    def store(name: str) -> None:
-        table = PublishedTable(spark, f"{output_dir}/{name}")
-        table.replace(VIEWS[name](filings))
-        [folder] = table.folders()
-        view = f"{_quoted(database)}.{name}"
-        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{_quoted(folder)}")
-
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-    concurrently(spark, *[partial(store, name) for name in VIEWS])
+    """Store the totals under ``output_dir``, and create or replace the eight views over them."""
+    writes = [partial(publish, _TOTALS[name](filings), f"{output_dir}/{name}") for name in _TOTALS]
+    concurrently(filings.sparkSession, *writes)
+    create_views(filings.sparkSession, output_dir, database)
+    filings.createOrReplaceTempView("produccion")
+
+
+def create_views(spark: SparkSession, views_dir: str, database: str | None = None) -> None:
+    """Define the views over stored totals: for this session, or in a database of the catalog."""
+
+    def source(name: str) -> str:
+        table = PublishedTable(spark, f"{views_dir}/{name}")
+        table.read().createOrReplaceTempView(f"wellcast_{name}")
+        return f"parquet.{_quoted(table.folders()[0])}" if database else f"wellcast_{name}"
+
+    wells, months = map(source, _TOTALS)
+    queries = {name: rollups.well_view_sql(name, wells) for name in rollups.WELL_VIEWS}
+    monthly = {rollups.MONTHLY_VIEW: rollups.MONTHLY_MEASURES, rollups.QUALITY_VIEW: AUDIT_COUNTS}
+    for name, columns in monthly.items():
+        queries[name] = f"SELECT anio, mes, {', '.join(columns)} FROM {months}"
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+    for name, query in queries.items():
+        view = f"VIEW {_quoted(database)}.{name}" if database else f"TEMPORARY VIEW {name}"
+        spark.sql(f"CREATE OR REPLACE {view} AS {query}")
 
 
 def reconcile_views(spark: SparkSession, database: str | None = None) -> DataFrame:
