@@ -1,5 +1,7 @@
 """Loading CSV files, and fingerprinting what was loaded."""
 
+import gzip
+import hashlib
 from datetime import date
 from pathlib import Path
 
@@ -10,7 +12,7 @@ from wellcast.errors import DataError
 from wellcast.operators.fingerprints import table_fingerprints
 from wellcast.plans import analytics, ingest, ingest_sql
 from wellcast.session import session_setting
-from wellcast.sources.csv_files import read_csv_lines
+from wellcast.sources.csv_files import MULTI_LINE_SETTING, read_csv_lines
 from wellcast.sources.documents import PublishedDocument
 from wellcast.sources.tables import read_filings
 
@@ -62,12 +64,59 @@ def test_an_export_may_have_line_breaks_in_its_fields(spark, data_dir):
         '"a ""b""\nc",3.0,01,1e1,2024-03-31\n'
         "NA,13,,inf,x\n"
     )
-    assert tuples(read_filings(spark, data_dir)) == [
+    with pytest.raises(DataError, match=MULTI_LINE_SETTING):
+        read_filings(spark, data_dir)
+    allowing = spark.newSession()
+    allowing.conf.set(MULTI_LINE_SETTING, "true")
+    assert tuples(read_filings(allowing, data_dir)) == [
         (1, 3, "01", 10.0, 'a "b"\nc', date(2024, 3, 31)),
         (2, 13, None, None, None, None),
     ]
 
 
+def test_a_large_export_is_read_by_several_tasks(spark, data_dir, caplog):
+    lines = [f'{number},"{number if number % 100 else "many"}"\n' for number in range(1, 501)]
+    Path(data_dir, "produccion.csv").write_text("".join(["idpozo,prod_pet\n", *lines]))
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "700"):
+        filings = read_filings(spark, data_dir)
+    assert filings.rdd.getNumPartitions() > 5
+    assert tuples(filings) == [(n, str(n), n if n % 100 else None) for n in range(1, 501)]
+    assert "{'prod_pet': 5}" in caplog.text
+
+
+def test_every_form_of_delivery_is_read_or_reported(spark, tmp_path, output_dir):
+    inbox, content = tmp_path / "in box", b"idpozo\nw\n"
+    names = ["B.CSV", "c d+é%41.csv", "day=1/p.csv", "day=2/p.csv", "f.csv.gz"]
+    for name in [*names, "notes.txt"]:
+        (inbox / name).parent.mkdir(exist_ok=True)
+        (inbox / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    with pytest.raises(DataError, match="notes.txt"):
+        ingest.load_production_table(spark, str(inbox), output_dir, strict=True)
+    table = ingest.load_production_table(spark, str(inbox), output_dir)
+    assert tuples(table, "registro_id", "file_name") == list(enumerate(names, 1))
+    assert tuples(stored(spark, output_dir, "unread_files")) == [("notes.txt", len(content))]
+
+
+def test_real_files_are_hashed_byte_for_byte(spark, data_dir, monkeypatch):
+    monkeypatch.setattr("wellcast.sources.files.WHOLE_FILE_BYTES", 100)
+    contents = {
+        "a.csv": b"x\n1\n",
+        "b.csv": b"x\r\n1\r\n",
+        "c.csv": b"\xef\xbb\xbfx\n1\n",
+        "d.csv": b"x\n1\n",
+        "large one.csv": b"x\r\n" * 500_000,
+    }
+    for name, content in contents.items():
+        Path(data_dir, name).write_bytes(content)
+    files = ingest.fingerprint_csv_files(spark, data_dir)
+    assert tuples(files.drop("first_copy")) == [
+        (name, data.count(b"\n"), len(data), hashlib.sha256(data).hexdigest())
+        for name, data in contents.items()
+    ]
+    copies = files.where("first_copy != file_name")
+    assert tuples(copies, "file_name", "first_copy") == [("d.csv", "a.csv")]
+
+
 def test_strict_constraints_let_nulls_and_long_months_pass(spark, data_dir):
     write_table(data_dir, "produccion", loaded([filing("a", 2024, None, 1.0, tef=40.0)]))
     assert ingest.check_constraint_violations(spark, data_dir, strict=True).isEmpty()

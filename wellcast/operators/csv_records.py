@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from wellcast.functions.csv_text import header_names, record_fields, typed_value, unless_missing
 from wellcast.functions.rules import broken_constraint
-from wellcast.operators.ordering import number_rows
+from wellcast.operators.ordering import with_total_before
 from wellcast.operators.skew import lookup
 from wellcast.schema import SOURCE_COLUMNS, SOURCE_TYPES, TRAINING_COLUMNS
 from wellcast.workspace import materialize
 
 LINE_KEY = ["file_name", "line_no"]
+LINES_PER_BLOCK = 64
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -87,10 +88,23 @@ def check_records(lines: DataFrame) -> DataFrame:
 
 
 def accepted_records(checked: DataFrame, first_id: int = 1) -> DataFrame:
-    """The filings among checked records, numbered without gaps by the line that they came from."""
-    accepted = checked.where(F.col("reason").isNull()).select(*LINE_KEY, *SOURCE_COLUMNS)
-    load_number = (F.col("position") + (first_id - 1)).alias("registro_id")
-    return number_rows(accepted, LINE_KEY, "position").select(load_number, *accepted.columns)
+    """The filings among checked records, numbered without gaps by the line that they came from.
+
+    The wide rows are not sorted for this. Each block of lines gets a bit per accepted line and the
+    count of those before it, from which a row can tell its own number.
+    """
+    block = F.floor(F.col("line_no") / LINES_PER_BLOCK)
+    accepted = checked.where(F.col("reason").isNull()).withColumn("block", block)
+    place = F.pmod("line_no", LINES_PER_BLOCK)
+    own_bit, from_own_bit = (
+        F.call_function("shiftleft", F.lit(bits).cast("long"), place) for bits in (1, -1)
+    )
+    blocks = accepted.groupBy("file_name", "block").agg(F.bit_or(own_bit).alias("lines"))
+    blocks = with_total_before(blocks, ["file_name", "block"], F.bit_count("lines"), "before")
+    earlier_lines = F.col("lines").bitwiseAND(F.bitwise_not(from_own_bit))
+    number = first_id + F.col("before") + F.bit_count(earlier_lines)
+    numbered = lookup(accepted, blocks, ["file_name", "block"], spread_by="line_no")
+    return numbered.select(number.alias("registro_id"), *LINE_KEY, *SOURCE_COLUMNS)
 
 
 def rejected_records(checked: DataFrame) -> DataFrame:

@@ -35,8 +35,12 @@ def file_fingerprints(lines: DataFrame) -> DataFrame:
     digests = sized.where(is_small).groupBy("file_name").agg(whole_digest)
     if not sizes.where(~is_small).isEmpty():
         digests = digests.unionByName(_streamed_digests(sized.where(~is_small)))
+    return with_first_copy(sizes.join(digests, "file_name"))
 
-    files = materialize(sizes.join(digests, "file_name"))
+
+def with_first_copy(files: DataFrame) -> DataFrame:
+    """Add to files with their counts and ``sha256`` the least name that has the same digest."""
+    files = materialize(files)
     originals = files.groupBy("sha256").agg(F.min("file_name").alias("first_copy"))
     copies = salted_join(files, originals, ["sha256"], spread_by="file_name")
     return copies.select("file_name", "line_count", "byte_count", "sha256", "first_copy")

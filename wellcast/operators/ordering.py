@@ -1,5 +1,7 @@
 """Numbering rows and finding their predecessors without sorting a large group in one task."""
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +43,19 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     return sliced.withColumn(name, F.col(name) + shift).drop("_slice")
 
 
+def with_total_before(rows: DataFrame, order: Order, amount: Column, name: str) -> DataFrame:
+    """Add the sum of a whole ``amount`` over all earlier rows. ``order`` must leave no ties.
+
+    As in :func:`number_rows`, each slice of a range sort is summed apart and then shifted.
+    """
+    sliced = materialize(rows.orderBy(order).withColumn("_slice", F.spark_partition_id()))
+    totals = dict(sliced.groupBy("_slice").agg(F.sum(amount)).collect())
+    shifts = [0, *accumulate(totals.get(index, 0) for index in range(max(totals, default=0)))]
+    within = F.sum(amount).over(Window.partitionBy("_slice").orderBy(order)) - amount
+    shift = F.get(typed_literal(shifts, "array<bigint>"), "_slice")
+    return sliced.withColumn(name, shift + within).drop("_slice")
+
+
 def rank_rows(rows: DataFrame, **orders: Order) -> DataFrame:
     """Add one position column per keyword to a summary.
 

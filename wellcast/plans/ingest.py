@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wellcast.functions.dates import month_start
 from wellcast.operators.csv_records import (
@@ -11,11 +12,15 @@ from wellcast.operators.csv_records import (
     header_report,
     rejected_records,
 )
-from wellcast.operators.fingerprints import file_fingerprints, table_fingerprints
+from wellcast.operators.fingerprints import file_fingerprints, table_fingerprints, with_first_copy
 from wellcast.operators.quality import constraint_violations, fail_if_any
+from wellcast.plans.reporting import report_unread_files
+from wellcast.session import concurrently
+from wellcast.sources.csv_files import CSV_NAMES, scan_csv_lines, unread_files
 from wellcast.sources.documents import PublishedDocument
+from wellcast.sources.files import file_digests
 from wellcast.sources.published import PublishedTable, publish
-from wellcast.sources.tables import read_deliveries, read_filings
+from wellcast.sources.tables import has_table, read_deliveries, read_filings
 from wellcast.sources.views import publish_views
 from wellcast.workspace import output_folder
 
@@ -32,22 +37,34 @@ def load_production_table(
     """Replace the production table with the acceptable records of the delivered files.
 
     Records are numbered by file name and line and stored by month as ``produccion``; refused ones
-    go to ``quarantine`` and the counts to ``summary``. With ``strict``, one refused record fails
-    the load before anything is written. The dashboard views are published over the new table, in
-    the catalog's ``database`` if one is named. The output folder can serve other jobs as data.
+    go to ``quarantine``, the names of files that are no CSV to ``unread_files`` and the counts to
+    ``summary``. With ``strict``, one refused record or unread file fails the load before anything
+    is written. The dashboard views are published over the new table, in the catalog's ``database``
+    if one is named. The output folder can serve other jobs as data.
     """
     output_dir = output_folder(spark, output_dir, "load")
+    from_files = not has_table(spark, data_dir, "csv_lines")
+    if strict and from_files:
+        fail_if_any(unread_files(spark, data_dir), "Some delivered files are no CSV files")
     checked = check_records(read_deliveries(spark, data_dir))
     if strict:
         fail_if_any(rejected_records(checked), "Some records cannot be loaded")
-    quarantined = publish(rejected_records(checked), f"{output_dir}/quarantine")
+    if from_files:
+        report_unread_files(spark, data_dir, output_dir)
+    quarantined, accepted = concurrently(
+        spark,
+        lambda: publish(rejected_records(checked), f"{output_dir}/quarantine").count(),
+        lambda: accepted_records(checked),
+    )
 
     table = PublishedTable(spark, f"{output_dir}/produccion", month_start())
-    table.replace(accepted_records(checked))
+    table.replace(accepted)
     stored = table.read()
-    publish_views(stored, output_dir, database)
+    count, _ = concurrently(
+        spark, stored.count, lambda: publish_views(stored, output_dir, database)
+    )
 
-    summary = {"stored_rows": stored.count(), "quarantined_rows": quarantined.count()}
+    summary = {"stored_rows": count, "quarantined_rows": quarantined}
     PublishedDocument(spark, f"{output_dir}/summary").publish(summary)
     log.info("Loaded %s: %s", table.path, summary)
     return stored
@@ -81,8 +98,16 @@ def check_constraint_violations(
 
 
 def fingerprint_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each delivered file its SHA-256, which also shows up files that were sent again."""
-    return file_fingerprints(read_deliveries(spark, data_dir))
+    """Give each delivered file its SHA-256, which also shows up files that were sent again.
+
+    Files in the folder itself are hashed as they lie there, byte for byte.
+    """
+    if has_table(spark, data_dir, "csv_lines"):
+        return file_fingerprints(read_deliveries(spark, data_dir))
+    lines = scan_csv_lines(spark.read, data_dir).groupBy("file_name")
+    counts = lines.agg(F.count("*").alias("line_count"))
+    files = file_digests(spark, data_dir, CSV_NAMES).join(counts, "file_name", "left")
+    return with_first_copy(files.fillna(0, ["line_count"]))
 
 
 def fingerprint_table_months(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from wellcast.sources.csv_files import unread_files
 from wellcast.sources.published import publish
 
 log = logging.getLogger(__name__)
@@ -16,3 +17,10 @@ def report_table(summary: DataFrame, output_dir: str, name: str) -> None:
     stored = publish(summary, f"{output_dir}/{name}", "json")
     for row in stored.orderBy(stored.columns).take(LOGGED_ROWS):
         log.info("%s: %s", name, row.asDict())
+
+
+def report_unread_files(spark: SparkSession, data_dir: str, output_dir: str) -> None:
+    """Store as ``unread_files`` the deliveries that are no CSV files, and warn if there are any."""
+    unread = publish(unread_files(spark, data_dir), f"{output_dir}/unread_files", "json")
+    if names := [row.file_name for row in unread.orderBy("file_name").take(LOGGED_ROWS)]:
+        log.warning("Some files in %s were not read, such as: %s", data_dir, ", ".join(names))

@@ -1,20 +1,30 @@
-"""Reading filings from CSV files."""
+"""Reading filings from CSV files. A file goes by its path below the folder that is read."""
+
+import logging
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from wellcast.errors import DataError
 from wellcast.functions.csv_text import unless_missing
 from wellcast.functions.numbers import is_finite, whole_number
+from wellcast.functions.rules import names_where
 from wellcast.operators.skew import lookup
 from wellcast.schema import SOURCE_TYPES
+from wellcast.sources.files import name_within, scan_files
 from wellcast.workspace import materialize
 
+log = logging.getLogger(__name__)
+
+CSV_NAMES = "*.[cC][sS][vV]{,.gz,.bz2}"
+MULTI_LINE_SETTING = "spark.wellcast.export.multiLine"
+
 _SPLIT = ["file_name", "split_start"]
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the ``*.csv`` files in a folder: ``file_name``, ``line_no``, ``line_text``.
+    """The lines of the CSV files under a folder: ``file_name``, ``line_no``, ``line_text``.
 
     Large files are read in splits, in parallel. Every record must be on one line. A folder without
     such files is an error, so that a mistaken path cannot replace a table with nothing.
@@ -26,8 +36,16 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_csv_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The raw lines of the ``*.csv`` files in a folder, as a table or as a stream."""
-    return _with_split(reader.text(path, pathGlobFilter="*.csv"))
+    """The raw lines of all ``.csv`` files, in any case, plain or packed, as a table or a stream."""
+    lines = reader.text(path, pathGlobFilter=CSV_NAMES, recursiveFileLookup=True)
+    return _with_split(lines, path)
+
+
+def unread_files(spark: SparkSession, path: str) -> DataFrame:
+    """The name and size of every file under a folder that is not taken for a CSV file."""
+    read = scan_files(spark, path, CSV_NAMES).select("file_name")
+    everything = scan_files(spark, path).select("file_name", "byte_count")
+    return everything.join(read, "file_name", "left_anti")
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
@@ -41,25 +59,37 @@ def number_lines(scanned: DataFrame) -> DataFrame:
 def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
     """A trusted export, one file or a folder of files with equal headers, as unchecked filings.
 
-    Columns go by name, absent ones stay absent, unfit values become null and ``registro_id`` is
-    the position in the export. Fields may span lines, so each file is read by one task: export
-    large tables in many files.
+    Columns go by name, absent ones stay absent and ``registro_id`` is the position in the export.
+    Unfit values become null, with a warning that counts them by column.
+
+    A large file is read in splits, so a quote that is open at the end of a line is an error. The
+    session setting ``spark.wellcast.export.multiLine=true`` allows line breaks in fields, at the
+    price of one task per file.
     """
-    records = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
-    columns = []
+    multi_line = spark.conf.get(MULTI_LINE_SETTING, "false").lower() == "true"
+    has_open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
+    if not multi_line and not spark.read.text(path).where(has_open_quote).isEmpty():
+        raise DataError(f"{path} has records that span lines; set {MULTI_LINE_SETTING}=true.")
+    reader = spark.read.options(header=True, escape='"', enforceSchema=False)
+    records = reader.csv(path, multiLine=multi_line)
+    values, is_unfit = {}, {}
     for name, kind in SOURCE_TYPES.items():
         if name in records.columns:
             text = unless_missing(F.col(name))
             number = text.try_cast("double")
             typed = {"int": whole_number(number), "double": F.when(is_finite(number), number)}
-            columns.append(typed.get(kind, text.try_cast(kind)).alias(name))
-    numbered = _number_in_file_order(_with_split(records), "registro_id", restart_by=[])
-    return numbered.select("registro_id", *columns)
+            values[name] = typed.get(kind, text.try_cast(kind))
+            is_unfit[name] = text.isNotNull() & values[name].isNull()
+    parsed = _with_split(records, path).withColumns({"unfit": names_where(is_unfit), **values})
+    numbered = _number_in_file_order(parsed, "registro_id", restart_by=[])
+    if unfit := numbered.select(F.explode("unfit").alias("name")).groupBy("name").count().collect():
+        log.warning("%s has unfit values, which are read as null: %s", path, dict(sorted(unfit)))
+    return numbered.select("registro_id", *values)
 
 
-def _with_split(scan: DataFrame) -> DataFrame:
+def _with_split(scan: DataFrame, path: str) -> DataFrame:
     split_start = F.col("_metadata.file_block_start").alias("split_start")
-    return scan.select("*", "_metadata.file_name", split_start)
+    return scan.select("*", name_within(scan.sparkSession, path).alias("file_name"), split_start)
 
 
 def _number_in_file_order(scan: DataFrame, name: str, restart_by: list[str]) -> DataFrame:

@@ -4,7 +4,7 @@ A table lies in the folder as ``<name>.parquet``, a file or a folder of files. T
 other forms as well:
 
 * ``produccion`` may be the table that the load job published, or the export ``produccion.csv``;
-* ``csv_lines`` may be the delivered ``*.csv`` files themselves.
+* ``csv_lines`` may be the delivered CSV files themselves, in the folder or below it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,15 +25,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def filings_location(spark: SparkSession, data_dir: str) -> str:
+    """Where the folder keeps the production table."""
+    for name in ("produccion.parquet", "produccion/_manifest", "produccion.csv"):
+        if path_exists(spark, f"{data_dir}/{name}"):
+            return f"{data_dir}/{name.removesuffix('/_manifest')}"
+    raise FileNotFoundError(f"{data_dir} holds no produccion table, as Parquet, loaded or as CSV.")
+
+
 def read_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production table with the columns that it really has, so that absent ones are noticed."""
-    if has_table(spark, data_dir, "produccion"):
-        return spark.read.parquet(f"{data_dir}/produccion.parquet")
-    if (loaded := PublishedTable(spark, f"{data_dir}/produccion")).exists():
-        return loaded.read().drop("file_name", "line_no")
-    if path_exists(spark, f"{data_dir}/produccion.csv"):
-        return read_csv_export(spark, f"{data_dir}/produccion.csv")
-    raise FileNotFoundError(f"{data_dir} holds no produccion table, as Parquet, loaded or as CSV.")
+    location = filings_location(spark, data_dir)
+    if location.endswith(".parquet"):
+        return spark.read.parquet(location)
+    if location.endswith(".csv"):
+        return read_csv_export(spark, location)
+    return PublishedTable(spark, location).read().drop("file_name", "line_no")
 
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
