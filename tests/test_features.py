@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import filing, frame, loaded, stored, tuples, write_table
-from wellcast.errors import DataError
+from wellcast.errors import BundleError, DataError
+from wellcast.models.preprocessing import Preprocessing
 from wellcast.operators.panel import prepare
 from wellcast.operators.splits import SPLITS, Cutoffs, PeriodLengths, find_cutoffs, random_split
 from wellcast.plans import features
@@ -95,12 +96,30 @@ def test_model_input_is_built_from_the_training_period_alone(spark, data_dir, ou
     write_table(data_dir, "produccion", loaded(filings))
     features.encode_one_hot(spark, data_dir, output_dir)
 
-    fill_values = PublishedDocument(spark, f"{output_dir}/fill_values").read()
-    assert (fill_values["tef_lag1"], fill_values["cuenca"]) == (15.5, "a")
-    vocabulary = tuples(stored(spark, output_dir, "vocabulary"))
+    learned = Preprocessing.load(spark, f"{output_dir}/preprocessing")
+    assert (learned.medians["tef_lag1"], learned.modes["cuenca"]) == (15.5, "a")
+    vocabulary = tuples(learned.vocabulary.drop("count"))
     assert vocabulary == [("cuenca", "a", 0, 0), ("cuenca", "b", 1, 1)]
     rows = stored(spark, output_dir, "model_input").collect()
     vectors = {row.fecha.month: row.features.toArray().tolist() for row in rows}
     assert vectors[2] == [2, 5, 0, 1, 10, 0, 1]
     assert vectors[4] == [4, 5, 0, 1, 15.5, 1, 0]
     assert vectors[5] == [5, 5, 0, 1, 31, 0, 0]
+
+    later = f"{data_dir}/later"
+    sent = [{"row_id": 1, "tef_lag1": float("inf")}, {"row_id": 2, "tef_lag1": -1.0, "cuenca": ""}]
+    write_table(later, "score_rows", sent * 2)
+    encoded = features.apply_stored_preprocessing(spark, later, output_dir)
+    shown = tuples(encoded, "row_id", "tef_lag1", "provincia_code", "cuenca_code", "active_slots")
+    assert shown == [(1, 15.5, -1, 0, [0]), (2, -1.0, -1, -1, [])]
+    document = PublishedDocument(spark, f"{output_dir}/preprocessing/fill_values")
+    document.publish(document.read() | {"medians": {"mes": 1.0}})
+    with pytest.raises(BundleError, match="lacks: prod_pet_lag1"):
+        features.apply_stored_preprocessing(spark, later, output_dir)
+
+
+def test_rolling_features_skip_absent_months(spark, data_dir):
+    months = [(2023, 8, 1.0), (2023, 10, -4.0), (2023, 12, 12.0), (2024, 1, 100.0)]
+    write_table(data_dir, "produccion", loaded([filing("", *month) for month in months]))
+    rolling = features.rolling_production_features(spark, data_dir, spans=[3, 6])
+    assert tuples(rolling.drop("fecha")) == [("", 100.0, None, -4.0, 2, 4.0, 3, 3.0)]

@@ -3,6 +3,7 @@
 import pytest
 
 from tests.support import assert_matches_sql
+from wellcast.models import preprocessing
 from wellcast.operators import ordering, quantiles, skew
 from wellcast.plans import (
     accuracy,
@@ -80,6 +81,8 @@ STATEMENTS = {
     features.impute_features: features_sql.FILLED_FEATURES,
     features.encode_ordinal: features_sql.ORDINAL_CODES,
     features.encode_one_hot: features_sql.ONE_HOT_SLOTS,
+    features.apply_stored_preprocessing: features_sql.ENCODED_SCORE_ROWS,
+    features.rolling_production_features: features_sql.ROLLING_FEATURES,
     accuracy.baseline_metrics: accuracy_sql.BASELINE_ACCURACY,
     accuracy.metrics_by_model: accuracy_sql.ACCURACY_BY_MODEL,
     accuracy.metrics_by_segment: accuracy_sql.ACCURACY_BY_SEGMENT,
@@ -137,6 +140,7 @@ def test_on_the_paths_that_large_tables_take(spark, awkward_dir, monkeypatch, jo
     limits = {"BROADCAST_BYTES": 0, "HOT_KEY_ROWS": 3, "PIECE_ROWS": 2, "PROBE_FRACTION": 1.0}
     for name, value in {**limits, "MAX_HOT_KEYS": 10}.items():
         monkeypatch.setattr(skew, name, value)
+    monkeypatch.setattr(preprocessing, "INLINE_LABELS", 3)
     monkeypatch.setattr(ordering, "ONE_TASK_ROWS", 3)
     monkeypatch.setattr(quantiles, "CELLS_PER_PASS", 500)
     with session_setting(spark, "spark.sql.ansi.enabled", "false"):

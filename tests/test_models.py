@@ -10,16 +10,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import feature_row, frame, tuples
+from tests.support import assert_same_rows, feature_row, frame, loaded, tuples
 from wellcast.errors import BundleError, DataError
-from wellcast.models import encoder, learners
+from wellcast.models import learners
 from wellcast.models.attribution import draw_rows, shapley_values, typical_rows
 from wellcast.models.bundle import Bundle, manifest_of
 from wellcast.models.encoder import FeatureEncoder
 from wellcast.models.forecaster import Forecaster
-from wellcast.models.learners import Forest
+from wellcast.models.learners import Boosting, Forest
 from wellcast.models.training import History
-from wellcast.schema import LABELS, NUMBERS
+from wellcast.plans import governance
+from wellcast.schema import LABELS, NUMBERS, TABLE_SCHEMAS
 from wellcast.sources.tables import read_filings
 
 TWO_PART_FOREST = Forest(trees=33, depth=6)
@@ -39,14 +40,39 @@ def forecasts(model, rows):
     return tuples(model.predict(rows), "registro_id", "predicha")
 
 
-@pytest.mark.parametrize("partitions", [2, 5, 1000])
-def test_the_parts_of_a_forest_add_up_to_its_trees(spark, partitions):
-    parts = learners.RANDOM_FOREST.estimators(partitions)
+def examples(spark, rows):
+    schema = f"registro_id long, prod_pet double, {TABLE_SCHEMAS['score_rows']}"
+    return frame(spark, loaded(rows), schema)
+
+
+def test_the_parts_of_a_forest_add_up_to_its_trees(spark):
+    parts = learners.RANDOM_FOREST.estimators(bins=256)
     assert sum(part.getNumTrees() for part in parts) == 150
-    assert len({part.getSeed() for part in parts}) == len(parts)
+    assert len({part.getSeed() for part in parts}) == len(parts) and parts[0].getSeed() == 42
     assert {(part.getMaxDepth(), part.getMinInstancesPerNode()) for part in parts} == {(15, 2)}
 
 
+def test_a_forest_depends_neither_on_layout_nor_on_cores(spark, history, forecaster, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1000)
+    again = Forecaster.fit(history.development().repartition(7), TWO_PART_FOREST)
+    assert again.encoder.cuts == forecaster.encoder.cuts
+    rows = history.rows("test")
+    assert_same_rows(forecasts(again, rows), forecasts(forecaster, rows))
+
+
+def test_a_round_of_boosting_moves_by_the_rate_times_the_residual(spark):
+    cases = [(1, 0.0, 0.0), (1, 1.0, 10.0), (2, 0.0, 100.0), (2, 1.0, 110.0)]
+    rows = examples(spark, [dict(zip(["mes", "tef_lag1", "prod_pet"], case)) for case in cases])
+    boosted = Forecaster.fit(rows, Boosting(trees=2, depth=1, rate=0.1))
+    assert_same_rows(forecasts(boosted, rows), [(1, 4.5), (2, 5.5), (3, 104.5), (4, 105.5)])
+
+
+def test_the_standard_boosters_keep_their_settings():
+    standard, deep = learners.STANDARD_BOOSTING, learners.DEEP_BOOSTING
+    assert (standard.trees, standard.rate, standard.seed) == (200, 0.1, 42)
+    assert (deep.trees, deep.depth, deep.rate, deep.seed) == (300, 8, 0.05, 42)
+
+
 def test_a_forest_beats_the_mean_on_future_months(history, forecaster):
     mean, greatest = history.development().agg(F.avg("prod_pet"), F.max("prod_pet")).first()
     scored = forecaster.predict(history.rows("test"))
@@ -63,15 +89,30 @@ def test_missing_values_and_unseen_labels_are_scored(spark, forecaster):
     assert np.isfinite(tuples(scored, "predicha")).tolist() == [[True]] * len(odd)
 
 
-def test_rare_labels_past_the_limit_count_as_unseen(spark, monkeypatch):
-    monkeypatch.setattr(encoder, "MAX_LABELS", 2)
-    rows = [{"row_id": n, "cuenca": basin} for n, basin in enumerate(["c", "c", "b", "a", None])]
-    table = frame(spark, rows, "score_rows")
-    fitted = FeatureEncoder.fit(table, NUMBERS, LABELS)
-    assert fitted.variables(one_hot=True) == [*NUMBERS, "cuenca=c", "cuenca=a"]
-    encoded = fitted.transform(table, one_hot=True).orderBy("row_id").collect()
-    indicators = [row.features.toArray()[-2:].tolist() for row in encoded]
-    assert indicators == [[1, 0], [1, 0], [0, 0], [0, 1], [1, 0]]
+def test_every_one_of_a_thousand_labels_is_learned(spark, output_dir):
+    rare = [{"cuenca": f"rare {number:03d}", "prod_pet": 1000.0} for number in range(999)]
+    rows = examples(spark, rare * 8 + [{"cuenca": "common", "prod_pet": 10.0}] * 50)
+    Forecaster.fit(rows, Forest(trees=1, depth=2)).save(spark, output_dir)
+    model = Forecaster.load(spark, output_dir)
+    asked = examples(spark, [{"cuenca": basin} for basin in ("common", None, "rare 998", "new")])
+    assert forecasts(model, asked) == [(1, 10), (2, 10), (3, 1000), (4, 1000)]
+    encoded = [sorted(model.encoder.transform(asked, hot).collect()) for hot in (False, True)]
+    codes, indicators = ([row.features.toArray()[5:] for row in rows] for rows in encoded)
+    assert [vector[-1] for vector in codes] == [0, 0, 999, 1000]
+    assert [np.flatnonzero(vector).tolist() for vector in indicators] == [[0], [0], [999], []]
+    assert len(model.encoder.variables(one_hot=True)) == 5 + 1000
+
+
+def test_missing_numbers_take_the_exact_median(spark):
+    rows = examples(spark, [{"tef_lag1": days} for days in (1.0, 2.0, 4.0, 8.0, None)])
+    medians = FeatureEncoder.fit(rows, NUMBERS, LABELS).preprocessing.medians
+    assert (medians["tef_lag1"], medians["mes"]) == (3, None)
+
+
+def test_the_background_spans_the_whole_range_of_oil(spark):
+    rows = examples(spark, [{"prod_pet": float(oil)} for oil in range(63)])
+    assert tuples(typical_rows(rows), "prod_pet") == [(oil,) for oil in range(0, 63, 2)]
+    assert tuples(typical_rows(rows, 3), "prod_pet") == [(10,), (31,), (52,)]
 
 
 def test_nothing_can_be_learned_from_no_rows(history):
@@ -121,6 +162,8 @@ def test_a_bare_model_is_served_without_an_interval(spark, forecaster, output_di
     [answer] = Bundle.load(spark, output_dir).score(frame(spark, [{}], "score_rows")).collect()
     assert answer.produccion_predicha >= 0
     assert (answer.inferior, answer.superior) == (None, None)
+    [described] = governance.describe_saved_bundle(spark, "unread", output_dir).collect()
+    assert described[:3] == ("legacy", None, True) and set(described[3:]) == {None}
 
 
 @pytest.mark.parametrize(
@@ -138,3 +181,13 @@ def test_unfit_bundles_are_refused(spark, output_dir, changes, message):
         manifest_of(spark, output_dir).publish(manifest | changes)
     with pytest.raises(BundleError, match=message):
         Bundle.load(spark, output_dir)
+
+
+def test_a_bundle_must_list_the_features_of_its_model(spark, forecaster, output_dir):
+    Bundle(forecaster).save(spark, output_dir)
+    manifest = manifest_of(spark, output_dir)
+    manifest.publish(manifest.read() | {"features": ["mes"]})
+    with pytest.raises(BundleError, match="other features"):
+        Bundle.load(spark, output_dir)
+    versions = governance.bundle_history(spark, output_dir)
+    assert tuples(versions, "bundle_id", "can_predict") == [(1, True), (2, False)]

@@ -7,20 +7,29 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tests.support import assert_matches_sql, feature_row, frame, stored, tuples, write_table
+from tests.support import (
+    assert_matches_sql,
+    feature_row,
+    filing,
+    frame,
+    loaded,
+    stored,
+    tuples,
+    write_table,
+)
 from wellcast.errors import BundleError
-from wellcast.models.bundle import Bundle
-from wellcast.plans import forecasting, governance, scoring, scoring_sql
-from wellcast.plans.shared_sql import PREPARED
-from wellcast.schema import ANSWER_COLUMNS, FEATURES
+from wellcast.models.bundle import Bundle, manifest_of
+from wellcast.plans import forecasting, governance, ingest, scoring, scoring_sql
+from wellcast.plans.shared_sql import PERIODS, PREPARED
+from wellcast.schema import ANSWER_COLUMNS, LABELS
 from wellcast.sources.published import PublishedTable
-from wellcast.streaming.forecasts import stream_score_rows
+from wellcast.streaming.forecasts import stream_score_rows, train_and_stream_scores
 from wellcast.streaming.runner import Pace
 
 
 @pytest.fixture(scope="module")
 def bundle_dir(spark, sample_dir, tmp_path_factory):
-    return scoring.save_serving_bundle(spark, sample_dir, str(tmp_path_factory.mktemp("model")))
+    return scoring.ensure_bundle(spark, sample_dir, str(tmp_path_factory.mktemp("model")))
 
 
 def write_calls(data_dir, *calls):
@@ -42,11 +51,52 @@ def test_scoring_never_trains(spark, awkward_dir, output_dir):
         scoring.score_feature_rows(spark, awkward_dir, output_dir)
 
 
-def test_the_served_bundle_tells_its_lineage(spark, bundle_dir):
-    [served] = governance.bundle_history(spark, bundle_dir).collect()
-    assert (served.bundle_id, served.features) == (1, FEATURES)
-    assert served.trained_until < served.calibration_from < served.test_from
-    assert served.prediction_interval.coverage_target == 0.9
+def test_a_saved_bundle_describes_itself(spark, sample_dir, bundle_dir):
+    described = governance.describe_saved_bundle(spark, "unread", bundle_dir)
+    fingerprint = ingest.fingerprint_dataset(spark, sample_dir).first().fingerprint
+    expected = f"""
+        with {PERIODS}
+        select 'bundle' as artifact_format, 1 as artifact_schema_version, true as can_predict,
+               ['mes', 'iny_agua_lag1', 'iny_gas_lag1', 'tef_lag1', 'prod_pet_lag1'] || {LABELS}
+                   as features,
+               'compact_forest' as selected_model, '{fingerprint}' as dataset_sha256,
+               min(fecha) filter (age = 7) as trained_until,
+               min(fecha) filter (age = 9) as validation_from,
+               min(fecha) filter (age = 6) as calibration_from,
+               min(fecha) filter (age = 3) as test_from,
+               'mondrian_split_conformal_absolute_residual' as interval_method,
+               'prod_pet_lag1' as conditional_feature, 0.9::double as coverage_target,
+               count(*) filter (split = 'calibration') as calibration_records
+        from periods"""
+    assert_matches_sql(described.drop("prediction_semantics"), expected, sample_dir)
+    assert described.first().prediction_semantics.startswith("one_step_ahead_monthly_forecast")
+    versions = governance.bundle_history(spark, bundle_dir)
+    assert tuples(versions.drop("bundle_id")) == tuples(described)
+
+
+def test_new_filings_never_retrain_a_folders_bundle(spark, data_dir, output_dir):
+    jobs = [
+        scoring.train_and_score_rows,
+        scoring.train_and_answer_requests,
+        train_and_stream_scores,
+        forecasting.train_and_forecast_next_month,
+    ]
+    write_calls(data_dir, ("/predict", json.dumps(feature_row())))
+    answers = set()
+    for year, scale in ((2023, 1.0), (2024, 50.0)):
+        filings = [filing(well, year, m, scale * m) for well in "ab" for m in range(1, 13)]
+        write_table(data_dir, "produccion", loaded(filings, first_id=year * 100))
+        row = feature_row(row_id=year, sent_at=datetime(2026, 1, 5))
+        write_table(data_dir, "score_rows", [row])
+        results = [job(spark, data_dir, output_dir) for job in jobs]
+        answers.update(*[tuples(result, *ANSWER_COLUMNS) for result in results[:3]])
+    manifest = manifest_of(spark, f"{output_dir}/bundle")
+    assert (manifest.version(), len(answers)) == (1, 1)
+
+    manifest.publish(manifest.read() | {"artifact_schema_version": 2})
+    for job in jobs:
+        with pytest.raises(BundleError, match="version 2"):
+            job(spark, data_dir, output_dir)
 
 
 def test_valid_and_rejected_rows_are_written_apart(spark, awkward_dir, output_dir):

@@ -34,6 +34,10 @@ STREAMS = {
 }
 
 
+def forecast_of(oil, month=1):
+    return {**filing("w", 2024, month, None), "forecast_id": 1, "modelo": "m", "predicha": oil}
+
+
 def halves(rows):
     """Rows dealt into two deliveries. The lines of a CSV file stay together."""
     if "file_name" not in rows[0]:
@@ -136,3 +140,42 @@ def test_arriving_csv_files_extend_a_loaded_table(spark, tmp_path, output_dir):
     assert tuples(files) == [("a.csv", 1, 0, 2.0), ("z.csv", 1, 0, 1.0)]
     in_load_order = stored(spark, output_dir, "produccion").orderBy("registro_id").collect()
     assert [row.file_name for row in in_load_order] == ["z.csv", "a.csv"]
+
+
+def test_streams_follow_a_loaded_table(spark, tmp_path, data_dir, output_dir, monkeypatch):
+    def deliver(folder, *months):
+        (tmp_path / folder).mkdir()
+        lines = "".join(f"w,2024,{month},{month}\n" for month in months)
+        (tmp_path / folder / f"{folder}.csv").write_text(f"idpozo,anio,mes,prod_pet\n{lines}")
+        return str(tmp_path / folder)
+
+    def audit():
+        counts = filings.stream_quality_monitor(spark, data_dir, output_dir)
+        return tuples(counts, "mes", "cantidad_registros", "cantidad_pozos")
+
+    archive = deliver("archive", 1, 2)
+    ingest.load_production_table(spark, archive, data_dir)
+    assert audit() == [(1, 1, 1), (2, 1, 1)]
+    monkeypatch.setattr("wellcast.sources.published.MAX_FOLDERS_PER_PERIOD", 1)
+    filings.stream_ingest_csv_files(spark, deliver("inbox", 2, 3), data_dir)
+    assert audit() == [(1, 1, 1), (2, 2, 1), (3, 1, 1)]
+    write_table(data_dir, "forecast_log", [forecast_of(5.0, month=3)])
+    errors = forecasts.stream_forecast_errors(spark, data_dir)
+    assert tuples(errors, "mes", "mae") == [(3, 2.0)]
+    ingest.load_production_table(spark, archive, data_dir)
+    with pytest.raises(StreamingQueryException, match="loaded anew"):
+        audit()
+
+
+def test_a_stream_without_input_fails_at_once(spark, data_dir):
+    with pytest.raises(FileNotFoundError, match="no table produccion"):
+        filings.stream_lag_features(spark, data_dir)
+
+
+def test_a_corrected_typo_leaves_no_trace_in_the_errors(spark, data_dir, output_dir):
+    write_table(data_dir, "forecast_log", [forecast_of(5.0), {**forecast_of(5.0), "idpozo": "v"}])
+    write_table(data_dir, "produccion", loaded([filing("v", 2024, 1, 5.25)], first_id=0))
+    for number, oil in enumerate((1e15, 5.25), start=1):
+        write_table(data_dir, "produccion", loaded([filing("w", 2024, 1, oil)], first_id=number))
+        errors = forecasts.stream_forecast_errors(spark, data_dir, output_dir)
+    assert tuples(errors, "registros", "mae", "rmse") == [(2, 0.25, 0.25)]

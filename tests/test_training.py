@@ -1,5 +1,8 @@
 """The jobs that fit models: which rows they use, how well they forecast and what they write."""
 
+import hashlib
+from pathlib import Path
+
 import pytest
 
 from tests.support import (
@@ -13,7 +16,7 @@ from tests.support import (
     tuples,
     write_table,
 )
-from wellcast.errors import DataError
+from wellcast.errors import BundleError, DataError
 from wellcast.models.bundle import Bundle
 from wellcast.models.learners import CANDIDATE_SETS, Boosting, Forest
 from wellcast.plans import accuracy_sql, drift_sql, experiments, forecasting, ingest, training
@@ -29,6 +32,10 @@ def from_periods(selection):
     return f"with {PERIODS} select {selection}"
 
 
+def json_lines(spark, section):
+    return spark.read.json(section["json_lines"]).collect()
+
+
 def assert_halves_the_error_of_the_mean(result):
     pairs = result.select("real", "predicha").dropna().toPandas()
     error = (pairs.real - pairs.predicha).abs().mean()
@@ -63,7 +70,12 @@ def test_training_from_filings_to_bundle(spark, sample_dir, output_dir, monkeypa
     assert coverage >= 0.85
     assert report["test_coverage"]["forest"]["coverage"] == pytest.approx(coverage)
     assert report["metrics_by_model"]["forest"]["mae"] == pytest.approx(errors.mean())
-    assert sum(basin["registros"] for basin in report["metrics_by_basin"].values()) == len(rows)
+    basins = json_lines(spark, report["metrics_by_basin"])
+    [source] = json_lines(spark, report["source_files"])
+    assert sum(basin.registros for basin in basins) == len(rows)
+    assert report["source"].endswith(source.file_name)
+    content = Path(sample_dir, source.file_name).read_bytes()
+    assert source.sha256 == hashlib.sha256(content).hexdigest()
     sections = {"validation": "validation_metrics_by_model", "test": "metrics_by_model"}
     for split, baseline, _, mae, *_ in run_sql(accuracy_sql.BASELINE_ACCURACY, sample_dir)[1]:
         assert set(report[sections[split]]) == {"stump", "forest", "media", "persistencia"}
@@ -78,6 +90,11 @@ def test_training_from_filings_to_bundle(spark, sample_dir, output_dir, monkeypa
     assert bundle.forecaster.fitted_rows == sizes["train"] + sizes["validation"]
     assert bundle.prediction_interval["calibration_records"] == sizes["calibration"]
 
+    monkeypatch.delattr(training, "run_training")
+    figures = training.publish_evaluation_report(spark, sample_dir, output_dir, "small")
+    assert PublishedDocument(spark, f"{output_dir}/published").read() == report
+    assert figures.first().selected_model == "forest"
+
 
 def test_a_report_can_be_made_from_awkward_filings(spark, awkward_dir, output_dir, monkeypatch):
     monkeypatch.setitem(CANDIDATE_SETS, "small", {"forest": SMALL_FOREST})
@@ -85,6 +102,8 @@ def test_a_report_can_be_made_from_awkward_filings(spark, awkward_dir, output_di
     drift = tuples(figures.where("section = 'numeric_drift'"), "item", "value")
     assert_same_rows(drift, run_sql(drift_sql.NUMERIC_DRIFT, awkward_dir)[1])
     report = PublishedDocument(spark, f"{output_dir}/published").read()
+    for name in ("metrics_by_province", "metrics_by_basin"):
+        report[name] = {line.segment: line for line in json_lines(spark, report[name])}
     for section, item, metric, value in tuples(figures, "section", "item", "metric", "value"):
         assert report[section][item][metric] == value
 
@@ -169,7 +188,8 @@ def test_the_previous_filing_improves_forecasts(spark, sample_dir, output_dir):
     assert errors["with_lag1"] < errors["without_history"]
     by_month = stored(spark, output_dir, "metrics_by_month")
     assert {(10,), (11,), (12,)} <= set(tuples(by_month, "mes"))
-    assert "prod_pet_lag1" in Bundle.load(spark, f"{output_dir}/bundle").forecaster.encoder.features
+    with pytest.raises(BundleError, match="other features.*'tef', 'prod_pet_lag1'"):
+        Bundle.load(spark, f"{output_dir}/bundle")
 
 
 def test_recursion_feeds_forecasts_back_and_sees_nothing_later(spark, awkward_dir, data_dir):

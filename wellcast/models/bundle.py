@@ -1,19 +1,27 @@
 """The artifact that training hands to scoring: a model, its intervals and its lineage."""
 
+import math
 import uuid
 from dataclasses import dataclass, field
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wellcast.errors import BundleError
 from wellcast.functions.intervals import interval_radius
-from wellcast.functions.literals import typed_literal
+from wellcast.functions.literals import literal_table, typed_literal
 from wellcast.models.forecaster import Forecaster
 from wellcast.operators.answers import with_answers
 from wellcast.operators.registry import BUNDLE_VERSION, REQUIRED_FIELDS
-from wellcast.schema import ANSWER_COLUMNS, INTERVAL_TYPE, RESIDUAL_QUANTILES_TYPE, TABLE_SCHEMAS
+from wellcast.schema import (
+    ANSWER_COLUMNS,
+    INTERVAL_TYPE,
+    MODEL_FEATURES,
+    RESIDUAL_QUANTILES_TYPE,
+    TABLE_SCHEMAS,
+)
 from wellcast.sources.documents import PublishedDocument
 
 
@@ -35,7 +43,7 @@ class Bundle:
         return interval_radius(typed_literal(self.prediction_interval, INTERVAL_TYPE))
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add the served ``produccion_predicha``, ``inferior`` and ``superior``. No shuffle."""
+        """Add the served ``produccion_predicha``, ``inferior`` and ``superior``."""
         answers = with_answers(
             self.forecaster.predict(rows),
             typed_literal(self.prediction_interval, INTERVAL_TYPE),
@@ -43,6 +51,11 @@ class Bundle:
         )
         return answers.select(*rows.columns, *ANSWER_COLUMNS)
 
+    def can_predict(self, spark: SparkSession) -> bool:
+        """Whether the model gives a finite forecast for a row made of its own fill values."""
+        blank = literal_table(spark, [{}], TABLE_SCHEMAS["score_rows"])
+        return math.isfinite(self.forecaster.predict(blank).first().predicha)
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Make this the current bundle at ``path``. The previous one serves until it is whole."""
         model_folder = f"model-{uuid.uuid4().hex[:12]}"
@@ -58,34 +71,54 @@ class Bundle:
         manifest_of(spark, path).publish(manifest)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Bundle":
-        """The current bundle, or the bare model, at ``path``. Fails unless it is fit to serve."""
-        manifest = manifest_of(spark, path).read()
-        if manifest is None:
-            if Forecaster.is_stored(spark, path):
-                return cls(Forecaster.load(spark, path))
+    def load(cls, spark: SparkSession, path: str, version: int | None = None) -> "Bundle":
+        """The current or an earlier bundle, or the bare model, at ``path``.
+
+        Fails unless it is whole, of a known format, and takes the ten features that scoring has.
+        """
+        if not cls.is_stored(spark, path):
             raise BundleError(f"There is no bundle at {path}; train a model first.")
+        manifest = manifest_of(spark, path).read(version)
+        if manifest is None:
+            return cls(_load_model(spark, path))
         if absent := [name for name, key in REQUIRED_FIELDS.items() if manifest.get(key) is None]:
             raise BundleError(f"The bundle at {path} lacks: {', '.join(absent)}")
-        if (version := manifest["artifact_schema_version"]) != BUNDLE_VERSION:
-            raise BundleError(f"The bundle at {path} has version {version}, not {BUNDLE_VERSION}.")
+        if (found := manifest["artifact_schema_version"]) != BUNDLE_VERSION:
+            raise BundleError(f"The bundle at {path} has version {found}, not {BUNDLE_VERSION}.")
+        forecaster = _load_model(spark, f"{path}/{manifest['model_path']}")
+        if manifest["features"] != forecaster.encoder.features:
+            raise BundleError(f"The bundle at {path} lists other features than its model takes.")
         return cls(
-            Forecaster.load(spark, f"{path}/{manifest['model_path']}"),
+            forecaster,
             manifest["metadata"],
             manifest.get("prediction_interval"),
             manifest.get("residual_quantiles"),
         )
 
+    @staticmethod
+    def is_stored(spark: SparkSession, path: str) -> bool:
+        """Whether a bundle or a bare model was saved at ``path``, fit to serve or not."""
+        return manifest_of(spark, path).version() > 0 or Forecaster.is_stored(spark, path)
+
 
 def manifest_of(spark: SparkSession, path: str) -> PublishedDocument:
     """The manifest of the bundle at ``path``: its lineage, readable without loading the model."""
     return PublishedDocument(spark, f"{path}/manifest")
 
 
-def read_manifests(spark: SparkSession, path: str) -> DataFrame:
-    """Every version of the bundle at ``path`` as a row of the model registry, numbered from 1."""
-    reader = spark.read.schema(TABLE_SCHEMAS["model_bundles"])
-    version = F.substring_index("_metadata.file_name", ".", 1).cast("long")
-    return reader.json(manifest_of(spark, path).folder, multiLine=True).withColumns(
-        {"bundle_id": version, "is_bare": F.lit(False), "can_predict": F.lit(True)}
-    )
+def serve(spark: SparkSession, path: str, other: str) -> None:
+    """Make the bundle at ``other``, relative to ``path``, current at ``path``, copying no model."""
+    manifest = manifest_of(spark, f"{path}/{other}").read()
+    manifest["model_path"] = f"{other}/{manifest['model_path']}"
+    if manifest_of(spark, path).read() != manifest:
+        manifest_of(spark, path).publish(manifest)
+
+
+def _load_model(spark: SparkSession, path: str) -> Forecaster:
+    try:
+        forecaster = Forecaster.load(spark, path)
+    except (PySparkException, Py4JJavaError, FileNotFoundError) as error:
+        raise BundleError(f"The model at {path} cannot be loaded.") from error
+    if (features := forecaster.encoder.features) != MODEL_FEATURES:
+        raise BundleError(f"The model at {path} takes other features than scoring has: {features}")
+    return forecaster

@@ -3,16 +3,16 @@
 from dataclasses import dataclass
 from itertools import pairwise
 
-import numpy as np
 from pyspark.ml.feature import Bucketizer, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellcast.functions.literals import typed_literal
-from wellcast.operators.encoding import declare_categories, label_counts, with_indicator_vector
+from wellcast.functions.numbers import is_finite
+from wellcast.models.preprocessing import Preprocessing
+from wellcast.operators.encoding import declare_categories, with_indicator_vector
+from wellcast.operators.quantiles import order_statistics
 from wellcast.session import concurrently
 
-MAX_LABELS = 255
 GRID_STEPS = 128
 
 
@@ -20,99 +20,88 @@ GRID_STEPS = 128
 class FeatureEncoder:
     """What a model learned about its inputs from the rows that it was fitted on.
 
-    ``medians`` fill missing numbers. ``labels`` lists each feature's labels, most frequent first;
-    the first fills missing ones. Trees need a bounded number of categories, so labels past the
-    :data:`MAX_LABELS` most frequent are treated as unseen, and their rows still train and score.
-
     ``cuts`` are the thresholds at which a tree may split each number. MLlib would spread them
-    evenly over the rows, spending most on the zeros and leaving all large wells in one bin. These
-    crowd towards the upper tail instead, where the errors are made.
+    evenly over a sample, spending most on the zeros and leaving all large wells in one bin. These
+    lie between exact quantiles that crowd towards the upper tail, where the errors are made.
     """
 
-    medians: dict[str, float]
+    preprocessing: Preprocessing
     cuts: dict[str, list[float]]
-    labels: dict[str, list[str]]
 
     @classmethod
     def fit(cls, rows: DataFrame, numbers: list[str], labels: list[str]) -> "FeatureEncoder":
-        """Learn from stored or materialized rows. What is collected has a fixed greatest size."""
-        sketches, frequent = concurrently(
-            rows.sparkSession,
-            lambda: _sketch_numbers(rows, numbers),
-            lambda: _frequent_labels(rows, labels),
+        """Learn from stored or materialized rows. Their order and layout make no difference."""
+        return cls(
+            *concurrently(
+                rows.sparkSession,
+                lambda: Preprocessing.fit(rows, numbers, labels),
+                lambda: _thresholds(rows, numbers),
+            )
         )
-        medians = {name: median for name, (median, *_) in sketches.items()}
-        cuts = {name: _midpoints(grid) for name, (_, *grid) in sketches.items()}
-        return cls(medians, cuts, frequent)
 
     @property
     def features(self) -> list[str]:
         """The input columns."""
-        return [*self.medians, *self.labels]
+        return self.preprocessing.features
+
+    def bins(self, one_hot: bool) -> int:
+        """The most values that one position in the vector can take."""
+        categories = [] if one_hot else self.preprocessing.sizes.values()
+        return max([2 * GRID_STEPS, *categories])
 
     def variables(self, one_hot: bool) -> list[str]:
         """The name of each position in the vector."""
         if not one_hot:
             return self.features
-        indicators = [f"{name}={label}" for name, known in self.labels.items() for label in known]
-        return [*self.medians, *indicators]
+        labels = self.preprocessing.label_lists
+        return [*self.cuts, *[f"{name}={label}" for name in labels for label in labels[name]]]
 
     def transform(self, rows: DataFrame, one_hot: bool) -> DataFrame:
         """Add the vector ``features`` and leave the other columns as they are.
 
         With ``one_hot`` each label is an indicator and an unseen one sets none. Otherwise each
-        feature is one unordered category, and an unseen label counts as a missing one.
+        feature is one unordered category, and unseen labels have a code of their own, which a
+        split sends the way of most labels.
         """
-        numbers = [f"{name}_level" for name in self.medians]
-        encoded = self._with_codes(self._with_levels(rows), unseen=-1 if one_hot else 0)
+        numbers, sizes = [f"{name}_level" for name in self.cuts], self.preprocessing.sizes
+        encoded = self._with_levels(self.preprocessing.with_codes(rows))
         if one_hot:
-            sizes = {name: len(known) for name, known in self.labels.items()}
             encoded = with_indicator_vector(encoded, numbers, sizes)
         else:
-            codes = {f"{name}_code": max(len(known), 2) for name, known in self.labels.items()}
+            codes = {f"{name}_code": max(size, 2) for name, size in sizes.items()}
+            encoded = encoded.withColumns({code: F.pmod(code, codes[code] + 1) for code in codes})
             assembler = VectorAssembler(inputCols=[*numbers, *codes], outputCol="features")
             encoded = assembler.transform(declare_categories(encoded, codes))
         return encoded.select(*rows.columns, "features")
 
     def _with_levels(self, rows: DataFrame) -> DataFrame:
         filled = {
-            f"{name}_filled": F.nanvl(F.coalesce(name, F.lit(median)), F.lit(median))
-            for name, median in self.medians.items()
+            f"{name}_filled": F.when(is_finite(name), F.col(name)).otherwise(median or 0.0)
+            for name, median in self.preprocessing.medians.items()
         }
         bins = Bucketizer(
-            splitsArray=[[float("-inf"), *self.cuts[name], float("inf")] for name in self.medians],
-            inputCols=list(filled),
-            outputCols=[f"{name}_bin" for name in self.medians],
+            splitsArray=[[float("-inf"), *cuts, float("inf")] for cuts in self.cuts.values()],
+            inputCols=[f"{name}_filled" for name in self.cuts],
+            outputCols=[f"{name}_bin" for name in self.cuts],
         )
         # The cast sheds the metadata by which MLlib would take the bins for unordered categories.
-        levels = {f"{name}_level": F.col(f"{name}_bin").cast("int") for name in self.medians}
+        levels = {f"{name}_level": F.col(f"{name}_bin").cast("int") for name in self.cuts}
         return bins.transform(rows.withColumns(filled)).withColumns(levels)
 
-    def _with_codes(self, rows: DataFrame, unseen: int) -> DataFrame:
-        codes = {}
-        for name, known in self.labels.items():
-            position = F.array_position(typed_literal(known, "array<string>"), F.col(name))
-            code = F.greatest(F.coalesce(position - 1, F.lit(0)), F.lit(unseen))
-            codes[f"{name}_code"] = code.cast("int")
-        return rows.withColumns(codes)
-
 
-def _sketch_numbers(rows: DataFrame, numbers: list[str]) -> dict[str, list[float]]:
-    """Each number's median followed by its grid of quantiles, to a ten-thousandth of the ranks."""
-    grid = 1 - np.linspace(1, 0, GRID_STEPS + 1) ** 2
-    shares = F.lit(np.array([0.5, *grid]))
-    sketches = [F.percentile_approx(F.col(name).cast("double"), shares) for name in numbers]
-    return {name: found or [0.0] for name, found in zip(numbers, rows.agg(*sketches).first())}
+def _thresholds(rows: DataFrame, numbers: list[str]) -> dict[str, list[float]]:
+    """Each number's cuts. At most ``GRID_STEPS + 1`` of its values are collected."""
 
+    def rank(step: Column) -> Column:
+        return F.col("n") - F.floor((F.col("n") - 1) * F.pow(step / GRID_STEPS, 2))
 
-def _midpoints(values: list[float]) -> list[float]:
-    """Thresholds between the distinct values; at least one, as MLlib demands two bins."""
-    return sorted({(low + high) / 2 for low, high in pairwise(sorted(set(values)))}) or [0.0]
+    values = rows.unpivot([], numbers, "feature", "value")
+    ranks = F.transform(F.sequence(F.lit(0), F.lit(GRID_STEPS)), rank)
+    grid = order_statistics(values, ["feature"], F.col("value"), ranks).collect()
+    found = {name: {row.value for row in grid if row.feature == name} for name in numbers}
+    return {name: _midpoints(values) for name, values in found.items()}
 
 
-def _frequent_labels(rows: DataFrame, features: list[str]) -> dict[str, list[str]]:
-    """Spark applies a limit on row numbers before the shuffle too, so no task gets all labels."""
-    place = F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("count"), "label"))
-    ranked = label_counts(rows, features).select(place.alias("place"), "feature", "label")
-    frequent = sorted(ranked.where(F.col("place") <= MAX_LABELS).collect())
-    return {name: [row.label for row in frequent if row.feature == name] for name in features}
+def _midpoints(values: set[float]) -> list[float]:
+    """Thresholds between the values; at least one, as MLlib demands two bins."""
+    return sorted({(low + high) / 2 for low, high in pairwise(sorted(values))}) or [0.0]

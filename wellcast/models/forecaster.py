@@ -1,6 +1,7 @@
 """A fitted model of a month's oil, together with the encoding of its inputs."""
 
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -11,11 +12,14 @@ from pyspark.sql import functions as F
 from wellcast.errors import BundleError, DataError
 from wellcast.models.encoder import FeatureEncoder
 from wellcast.models.learners import Boosting, Forest, Learner
-from wellcast.schema import LABELS, NUMBERS
+from wellcast.models.preprocessing import Preprocessing
+from wellcast.schema import LABELS, MODEL_NUMBERS
 from wellcast.session import concurrently
 from wellcast.sources.documents import PublishedDocument
 from wellcast.workspace import materialize
 
+# Rows are spread over this many partitions before any of them is filled to the limit.
+SPREAD_PARTITIONS = 8
 MAX_PARTITION_ROWS = 500_000
 
 _LEARNER_KINDS = {kind.__name__: kind for kind in (Forest, Boosting)}
@@ -31,25 +35,36 @@ class Forecaster:
     fitted_rows: int
 
     @classmethod
-    def fit(cls, rows: DataFrame, learner: Learner, numbers: list[str] = NUMBERS) -> "Forecaster":
+    def fit(
+        cls, rows: DataFrame, learner: Learner, numbers: list[str] = MODEL_NUMBERS
+    ) -> "Forecaster":
         """Learn ``prod_pet`` from ``numbers`` and the five labels of stored or materialized rows.
 
         Rows are dealt to partitions and ordered by ``registro_id``, so the same rows give the same
         bootstrap samples however they were stored, and again after the loss of an executor.
         """
-        spark = rows.sparkSession
+        return next(cls.fit_each(rows, [learner], numbers))
+
+    @classmethod
+    def fit_each(
+        cls, rows: DataFrame, learners: Sequence[Learner], numbers: list[str] = MODEL_NUMBERS
+    ) -> Iterator["Forecaster"]:
+        """Fit one learner after the other on the same rows, behind one encoder."""
         row_count = rows.count()
         if row_count == 0:
             raise DataError("There are no rows to fit a model on.")
-        partitions = _partition_count(spark, row_count, learner)
         encoder = FeatureEncoder.fit(rows, numbers, LABELS)
-        dealt = rows.repartition(partitions, "registro_id").sortWithinPartitions("registro_id")
-        target = F.log1p("prod_pet") if learner.log_target else F.col("prod_pet")
-        examples = materialize(
-            encoder.transform(dealt, learner.one_hot).select("features", target.alias("label"))
-        )
-        fits = [partial(estimator.fit, examples) for estimator in learner.estimators(partitions)]
-        return cls(learner, encoder, concurrently(spark, *fits), row_count)
+        for learner in learners:
+            target = F.log1p("prod_pet") if learner.log_target else F.col("prod_pet")
+            examples = materialize(
+                encoder.transform(rows, learner.one_hot)
+                .repartition(_partition_count(row_count, learner), "registro_id")
+                .sortWithinPartitions("registro_id")
+                .select("features", target.alias("label"))
+            )
+            estimators = learner.estimators(encoder.bins(learner.one_hot))
+            fits = [partial(estimator.fit, examples) for estimator in estimators]
+            yield cls(learner, encoder, concurrently(rows.sparkSession, *fits), row_count)
 
     def predict(self, rows: DataFrame, name: str = "predicha") -> DataFrame:
         """Add the unclipped forecast. Missing values and unseen labels drop no row."""
@@ -72,11 +87,11 @@ class Forecaster:
         """Store the model in a new folder. Its description is written last and marks it whole."""
         folders = [f"part-{number}" for number in range(len(self.parts))]
         saves = [partial(part.save, f"{path}/{name}") for part, name in zip(self.parts, folders)]
-        concurrently(spark, *saves)
+        concurrently(spark, partial(self.encoder.preprocessing.save, spark, path), *saves)
         description = {
             "kind": type(self.learner).__name__,
             "learner": asdict(self.learner),
-            "encoder": asdict(self.encoder),
+            "cuts": self.encoder.cuts,
             "parts": folders,
             "fitted_rows": self.fitted_rows,
         }
@@ -90,7 +105,7 @@ class Forecaster:
             raise BundleError(f"No model is stored at {path}.")
         learner = _LEARNER_KINDS[stored["kind"]](**stored["learner"])
         loads = [partial(learner.model_class.load, f"{path}/{name}") for name in stored["parts"]]
-        encoder = FeatureEncoder(**stored["encoder"])
+        encoder = FeatureEncoder(Preprocessing.load(spark, path), stored["cuts"])
         return cls(learner, encoder, concurrently(spark, *loads), stored["fitted_rows"])
 
     @staticmethod
@@ -106,7 +121,7 @@ def _description(spark: SparkSession, path: str) -> PublishedDocument:
     return PublishedDocument(spark, f"{path}/forecaster")
 
 
-def _partition_count(spark: SparkSession, row_count: int, learner: Learner) -> int:
-    """One partition per core, unless that makes them too large to cache or too small to pay off."""
-    parallel = min(spark.sparkContext.defaultParallelism, row_count // learner.least_partition_rows)
-    return max(2, parallel, math.ceil(row_count / MAX_PARTITION_ROWS))
+def _partition_count(row_count: int, learner: Learner) -> int:
+    """It depends on the rows alone, so that the same model comes out on any number of cores."""
+    spread = min(SPREAD_PARTITIONS, row_count // learner.least_partition_rows)
+    return max(spread, math.ceil(row_count / MAX_PARTITION_ROWS))

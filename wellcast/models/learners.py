@@ -12,13 +12,11 @@ from pyspark.ml.regression import (
 )
 
 from wellcast.functions.numbers import SEED
-from wellcast.models.encoder import MAX_LABELS
 
-# Enough for every category and every threshold that the encoder offers.
-MAX_BINS = MAX_LABELS + 1
+TREES_PER_PART = 19
 
-MIN_TREES_PER_PART = 16
-MIN_TASKS_PER_FOREST = 16
+# MLlib adds the partition number to a seed, so parts need seeds that lie further apart than that.
+SEED_SPACING = 2**32
 
 
 @dataclass(frozen=True)
@@ -43,26 +41,24 @@ class Forest:
         """Every partition keeps statistics for every node, so its rows should outnumber them."""
         return max(15_000, 2 ** (self.depth + 1))
 
-    def estimators(self, partitions: int) -> list[RandomForestRegressor]:
-        """The forest as one or more parts whose trees add up to the whole.
+    def estimators(self, bins: int) -> list[RandomForestRegressor]:
+        """The forest as parts whose trees add up to the whole, the same for data of any size.
 
-        MLlib keeps a histogram per open node in every partition, so cutting few rows into many
-        partitions multiplies the cost of deep trees. Few rows get their parallelism from
-        growing several parts at once instead. Every part sees all rows.
+        MLlib keeps a histogram per open node in every partition, so cutting rows into many
+        partitions multiplies the cost of deep trees. Growing several parts at once gives
+        parallelism without that. Every part sees all rows.
         """
-        wanted = math.ceil(MIN_TASKS_PER_FOREST / partitions)
-        parts = max(1, min(wanted, self.trees // MIN_TREES_PER_PART))
+        parts = math.ceil(self.trees / TREES_PER_PART)
         return [
             RandomForestRegressor(
                 numTrees=len(range(part, self.trees, parts)),
                 maxDepth=self.depth,
                 minInstancesPerNode=self.min_leaf,
                 featureSubsetStrategy="all",
-                maxBins=MAX_BINS,
+                maxBins=bins,
                 maxMemoryInMB=256 // parts,
                 cacheNodeIds=True,
-                # MLlib adds the partition number to the seed; this keeps all draws apart.
-                seed=self.seed + part * partitions,
+                seed=self.seed + part * SEED_SPACING,
             )
             for part in range(parts)
         ]
@@ -87,16 +83,20 @@ class Boosting:
         """A task grows one level of one tree, which on fewer rows is quicker than starting it."""
         return 30_000
 
-    def estimators(self, partitions: int) -> list[GBTRegressor]:
-        """Always a single part, since each tree corrects the ones before it."""
+    def estimators(self, bins: int) -> list[GBTRegressor]:
+        """Always a single part, since each tree corrects the ones before it.
+
+        MLlib takes the first tree in full and fits each further one to twice the residual, so its
+        step is half the rate.
+        """
         return [
             GBTRegressor(
                 maxIter=self.trees,
                 maxDepth=self.depth,
-                stepSize=self.rate,
+                stepSize=self.rate / 2,
                 minInstancesPerNode=self.min_leaf,
                 lossType="squared",
-                maxBins=MAX_BINS,
+                maxBins=bins,
                 seed=self.seed,
             )
         ]
@@ -114,7 +114,7 @@ DEEP_BOOSTING = Boosting(trees=300, depth=8, rate=0.05)
 
 # Close to the full models in accuracy at a fraction of their cost, for jobs that refit often.
 COMPACT_FOREST = Forest(trees=12, depth=8, min_leaf=5)
-COMPACT_BOOSTING = Boosting(trees=10, depth=6, rate=0.3, min_leaf=5)
+COMPACT_BOOSTING = Boosting(trees=10, depth=6, rate=0.6, min_leaf=5)
 
 # The sets of models that a training run can choose from. Of equally good ones the first wins.
 _STANDARD = {"random_forest": RANDOM_FOREST, "hist_gradient_boosting": STANDARD_BOOSTING}

@@ -1,7 +1,11 @@
-"""The evaluation report of a training run, as one long table and as a JSON document."""
+"""The evaluation report of a training run, as one long table and as a JSON document.
+
+Sections that grow with the data, those by label and the list of source files, are JSON lines that
+Spark writes. In the document, each of them names the folder of its lines.
+"""
 
 from datetime import UTC, datetime
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -14,11 +18,11 @@ from wellcast.operators.evaluation import accuracy_by_segment, accuracy_with_tot
 from wellcast.operators.splits import period_summary
 from wellcast.schema import LABELS, NUMBERS
 from wellcast.session import concurrently
+from wellcast.sources.documents import absolute_path
+from wellcast.sources.files import file_digests
+from wellcast.sources.published import PublishedTable
 
-REPORT_VERSION = 1
-
-# Above this size the breakdowns by label stay in the table, and the document points to it.
-MAX_EMBEDDED_FIGURES = 50_000
+REPORT_VERSION = 2
 
 # The section of the report that holds the breakdown by each column of the holdout.
 SEGMENT_SECTIONS = {
@@ -27,6 +31,7 @@ SEGMENT_SECTIONS = {
     "rango_produccion": "metrics_by_production_range",
     "estado_pozo": "metrics_new_vs_known_wells",
 }
+LABEL_SECTIONS = [SEGMENT_SECTIONS["provincia"], SEGMENT_SECTIONS["cuenca"]]
 MODEL_SECTIONS = {"validation": "validation_metrics_by_model", "test": "metrics_by_model"}
 COUNT_METRICS = {"registros", "month_count", "covered"}
 
@@ -57,33 +62,57 @@ def report_figures(run: TrainingRun) -> DataFrame:
     return reduce(DataFrame.union, sections)
 
 
-def report_document(run: TrainingRun, figures: DataFrame, figures_path: str) -> dict[str, Any]:
-    """The run's identity, periods and interval, then the stored figures by section and item."""
-    history, bundle = run.history, run.bundle
+def report_document(
+    run: TrainingRun, figures: DataFrame, source: str, output_dir: str
+) -> dict[str, Any]:
+    """The run's identity, periods and interval, then the stored figures by section and item.
+
+    ``source`` is where the filings were read. The large sections are written to ``output_dir``.
+    """
+    spark, history, bundle = figures.sparkSession, run.history, run.bundle
+    large = {name: _by_segment(figures, name) for name in LABEL_SECTIONS}
+    large["source_files"] = file_digests(spark, source)
+
+    def write_section(name: str) -> tuple[str, dict[str, str]]:
+        table = PublishedTable(spark, f"{output_dir}/{name}")
+        table.replace(large[name], "json")
+        return name, {"json_lines": table.folders()[0]}
+
     periods = period_summary(history.prepared, history.cutoffs).collect()
     document = {
         "report_schema_version": REPORT_VERSION,
         "generated_at_utc": datetime.now(UTC).isoformat(timespec="seconds"),
+        "source": absolute_path(spark, source),
         "dataset_sha256": bundle.metadata["dataset_sha256"],
         "prepared_records": sum(period.registros for period in periods),
         "selected_model": bundle.metadata["selected_model"],
+        "candidates": bundle.metadata["candidates"],
         "selection_metric": "validation_mae",
         "periods": {
             period.split: {"first_month": period.first_month, "last_month": period.last_month}
             for period in sorted(periods, key=lambda period: period.first_month)
         },
         "prediction_interval": bundle.prediction_interval,
-        "figures_table": figures_path,
+        **dict(concurrently(spark, *[partial(write_section, name) for name in large])),
     }
-    if figures.count() > MAX_EMBEDDED_FIGURES:
-        by_label = [SEGMENT_SECTIONS["provincia"], SEGMENT_SECTIONS["cuenca"]]
-        figures = figures.where(~F.col("section").isin(by_label))
-    for section, item, metric, value in sorted(figures.collect(), key=lambda row: row[:3]):
+    bounded = figures.where(~F.col("section").isin(LABEL_SECTIONS))
+    for section, item, metric, value in sorted(bounded.collect(), key=lambda row: row[:3]):
         figure = int(value) if metric in COUNT_METRICS else value
         document.setdefault(section, {}).setdefault(item, {})[metric] = figure
     return document
 
 
+def _by_segment(figures: DataFrame, section: str) -> DataFrame:
+    """One section's figures with a row per segment."""
+    return (
+        figures.where(F.col("section") == section)
+        .groupBy(F.col("item").alias("segment"))
+        .pivot("metric", ["registros", "mae", "rmse", "r2"])
+        .max("value")
+        .withColumn("registros", F.col("registros").cast("long"))
+    )
+
+
 def _as_figures(table: DataFrame, section: Column, item: str) -> DataFrame:
     """Every numeric column of a table as a ``metric``."""
     metrics = [name for name, kind in table.dtypes if kind in ("int", "bigint", "double")]

@@ -25,6 +25,11 @@ from wellcast.schema import PANEL_KEY
 from wellcast.session import concurrently
 from wellcast.workspace import materialize
 
+PREDICTION_SEMANTICS = (
+    "one_step_ahead_monthly_forecast: a well's oil in the month after the one that the lags "
+    "describe; all inputs must be known before the forecast month"
+)
+
 _WELL_MONTH = [*PANEL_KEY, "provincia", "cuenca"]
 
 
@@ -70,7 +75,7 @@ def run_training(
     filings: DataFrame, candidates: dict[str, Learner], lengths: PeriodLengths = PeriodLengths()
 ) -> TrainingRun:
     """Select among the candidates, refit, calibrate and test."""
-    history, fingerprint = _history_and_fingerprint(filings, lengths)
+    history, fingerprint = history_and_fingerprint(filings, lengths)
 
     # Every candidate is refitted for the comparison on test, so no fit waits for the selection.
     trials = [partial(_trial, history, *candidate) for candidate in candidates.items()]
@@ -90,7 +95,8 @@ def run_training(
 
     forecaster, pairs = refitted[selected]
     interval = calibrate_one_model(pairs.where("split = 'calibration'"))
-    bundle = Bundle(forecaster, _lineage(selected, fingerprint, history), interval)
+    lineage = _lineage(selected, fingerprint, history) | {"candidates": settings_of(candidates)}
+    bundle = Bundle(forecaster, lineage, interval)
     holdout = (
         pairs.where("split = 'test'")
         .join(holdout_wells(history.prepared, history.cutoffs), "idpozo")
@@ -108,18 +114,26 @@ def run_training(
     return TrainingRun(history, bundle, metrics, materialize(holdout))
 
 
-def train_serving_bundle(
-    filings: DataFrame, name: str = "compact_forest", learner: Learner = COMPACT_FOREST
+def settings_of(candidates: dict[str, Learner]) -> dict[str, dict[str, Any]]:
+    """The candidates' settings as bundles and reports record them."""
+    return {name: asdict(learner) for name, learner in candidates.items()}
+
+
+def fit_serving_bundle(
+    history: History,
+    fingerprint: str,
+    name: str = "compact_forest",
+    learner: Learner = COMPACT_FOREST,
 ) -> Bundle:
     """One model fitted on development and calibrated on the months after it, without selection."""
-    history, fingerprint = _history_and_fingerprint(filings, PeriodLengths(), allow_empty=True)
     forecaster, pairs = _trial(history, name, learner, ["train", "validation"], ["calibration"])
     return Bundle(forecaster, _lineage(name, fingerprint, history), calibrate_one_model(pairs))
 
 
-def _history_and_fingerprint(
-    filings: DataFrame, lengths: PeriodLengths, allow_empty: bool = False
+def history_and_fingerprint(
+    filings: DataFrame, lengths: PeriodLengths = PeriodLengths(), allow_empty: bool = False
 ) -> tuple[History, str]:
+    """The history of some filings, and the fingerprint by which a bundle names them."""
     history, dataset = concurrently(
         filings.sparkSession,
         partial(History.of, filings, lengths, allow_empty),
@@ -152,6 +166,7 @@ def _lineage(name: str, fingerprint: str, history: History) -> dict[str, Any]:
         "trained_until": str(history.development().agg(F.max("fecha")).first()[0]),
         **{f"{period}_from": str(start) for period, start in asdict(history.cutoffs).items()},
         "horizon_months": 1,
+        "prediction_semantics": PREDICTION_SEMANTICS,
         "wellcast_version": __version__,
         "spark_version": history.prepared.sparkSession.version,
     }

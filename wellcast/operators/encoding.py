@@ -1,7 +1,7 @@
 """Filling and encoding features with what was learned from training rows only."""
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellcast.operators.ordering import rank_rows
@@ -9,11 +9,11 @@ from wellcast.operators.quantiles import exact_quantiles
 from wellcast.operators.skew import lookup
 
 
-def medians(train: DataFrame, numbers: list[str]) -> dict[str, float]:
-    """The exact median of each numeric feature that has values."""
+def medians(train: DataFrame, numbers: list[str]) -> dict[str, float | None]:
+    """The exact median of each numeric feature; ``None`` for one without values."""
     values = train.unpivot([], numbers, "feature", "value")
     halves = exact_quantiles(values, ["feature"], F.col("value"), parts=2)
-    return {row.feature: row.quantiles[1] for row in halves.collect()}
+    return dict.fromkeys(numbers) | {row.feature: row.quantiles[1] for row in halves.collect()}
 
 
 def label_counts(train: DataFrame, features: list[str]) -> DataFrame:
@@ -22,17 +22,6 @@ def label_counts(train: DataFrame, features: list[str]) -> DataFrame:
     return labels.groupBy("feature", "label").count()
 
 
-def modes(counts: DataFrame) -> dict[str, str]:
-    """From label counts, each feature's most frequent label; of several, the smallest."""
-    commonest = F.min_by("label", F.struct(-F.col("count"), "label"))
-    return dict(counts.groupBy("feature").agg(commonest).collect())
-
-
-def fill_missing(rows: DataFrame, fill_values: dict[str, float | str]) -> DataFrame:
-    """Replace nulls by the fill values. A feature without one keeps its nulls."""
-    return rows.fillna(fill_values) if fill_values else rows
-
-
 def build_vocabulary(counts: DataFrame, features: list[str]) -> DataFrame:
     """From label counts, each label's ``code`` within its feature and ``slot`` among all labels.
 
@@ -46,25 +35,32 @@ def build_vocabulary(counts: DataFrame, features: list[str]) -> DataFrame:
     return ranked.select(
         "feature",
         "label",
+        "count",
         (F.col("position") - start).alias("code"),
         (F.col("position") - 1).alias("slot"),
     )
 
 
-def vocabulary_sizes(vocabulary: DataFrame, features: list[str]) -> dict[str, int]:
-    """The number of labels of each feature, in the order given."""
-    sizes = dict(vocabulary.groupBy("feature").count().collect())
-    return {feature: sizes.get(feature, 0) for feature in features}
+def modes_and_sizes(
+    vocabulary: DataFrame, features: list[str]
+) -> tuple[dict[str, str | None], dict[str, int]]:
+    """Each feature's most frequent label, of several the smallest, and its number of labels."""
+    commonest = F.min_by("label", F.struct(-F.col("count"), "label"))
+    modes, sizes = dict.fromkeys(features), dict.fromkeys(features, 0)
+    for feature, mode, size in vocabulary.groupBy("feature").agg(commonest, F.count("*")).collect():
+        modes[feature], sizes[feature] = mode, size
+    return modes, sizes
 
 
-def with_codes(rows: DataFrame, vocabulary: DataFrame, features: list[str]) -> DataFrame:
-    """Add ``<feature>_code`` for each feature: the label's code, or -1 if it has none."""
-    for feature in features:
+def with_codes(rows: DataFrame, vocabulary: DataFrame, labels: dict[str, Column]) -> DataFrame:
+    """Add ``<feature>_code`` for each feature's label: its code, or -1 if it has none."""
+    whole_row = F.struct(*rows.columns)
+    for feature, label in labels.items():
         codes = vocabulary.where(F.col("feature") == feature).select(
-            F.col("label").alias(feature), F.col("code").alias(f"{feature}_code")
+            F.col("label").alias("_label"), F.col("code").alias(f"{feature}_code")
         )
-        rows = lookup(rows, codes, [feature], spread_by="registro_id", how="left")
-    return rows.fillna(-1, [f"{feature}_code" for feature in features])
+        rows = lookup(rows.withColumn("_label", label), codes, ["_label"], whole_row, "left")
+    return rows.drop("_label").fillna(-1, [f"{feature}_code" for feature in labels])
 
 
 def with_slots(coded: DataFrame, sizes: dict[str, int]) -> DataFrame:

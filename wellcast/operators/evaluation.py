@@ -77,6 +77,27 @@ def accuracy_by(pairs: DataFrame, *keys: str | Column) -> DataFrame:
     return pairs.groupBy(*keys).agg(*accuracy())
 
 
+def error_terms(pairs: DataFrame, sign: int = 1) -> DataFrame:
+    """What each pair adds to its model's monthly sums, or with a ``sign`` of -1 takes from them."""
+    error = absolute_error()
+    return pairs.select(
+        "modelo",
+        "anio",
+        "mes",
+        F.lit(sign).cast("long").alias("registros"),
+        (sign * error).alias("absolute"),
+        (sign * error * error).alias("squared"),
+        (error * error).alias("turnover"),
+    )
+
+
+def error_sums(terms: DataFrame) -> DataFrame:
+    """Add up terms, or earlier sums. ``turnover`` counts what was added and taken back alike."""
+    totals = [F.sum(name).alias(name) for name in ("registros", "absolute", "squared", "turnover")]
+    sums = terms.groupBy("modelo", "anio", "mes").agg(*totals)
+    return sums.where(F.col("registros") > 0)
+
+
 def accuracy_by_segment(pairs: DataFrame, dimensions: list[str]) -> DataFrame:
     """Accuracy per model, ``dimension`` and ``segment``, in one pass. Null is shown as nan."""
     segments = pairs.unpivot(["modelo", "real", "predicha"], dimensions, "dimension", "segment")

@@ -7,14 +7,25 @@
   month is no training example, but still serves as the next month's lag.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellcast.errors import DataError
 from wellcast.functions.dates import month_start
 from wellcast.operators.quality import fail_if_any
+from wellcast.operators.revisions import latest_rows
 from wellcast.operators.skew import lookup
-from wellcast.schema import LABELS, LAGGED_MEASURES, LAGS, PANEL_KEY, TRAINING_COLUMNS
+from wellcast.schema import (
+    FEED_ORDER,
+    FILING_KEY,
+    LABELS,
+    LAGGED_MEASURES,
+    LAGS,
+    PANEL_KEY,
+    TRAINING_COLUMNS,
+)
 from wellcast.workspace import materialize
 
 PANEL_VALUES = [*LAGGED_MEASURES, *LABELS]
@@ -61,6 +72,37 @@ def with_lags(panel: DataFrame, measures: list[str] = LAGGED_MEASURES) -> DataFr
     )
 
 
+def with_oil_history(panel: DataFrame, lags: Sequence[int], spans: Sequence[int]) -> DataFrame:
+    """Add the oil of so many calendar months earlier, and its count and mean over earlier spans.
+
+    The frames are ranges of months that end before a row's own, so an absent month is neither a
+    zero nor made up for by an older one. They all share one shuffle and one sort.
+    """
+    history = Window.partitionBy("idpozo").orderBy("month_number")
+    added = {
+        f"prod_pet_lag{lag}": F.max("prod_pet").over(history.rangeBetween(-lag, -lag))
+        for lag in lags
+    }
+    for span in spans:
+        earlier = history.rangeBetween(-span, -1)
+        added[f"months_{span}"] = F.count("prod_pet").over(earlier).cast("int")
+        added[f"prod_pet_mean_{span}"] = F.avg("prod_pet").over(earlier)
+    numbered = panel.withColumn("month_number", F.year("fecha") * 12 + F.month("fecha"))
+    return numbered.withColumns(added).drop("month_number")
+
+
+def updated_filings(filings: DataFrame, feed: DataFrame) -> DataFrame:
+    """What training needs of each well-month's current usable filing, once the feed is applied.
+
+    A row from the feed has a hash of its update's id in place of a load number.
+    """
+    require_training_columns(filings)
+    loaded = usable_filings(filings).select("registro_id", *TRAINING_COLUMNS)
+    sent = usable_filings(feed).withColumn("registro_id", F.xxhash64("update_id"))
+    both = loaded.unionByName(sent.select(*loaded.columns, *FEED_ORDER), allowMissingColumns=True)
+    return latest_rows(both, FILING_KEY, [*FEED_ORDER, "registro_id"]).select(loaded.columns)
+
+
 def is_prepared() -> Column:
     """Whether a panel row with lags is a training example."""
     return (F.col("prod_pet") >= 0) & F.col("prod_pet_lag1").isNotNull()

@@ -58,6 +58,7 @@ def benchmark_history_feature(
 
     That filing is the preceding one of the same year, gap or not. Stores the ``forecasts``, both
     models' ``metrics``, the lag model's ``metrics_by_month`` and that model as ``bundle``.
+    Scoring refuses that bundle, since it takes the same month's injections and operating days.
     """
     output_dir = output_folder(spark, output_dir, "history-benchmark")
     rows = materialize(producing(_with_previous_filing(read_filings(spark, data_dir))))

@@ -1,5 +1,6 @@
 """From filings to model input: preparing, splitting, filling and encoding."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,17 +8,26 @@ from pyspark.sql import functions as F
 
 from wellcast.errors import DataError
 from wellcast.functions.numbers import SEED
+from wellcast.models.preprocessing import Preprocessing
 from wellcast.operators import encoding, splits
-from wellcast.operators.panel import fail_on_repeats, funnel, prepare
+from wellcast.operators.panel import (
+    build_panel,
+    fail_on_repeats,
+    funnel,
+    is_prepared,
+    prepare,
+    with_oil_history,
+)
 from wellcast.operators.profiling import producing
 from wellcast.operators.splits import PeriodLengths, find_cutoffs
-from wellcast.schema import FEATURES, LABELS, NUMBERS, PANEL_KEY
+from wellcast.schema import FEATURES, LABELS, MODEL_NUMBERS, NUMBERS, PANEL_KEY
 from wellcast.session import concurrently
-from wellcast.sources.documents import PublishedDocument
 from wellcast.sources.published import publish
-from wellcast.sources.tables import read_filings
+from wellcast.sources.tables import read_filings, read_table
 from wellcast.workspace import materialize, output_folder
 
+_CODES = [f"{feature}_code" for feature in LABELS]
+
 
 def prepare_training_panel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
@@ -40,6 +50,27 @@ def prepare_training_panel(
     return publish(prepared, f"{output_dir}/prepared", check=require_rows)
 
 
+def rolling_production_features(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lags: Sequence[int] = (2, 3),
+    spans: Sequence[int] = (3, 6, 12),
+) -> DataFrame:
+    """Store as ``rolling_features`` each prepared row's longer oil lags and rolling means.
+
+    ``lags`` and ``spans`` are in calendar months, and only months before the row's own count.
+    """
+    if min([*lags, *spans], default=1) < 1:
+        raise ValueError("Lags and spans must reach back at least one month.")
+    output_dir = output_folder(spark, output_dir, "rolling-features")
+    panel = build_panel(read_filings(spark, data_dir), ["prod_pet"]).drop("registro_id")
+    features = with_oil_history(panel, [1, *lags], spans).where(is_prepared())
+    if 1 not in lags:
+        features = features.drop("prod_pet_lag1")
+    return publish(features, f"{output_dir}/rolling_features")
+
+
 def preparation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every filing, by operator: prepared for training, or dropped and why."""
     return funnel(read_filings(spark, data_dir))
@@ -101,59 +132,70 @@ def new_and_known_wells(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill the gaps in all prepared rows with the training period's medians and commonest labels.
 
-    These are kept as the document ``fill_values``, so that later rows can be filled alike.
+    These are kept, with the labels, as ``preprocessing``, which later rows can be given too.
     """
     output_dir = output_folder(spark, output_dir, "imputation")
-    prepared = _prepared(spark, data_dir, [*PANEL_KEY, *FEATURES])
-    train = _training_rows(prepared)
-    fill_values = encoding.medians(train, NUMBERS)
-    fill_values |= encoding.modes(encoding.label_counts(train, LABELS))
-    PublishedDocument(spark, f"{output_dir}/fill_values").publish(fill_values)
-    return encoding.fill_missing(prepared, fill_values)
+    prepared, learned = _learn_preprocessing(spark, data_dir, output_dir)
+    filled = learned.fill(prepared).withColumn("mes", F.col("mes").cast("int"))
+    return filled.select(*PANEL_KEY, *FEATURES)
 
 
 def encode_ordinal(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace each label by its position among the training period's labels, or -1 if unseen.
 
-    The table ``vocabulary`` and the document ``fill_values`` are kept for encoding later rows.
+    Fill values and labels are kept as ``preprocessing``, for encoding later rows.
     """
     output_dir = output_folder(spark, output_dir, "ordinal")
-    prepared = _prepared(spark, data_dir, [*PANEL_KEY, "registro_id", *LABELS])
-    coded, _ = _fill_and_code(prepared, [], output_dir)
-    return coded.select(*PANEL_KEY, *[f"{feature}_code" for feature in LABELS])
+    prepared, learned = _learn_preprocessing(spark, data_dir, output_dir)
+    return learned.with_codes(prepared).select(*PANEL_KEY, *_CODES)
 
 
 def encode_one_hot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each label of the training period a slot, and each prepared row its active slots.
 
     ``model_input`` holds the rows with the MLlib vector ``features``: the five filled numbers,
-    then the slots. ``vocabulary`` names the feature and label of every slot.
+    then the slots. The vocabulary in ``preprocessing`` names the feature and label of every slot.
     """
     output_dir = output_folder(spark, output_dir, "one-hot")
-    prepared = _prepared(spark, data_dir, [*PANEL_KEY, "registro_id", *FEATURES])
-    coded, vocabulary = _fill_and_code(prepared, NUMBERS, output_dir)
-    sizes = encoding.vocabulary_sizes(vocabulary, LABELS)
-    encoded = encoding.with_indicator_vector(encoding.with_slots(coded, sizes), NUMBERS, sizes)
-    model_input = encoded.select(*PANEL_KEY, "slot_count", "active_slots", "features")
+    prepared, learned = _learn_preprocessing(spark, data_dir, output_dir)
+    model_input = _encode(prepared, learned).select(
+        *PANEL_KEY, "slot_count", "active_slots", "features"
+    )
     return publish(model_input, f"{output_dir}/model_input").drop("features")
 
 
+def apply_stored_preprocessing(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fill and encode the rows sent for scoring, valid or not, and store them as ``encoded``.
+
+    The output folder's ``preprocessing`` is used as it is, and the filings are read only to learn
+    one if there is none. Fails if it lacks one of the ten features.
+    """
+    output_dir = output_folder(spark, output_dir, "encoding")
+    if not Preprocessing.is_stored(spark, f"{output_dir}/preprocessing"):
+        _learn_preprocessing(spark, data_dir, output_dir)
+    stored = Preprocessing.load(spark, f"{output_dir}/preprocessing", required=FEATURES)
+    sent = read_table(spark, data_dir, "score_rows").select("row_id", *FEATURES).distinct()
+    columns = ["row_id", *MODEL_NUMBERS, *_CODES, "active_slots", "features"]
+    return publish(_encode(sent, stored).select(columns), f"{output_dir}/encoded").drop("features")
+
+
 def _prepared(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
     return materialize(prepare(read_filings(spark, data_dir)).select(columns))
 
 
-def _training_rows(prepared: DataFrame) -> DataFrame:
-    return prepared.where(find_cutoffs(prepared, allow_empty=True).during("train"))
+def _learn_preprocessing(
+    spark: SparkSession, data_dir: str, output_dir: str
+) -> tuple[DataFrame, Preprocessing]:
+    """Learn from the training period and store the outcome; return all prepared rows with it."""
+    prepared = _prepared(spark, data_dir, [*PANEL_KEY, *FEATURES])
+    train = prepared.where(find_cutoffs(prepared, allow_empty=True).during("train"))
+    learned = Preprocessing.fit(train, NUMBERS, LABELS)
+    learned.save(spark, f"{output_dir}/preprocessing")
+    return prepared, learned
 
 
-def _fill_and_code(
-    prepared: DataFrame, numbers: list[str], output_dir: str
-) -> tuple[DataFrame, DataFrame]:
-    """Learn and store fill values and vocabulary; return the coded rows and the vocabulary."""
-    train = _training_rows(prepared)
-    counts = materialize(encoding.label_counts(train, LABELS))
-    fill_values = encoding.modes(counts) | (encoding.medians(train, numbers) if numbers else {})
-    PublishedDocument(prepared.sparkSession, f"{output_dir}/fill_values").publish(fill_values)
-    vocabulary = publish(encoding.build_vocabulary(counts, LABELS), f"{output_dir}/vocabulary")
-    filled = encoding.fill_missing(prepared, fill_values)
-    return encoding.with_codes(filled, vocabulary, LABELS), vocabulary
+def _encode(rows: DataFrame, learned: Preprocessing) -> DataFrame:
+    slotted = encoding.with_slots(learned.with_codes(learned.fill(rows)), learned.sizes)
+    return encoding.with_indicator_vector(slotted, NUMBERS, learned.sizes)

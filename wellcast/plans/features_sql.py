@@ -8,7 +8,7 @@ from wellcast.plans.shared_sql import (
     PREPARED,
     each,
 )
-from wellcast.schema import LABELS, LAGS
+from wellcast.schema import LABELS, LAGS, MODEL_NUMBERS
 
 _MEDIAN = "coalesce({0}, (select median({0}) from train)) as {0}"
 _MODE = """coalesce({0}, (select {0} from train where {0} is not null
@@ -62,18 +62,42 @@ HOLDOUT_WELLS = f"""
 
 FILLED_FEATURES = f"with {_FILLED} select idpozo, fecha, mes, {LAG_LIST}, {LABEL_LIST} from filled"
 
-ORDINAL_CODES = f"""
-    with {_FILLED}
-    select idpozo, fecha,
-           {each("coalesce(list_position(known_{0}, {0}) - 1, -1)::int as {0}_code", LABELS)}
-    from filled"""
+_CODES = each("coalesce(list_position(known_{0}, {0}) - 1, -1)::int as {0}_code", LABELS)
+
+ORDINAL_CODES = f"with {_FILLED} select idpozo, fecha, {_CODES} from filled"
 
 _SLOT_NAMES = each("['{0}=' || known for known in known_{0}]", LABELS, " || ")
+_ACTIVE_SLOTS = f"""
+    [(slot - 1)::int for slot in [{each("list_position(slots, '{0}=' || {0})", LABELS)}]
+     if slot is not null] as active_slots"""
 
 ONE_HOT_SLOTS = f"""
     with {_FILLED},
     slotted as (select *, {_SLOT_NAMES} as slots from filled)
-    select idpozo, fecha, len(slots)::int as slot_count,
-           [(slot - 1)::int for slot in [{each("list_position(slots, '{0}=' || {0})", LABELS)}]
-            if slot is not null] as active_slots
-    from slotted"""
+    select idpozo, fecha, len(slots)::int as slot_count, {_ACTIVE_SLOTS} from slotted"""
+
+_FINITE_OR_MEDIAN = "if(isfinite({0}::double), {0}, (select median({0}) from train))::double as {0}"
+
+ENCODED_SCORE_ROWS = f"""
+    with {PERIODS},
+    train as (select * from periods where split = 'train'),
+    filled as (
+        select row_id, {each(_FINITE_OR_MEDIAN, MODEL_NUMBERS)}, {each(_MODE, LABELS)},
+               {each(_KNOWN_LABELS, LABELS)}
+        from (select distinct * from score_rows)),
+    slotted as (select *, {_SLOT_NAMES} as slots from filled)
+    select row_id, {", ".join(MODEL_NUMBERS)}, {_CODES}, {_ACTIVE_SLOTS} from slotted"""
+
+_EARLIER_OIL = "max(earlier) filter (gap = {0}) as prod_pet_lag{0}"
+_EARLIER_SPAN = """(count(*) filter (gap <= {0}))::int as months_{0},
+                   avg(earlier) filter (gap <= {0}) as prod_pet_mean_{0}"""
+
+ROLLING_FEATURES = f"""
+    with {PREPARED},
+    paired as (
+        select idpozo, prepared.fecha, prepared.prod_pet, panel.prod_pet as earlier,
+               date_diff('month', panel.fecha, prepared.fecha) as gap
+        from prepared join panel using (idpozo))
+    select idpozo, fecha, prod_pet, {each(_EARLIER_OIL, ["2", "3"])},
+           {each(_EARLIER_SPAN, ["3", "6", "12"])}
+    from paired where gap > 0 group by idpozo, fecha, prod_pet"""

@@ -23,7 +23,7 @@ from wellcast.operators.panel import (
 )
 from wellcast.operators.splits import latest_months, reserved_months
 from wellcast.plans.reporting import report_table
-from wellcast.plans.scoring import save_serving_bundle
+from wellcast.plans.scoring import ensure_bundle
 from wellcast.schema import ANSWER_COLUMNS, LAGGED_MEASURES, PANEL_KEY
 from wellcast.session import concurrently
 from wellcast.sources.published import PublishedTable, publish
@@ -56,9 +56,9 @@ def forecast_next_month(
 def train_and_forecast_next_month(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train a first bundle, then forecast the coming month with it."""
+    """Forecast the coming month with the output folder's bundle, training one if it has none."""
     output_dir = output_folder(spark, output_dir, "next-month")
-    bundle_dir = save_serving_bundle(spark, data_dir, output_dir)
+    bundle_dir = ensure_bundle(spark, data_dir, f"{output_dir}/bundle")
     return forecast_next_month(spark, data_dir, bundle_dir, output_dir)
 
 

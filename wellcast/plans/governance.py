@@ -3,11 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellcast.models.bundle import read_manifests
+from wellcast.errors import BundleError
+from wellcast.functions.literals import literal_table
+from wellcast.models.bundle import Bundle, manifest_of
 from wellcast.operators.metric_audit import audit_reports
 from wellcast.operators.quality import fail_if_any
 from wellcast.operators.registry import lineage, with_load_status
+from wellcast.plans.scoring import ensure_bundle
 from wellcast.sources.tables import read_table
+from wellcast.workspace import output_folder
+
+_DESCRIPTION = """
+    artifact_format string, artifact_schema_version int, can_predict boolean,
+    features array<string>, selected_model string, dataset_sha256 string, trained_until date,
+    validation_from date, calibration_from date, test_from date, prediction_semantics string,
+    interval_method string, conditional_feature string, coverage_target double,
+    calibration_records bigint"""
 
 
 def validate_model_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,10 +33,35 @@ def model_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage(bundles, read_table(spark, data_dir, "forecast_log"))
 
 
+def describe_saved_bundle(
+    spark: SparkSession, data_dir: str, bundle_dir: str | None = None
+) -> DataFrame:
+    """Say what a saved bundle is: its features, data, cutoffs, interval and what it forecasts.
+
+    The data folder is read only to train a bundle if none is stored. The model is really loaded
+    and tried, and one that is unfit to serve is an error. A model without a manifest is ``legacy``
+    and has no lineage.
+    """
+    bundle_dir = ensure_bundle(spark, data_dir, output_folder(spark, bundle_dir, "bundle"))
+    if not Bundle.load(spark, bundle_dir).can_predict(spark):
+        raise BundleError(f"The model at {bundle_dir} gives no finite forecast.")
+    description = _describe(manifest_of(spark, bundle_dir).read())
+    return literal_table(spark, [description | {"can_predict": True}], _DESCRIPTION)
+
+
 def bundle_history(spark: SparkSession, bundle_dir: str) -> DataFrame:
-    """Show the data, periods and interval of each model saved to a folder, the served one first."""
-    versions = read_manifests(spark, bundle_dir).orderBy(F.desc("bundle_id"))
-    return versions.select("bundle_id", "metadata.*", "features", "prediction_interval")
+    """Describe each bundle saved to a folder, the served one first, and try if it still works."""
+    manifests, rows = manifest_of(spark, bundle_dir), []
+    if not Bundle.is_stored(spark, bundle_dir):
+        raise BundleError(f"There is no bundle at {bundle_dir}.")
+    for version in range(manifests.version(), 0, -1) or [0]:
+        try:
+            works = Bundle.load(spark, bundle_dir, version).can_predict(spark)
+        except BundleError:
+            works = False
+        description = _describe(manifests.read(version))
+        rows.append(description | {"bundle_id": version, "can_predict": works})
+    return literal_table(spark, rows, f"bundle_id bigint, {_DESCRIPTION}")
 
 
 def audit_published_metrics(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -39,3 +75,16 @@ def audit_published_metrics(spark: SparkSession, data_dir: str, strict: bool = F
         unconfirmed = audited.where(F.col("status") != "ok")
         fail_if_any(unconfirmed, "Some published metrics are not borne out by their notebooks")
     return audited.drop("published")
+
+
+def _describe(manifest: dict | None) -> dict:
+    if manifest is None:
+        return {"artifact_format": "legacy"}
+    interval = manifest.get("prediction_interval") or {}
+    return {
+        **manifest,
+        **(manifest.get("metadata") or {}),
+        **interval,
+        "artifact_format": "bundle",
+        "interval_method": interval.get("method_name"),
+    }

@@ -1,14 +1,14 @@
 """Answering feature rows and raw JSON calls with a saved model.
 
-Scoring only ever loads a bundle. The ``train_and_*`` jobs are for a data folder that has none yet:
-they run a quick training first and then score with what it saved.
+Scoring only ever loads a bundle. The ``train_and_*`` jobs keep theirs in the output folder: if it
+has none yet, they run a quick training first, and every later run scores with that same bundle.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellcast.models.bundle import Bundle
-from wellcast.models.training import train_serving_bundle
+from wellcast.models.training import fit_serving_bundle, history_and_fingerprint
 from wellcast.operators import requests
 from wellcast.operators.quality import check_features, rejected_rows, valid_rows
 from wellcast.schema import ANSWER_COLUMNS
@@ -17,10 +17,11 @@ from wellcast.sources.tables import read_filings, read_table
 from wellcast.workspace import materialize, output_folder
 
 
-def save_serving_bundle(spark: SparkSession, data_dir: str, output_dir: str) -> str:
-    """Train and calibrate the compact forest, save it as ``bundle`` and return that folder."""
-    bundle_dir = f"{output_dir}/bundle"
-    train_serving_bundle(read_filings(spark, data_dir)).save(spark, bundle_dir)
+def ensure_bundle(spark: SparkSession, data_dir: str, bundle_dir: str) -> str:
+    """Save a calibrated compact forest in a folder, unless it holds a model; return the folder."""
+    if not Bundle.is_stored(spark, bundle_dir):
+        dataset = history_and_fingerprint(read_filings(spark, data_dir), allow_empty=True)
+        fit_serving_bundle(*dataset).save(spark, bundle_dir)
     return bundle_dir
 
 
@@ -56,9 +57,9 @@ def score_feature_rows(
 def train_and_score_rows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train a first bundle, then score the feature rows with it."""
+    """Score the feature rows with the output folder's bundle, training one if it has none."""
     output_dir = output_folder(spark, output_dir, "scoring")
-    bundle_dir = save_serving_bundle(spark, data_dir, output_dir)
+    bundle_dir = ensure_bundle(spark, data_dir, f"{output_dir}/bundle")
     return score_feature_rows(spark, data_dir, bundle_dir, output_dir)
 
 
@@ -100,9 +101,9 @@ def answer_score_requests(
 def train_and_answer_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train a first bundle, then answer the raw calls with it."""
+    """Answer the raw calls with the output folder's bundle, training one if it has none."""
     output_dir = output_folder(spark, output_dir, "answers")
-    bundle_dir = save_serving_bundle(spark, data_dir, output_dir)
+    bundle_dir = ensure_bundle(spark, data_dir, f"{output_dir}/bundle")
     return answer_score_requests(spark, data_dir, bundle_dir, output_dir)
 
 

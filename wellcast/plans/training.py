@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellcast.functions.literals import typed_literal
-from wellcast.models.attribution import mean_attribution
+from wellcast.models.attribution import BACKGROUND_ROWS, mean_attribution
 from wellcast.models.bundle import Bundle
 from wellcast.models.forecaster import Forecaster
 from wellcast.models.learners import (
@@ -20,8 +20,9 @@ from wellcast.models.learners import (
     Learner,
 )
 from wellcast.models.report import report_document, report_figures
-from wellcast.models.training import History, TrainingRun, run_training
+from wellcast.models.training import History, TrainingRun, run_training, settings_of
 from wellcast.operators.evaluation import accuracy_by, scatter_sample
+from wellcast.operators.fingerprints import table_fingerprints
 from wellcast.operators.ordering import top_rows
 from wellcast.operators.panel import fail_on_repeats, require_training_columns
 from wellcast.operators.splits import PeriodLengths
@@ -29,8 +30,8 @@ from wellcast.plans.reporting import report_table
 from wellcast.schema import PANEL_KEY
 from wellcast.session import concurrently
 from wellcast.sources.documents import PublishedDocument
-from wellcast.sources.published import publish
-from wellcast.sources.tables import read_filings
+from wellcast.sources.published import PublishedTable, publish
+from wellcast.sources.tables import filings_location, read_filings
 from wellcast.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -73,8 +74,10 @@ def train_forecast_model(
         spark,
         partial(publish, holdout, f"{output_dir}/holdout_predictions", "csv"),
         partial(_publish_scatter, run, output_dir),
-        partial(_publish_report, run, output_dir, publish_dir),
+        partial(_write_report, run, data_dir, output_dir),
     )
+    if publish_dir:
+        PublishedDocument(spark, publish_dir).publish(_report_in(spark, output_dir).read())
     if explain:
         _publish_attribution(run.bundle.forecaster, run.history, output_dir)
     run.bundle.save(spark, f"{output_dir}/bundle")
@@ -86,19 +89,28 @@ def publish_evaluation_report(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    candidates: str = "compact",
+    candidates: str = "standard",
     publish_dir: str | None = None,
 ) -> DataFrame:
-    """Evaluate models on the current data and publish the report, leaving the served model alone.
+    """Publish the report of a training run on the current data, leaving the served model alone.
 
-    The JSON document goes to ``report`` and to ``publish_dir``, by default ``published``, which
-    keeps every version. Returns the report's figures, one per row, with the run's identity.
+    If the output folder holds the run of these candidates on this very data, its report is used;
+    otherwise they are trained and evaluated first. The JSON document goes to ``publish_dir``, by
+    default ``published``, which keeps every version. Returns the report's figures, one per row,
+    with the run's identity.
     """
     output_dir = output_folder(spark, output_dir, "evaluation")
-    run = run_training(read_filings(spark, data_dir), _candidate_set(candidates))
-    figures = _publish_report(run, output_dir, publish_dir or f"{output_dir}/published")
-    identity = ["dataset_sha256", "selected_model"]
-    return figures.withColumns({name: F.lit(run.bundle.metadata[name]) for name in identity})
+    filings, learners = read_filings(spark, data_dir), _candidate_set(candidates)
+    report = _report_in(spark, output_dir).read() or {}
+    is_current = (
+        report.get("candidates") == settings_of(learners)
+        and report["dataset_sha256"] == table_fingerprints(filings, keys=[]).first().fingerprint
+    )
+    if not is_current:
+        report = _write_report(run_training(filings, learners), data_dir, output_dir)
+    PublishedDocument(spark, publish_dir or f"{output_dir}/published").publish(report)
+    identity = {name: F.lit(report[name]) for name in ("dataset_sha256", "selected_model")}
+    return spark.read.parquet(report["figures"]["parquet"]).withColumns(identity)
 
 
 def fit_random_forest(
@@ -163,11 +175,17 @@ def feature_attribution(
     data_dir: str,
     output_dir: str | None = None,
     learner: Learner = COMPACT_FOREST,
+    background_rows: int = BACKGROUND_ROWS,
 ) -> DataFrame:
-    """Rank the features by how far they move test forecasts; stored as the CSV ``attribution``."""
+    """Rank the features by how far they move test forecasts; stored as the CSV ``attribution``.
+
+    Forecasts are compared with ``background_rows`` development rows that span the whole range of
+    oil. More of them steady the estimate, at a cost in proportion.
+    """
     output_dir = output_folder(spark, output_dir, "attribution")
     history = History.of(read_filings(spark, data_dir), allow_empty=True)
-    return _publish_attribution(Forecaster.fit(history.development(), learner), history, output_dir)
+    forecaster = Forecaster.fit(history.development(), learner)
+    return _publish_attribution(forecaster, history, output_dir, background_rows)
 
 
 def _candidate_set(name: str) -> dict[str, Learner]:
@@ -185,15 +203,23 @@ def _publish_scatter(run: TrainingRun, output_dir: str) -> None:
     publish(scatter, f"{output_dir}/scatter", "csv")
 
 
-def _publish_attribution(forecaster: Forecaster, history: History, output_dir: str) -> DataFrame:
-    attribution = mean_attribution(forecaster, history.rows("test"), history.development())
+def _publish_attribution(
+    model: Forecaster, history: History, output_dir: str, background_rows: int = BACKGROUND_ROWS
+) -> DataFrame:
+    test, development = history.rows("test"), history.development()
+    attribution = mean_attribution(model, test, development, background_rows)
     return publish(attribution, f"{output_dir}/attribution", "csv")
 
 
-def _publish_report(run: TrainingRun, output_dir: str, publish_dir: str | None) -> DataFrame:
-    figures = publish(report_figures(run), f"{output_dir}/figures")
-    document = report_document(run, figures, f"{output_dir}/figures")
-    PublishedDocument(figures.sparkSession, f"{output_dir}/report").publish(document)
-    if publish_dir:
-        PublishedDocument(figures.sparkSession, publish_dir).publish(document)
-    return figures
+def _report_in(spark: SparkSession, output_dir: str) -> PublishedDocument:
+    return PublishedDocument(spark, f"{output_dir}/report")
+
+
+def _write_report(run: TrainingRun, data_dir: str, output_dir: str) -> dict:
+    spark = run.holdout.sparkSession
+    figures = PublishedTable(spark, f"{output_dir}/figures")
+    figures.replace(report_figures(run))
+    document = report_document(run, figures.read(), filings_location(spark, data_dir), output_dir)
+    document["figures"] = {"parquet": figures.folders()[0]}
+    _report_in(spark, output_dir).publish(document)
+    return document

@@ -60,6 +60,10 @@ LABELS = ["tipoextraccion", "tipoestado", "tipopozo", "provincia", "cuenca"]
 FEATURES = [*NUMBERS, *LABELS]
 TRAINING_COLUMNS = [*FILING_KEY, *LAGGED_MEASURES, *LABELS]
 
+# The same inputs in the order in which callers send them and models take them.
+MODEL_NUMBERS = ["mes", "iny_agua_lag1", "iny_gas_lag1", "tef_lag1", "prod_pet_lag1"]
+MODEL_FEATURES = [*MODEL_NUMBERS, *LABELS]
+
 # A forecast as it is served, and the bounds of its interval.
 ANSWER_COLUMNS = ["produccion_predicha", "inferior", "superior"]
 

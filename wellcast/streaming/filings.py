@@ -12,13 +12,14 @@ from wellcast.operators.panel import (
     prepared_changes,
     split_changes,
 )
-from wellcast.operators.quality import add_tallies, audit_months, defect_tallies
+from wellcast.operators.quality import audit_months, defect_tallies, extended_audit
 from wellcast.operators.revisions import current_updates, effective_updates
+from wellcast.plans.reporting import report_unread_files
 from wellcast.schema import FILING_KEY, LAGGED_MEASURES, PANEL_KEY
 from wellcast.sources.csv_files import number_lines, scan_csv_lines
 from wellcast.sources.published import PublishedTable
 from wellcast.sources.tables import has_table
-from wellcast.streaming.runner import Pace, run_stream, stream_table
+from wellcast.streaming.runner import Pace, run_filing_stream, run_stream, stream_table
 from wellcast.workspace import materialize, output_folder
 
 # Each batch numbers its filings within a range of its own, above all that were loaded before.
@@ -26,25 +27,24 @@ IDS_PER_BATCH = 10**12
 
 
 def stream_ingest_csv_files(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    pace: Pace = Pace(files_per_batch=None),
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Append the records of arriving CSV files to ``produccion``, or to ``quarantine`` if refused.
 
     Files arrive whole, in the data folder itself or in its table ``csv_lines``. There one file's
-    lines may span several Parquet files, so by default a batch takes all that has arrived. The
-    output folder may hold a full load already. Returns each file's counts and accepted oil.
+    lines may span several Parquet files, so a batch takes all that has arrived. The output folder
+    may hold a full load already. Files that are no CSV are listed in ``unread_files``. Returns each
+    file's counts and accepted oil.
     """
     output_dir = output_folder(spark, output_dir, "ingest-stream")
     accepted = PublishedTable(spark, f"{output_dir}/produccion", month_start())
     quarantine = PublishedTable(spark, f"{output_dir}/quarantine")
     files = PublishedTable(spark, f"{output_dir}/files")
     if has_table(spark, data_dir, "csv_lines"):
-        deliveries = stream_table(spark, data_dir, "csv_lines", pace)
+        deliveries = stream_table(spark, data_dir, "csv_lines", Pace(files_per_batch=None))
     else:
         deliveries = scan_csv_lines(pace.reader(spark), data_dir)
+        report_unread_files(spark, data_dir, output_dir)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         lines = batch if "line_no" in batch.columns else number_lines(batch)
@@ -52,6 +52,8 @@ def stream_ingest_csv_files(
         accepted.append(accepted_records(checked, (batch_id + 1) * IDS_PER_BATCH), batch_id)
         quarantine.append(rejected_records(checked), batch_id)
         files.append(lines.select("file_name").distinct(), batch_id)
+        if pace.every and lines is not batch:
+            report_unread_files(spark, data_dir, output_dir)
 
     run_stream(deliveries, ingest, output_dir, pace)
     stored = accepted.read().select("file_name", "prod_pet", F.lit(True).alias("is_stored"))
@@ -83,10 +85,9 @@ def stream_upsert_updates(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         quarantine.append(batch.withColumn("reason", reason).where(reason.isNotNull()), batch_id)
-        updates = batch.where(reason.isNull())
-        touched = current.read(current.periods_of(updates))
-        changes = effective_updates(touched, current_updates(updates))
-        current.upsert(materialize(changes), FILING_KEY)
+        updates = materialize(current_updates(batch.where(reason.isNull())))
+        stored = current.read_keys(updates, FILING_KEY)
+        current.upsert(effective_updates(stored, updates), FILING_KEY)
 
     run_stream(feed, upsert, output_dir, pace)
     return current.read().drop("sent_at")
@@ -98,19 +99,23 @@ def stream_quality_monitor(
     """Keep the monthly data quality ``audit`` exact while filings arrive.
 
     Distinct wells don't add up across batches, so each batch leaves its ``tallies`` per well and
-    month, from which the months that it touched are audited again.
+    month. A later batch looks up those of its own wells, and adds what it changes to the audit.
     """
     output_dir = output_folder(spark, output_dir, "quality-stream")
     tallies = PublishedTable(spark, f"{output_dir}/tallies", month_start())
     audit = PublishedTable(spark, f"{output_dir}/audit", month_start())
 
     def update_audit(batch: DataFrame, batch_id: int) -> None:
-        tallies.append(defect_tallies(batch), batch_id)
-        months = tallies.periods_of(batch)
-        audit.replace_periods(audit_months(add_tallies(tallies.read(months))), months)
-
-    filings = stream_table(spark, data_dir, "produccion", pace)
-    run_stream(filings.select(*FILING_KEY, "prod_pet", "tef"), update_audit, output_dir, pace)
+        arrived = materialize(defect_tallies(batch))
+        if not audit.holds_batch(batch_id):
+            months, counts = audit.periods_of(arrived), audit_months(arrived)
+            if tallies.exists():
+                counts = extended_audit(audit.read(months), tallies.read(months), arrived)
+            audit.replace_periods(counts, months, batch_id)
+        tallies.append(arrived, batch_id)
+
+    audited = [*FILING_KEY, "prod_pet", "tef"]
+    run_filing_stream(spark, data_dir, audited, update_audit, output_dir, pace)
     return audit.read()
 
 
@@ -129,13 +134,12 @@ def stream_lag_features(
     def repair_lags(batch: DataFrame, batch_id: int) -> None:
         arrivals = materialize(build_panel(batch, LAGGED_MEASURES))
         seen.create_if_absent(arrivals.schema)
-        earlier = seen.read(seen.periods_of(neighbouring_months(arrivals)))
+        earlier = seen.read_keys(neighbouring_months(arrivals), PANEL_KEY)
         changes = prepared_changes(earlier, arrivals, ["registro_id"], labels=[])
         current, deleted = split_changes(materialize(changes))
         features.upsert(current, PANEL_KEY, deleting=deleted)
         seen.append(arrivals, batch_id)
 
-    filings = stream_table(spark, data_dir, "produccion", pace)
-    needed = filings.select("registro_id", *FILING_KEY, *LAGGED_MEASURES)
-    run_stream(needed, repair_lags, output_dir, pace)
+    needed = ["registro_id", *FILING_KEY, *LAGGED_MEASURES]
+    run_filing_stream(spark, data_dir, needed, repair_lags, output_dir, pace)
     return features.read()

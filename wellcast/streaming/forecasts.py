@@ -4,17 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellcast.functions.dates import month_start, week_start
+from wellcast.functions.numbers import is_finite
 from wellcast.models.bundle import Bundle
 from wellcast.operators.drift import count_labels, label_shares, total_variation
-from wellcast.operators.evaluation import accuracy_by, filed_oil, forecast_pairs
+from wellcast.operators.evaluation import error_sums, error_terms, filed_oil, forecast_pairs
 from wellcast.operators.panel import prepare
 from wellcast.operators.quality import check_features, rejected_rows, valid_rows
-from wellcast.plans.scoring import save_serving_bundle
+from wellcast.plans.scoring import ensure_bundle
 from wellcast.schema import ANSWER_COLUMNS, FILING_KEY, LABELS
 from wellcast.sources.published import PublishedTable
 from wellcast.sources.tables import read_filings
-from wellcast.streaming.runner import Pace, once_per_row, run_stream, stream_table
-from wellcast.workspace import output_folder
+from wellcast.streaming.runner import (
+    Pace,
+    once_per_row,
+    run_filing_stream,
+    run_stream,
+    stream_table,
+)
+from wellcast.workspace import materialize, output_folder
+
+# A sum that is this much smaller than what passed through it has lost digits, and is made anew.
+MAX_TURNOVER = 10_000
 
 
 def stream_score_rows(
@@ -48,9 +58,9 @@ def stream_score_rows(
 def train_and_stream_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Train a first bundle, then start scoring arriving rows with it."""
+    """Score arriving rows with the output folder's bundle, training one if it has none."""
     output_dir = output_folder(spark, output_dir, "scoring-stream")
-    bundle_dir = save_serving_bundle(spark, data_dir, output_dir)
+    bundle_dir = ensure_bundle(spark, data_dir, f"{output_dir}/bundle")
     return stream_score_rows(spark, data_dir, bundle_dir, output_dir, pace)
 
 
@@ -60,27 +70,49 @@ def stream_forecast_errors(
     """Keep each model's monthly ``errors`` current while forecasts and filings arrive.
 
     Either may come first, and a revision takes back an earlier real, which a join of two streams
-    cannot do. Both are kept by month instead, and the months that a batch touched are paired anew.
+    cannot do. Both are kept by month instead. A batch pairs only its own well-months, as they were
+    and as they are now, and adds the difference to the stored sums of errors.
     """
     output_dir = output_folder(spark, output_dir, "error-stream")
     forecasts = PublishedTable(spark, f"{output_dir}/forecasts", month_start())
     reals = PublishedTable(spark, f"{output_dir}/reals", month_start())
     errors = PublishedTable(spark, f"{output_dir}/errors", month_start())
     forecast_columns = ["forecast_id", "modelo", *FILING_KEY, "predicha"]
+    count = F.col("registros")
+    metrics = {"mae": F.col("absolute") / count, "rmse": F.sqrt(F.col("squared") / count)}
 
     def update_errors(batch: DataFrame, batch_id: int) -> None:
-        issued = batch.where(F.col("forecast_id").isNotNull())
-        forecasts.append(issued.select(forecast_columns), batch_id)
-        reals.append(filed_oil(batch), batch_id)
-        months = errors.periods_of(batch)
-        pairs = forecast_pairs(forecasts.read(months), reals.read(months))
-        errors.replace_periods(accuracy_by(pairs, "modelo", "anio", "mes").drop("r2"), months)
+        issued = batch.where(F.col("forecast_id").isNotNull()).select(forecast_columns)
+        filed = filed_oil(batch)
+
+        def terms_with_batch(earlier_forecasts: DataFrame, earlier_reals: DataFrame) -> DataFrame:
+            both = earlier_forecasts.unionByName(issued), earlier_reals.unionByName(filed)
+            return error_terms(forecast_pairs(*both))
+
+        def sums_with_batch(months: list[str]) -> DataFrame:
+            if not errors.exists():
+                return error_sums(error_terms(forecast_pairs(issued, filed)))
+            touched = materialize(batch.select(FILING_KEY).distinct())
+            before = [materialize(one.read_keys(touched, FILING_KEY)) for one in (forecasts, reals)]
+            difference = terms_with_batch(*before).union(error_terms(forecast_pairs(*before), -1))
+            stored = errors.read(months).select(difference.columns)
+            sums = materialize(error_sums(stored.union(difference)))
+            turnover = F.col("turnover")
+            is_sound = is_finite(turnover) & (turnover <= MAX_TURNOVER * F.col("squared"))
+            if sums.where(~is_sound).isEmpty():
+                return sums
+            return error_sums(terms_with_batch(forecasts.read(months), reals.read(months)))
+
+        if not errors.holds_batch(batch_id):
+            months = errors.periods_of(batch)
+            errors.replace_periods(sums_with_batch(months).withColumns(metrics), months, batch_id)
+        forecasts.append(issued, batch_id)
+        reals.append(filed, batch_id)
 
     log = stream_table(spark, data_dir, "forecast_log", pace).select(forecast_columns)
-    filings = stream_table(spark, data_dir, "produccion", pace)
-    filed = filings.select("registro_id", *FILING_KEY, "prod_pet")
-    run_stream(log.unionByName(filed, allowMissingColumns=True), update_errors, output_dir, pace)
-    return errors.read()
+    filed_columns = ["registro_id", *FILING_KEY, "prod_pet"]
+    run_filing_stream(spark, data_dir, filed_columns, update_errors, output_dir, pace, beside=log)
+    return errors.read().select("modelo", "anio", "mes", "registros", *metrics)
 
 
 def stream_category_drift(

@@ -4,11 +4,15 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from wellcast.errors import DataError
 from wellcast.functions.dates import week_start
 from wellcast.schema import TABLE_SCHEMAS
+from wellcast.sources.documents import PublishedDocument
 from wellcast.sources.published import PublishedTable
+from wellcast.sources.tables import has_table
 from wellcast.workspace import materialize
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -35,7 +39,9 @@ class Pace:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
-    """The files of a table as a stream with the declared schema."""
+    """The files of a table as a stream with the declared schema. Fails if the table is absent."""
+    if not has_table(spark, data_dir, name):
+        raise FileNotFoundError(f"{data_dir} holds no table {name} to stream.")
     # Only as a pattern may the path name a single file as well as a folder.
     return pace.reader(spark).schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
@@ -63,6 +69,32 @@ def run_stream(stream: DataFrame, handle: BatchHandler, output_dir: str, pace: P
         query.stop()
 
 
+def run_filing_stream(
+    spark: SparkSession,
+    data_dir: str,
+    columns: list[str],
+    handle: BatchHandler,
+    output_dir: str,
+    pace: Pace,
+    beside: DataFrame | None = None,
+) -> None:
+    """Hand ``handle`` some columns of arriving filings, together with another stream's rows.
+
+    Of a table that the load job wrote, the versions of its manifest are streamed, and each stands
+    for the rows that it added. Rows that were only moved to larger files thus never come twice.
+    """
+    loaded = PublishedTable(spark, f"{data_dir}/produccion")
+    if has_table(spark, data_dir, "produccion") or not loaded.exists():
+        stream = stream_table(spark, data_dir, "produccion", pace).select(columns)
+    else:
+        reader = pace.reader(spark).schema("version long")
+        stream = reader.json(f"{loaded.path}/_manifest/*.json", multiLine=True)
+        handle = _with_arrivals(loaded, columns, handle, output_dir)
+    if beside is not None:
+        stream = beside.unionByName(stream, allowMissingColumns=True)
+    run_stream(stream, handle, output_dir, pace)
+
+
 def once_per_row(handle: BatchHandler, output_dir: str) -> BatchHandler:
     """Wrap a handler of scoring rows so that it sees only the first delivery of each ``row_id``.
 
@@ -81,3 +113,23 @@ def once_per_row(handle: BatchHandler, output_dir: str) -> BatchHandler:
         seen.append(rows.select("row_id", "sent_at"), batch_id)
 
     return handle_new_rows
+
+
+def _with_arrivals(
+    loaded: PublishedTable, columns: list[str], handle: BatchHandler, output_dir: str
+) -> BatchHandler:
+    """Wrap a handler so that it sees the filings in place of the versions that brought them."""
+    followed = PublishedDocument(loaded.spark, f"{output_dir}/followed_load")
+    if not followed.version():
+        followed.publish({"version": loaded.replaced_in()})
+
+    def handle_versions(batch: DataFrame, batch_id: int) -> None:
+        table = PublishedTable(batch.sparkSession, loaded.path)
+        if table.replaced_in() != followed.read()["version"]:
+            raise DataError(f"{table.path} was loaded anew; give the stream a new output folder.")
+        is_version = F.col("version").isNotNull()
+        filings = table.arrivals([row.version for row in batch.where(is_version).collect()])
+        others = batch.where(~is_version).drop("version")
+        handle(filings.select(columns).unionByName(others, allowMissingColumns=True), batch_id)
+
+    return handle_versions
