@@ -22,6 +22,7 @@ from wellcast.plans import (
     governance,
     ingest,
     intervals,
+    lifecycle,
     scoring,
     training,
     updates,
@@ -38,6 +39,7 @@ JOB_MODULES = [
     exploration,
     features,
     training,
+    lifecycle,
     experiments,
     scoring,
     forecasting,
@@ -103,6 +105,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     kind, default = parameter.annotation, parameter.default
     if kind is bool:
         command.add_argument(flag, action="store_true")
+    elif kind == Sequence[int]:
+        command.add_argument(flag, type=int, nargs="+", default=default, help=f"default: {default}")
     elif kind is Pace:
         command.add_argument("--files-per-batch", type=int, default=default.files_per_batch)
         command.add_argument("--every", help='keep running at an interval such as "5 minutes"')
