@@ -19,8 +19,8 @@ from wellcast.operators.splits import period_summary
 from wellcast.schema import LABELS, NUMBERS
 from wellcast.session import concurrently
 from wellcast.sources.documents import absolute_path
-from wellcast.sources.files import file_digests
 from wellcast.sources.published import PublishedTable
+from wellcast.sources.tables import source_files
 
 REPORT_VERSION = 2
 
@@ -71,7 +71,7 @@ def report_document(
     """
     spark, history, bundle = figures.sparkSession, run.history, run.bundle
     large = {name: _by_segment(figures, name) for name in LABEL_SECTIONS}
-    large["source_files"] = file_digests(spark, source)
+    large["source_files"] = source_files(spark, source)
 
     def write_section(name: str) -> tuple[str, dict[str, str]]:
         table = PublishedTable(spark, f"{output_dir}/{name}")

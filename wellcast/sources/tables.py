@@ -8,10 +8,12 @@ other forms as well:
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wellcast.schema import TABLE_SCHEMAS
 from wellcast.sources.csv_files import read_csv_export, read_csv_lines
-from wellcast.sources.documents import path_exists
+from wellcast.sources.documents import list_names, path_exists
+from wellcast.sources.files import file_digests, name_within
 from wellcast.sources.published import PublishedTable
 
 
@@ -43,6 +45,22 @@ def read_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     return PublishedTable(spark, location).read().drop("file_name", "line_no")
 
 
+def source_files(spark: SparkSession, location: str) -> DataFrame:
+    """``file_name``, ``byte_count`` and ``sha256`` of the files at a :func:`filings_location`.
+
+    The parts of a Parquet folder get no digest: how rows fall into them says nothing about the
+    data, which the fingerprint of the rows identifies instead.
+    """
+    if location.endswith(".csv") or list_names(spark, location) == ["produccion.parquet"]:
+        return file_digests(spark, location)
+    folders = PublishedTable(spark, location).folders() or [location]
+    return spark.read.load(folders, "binaryFile", recursiveFileLookup=True).select(
+        name_within(spark, location).alias("file_name"),
+        F.col("length").alias("byte_count"),
+        F.lit(None).cast("string").alias("sha256"),
+    )
+
+
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered files, one row per line."""
     if has_table(spark, data_dir, "csv_lines"):
