@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, feature_row, frame, loaded, tuples
+from tests.support import assert_same_rows, feature_row, frame, loaded, physical_plan, tuples
 from wellcast.errors import BundleError, DataError
 from wellcast.models import learners
 from wellcast.models.attribution import draw_rows, shapley_values, typical_rows
@@ -45,6 +45,11 @@ def examples(spark, rows):
     return frame(spark, loaded(rows), schema)
 
 
+def test_a_period_is_read_without_the_others(history):
+    plan = physical_plan(history.rows("test"))
+    assert f"GreaterThanOrEqual(fecha,{history.cutoffs.test})" in plan
+
+
 def test_the_parts_of_a_forest_add_up_to_its_trees(spark):
     parts = learners.RANDOM_FOREST.estimators(bins=256)
     assert sum(part.getNumTrees() for part in parts) == 150

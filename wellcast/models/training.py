@@ -23,7 +23,7 @@ from wellcast.operators.panel import prepare
 from wellcast.operators.splits import Cutoffs, PeriodLengths, find_cutoffs, holdout_wells
 from wellcast.schema import PANEL_KEY
 from wellcast.session import concurrently
-from wellcast.workspace import materialize
+from wellcast.workspace import materialize, store_sorted
 
 PREDICTION_SEMANTICS = (
     "one_step_ahead_monthly_forecast: a well's oil in the month after the one that the lags "
@@ -35,7 +35,7 @@ _WELL_MONTH = [*PANEL_KEY, "provincia", "cuenca"]
 
 @dataclass(frozen=True)
 class History:
-    """The materialized prepared rows of a dataset, and where their periods begin."""
+    """The prepared rows of a dataset, stored in order of month, and where their periods begin."""
 
     prepared: DataFrame
     cutoffs: Cutoffs
@@ -45,7 +45,7 @@ class History:
         cls, filings: DataFrame, lengths: PeriodLengths = PeriodLengths(), allow_empty: bool = False
     ) -> "History":
         """Prepare and split filings. See :func:`find_cutoffs` for ``allow_empty``."""
-        prepared = materialize(prepare(filings))
+        prepared = store_sorted(prepare(filings), "fecha", "history")
         return cls(prepared, find_cutoffs(prepared, lengths, allow_empty))
 
     def rows(self, *splits: str) -> DataFrame:

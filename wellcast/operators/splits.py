@@ -6,6 +6,8 @@ few latest months are collected; the rows are then told apart by comparing with
 
 from dataclasses import astuple, dataclass
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,8 +55,15 @@ class Cutoffs:
         )
 
     def during(self, *splits: str) -> Column:
-        """Whether ``fecha`` lies in one of the named periods."""
-        return self.split().isin(*splits)
+        """Whether ``fecha`` lies in one of the named periods, in terms that a scan can skip by."""
+        month = F.col("fecha")
+        ranges = {
+            "train": month < self.validation,
+            "validation": (month >= self.validation) & (month < self.calibration),
+            "calibration": (month >= self.calibration) & (month < self.test),
+            "test": month >= self.test,
+        }
+        return reduce(or_, (ranges[split] for split in splits))
 
     def development(self) -> Column:
         """Whether ``fecha`` lies in train or validation, which a final model is fitted on."""

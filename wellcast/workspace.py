@@ -36,3 +36,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     shared_folder(rows.sparkSession)
     with compilable_code(rows.sparkSession):
         return rows.checkpoint()
+
+
+def store_sorted(rows: DataFrame, column: str, job: str) -> DataFrame:
+    """Compute rows once, into Parquet files in which readers can skip by ``column``."""
+    folder = output_folder(rows.sparkSession, None, job)
+    rows.sortWithinPartitions(column).write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
