@@ -17,13 +17,8 @@ from tests.support import frame, table_rows, tuples
 from wellcast.llm import jobs
 from wellcast.llm.secret_candidates import CANDIDATE_HINT, Describer, find_candidates
 from wellcast.llm.secret_examples import starter_findings
-from wellcast.llm.secret_scan import (
-    Forest,
-    common_words,
-    redact_secrets,
-    scan_secrets,
-    train_secret_model,
-)
+from wellcast.llm.secret_scan import redact_secrets, scan_secrets
+from wellcast.llm.secret_training import common_words, export_forest, train_secret_model
 
 WORDS = "abstract factory manager service handler default message buffer reader stream".split()
 MIXED, HEX = string.ascii_letters + string.digits, "0123456789abcdef"
@@ -89,7 +84,7 @@ def test_walking_the_trees_gives_the_probabilities_of_mllib(spark):
     table = table.withColumn("features", array_to_vector("x"))
     fitted = RandomForestClassifier(numTrees=5, maxDepth=6, seed=1).fit(table)
     expected = [row.probability[1] for row in fitted.transform(table).collect()]
-    assert Forest.of(spark, fitted).probabilities(points) == pytest.approx(expected)
+    assert export_forest(spark, fitted).probabilities(points) == pytest.approx(expected)
 
 
 def test_reviewed_findings_teach_what_a_path_means(spark):

@@ -21,7 +21,8 @@ from wellcast.llm.packing import SEQUENCE_LENGTH, cut_documents, pack_pieces
 from wellcast.llm.quality_classifier import score_quality, train_quality_model
 from wellcast.llm.quality_rules import RESULT_COLUMNS, apply_quality_rules, learn_quality_rules
 from wellcast.llm.repeated_passages import MIN_LENGTH, remove_repeated_passages
-from wellcast.llm.secret_scan import SecretModel, common_words, scan_secrets, train_secret_model
+from wellcast.llm.secret_scan import SecretModel, scan_secrets
+from wellcast.llm.secret_training import common_words, train_secret_model
 from wellcast.llm.token_store import Layout, TokenStore
 from wellcast.llm.tokenizing import Encoder
 from wellcast.llm.url_filter import UrlRule, judge_urls, learn_url_templates, url_path

@@ -19,6 +19,7 @@ within a salted group of shards, and among the groups. The probe never changes t
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,7 @@ from wellcast.llm.windows import chosen_runs, chosen_windows, merge_runs, run_co
 
 MIN_LENGTH = 50
 SUFFIXES_PER_ARRAY = 2**13
+BATCHES_PER_DEAL = 6
 
 RESULT = (
     "doc_id long, n_bytes long, removed array<struct<start: long, length: long>>, kept binary"
@@ -127,8 +129,9 @@ class _Steps:
     def shard(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Deal the texts by id, so that findings can be sent back to them."""
         sender = TaskContext.get().partitionId()
-        for batch in batches:
-            yield from self._by_document(pa.table(batch), "texts", sender).to_batches()
+        for some in batched(batches, BATCHES_PER_DEAL):
+            texts = pa.Table.from_batches(some).combine_chunks()
+            yield from self._by_document(texts, "texts", sender).to_batches()
 
     def announce(self, shard: pa.Table) -> pa.Table:
         """Tell each anchor's bucket where it occurs. Half its bits identify it well enough."""

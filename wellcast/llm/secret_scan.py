@@ -1,7 +1,7 @@
 """Scanning for credentials, with a random forest that removes the patterns' false positives.
 
-MLlib fits the forest. Its trees are then walked inside the scanning task, so that finding, judging
-and redacting are one pass over the texts, without a join or a shuffle.
+MLlib fits the forest, in :mod:`secret_training`. Its trees are walked inside the scanning task, so
+finding, judging and redacting are one pass over the texts, without a join or a shuffle.
 """
 
 from collections.abc import Iterator
@@ -10,29 +10,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from wellcast.functions.numbers import SEED
 from wellcast.llm.corpus import text_bytes
-from wellcast.llm.secret_candidates import (
-    CANDIDATE_HINT,
-    SHORTEST_WORD,
-    Describer,
-    Finding,
-    find_candidates,
-)
-from wellcast.llm.secret_examples import starter_findings
+from wellcast.llm.secret_candidates import CANDIDATE_HINT, Describer, find_candidates
 from wellcast.llm.shipping import ship_library
-from wellcast.workspace import output_folder
 
-DICTIONARY_WORDS = 50_000
-MAX_TRAINING_FINDINGS = 100_000
-TREES = 40
-TREE_DEPTH = 10
 THRESHOLD = 0.5
 MASK = "[SECRET]"
 
@@ -58,28 +43,6 @@ class Forest:
     children: np.ndarray
     share: np.ndarray
 
-    @classmethod
-    def of(cls, spark: SparkSession, model: RandomForestClassificationModel) -> "Forest":
-        """Take over a model's nodes, which MLlib gives out only by saving them."""
-        folder = output_folder(spark, None, "secret-forest")
-        model.save(folder)
-        nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
-        split, counts = F.col("split"), F.col("impurityStats")
-        secrets = F.coalesce(F.get(counts, 1), F.lit(0.0))
-        table = nodes.select(
-            "treeID",
-            "id",
-            F.greatest("leftChild", "id"),
-            F.greatest("rightChild", "id"),
-            F.greatest(split["featureIndex"], F.lit(0)),
-            F.coalesce(F.get(split["leftCategoriesOrThreshold"], 0), F.lit(0.0)),
-            F.coalesce(F.try_divide(secrets, counts[0] + secrets), F.lit(0.0)),
-        ).toArrow()
-        table = table.sort_by([("treeID", "ascending"), ("id", "ascending")])
-        _, ids, left, right, feature, threshold, share = (one.to_numpy() for one in table.columns)
-        root = np.arange(len(ids)) - ids
-        return cls(np.unique(root), feature, threshold, root + np.stack([left, right]), share)
-
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         """For each row of features, the mean share of secrets in the leaves that it reaches."""
         rows = np.arange(len(features))[:, None]
@@ -99,60 +62,6 @@ class SecretModel:
     forest: Forest
 
 
-def common_words(
-    docs: DataFrame, count: int = DICTIONARY_WORDS, text_column: str = "text"
-) -> list[str]:
-    """The ``count`` words of 4 to 24 ASCII letters that the most documents use, in lower case."""
-    pattern = F.lit(f"[A-Za-z]{{{SHORTEST_WORD},24}}")
-    words = F.explode(F.array_distinct(F.regexp_extract_all(text_column, pattern, 0)))
-    counted = docs.select(words.alias("word")).groupBy(F.lower("word").alias("word")).count()
-    commonest = counted.where(F.col("count") > 1).orderBy(F.desc("count"), "word").limit(count)
-    return sorted(commonest.toArrow()["word"].to_pylist())
-
-
-def train_secret_model(
-    spark: SparkSession,
-    words: list[str],
-    reviewed: DataFrame | None = None,
-    max_findings: int = MAX_TRAINING_FINDINGS,
-) -> SecretModel:
-    """Fit the forest on the starter findings and on those that people have ``reviewed``.
-
-    Reviewed findings have the text columns ``kind``, ``candidate``, ``before``, ``after`` and
-    ``path``, in which null is empty, and ``is_secret``, without which a row is ignored. At most
-    ``max_findings`` findings are used, drawn by a hash of their content.
-    """
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        describer = Describer(words)
-        for batch in batches:
-            findings = zip(*batch.select(Finding._fields).to_pydict().values())
-            features = [np.array(describer.features(Finding(*one)), float) for one in findings]
-            yield pa.record_batch({"features": features, "label": batch["label"]})
-
-    ship_library(spark)
-    starters = [{**one._asdict(), "is_secret": label} for one, label in starter_findings(words)]
-    findings = spark.createDataFrame(pa.Table.from_pylist(starters))
-    if reviewed is not None:
-        findings = findings.union(reviewed.select(findings.columns).dropna(subset="is_secret"))
-    examples = (
-        findings.fillna("")
-        .orderBy(F.xxhash64(*findings.columns))
-        .limit(max_findings)
-        .withColumn("label", F.col("is_secret").cast("double"))
-        .mapInArrow(describe, "features array<double>, label double")
-        .withColumn("features", array_to_vector("features"))
-        .persist()
-    )
-    try:
-        learner = RandomForestClassifier(
-            numTrees=TREES, maxDepth=TREE_DEPTH, featureSubsetStrategy="onethird", seed=SEED
-        )
-        return SecretModel(words, Forest.of(spark, learner.fit(examples)))
-    finally:
-        examples.unpersist()
-
-
 def scan_secrets(
     docs: DataFrame,
     model: SecretModel,

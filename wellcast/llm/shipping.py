@@ -1,4 +1,4 @@
-"""Making the library importable in the Python workers of any session."""
+"""Getting the Python workers of any session ready for the corpus operators."""
 
 import io
 import zipfile
@@ -12,12 +12,18 @@ from wellcast.workspace import output_folder
 
 ARCHIVE_NAME = "wellcast-library.zip"
 
+# Spark holds several copies of a batch of texts outside the heap, so its 64 MB are too much.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 2**20
+
 
 def ship_library(spark: SparkSession) -> None:
-    """Hand the library's source to the executors, once per session.
+    """Hand the library's source to the executors, and keep batches small unless told otherwise.
 
     A library that was itself imported from an archive came by ``--py-files`` and is there already.
     """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     context = spark.sparkContext
     package = Path(wellcast.__file__).parent
     if not package.is_dir() or any(name.endswith(ARCHIVE_NAME) for name in context.listFiles):

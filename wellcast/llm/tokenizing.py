@@ -14,23 +14,24 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from xxhash import xxh3_64_intdigest
 
 from wellcast.llm.arrays import byte_set, cut_bytes, flat_bytes, text_portions
 from wellcast.llm.corpus import text_bytes
 from wellcast.llm.shipping import ship_library
 
 END_ID = 2
-PORTION_BYTES = 8 * 2**20
+PORTION_BYTES = 1_500_000
 
 # A worker that knows more words than this, or longer ones, forgets the latest quarter of them.
-# With a portion's new words they stay under 2**20, where Arrow's hash table would grow fourfold.
-REMEMBERED_WORDS = 900_000
-REMEMBERED_BYTES = 24 * 2**20
-WORDS_PER_CALL = 5_000
+REMEMBERED_WORDS = 800_000
+REMEMBERED_BYTES = 16 * 2**20
+WORDS_PER_CALL = 2_000
 
 _IDS = pa.list_(pa.int32())
 _IS_LETTER = byte_set(string.ascii_letters.encode())
@@ -69,6 +70,7 @@ class Encoder:
         Bytes that are not UTF-8 are read as U+FFFD.
         """
         ids, offsets = _word_memory(self.definition.value).encode(texts)
+        pa.default_memory_pool().release_unused()
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
     def count_tokens(self, text: Column | str) -> Column:
@@ -96,6 +98,8 @@ class WordMemory:
         self.tokenizer.no_padding()
         self.words = pa.array([], pa.binary())
         self.ids = pa.array([], _IDS)
+        self.sorted_hashes = np.empty(0, np.uint64)
+        self.places = np.empty(0, np.int32)
         self.cuts_words = True
         by_word, _ = self.encode(pa.array([_PROBE.encode()]))
         self.cuts_words = by_word.tolist() == self._ask([_PROBE.encode()])[0].as_py()
@@ -113,16 +117,32 @@ class WordMemory:
         return word_ids.values.to_numpy(), id_offsets.astype(np.int64)
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
-        """Each word's ids. Known words keep their codes, so the new ones end the dictionary."""
-        known = len(self.words)
-        coded = pa.concat_arrays([self.words, words]).dictionary_encode()
-        new_words = coded.dictionary[known:].to_numpy(zero_copy_only=False)
-        ids = pa.concat_arrays([self.ids, *map(self._ask, batched(new_words, WORDS_PER_CALL))])
-        kept = len(ids)
-        while kept > REMEMBERED_WORDS or coded.dictionary[:kept].nbytes > REMEMBERED_BYTES:
-            kept = kept * 3 // 4
-        self.words, self.ids = coded.dictionary[:kept], ids[:kept]
-        return ids.take(coded.indices[known:])
+        """Each word's ids. A hash finds a word's place in the memory, and its bytes confirm it."""
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+        order = hashes.argsort()
+        slots = np.searchsorted(self.sorted_hashes, hashes[order])
+        places, is_new = np.zeros(len(distinct), np.int32), np.ones(len(distinct), bool)
+        if len(self.words):
+            places[order] = self.places.take(slots, mode="clip")
+            is_new = np.array(pc.not_equal(self.words.take(places), coded.dictionary))[order]
+        if len(new := order[is_new]):
+            places[new] = len(self.words) + np.arange(len(new))
+            self.sorted_hashes = np.insert(self.sorted_hashes, slots[is_new], hashes[new])
+            self.places = np.insert(self.places, slots[is_new], places[new])
+            self.words = pa.concat_arrays([self.words, coded.dictionary.take(new)])
+            answers = map(self._ask, batched(distinct[new], WORDS_PER_CALL))
+            self.ids = pa.concat_arrays([self.ids, *answers])
+        ids = self.ids.take(places).take(coded.indices)
+        while len(self.words) > REMEMBERED_WORDS or self.words.nbytes > REMEMBERED_BYTES:
+            self._keep_first(len(self.words) * 3 // 4)
+        return ids
+
+    def _keep_first(self, count: int) -> None:
+        stays = self.places < count
+        self.sorted_hashes, self.places = self.sorted_hashes[stays], self.places[stays]
+        self.words, self.ids = self.words[:count], self.ids[:count]
 
     def _ask(self, words: list[bytes]) -> pa.ListArray:
         texts = [word.decode(errors="replace") for word in words]
