@@ -10,6 +10,7 @@ from tests.support import assert_matches_sql, frame, tuples
 from wellcast.llm import jobs, jobs_sql
 from wellcast.llm.url_filter import UrlRule, judge_urls, learn_url_templates
 from wellcast.operators import skew
+from wellcast.session import session_setting
 
 PAGES = "url string, is_bad boolean, host int, node string"
 
@@ -77,6 +78,16 @@ def test_a_tree_too_large_to_broadcast_judges_alike(spark, tree, monkeypatch):
     assert verdicts(spark, tree) == UNSEEN
 
 
+def test_pages_that_share_one_url_do_not_meet_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    site = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000)
+    pages = spark.range(120_000).withColumn("url", F.format_string("http://s%d.test/", site))
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        judged = judge_urls(pages, learn_url_templates(pages, F.lit(False)))
+        loads = judged.groupBy(F.spark_partition_id()).agg(F.count("template")).collect()
+    assert sum(load for _, load in loads) == 120_000 > 5 * max(load for _, load in loads)
+
+
 def test_hosts_paths_and_the_longest_rule(spark, tree):
     long_path = "/x" * 50_000
     expected = {

@@ -82,7 +82,7 @@ class TemplateTree:
             paths = lookup(paths, levels[-1].select(*NODE, "branches", parent), NODE, "segments")
             paths = materialize(paths.withColumn("node", _child(level)).drop("branches"))
 
-    def match(self, pages: DataFrame, spread_by: str) -> DataFrame:
+    def match(self, pages: DataFrame, spread_by: Column | str) -> DataFrame:
         """Add the deepest known ``template`` of each ``host`` and ``path``, and its ``purity``."""
         pages = pages.withColumns(
             {

@@ -55,7 +55,7 @@ def judge_urls(
     URL is blocked if its template's smoothed share of bad pages reaches ``min_purity``. A URL of a
     host that the tree does not know has no template and is allowed. A null URL, or one without
     ``://``, has an empty host and path. Repeated rows are judged alike, and input columns of these
-    names are replaced.
+    names are replaced. A hot host is spread by whole rows, so pages that share a URL part as well.
     """
     located = pages.select(F.struct("*"), url_host(url_column), url_path(url_column))
     fitting = _longest_rule(rules)
@@ -68,7 +68,8 @@ def judge_urls(
         "template": F.col("template"),
         "purity": F.col("purity"),
     }
-    return tree.match(located.toDF("page", "host", "path"), spread_by="path").select(
+    whole_row = F.col("page").cast("string")
+    return tree.match(located.toDF("page", "host", "path"), spread_by=whole_row).select(
         *[F.col("page")[name].alias(name) for name in pages.drop(*added).columns],
         *[value.alias(name) for name, value in added.items()],
     )
