@@ -50,6 +50,14 @@ def test_metadata_is_read_without_the_ids(spark, encoder, output_dir):
     assert "EqualTo(doc_id,1)" in plan and "struct<doc_id:bigint,n_tokens:bigint>" in plan
 
 
+def test_both_ends_of_a_token_range_reach_the_files(spark, encoder, output_dir):
+    store = TokenStore.write(documents(spark, ["a b", "c d", "e f"]), encoder, output_dir)
+    middle = store.token_range(3, 6)
+    plan = physical_plan(middle)
+    assert "GreaterThan(end_in_shard,3)" in plan and "LessThan(start_in_shard,6)" in plan
+    assert tuples(middle, "doc_id", "start", "n_tokens") == [(1, 3, 3)]
+
+
 def test_a_store_is_neither_overwritten_nor_read_unfinished(spark, encoder, output_dir):
     with pytest.raises(FileNotFoundError):
         TokenStore.open(spark, output_dir)

@@ -21,7 +21,9 @@ from wellcast.llm.corpus import identified_texts
 from wellcast.llm.tokenizing import PORTION_BYTES, Encoder
 from wellcast.sources.documents import PublishedDocument
 
-SHARD_SCHEMA = "doc_id long, shard int, start_in_shard long, n_tokens long, ids array<int>"
+SHARD_SCHEMA = (
+    "doc_id long, shard int, start_in_shard long, n_tokens long, ids array<int>, end_in_shard long"
+)
 
 
 @dataclass(frozen=True)
@@ -87,6 +89,7 @@ class TokenStore:
                             "start_in_shard": written + offsets[:-1],
                             "n_tokens": offsets[1:] - offsets[:-1],
                             "ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids),
+                            "end_in_shard": written + offsets[1:],
                         }
                     )
                     written += len(ids)
@@ -121,15 +124,21 @@ class TokenStore:
         return self._with_start(_shards(self.spark, self.folder))
 
     def token_range(self, first: int, end: int) -> DataFrame:
-        """The parts of documents that make up positions ``first`` to ``end - 1`` of all ids."""
+        """The parts of documents that make up positions ``first`` to ``end - 1`` of all ids.
+
+        Both ends are compared with stored columns, so pages before and after them are skipped.
+        """
         touched = [
             shard
             for shard in range(len(self.starts) - 1)
             if max(first, self.starts[shard]) < min(end, self.starts[shard + 1])
         ] or [-1]
-        shard, last = F.col("shard"), touched[-1]
-        before_end = (shard < last) | (F.col("start_in_shard") < end - self.starts[last])
-        rows = _shards(self.spark, self.folder).where(shard.between(touched[0], last) & before_end)
+        shard, low, high = F.col("shard"), touched[0], touched[-1]
+        rows = _shards(self.spark, self.folder).where(
+            shard.between(low, high)
+            & ((shard > low) | (F.col("end_in_shard") > first - self.starts[low]))
+            & ((shard < high) | (F.col("start_in_shard") < end - self.starts[high]))
+        )
         begin = F.greatest("start", F.lit(first))
         count = F.least(F.col("start") + F.col("n_tokens"), F.lit(end)) - begin
         ids = F.slice("ids", (begin - F.col("start") + 1).cast("int"), count.cast("int"))
