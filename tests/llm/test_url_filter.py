@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, frame, tuples
 from wellcast.llm import jobs, jobs_sql
+from wellcast.llm.path_templates import TreeSettings
 from wellcast.llm.url_filter import UrlRule, judge_urls, learn_url_templates
 from wellcast.operators import skew
 from wellcast.session import session_setting
@@ -78,6 +79,22 @@ def test_a_tree_too_large_to_broadcast_judges_alike(spark, tree, monkeypatch):
     assert verdicts(spark, tree) == UNSEEN
 
 
+def test_paths_that_differ_only_below_the_last_level_are_told_apart(spark):
+    deep = "http://a.test/one//two/three/{}/{}/".format
+    rows = [
+        {"url": deep(number, ending), "is_bad": ending == "print"}
+        for number in range(40)
+        for ending in ("print", "read")
+    ]
+    shallow = TreeSettings(depth=2)
+    tree = learn_url_templates(frame(spark, rows, PAGES), F.col("is_bad"), settings=shallow)
+    judged = judge_urls(pages_of(spark, [deep(99, "print"), deep(99, "read")]), tree)
+    assert tuples(judged, "verdict", "template") == [
+        ("allow", "a.test/*/two/three/{n}/read"),
+        ("block", "a.test/*/two/three/{n}/print"),
+    ]
+
+
 def test_pages_that_share_one_url_do_not_meet_in_one_task(spark, monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
     site = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000)

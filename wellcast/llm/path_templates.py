@@ -28,8 +28,8 @@ class TreeSettings:
     A segment is variable below ``min_pages`` pages or ``min_share`` of its node's, which also
     bounds a node's branches. It differs from its siblings above a chi-squared of ``significance``
     (10.83 is p = 0.001), and is like those in the same one of ``bands`` ranges of the bad share.
-    Purity is smoothed by ``smoothing`` pages at the rate of the surrounding branches. Templates
-    have at most ``depth`` segments, and the deepest stand for everything below them.
+    Purity is smoothed by ``smoothing`` pages at the rate of the surrounding branches. A tree
+    has at most ``depth`` levels, the last of which takes all the rest of a path as one segment.
     """
 
     min_pages: int = 5
@@ -46,10 +46,11 @@ class TemplateTree:
 
     A node has its ``host``, its template as ``node``, its counts of ``pages``, ``labelled`` pages
     and ``bad`` ones, its smoothed ``purity``, and ``branches``, which name the child of every
-    segment that does not go to the wildcard.
+    segment that does not go to the wildcard. Paths are cut into at most ``depth`` segments.
     """
 
     levels: list[DataFrame]
+    depth: int
 
     @classmethod
     def learn(cls, pages: DataFrame, settings: TreeSettings = TreeSettings()) -> "TemplateTree":
@@ -73,7 +74,8 @@ class TemplateTree:
         for level in range((depth or 0) + 1):
             nodes = materialize(_nodes(paths, settings.smoothing))
             if level == (depth or 0):
-                return cls([*levels, nodes.withColumn("branches", F.lit(None).cast(_BRANCHES))])
+                leaves = nodes.withColumn("branches", F.lit(None).cast(_BRANCHES))
+                return cls([*levels, leaves], settings.depth)
             paths = paths.where(F.size("segments") > level).drop("parent")
             stepping = paths.withColumn("segment", F.get("segments", level))
             branches = _branches(stepping, nodes, settings)
@@ -86,7 +88,7 @@ class TemplateTree:
         """Add the deepest known ``template`` of each ``host`` and ``path``, and its ``purity``."""
         pages = pages.withColumns(
             {
-                "segments": _segments(len(self.levels)),
+                "segments": _segments(self.depth),
                 "node": F.lit(""),
                 "template": F.lit(None).cast("string"),
                 "purity": F.lit(None).cast("double"),
@@ -110,9 +112,9 @@ class TemplateTree:
 
 
 def _segments(depth: int) -> Column:
-    """The non-empty segments of the path that templates can tell apart, with ids generalised."""
+    """The whole path as at most ``depth`` non-empty segments, with ids generalised."""
     general = F.regexp_replace(F.regexp_replace("path", _HEX_ID, "{id}"), "[0-9]+", "{n}")
-    return F.slice(F.array_remove(F.split(general, "/"), ""), 1, depth)
+    return F.array_remove(F.split(F.btrim(general, F.lit("/")), "/+", depth), "")
 
 
 def _child(level: int) -> Column:
