@@ -35,7 +35,9 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask credentials. Every document stays, and ``n_chars`` follows its text."""
     redacted = redact_secrets(docs, fit_secret_model(docs, sf_dir), path_column="source")
-    return redacted.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    if "n_chars" not in docs.columns:
+        return redacted
+    return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
