@@ -29,7 +29,8 @@ def test_from_documents_to_sequences(spark, data_dir, output_dir, plain_ids):
     texts = clean | spoiled | copies | dict(enumerate(ODD_TEXTS, 400))
     rows = [{**row, "score": "x"} for row in document_rows(texts, ["books", "web", "web", None])]
     labels = [{"doc_id": key, "quality": int(key in clean)} for key in clean | spoiled]
-    save_table(data_dir, "documents", rows + rows[:5], f"{DOCUMENTS}, score string")
+    further = "score string, id int, `meta.rank` int, tags map<string, string>"
+    save_table(data_dir, "documents", rows + rows[:5], f"{DOCUMENTS}, {further}")
     save_table(data_dir, "labels", labels, LABELS)
 
     packed = corpus_pipeline.run(spark, data_dir, output_dir).collect()

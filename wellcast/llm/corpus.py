@@ -1,10 +1,10 @@
 """Reading corpus tables and bringing them into the shape that the operators work on."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wellcast.functions.numbers import SEED
-from wellcast.operators.skew import broadcast_if_small
+from wellcast.operators.skew import broadcast_if_small, fits_broadcast
 from wellcast.workspace import materialize
 
 
@@ -21,14 +21,21 @@ def text_bytes(text: Column | str) -> Column:
 def one_row_per_id(rows: DataFrame, id_column: str) -> DataFrame:
     """Leave out rows without an id, and of rows that share one keep the least.
 
-    The ids alone are looked at first, so that a table without repeats is not shuffled.
+    The ids alone are looked at first. While the repeated ones measure small enough to broadcast,
+    only their rows are shuffled. Columns that have no order, such as maps, compare as text.
     """
     rows = rows.where(F.col(id_column).isNotNull())
     counts = rows.groupBy(F.col(id_column).alias("id")).count()
-    if counts.where(F.col("count") > 1).isEmpty():
+    repeated = counts.where(F.col("count") > 1).select("id")
+    if repeated.isEmpty():
         return rows
-    whole = rows.select(F.col(id_column).alias("id"), F.struct("*").alias("row"))
-    return whole.groupBy("id").agg(F.min("row").alias("row")).select("row.*")
+    if not fits_broadcast(repeated := materialize(repeated)):
+        return _least_rows(rows, id_column)
+    single, shared = (
+        rows.join(F.broadcast(repeated), rows[id_column] == repeated["id"], how)
+        for how in ("left_anti", "left_semi")
+    )
+    return single.union(_least_rows(shared, id_column))
 
 
 def identified_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -41,8 +48,9 @@ def identified_texts(docs: DataFrame, id_column: str, text_column: str) -> DataF
 
 def with_ids_in(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The documents, once each, whose ``doc_id`` is among the chosen rows'."""
-    ids = broadcast_if_small(materialize(chosen.select("doc_id")))
-    return one_row_per_id(docs, "doc_id").join(ids, "doc_id", "left_semi").select(docs.columns)
+    ids = materialize(chosen.select(F.col("doc_id").alias("id")))
+    docs = one_row_per_id(docs, "doc_id")
+    return docs.join(broadcast_if_small(ids), docs["doc_id"] == ids["id"], "left_semi")
 
 
 def labelled_sample(
@@ -66,3 +74,15 @@ def labelled_sample(
         .groupBy("doc_id", "label")
         .agg(F.min("text").alias("text"))
     )
+
+
+def _least_rows(rows: DataFrame, id_column: str) -> DataFrame:
+    row = F.col("row")
+    order = [
+        row[name].cast("string") if "map<" in kind or "variant" in kind else row[name]
+        for name, kind in rows.dtypes
+    ]
+    whole = rows.select(F.col(id_column).alias("id"), F.struct("*").alias("row"))
+    # Keeping only the first place lets Spark drop each task's other copies before the shuffle.
+    place = F.row_number().over(Window.partitionBy("id").orderBy(order))
+    return whole.withColumn("place", place).where(F.col("place") == 1).select("row.*")
