@@ -7,7 +7,16 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_matches_sql, filing, frame, loaded, stored, tuples, write_table
+from tests.support import (
+    assert_matches_sql,
+    filing,
+    frame,
+    loaded,
+    physical_plan,
+    stored,
+    tuples,
+    write_table,
+)
 from wellcast.errors import DataError
 from wellcast.operators.fingerprints import table_fingerprints
 from wellcast.plans import analytics, ingest, ingest_sql
@@ -84,6 +93,14 @@ def test_a_large_export_is_read_by_several_tasks(spark, data_dir, caplog):
     assert "{'prod_pet': 5}" in caplog.text
 
 
+def test_columns_and_filters_reach_a_parsed_export(spark, data_dir):
+    Path(data_dir, "produccion.csv").write_text("idpozo,mes,observaciones\na,1,x\nb,2,y\n")
+    february = read_filings(spark, data_dir).where("mes = 2").select("registro_id", "idpozo")
+    plan = physical_plan(february)
+    assert "EqualTo(mes,2)" in plan and "observaciones" not in plan
+    assert tuples(february) == [(2, "b")]
+
+
 def test_every_form_of_delivery_is_read_or_reported(spark, tmp_path, output_dir):
     inbox, content = tmp_path / "in box", b"idpozo\nw\n"
     names = ["B.CSV", "c d+é%41.csv", "day=1/p.csv", "day=2/p.csv", "f.csv.gz"]

@@ -23,7 +23,7 @@ from wellcast.operators.panel import prepare
 from wellcast.operators.splits import Cutoffs, PeriodLengths, find_cutoffs, holdout_wells
 from wellcast.schema import PANEL_KEY
 from wellcast.session import concurrently
-from wellcast.workspace import materialize, store_sorted
+from wellcast.workspace import materialize, store_columns
 
 PREDICTION_SEMANTICS = (
     "one_step_ahead_monthly_forecast: a well's oil in the month after the one that the lags "
@@ -45,7 +45,7 @@ class History:
         cls, filings: DataFrame, lengths: PeriodLengths = PeriodLengths(), allow_empty: bool = False
     ) -> "History":
         """Prepare and split filings. See :func:`find_cutoffs` for ``allow_empty``."""
-        prepared = store_sorted(prepare(filings), "fecha", "history")
+        prepared = store_columns(prepare(filings).sortWithinPartitions("fecha"), "history")
         return cls(prepared, find_cutoffs(prepared, lengths, allow_empty))
 
     def rows(self, *splits: str) -> DataFrame:

@@ -13,7 +13,7 @@ from wellcast.functions.rules import names_where
 from wellcast.operators.skew import lookup
 from wellcast.schema import SOURCE_TYPES
 from wellcast.sources.files import name_within, scan_files
-from wellcast.workspace import materialize
+from wellcast.workspace import materialize, store_columns
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +50,8 @@ def unread_files(spark: SparkSession, path: str) -> DataFrame:
 
 def number_lines(scanned: DataFrame) -> DataFrame:
     """Give lines, straight from :func:`scan_csv_lines`, their position in their file."""
-    numbered = _number_in_file_order(scanned, "line_no", restart_by=["file_name"])
+    lines = materialize(_with_read_id(scanned))
+    numbered = _number_in_file_order(lines, "line_no", restart_by=["file_name"])
     return numbered.select(
         "file_name", F.col("line_no").cast("int"), F.col("value").alias("line_text")
     )
@@ -60,7 +61,8 @@ def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
     """A trusted export, one file or a folder of files with equal headers, as unchecked filings.
 
     Columns go by name, absent ones stay absent and ``registro_id`` is the position in the export.
-    Unfit values become null, with a warning that counts them by column.
+    Unfit values become null, with a warning that counts them by column. The export is parsed once,
+    into Parquet in the shared folder, so a job reads only its own columns and rows from then on.
 
     A large file is read in splits, so a quote that is open at the end of a line is an error. The
     session setting ``spark.wellcast.export.multiLine=true`` allows line breaks in fields, at the
@@ -81,9 +83,10 @@ def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
             values[name] = typed.get(kind, text.try_cast(kind))
             is_unfit[name] = text.isNotNull() & values[name].isNull()
     parsed = _with_split(records, path).withColumns({"unfit": names_where(is_unfit), **values})
-    numbered = _number_in_file_order(parsed, "registro_id", restart_by=[])
-    if unfit := numbered.select(F.explode("unfit").alias("name")).groupBy("name").count().collect():
+    stored = store_columns(_with_read_id(parsed.select(*_SPLIT, "unfit", *values)), "export")
+    if unfit := stored.select(F.explode("unfit").alias("name")).groupBy("name").count().collect():
         log.warning("%s has unfit values, which are read as null: %s", path, dict(sorted(unfit)))
+    numbered = _number_in_file_order(stored, "registro_id", restart_by=[])
     return numbered.select("registro_id", *values)
 
 
@@ -92,13 +95,16 @@ def _with_split(scan: DataFrame, path: str) -> DataFrame:
     return scan.select("*", name_within(scan.sparkSession, path).alias("file_name"), split_start)
 
 
-def _number_in_file_order(scan: DataFrame, name: str, restart_by: list[str]) -> DataFrame:
-    """Number the rows of a file scan from 1 as they lie in the files, without shuffling them.
+def _with_read_id(scan: DataFrame) -> DataFrame:
+    return scan.withColumn("read_id", F.monotonically_increasing_id())
 
-    A split's rows get consecutive ids as they are read, so each split only needs shifting by the
-    rows before it. The window runs over one row per split.
+
+def _number_in_file_order(rows: DataFrame, name: str, restart_by: list[str]) -> DataFrame:
+    """Number the stored rows of a file scan from 1 as they lay in the files, without a shuffle.
+
+    A split's rows got consecutive ``read_id``s as they were read, so each split only needs shifting
+    by the rows before it. The window runs over one row per split.
     """
-    rows = materialize(scan.withColumn("read_id", F.monotonically_increasing_id()))
     splits = rows.groupBy(_SPLIT).agg(F.count("*").alias("size"), F.max("read_id").alias("last_id"))
     last_number = F.sum("size").over(Window.partitionBy(restart_by).orderBy(_SPLIT))
     shifts = materialize(splits.select(*_SPLIT, (last_number - F.col("last_id")).alias("shift")))

@@ -38,8 +38,9 @@ def materialize(rows: DataFrame) -> DataFrame:
         return rows.checkpoint()
 
 
-def store_sorted(rows: DataFrame, column: str, job: str) -> DataFrame:
-    """Compute rows once, into Parquet files in which readers can skip by ``column``."""
+def store_columns(rows: DataFrame, job: str) -> DataFrame:
+    """Compute rows once, into Parquet files of which each reader takes only what it needs."""
     folder = output_folder(rows.sparkSession, None, job)
-    rows.sortWithinPartitions(column).write.parquet(folder)
+    with compilable_code(rows.sparkSession):
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
