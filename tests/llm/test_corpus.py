@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import documents, untidy
 from tests.support import physical_plan, tuples
-from wellcast.llm.corpus import one_row_per_id, with_ids_in
+from wellcast.llm.corpus import one_row_per_id, rows_among, with_ids_in
 from wellcast.operators import skew
+from wellcast.session import session_setting
 
 
 @pytest.fixture
@@ -36,6 +37,25 @@ def test_a_table_without_repeats_is_not_shuffled(spark):
     assert "Exchange" not in physical_plan(one_row_per_id(documents(spark, "abc"), "doc_id"))
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, skew.BROADCAST_ROWS])
+def test_ids_of_any_sign_and_size_are_told_apart(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+    ids = [-(2**63), -65, -64, -1, 0, 1, 31, 32, 63, 64, 2**32, 2**63 - 2, 2**63 - 1]
+    rows = documents(spark, dict.fromkeys([*ids, None], ""))
+    for wanted in (ids[::2], ids[1::2], []):
+        chosen = untidy(documents(spark, dict.fromkeys(wanted, "")))
+        assert sorted(row.doc_id for row in rows_among(rows, chosen).collect()) == wanted
+
+
+def test_neighbouring_ids_are_broadcast_far_beyond_the_row_limit(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 100)
+    rows = spark.range(6_400).toDF("doc_id")
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        kept = rows_among(rows, rows.where("doc_id % 4 > 0"))
+        assert "hashpartitioning" not in physical_plan(kept)
+        assert kept.count() == 4_800
+
+
 def test_chosen_documents_keep_their_columns(docs):
     chosen = with_ids_in(docs, docs.where(F.col("doc_id") != 2))
     assert chosen.dtypes == docs.dtypes

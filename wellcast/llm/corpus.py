@@ -48,9 +48,26 @@ def identified_texts(docs: DataFrame, id_column: str, text_column: str) -> DataF
 
 def with_ids_in(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The documents, once each, whose ``doc_id`` is among the chosen rows'."""
-    ids = materialize(chosen.select(F.col("doc_id").alias("id")))
-    docs = one_row_per_id(docs, "doc_id")
-    return docs.join(broadcast_if_small(ids), docs["doc_id"] == ids["id"], "left_semi")
+    return rows_among(one_row_per_id(docs, "doc_id"), chosen)
+
+
+def rows_among(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows whose integer ``doc_id`` is among the chosen rows'.
+
+    The chosen ids are packed as bits, 64 neighbours to a number. That lets up to 32 million
+    consecutive ids be broadcast, and only a set that measures larger makes the rows shuffle.
+    """
+
+    def place(table: DataFrame) -> tuple[Column, Column]:
+        doc_id = table["doc_id"].cast("long")
+        return F.shiftright(doc_id, 6), doc_id.bitwiseAND(63).cast("int")
+
+    word, bit = place(chosen)
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    ids = materialize(chosen.groupBy(word.alias("word")).agg(bits.alias("bits")))
+    word, bit = place(rows)
+    is_chosen = (word == ids["word"]) & (F.bit_get(ids["bits"], bit) == 1)
+    return rows.join(broadcast_if_small(ids), is_chosen, "left_semi")
 
 
 def labelled_sample(

@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from wellcast.llm.components import LINKS, connected_components
-from wellcast.llm.corpus import identified_texts, with_ids_in
+from wellcast.llm.corpus import identified_texts, rows_among, with_ids_in
 from wellcast.llm.minmax_hash import MinMaxHash, split_words
 from wellcast.llm.shipping import ship_library
-from wellcast.operators.skew import broadcast_if_small, salted_join
+from wellcast.operators.skew import salted_join
 from wellcast.workspace import materialize
 
 # A document weighs one unit, and one more per so many shingles. A block holds `block_weight` units.
@@ -61,8 +61,7 @@ def near_duplicate_groups(
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
     members = materialize(_neighbourhoods(originals, block_weight))
-    candidate_ids = broadcast_if_small(materialize(members.select("doc_id").distinct()))
-    candidates = materialize(texts.join(candidate_ids, "doc_id", "left_semi"))
+    candidates = materialize(rows_among(texts, members))
 
     roots = connected_components(_confirm(_first_tiles(members), candidates, hashing))
     crowded = members.where(F.col("blocks") > 1)
