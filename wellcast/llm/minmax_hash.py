@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+from pyspark.sql import Column
 from xxhash import xxh3_64_intdigest
 
 from wellcast.functions.numbers import SEED
@@ -17,6 +18,8 @@ from wellcast.llm.arrays import GOLDEN_GAMMA, changes, scramble
 # So many shingles are permuted at a time, which keeps the matrix in the processor's cache.
 SHINGLES_PER_STEP = 1024
 
+Size = int | np.ndarray | Column
+
 
 @dataclass(frozen=True)
 class MinMaxHash:
@@ -72,7 +75,7 @@ class MinMaxHash:
             keys = scramble(keys + bands[:, :, position])
         return keys.view(np.int64)
 
-    def is_similar(self, shared: int | np.ndarray, union: int | np.ndarray) -> bool | np.ndarray:
+    def is_similar(self, shared: Size, union: Size) -> bool | np.ndarray | Column:
         """Whether these sizes of intersection and union make a link, in exact arithmetic."""
         return 100 * shared >= self.percent * union
 

@@ -8,6 +8,9 @@
 4. Where a neighbourhood of several tiles is still divided, everything outside its largest
    component meets every other member in further tiles. No candidate pair is lost that way, while a
    large group of copies costs time in proportion to its size times its stragglers.
+5. Boilerplate brings many unrelated documents together, which are then all stragglers. Such a
+   neighbourhood is first *sifted*: a document cannot gain a link if too many of its shingles occur
+   in no other component, and one count of the shingles shows that without comparing any pair.
 """
 
 from collections.abc import Iterable, Iterator
@@ -34,8 +37,13 @@ BLOCK_WEIGHT = 1_000
 
 # One member in so many also visits a second block, which ties a large group's blocks together.
 ENVOY_ODDS = 8
+
+# Up to so many blocks of stragglers, pairing them moves fewer bytes than counting their shingles.
+UNSIFTED_BLOCKS = 3
+
 BITS_PER_SHINGLE = 8
 LINKS_PER_BATCH = 10_000
+MEMBER = ["leader", "doc_id", "weight", "root"]
 
 
 def near_duplicate_groups(
@@ -66,7 +74,9 @@ def near_duplicate_groups(
     roots = connected_components(_confirm(_first_tiles(members), candidates, hashing))
     crowded = members.where(F.col("blocks") > 1)
     if crowded.count():
-        further = _confirm(_remaining_tiles(crowded, roots, block_weight), candidates, hashing)
+        crowded = materialize(_with_roots(crowded, roots).select(*MEMBER))
+        crowded = _sift(crowded, originals, candidates, hashing, block_weight)
+        further = _confirm(_remaining_tiles(crowded, block_weight), candidates, hashing)
         roots = connected_components(roots.unionByName(further))
 
     grouped = (
@@ -147,14 +157,14 @@ def _first_tiles(members: DataFrame) -> DataFrame:
     ).select("doc_id", F.col("doc_id").alias("root"), F.xxhash64("leader", "block").alias("tile"))
 
 
-def _remaining_tiles(crowded: DataFrame, roots: DataFrame, block_weight: int) -> DataFrame:
-    """Pair each block of members outside the largest component with every block, itself too."""
-    members = materialize(
-        crowded.join(roots, F.col("doc_id") == F.col("node"), "left").select(
-            "leader", "doc_id", "weight", F.coalesce("root", "doc_id").alias("root")
-        )
-    )
-    divided = materialize(
+def _with_roots(members: DataFrame, roots: DataFrame) -> DataFrame:
+    linked = members.join(roots, F.col("doc_id") == F.col("node"), "left")
+    return linked.withColumn("root", F.coalesce("root", "doc_id"))
+
+
+def _divided(members: DataFrame, block_weight: int) -> DataFrame:
+    """Per neighbourhood of several components: the ``largest``, and the blocks in and around it."""
+    return materialize(
         members.groupBy("leader", "root")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("leader")
@@ -165,13 +175,67 @@ def _remaining_tiles(crowded: DataFrame, roots: DataFrame, block_weight: int) ->
         )
         .where(F.col("outer_blocks") > 0)
     )
+
+
+def _sift(
+    members: DataFrame,
+    originals: DataFrame,
+    candidates: DataFrame,
+    hashing: MinMaxHash,
+    block_weight: int,
+) -> DataFrame:
+    """Where stragglers are many, leave out the members that no other component can be linked to.
+
+    A document shares with outsiders at most the shingles that are not its component's own.
+    """
+    scattered = _divided(members, block_weight).where(F.col("outer_blocks") > UNSIFTED_BLOCKS)
+    if scattered.isEmpty():
+        return members
+    members = materialize(salted_join(members, scattered, ["leader"], "doc_id", "left"))
+    is_scattered = F.col("outer_blocks").isNotNull()
+    docs = members.where(is_scattered).select("doc_id", "root").distinct()
+    docs = materialize(docs.join(originals.select("doc_id", "n_shingles").hint("merge"), "doc_id"))
+    own = materialize(_own_shingles(docs, candidates, hashing))
+    size = F.col("n_shingles")
+    linkable = salted_join(docs, own, ["root"], "doc_id", "left").where(
+        hashing.is_similar(size - F.coalesce("n_own", F.lit(0)), size)
+    )
+    sifted = rows_among(members.where(is_scattered), linkable)
+    return materialize(members.where(~is_scattered).union(sifted).select(*MEMBER))
+
+
+def _own_shingles(docs: DataFrame, candidates: DataFrame, hashing: MinMaxHash) -> DataFrame:
+    """Per ``root``, as ``n_own``, how many shingles all of its documents have and no others."""
+
+    @F.arrow_udf("array<long>")
+    def shingles(texts: pa.Array) -> pa.Array:
+        sets = (hashing.shingle_hashes(split_words(text.as_py())) for text in texts)
+        return pa.array([hashes.view(np.int64) for hashes in sets], pa.list_(pa.int64()))
+
+    sizes = docs.groupBy("root").agg(F.count("*").alias("holders"))
+    return (
+        docs.join(candidates.hint("merge"), "doc_id")
+        .select("root", F.explode_outer(shingles("text")).alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("root"), F.max("root"), F.count("*"))
+        .toDF("shingle", "root", "last_root", "holders")
+        .where(F.col("root") == F.col("last_root"))
+        .groupBy("root", "holders")
+        .agg(F.count("*").alias("n_own"))
+        .join(sizes.hint("merge"), ["root", "holders"])
+        .drop("holders")
+    )
+
+
+def _remaining_tiles(members: DataFrame, block_weight: int) -> DataFrame:
+    """Pair each block of members outside the largest component with every block, itself too."""
     outer, inner = F.col("outer_blocks"), F.col("inner_blocks")
     is_inside = F.col("root") == F.col("largest")
     block = F.when(is_inside, outer + _dealt(inner)).otherwise(_dealt(outer))
     partners = F.sequence(F.lit(0), F.when(is_inside, outer).otherwise(outer + inner) - 1)
     tile = F.xxhash64("leader", F.least(block, "partner"), F.greatest(block, "partner"))
     return (
-        salted_join(members, divided, ["leader"], "doc_id")
+        salted_join(members, _divided(members, block_weight), ["leader"], "doc_id")
         .withColumn("partner", F.explode(partners))
         .select("doc_id", "root", tile.alias("tile"))
     )
