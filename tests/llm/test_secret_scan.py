@@ -15,7 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from tests.llm.support import ODD_TEXTS, documents, prose, untidy
 from tests.support import frame, table_rows, tuples
 from wellcast.llm import jobs
-from wellcast.llm.secret_candidates import CANDIDATE_HINT, Describer, find_candidates
+from wellcast.llm.secret_candidates import CANDIDATE_HINT, KEY_FORMATS, Describer, find_candidates
 from wellcast.llm.secret_examples import starter_findings
 from wellcast.llm.secret_scan import redact_secrets, scan_secrets
 from wellcast.llm.secret_training import common_words, export_forest, train_secret_model
@@ -53,6 +53,62 @@ def test_secrets_are_masked_and_nothing_else(spark, model):
         assert (row.n_secrets, row.text[found.start :][: found.length]) == (1, secret)
 
 
+def test_bare_keys_of_every_format_are_masked_with_or_without_digits(spark, model):
+    keys = [
+        prefixes[0] + made_up(chars, length, seed)
+        for prefixes, alphabet, length in KEY_FORMATS.values()
+        for chars in (alphabet, alphabet.replace(string.digits, ""))
+        for seed in range(20)
+    ]
+    masked = redact_secrets(documents(spark, [f"then {key} follows" for key in keys]), model)
+    assert {row.text for row in masked.collect()} == {"then [SECRET] follows"}
+
+
+def test_every_notation_loses_its_secret_and_keeps_the_rest(spark, model):
+    notations = [
+        "'password' => '{}',",
+        "<db><adminPassword>{}</adminPassword></db>",
+        "mysql --password {} --host db",
+        "password:            {}",
+        "redis://:{}@cache:6379",
+        "url=jdbc:mysql://root:{}@db/x",
+        "see https://example.com/v1?user=reader&password={}&lang=en now",
+        "https://example.com/?next=ftp://reader:{}@files/a",
+    ]
+    secrets = [made_up(MIXED, length, seed=length) for length in (12, 14, 32)]
+    docs = documents(spark, [text.format(secret) for secret in secrets for text in notations])
+    masked = [row.text for row in redact_secrets(docs, model).orderBy("doc_id").collect()]
+    assert masked == [text.format("[SECRET]") for text in notations] * len(secrets)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\\n"])
+def test_private_keys_with_headers_are_masked_whole(spark, model, line_end):
+    headers = {
+        "RSA PRIVATE KEY": ["Proc-Type: 4,ENCRYPTED", f"DEK-Info: AES-128-CBC,{made_up(HEX, 32)}"],
+        "PGP PRIVATE KEY BLOCK": ["Version: 2", "Comment: for the test"],
+    }
+    body = ["", made_up(MIXED, 64), made_up(MIXED, 12), "=Ab12"]
+    keys = [
+        line_end.join([f"-----BEGIN {name}-----", *lines, *body, f"-----END {name}-----"])
+        for name, lines in headers.items()
+    ]
+    docs = documents(spark, [f"before {key} after" for key in keys])
+    assert tuples(redact_secrets(docs, model), "text") == [("before [SECRET] after",)] * 2
+
+
+def test_harmless_links_markup_and_options_stay(spark, model):
+    texts = [
+        "https://example.com/find?page=2&session=7&utm_source=newsletter&sort=Price9",
+        f"https://example.com/file?v=3&sha256={made_up(HEX, 64)}",
+        f"https://example.com/watch?v={made_up(MIXED, 11)}",
+        "<password>changeme</password> and <key>DefaultMessageHandler</key>",
+        "pass --token ${SERVICE_TOKEN} or --password <password>",
+        "the --password option asks for one",
+    ]
+    docs = documents(spark, texts)
+    assert tuples(redact_secrets(docs, model)) == tuples(docs)
+
+
 def test_look_alikes_are_found_and_dismissed(spark, model):
     texts = [
         f"fixed in commit {made_up(HEX, 40)} today",

@@ -18,21 +18,25 @@ ALPHANUMERIC = string.ascii_letters + string.digits
 URL_SAFE = ALPHANUMERIC + "_-"
 CONTEXT_CHARS = 48
 SHORTEST_WORD = 4
+SHORTEST_VALUE = 6
 
 # Published key formats: their prefixes, the alphabet of what follows, and its least length.
 KEY_FORMATS = {
     "aws_access_key": (("AKIA", "ASIA"), string.ascii_uppercase + string.digits, 16),
     "github_token": (("ghp_", "gho_", "ghu_", "ghs_", "ghr_"), ALPHANUMERIC, 36),
+    "github_scoped_token": (("github_pat_",), ALPHANUMERIC + "_", 82),
     "gitlab_token": (("glpat-",), URL_SAFE, 20),
     "google_api_key": (("AIza",), URL_SAFE, 35),
+    "hugging_face_token": (("hf_",), string.ascii_letters, 34),
     "npm_token": (("npm_",), ALPHANUMERIC, 36),
+    "pypi_token": (("pypi-AgE",), URL_SAFE, 64),
     "slack_token": (("xoxb-", "xoxp-", "xoxa-"), URL_SAFE, 24),
     "stripe_key": (("sk_live_", "rk_live_"), ALPHANUMERIC, 24),
     "service_key": (("sk-",), URL_SAFE, 32),
 }
 
 # Words near a candidate, or in its file's path, that speak for or against a credential.
-CREDENTIAL_WORDS = "key token secret password passwd pwd credential auth bearer".split()
+CREDENTIAL_WORDS = "key token secret password passwd pwd credential auth authorization bearer".split()
 HARMLESS_WORDS = "sha md5 hash checksum digest commit uuid etag integrity base64 public id".split()
 PLACEHOLDER_WORDS = "example sample dummy fake your placeholder changeme redacted xxxx todo".split()
 PATH_WORDS = [
@@ -41,15 +45,21 @@ PATH_WORDS = [
     "lock sum vendor dist".split(),
 ]
 
-_VALUE = r"[^\s\"'`,;]{6,}"
+_VALUE = rf"[^\s\"'`,;]{{{SHORTEST_VALUE},}}"
+_CREDENTIAL_NAME = rf"[\w-]{{0,32}}(?i:{'|'.join(CREDENTIAL_WORDS)})"
+_ARMOUR = "[A-Z ]{0,24}PRIVATE KEY(?: BLOCK)?-----"
 _CANDIDATE = re.compile(
     "|".join(
         [
-            r"(?P<private_key>-----BEGIN [A-Z ]{0,24}PRIVATE KEY-----"
+            rf"(?P<private_key>-----BEGIN {_ARMOUR}"
+            r"(?:(?:\s|\\n)*(?:Proc-Type|DEK-Info|Version|Comment): [^\n\\]{0,120})*+"
             r"(?:(?:\s|\\n)*[A-Za-z0-9+/=]{16,}+)*+"
-            r"(?:[A-Za-z0-9+/=\s\\]{0,24}-----END [A-Z ]{0,24}PRIVATE KEY-----)?)",
-            r"://[^\s/:@]{1,64}:(?P<url_password>[^\s/@]{3,256})@",
-            r"(?:[ \t]=|[=:])[ \t]{0,4}[\"']?(?!//|-----)(?![a-z+]{2,16}://)"
+            rf"(?:[A-Za-z0-9+/=\s\\]{{0,32}}-----END {_ARMOUR})?)",
+            r"://[^\s/:@]{0,64}:(?P<url_password>[^\s/@]{3,256})@",
+            r"[?&][\w.-]{1,40}=(?![a-z+:]{2,24}://)(?P<parameter>[^\s\"'`,;&]+)",
+            rf"<{_CREDENTIAL_NAME}>(?P<element>[^\s<]++)</",
+            rf"--{_CREDENTIAL_NAME}[ \t][\"']?(?!-)(?P<option>{_VALUE})",
+            r"(?:[ \t]?=>?+|:)[ \t]{0,32}+[\"']?(?!//|-----)(?![a-z+:]{2,24}://)"
             rf"(?P<assigned>{_VALUE})",
             r"(?<![\w+/-])(?P<web_token>eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+)",
             r"(?<![\w+/-])(?P<opaque>[\w+/-]{16,}+(?:={1,2}(?![\w\"'$<{]))?)",
@@ -58,7 +68,7 @@ _CANDIDATE = re.compile(
     re.ASCII,
 )
 # Every text with a candidate has one of these. RE2 looks for them at the speed of a scan.
-CANDIDATE_HINT = r"[=:]|-----BEGIN|eyJ|[A-Za-z0-9_+/-]{16}"
+CANDIDATE_HINT = r"[=:]|--\w|<[\w-]+>|eyJ|[\w+/-]{16}"
 
 _KEY_FORMAT = re.compile(
     "|".join(
@@ -68,7 +78,8 @@ _KEY_FORMAT = re.compile(
 )
 _PLAIN_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+[0-9]*|[A-Z]+[0-9]*")
-_ASSIGNMENT = re.compile(r"[=:]\s*[\"']?\Z")
+_ASSIGNMENT = re.compile(r"(?:[=:>]|--[\w-]+\s)\s*[\"']?\Z")
+_NOTATIONS = ["parameter", "element", "option"]
 _KINDS = ["private_key", "url_password", "web_token", "assigned", "opaque"]
 
 
@@ -86,13 +97,17 @@ def find_candidates(text: str, path: str) -> Iterator[tuple[int, Finding]]:
     """The candidates of a whole text with their positions, in order and without overlap."""
     for match in _CANDIDATE.finditer(text):
         kind = match.lastgroup
-        start, end = match.span(kind)
-        if kind in ("assigned", "opaque") and (key := _KEY_FORMAT.search(match[kind])):
+        candidate, (start, end) = match[kind], match.span(kind)
+        if kind in _NOTATIONS:
+            kind = "assigned"
+        if kind in ("assigned", "opaque") and (key := _KEY_FORMAT.search(candidate)):
             kind = key.lastgroup
-        elif kind == "opaque" and _PLAIN_WORD.fullmatch(match[kind]):
+        elif kind == "assigned" and len(candidate) < SHORTEST_VALUE:
+            continue
+        elif kind == "opaque" and _PLAIN_WORD.fullmatch(candidate):
             continue
         before, after = text[max(start - CONTEXT_CHARS, 0) : start], text[end : end + CONTEXT_CHARS]
-        yield start, Finding(kind, text[start:end], before, after, path)
+        yield start, Finding(kind, candidate, before, after, path)
 
 
 class Describer:

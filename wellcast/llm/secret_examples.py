@@ -27,7 +27,18 @@ _BASE64 = ALPHANUMERIC + "+/"
 _KEY_NAMES = "token api_key apiKey apikey secret client_secret ACCESS_TOKEN SECRET_KEY auth".split()
 _PASSWORD_NAMES = "password passwd pwd DB_PASSWORD adminPassword".split()
 _DIGEST_NAMES = "sha256 sha1 md5 commit checksum etag digest request_id public_id integrity".split()
-_ASSIGNMENTS = ['{} = "{}"', "{} = '{}'", "{}={}", "{} = {}", "{}: {}", '"{}": "{}"']
+_ASSIGNMENTS = [
+    '{0} = "{1}"',
+    "{0} = '{1}'",
+    "{0}={1}",
+    "{0} = {1}",
+    "{0}: {1}",
+    '"{0}": "{1}"',
+    "'{0}' => '{1}'",
+    "<{0}>{1}</{0}>",
+    "--{0} {1}",
+    "https://example.org/?page=2&{0}={1}&lang=en",
+]
 _FILLER = "the and with from value server client request report window number station".split()
 _ANY_PATHS = ["", "web", "notes/2024.txt", "src/main.py"]
 _LIVE_PATHS = [*_ANY_PATHS * 3, ".env", "config/prod.yaml", "deploy/run.sh", "tests/test_api.py"]
@@ -57,6 +68,8 @@ class _Maker:
     def secret(self) -> str:
         """A credential, as it would stand in prose, code or settings."""
         prefixes, alphabet, length = self.pick(list(KEY_FORMATS.values()))
+        # Keys without a digit are too rare to turn up by chance, yet look the most like names.
+        alphabet = self.pick([alphabet, alphabet.replace(string.digits, "")])
         formatted = self.pick(prefixes) + self.chars(alphabet, length, length)
         key = self.chars(self.pick([_HEX, ALPHANUMERIC, _BASE64, URL_SAFE]), 20, 64)
         chosen = self.phrase("", 1, 2).title() + self.chars(string.digits, 1, 4) + self.pick("!#$1")
@@ -73,7 +86,7 @@ class _Maker:
                 self.assign(_KEY_NAMES, key),
                 self.assign(_PASSWORD_NAMES, password),
                 f"postgres://{self.pick(self.words)}:{password}@db",
-                f"Bearer {self.pick([key, web_token])}",
+                self.pick([f"Bearer {key}", f"Bearer {web_token}", f"Authorization: Basic {key}"]),
                 self.pick([web_token, f"{armour('BEGIN')}\n{lines}\n{armour('END')}"]),
             ]
         )
@@ -95,6 +108,7 @@ class _Maker:
         prefixes, _, length = self.pick(list(KEY_FORMATS.values()))
         filler = self.pick(["X", "0", "EXAMPLE"]) * length
         blob = self.chars(_BASE64, 24, 88)
+        numbered = self.phrase("", 1, 2).title() + self.chars(string.digits, 1, 4)
         return self.pick(
             [
                 self.pick([digest, random_id]),
@@ -105,6 +119,7 @@ class _Maker:
                 self.assign(_DIGEST_NAMES, self.pick([digest, random_id, number, blob])),
                 self.assign(credential_names, self.pick([blank, self.pick(self.words)])),
                 self.assign(self.words, self.pick([identifier, number[:8], self.pick(self.words)])),
+                self.assign(self.words, self.pick([numbered, self.chars(ALPHANUMERIC, 6, 12)])),
                 self.pick(prefixes) + filler[:length],
                 self.pick([f"data:image/png;base64,{blob}", f"{site}/{name}/{number}"]),
             ]
