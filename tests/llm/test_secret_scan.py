@@ -64,6 +64,12 @@ def test_bare_keys_of_every_format_are_masked_with_or_without_digits(spark, mode
     assert {row.text for row in masked.collect()} == {"then [SECRET] follows"}
 
 
+def test_a_dump_of_thousands_of_tokens_is_masked_to_its_end(spark, model):
+    dump = "".join(f"token={made_up(MIXED, 32, seed)}\n" for seed in range(5_000))
+    [masked] = redact_secrets(documents(spark, [dump]), model).collect()
+    assert masked.text == "token=[SECRET]\n" * 5_000
+
+
 def test_every_notation_loses_its_secret_and_keeps_the_rest(spark, model):
     notations = [
         "'password' => '{}',",

@@ -6,6 +6,7 @@ finding, judging and redacting are one pass over the texts, without a join or a
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from wellcast.llm.shipping import ship_library
 
 THRESHOLD = 0.5
 MASK = "[SECRET]"
+CANDIDATES_PER_STEP = 2_000
 
 _FOUND = pa.struct(
     {
@@ -128,15 +130,14 @@ def _scan(
 def _scan_text(
     text: str, path: str, describer: Describer, forest: Forest, threshold: float
 ) -> tuple[list[tuple], bytes | None]:
-    if not (candidates := list(find_candidates(text, path))):
-        return [], None
-    features = np.array([describer.features(finding) for _, finding in candidates], float)
     findings, kept, position = [], [], 0
-    for (start, finding), chance in zip(candidates, forest.probabilities(features).tolist()):
-        findings.append((finding.kind, start, len(finding.candidate), chance, chance >= threshold))
-        if chance >= threshold:
-            kept.append(text[position:start])
-            position = start + len(finding.candidate)
+    for candidates in batched(find_candidates(text, path), CANDIDATES_PER_STEP):
+        features = np.array([describer.features(found) for _, found in candidates], float)
+        for (start, found), chance in zip(candidates, forest.probabilities(features).tolist()):
+            findings.append((found.kind, start, len(found.candidate), chance, chance >= threshold))
+            if chance >= threshold:
+                kept.append(text[position:start])
+                position = start + len(found.candidate)
     if not kept:
         return findings, None
     return findings, MASK.join([*kept, text[position:]]).encode(errors="surrogateescape")
