@@ -157,8 +157,12 @@ def _shape(candidate: str) -> list[float]:
 
 
 def _neighbours(before: str, after: str) -> list[float]:
-    """How many words back each sort of cue stands, and how the candidate is attached."""
-    nearest_first = [word.lower() for word in reversed(_NAME_PART.findall(before))][:3]
+    """How many words back each sort of cue stands, and how the candidate is attached.
+
+    Only the nearest line with any text counts, since the one above it names another setting.
+    """
+    line = before.rstrip().rpartition("\n")[2]
+    nearest_first = [word.lower() for word in reversed(_NAME_PART.findall(line))][:3]
 
     def distance(cues: list[str]) -> int:
         stems = [(word, word.rstrip(string.digits)) for word in nearest_first]
