@@ -36,7 +36,9 @@ KEY_FORMATS = {
 }
 
 # Words near a candidate, or in its file's path, that speak for or against a credential.
-CREDENTIAL_WORDS = "key token secret password passwd pwd credential auth authorization bearer".split()
+CREDENTIAL_WORDS = (
+    "key token secret password passwd pwd credential auth authorization bearer".split()
+)
 HARMLESS_WORDS = "sha md5 hash checksum digest commit uuid etag integrity base64 public id".split()
 PLACEHOLDER_WORDS = "example sample dummy fake your placeholder changeme redacted xxxx todo".split()
 PATH_WORDS = [
