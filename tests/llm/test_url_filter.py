@@ -79,6 +79,29 @@ def test_a_tree_too_large_to_broadcast_judges_alike(spark, tree, monkeypatch):
     assert verdicts(spark, tree) == UNSEEN
 
 
+def test_a_small_bad_section_of_a_hot_host_is_blocked(spark):
+    number = F.col("id")
+    ordinary = F.get(F.lit(["news", "sport", "shop", "help"]), (number % 4).cast("int"))
+    section = F.when(number < 900, "casino").otherwise(ordinary)
+    url = F.format_string("http://hot.test/%s/%d", section, number)
+    pages = spark.range(1_000_000).withColumn("url", url)
+    tree = learn_url_templates(pages, (number < 900) | (number % 80 < 12))
+    blocked = judge_urls(pages, tree).where("verdict = 'block'")
+    assert tuples(blocked.groupBy("template").count()) == [("hot.test/casino/*", 900)]
+
+
+def test_a_node_tells_thousands_of_equally_large_children_apart(spark):
+    user = F.col("id") % 3_000
+    name = F.translate(F.format_string("%04d", user), "0123456789", "klmnopqrst")
+    url = F.format_string("http://hot.test/user/%s", name)
+    pages = spark.range(60_000).withColumn("url", url)
+    judged = judge_urls(pages, learn_url_templates(pages, user < 1_500))
+    assert tuples(judged.groupBy(user < 1_500, "verdict", "template").count()) == [
+        (False, "allow", "hot.test/*/(lpkk|1499 more)", 30_000),
+        (True, "block", "hot.test/*/(kkkk|1499 more)", 30_000),
+    ]
+
+
 def test_paths_that_differ_only_below_the_last_level_are_told_apart(spark):
     deep = "http://a.test/one//two/three/{}/{}/".format
     rows = [

@@ -16,8 +16,8 @@ from wellcast.operators.skew import lookup
 from wellcast.workspace import materialize
 
 NODE = ["host", "node"]
+STEP = [*NODE, "segment"]
 _COUNTS = ["pages", "labelled", "bad"]
-_BRANCHES = "map<string, string>"
 _HEX_ID = r"(?<![0-9A-Za-z])[0-9A-Fa-f][0-9A-Fa-f-]{15,127}(?![0-9A-Za-z])"
 
 
@@ -25,15 +25,14 @@ _HEX_ID = r"(?<![0-9A-Za-z])[0-9A-Fa-f][0-9A-Fa-f-]{15,127}(?![0-9A-Za-z])"
 class TreeSettings:
     """How readily a tree branches and believes its labels.
 
-    A segment is variable below ``min_pages`` pages or ``min_share`` of its node's, which also
-    bounds a node's branches. It differs from its siblings above a chi-squared of ``significance``
-    (10.83 is p = 0.001), and is like those in the same one of ``bands`` ranges of the bad share.
+    A segment is variable below ``min_pages`` pages, whatever the size of its node. It differs from
+    its siblings above a chi-squared of ``significance`` (10.83 is p = 0.001), and is like those in
+    the same one of ``bands`` ranges of the bad share.
     Purity is smoothed by ``smoothing`` pages at the rate of the surrounding branches. A tree
     has at most ``depth`` levels, the last of which takes all the rest of a path as one segment.
     """
 
     min_pages: int = 5
-    min_share: float = 0.001
     significance: float = 10.83
     bands: int = 4
     smoothing: float = 5.0
@@ -42,14 +41,16 @@ class TreeSettings:
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """A table of nodes per level.
+    """A table of nodes per level, and a table of ``branches`` from each level to the next.
 
     A node has its ``host``, its template as ``node``, its counts of ``pages``, ``labelled`` pages
-    and ``bad`` ones, its smoothed ``purity``, and ``branches``, which name the child of every
-    segment that does not go to the wildcard. Paths are cut into at most ``depth`` segments.
+    and ``bad`` ones, and its smoothed ``purity``. Every segment that does not go to the wildcard
+    has a row of ``host``, ``node``, ``segment`` and the name of its ``branch``, so a node may have
+    any number of them. Paths are cut into at most ``depth`` segments.
     """
 
     levels: list[DataFrame]
+    branches: list[DataFrame]
     depth: int
 
     @classmethod
@@ -70,19 +71,16 @@ class TemplateTree:
             *[F.lit(None).cast("long").alias(name) for name in ("labelled", "bad")],
         )
         paths = paths.withColumns({"node": F.lit(""), "parent": around})
-        levels = []
-        for level in range((depth or 0) + 1):
-            nodes = materialize(_nodes(paths, settings.smoothing))
-            if level == (depth or 0):
-                leaves = nodes.withColumn("branches", F.lit(None).cast(_BRANCHES))
-                return cls([*levels, leaves], settings.depth)
+        levels, branches = [materialize(_nodes(paths, settings.smoothing))], []
+        for level in range(depth or 0):
             paths = paths.where(F.size("segments") > level).drop("parent")
             stepping = paths.withColumn("segment", F.get("segments", level))
-            branches = _branches(stepping, nodes, settings)
-            levels.append(materialize(nodes.join(branches, NODE, "left")))
+            branches.append(materialize(_branches(stepping, levels[-1], settings)))
             parent = F.struct("rate", "labelled", "bad").alias("parent")
-            paths = lookup(paths, levels[-1].select(*NODE, "branches", parent), NODE, "segments")
-            paths = materialize(paths.withColumn("node", _child(level)).drop("branches"))
+            paths = lookup(paths, levels[-1].select(*NODE, parent), NODE, "segments")
+            paths = materialize(_descend(paths, branches[-1], level, "segments"))
+            levels.append(materialize(_nodes(paths, settings.smoothing)))
+        return cls(levels, branches, settings.depth)
 
     def match(self, pages: DataFrame, spread_by: Column | str) -> DataFrame:
         """Add the deepest known ``template`` of each ``host`` and ``path``, and its ``purity``."""
@@ -95,7 +93,7 @@ class TemplateTree:
             }
         )
         for level, nodes in enumerate(self.levels):
-            known = nodes.select(*NODE, "branches", F.col("purity").alias("node_purity"))
+            known = nodes.select(*NODE, F.col("purity").alias("node_purity"))
             reached = F.when(F.col("node_purity").isNotNull(), F.concat(*NODE))
             pages = (
                 lookup(pages, known, NODE, spread_by, "left")
@@ -103,11 +101,12 @@ class TemplateTree:
                     {
                         "template": F.coalesce(reached, "template"),
                         "purity": F.coalesce("node_purity", "purity"),
-                        "node": _child(level),
                     }
                 )
-                .drop("branches", "node_purity")
+                .drop("node_purity")
             )
+            if level < len(self.branches):
+                pages = _descend(pages, self.branches[level], level, spread_by)
         return pages.drop("segments", "node")
 
 
@@ -117,11 +116,17 @@ def _segments(depth: int) -> Column:
     return F.array_remove(F.split(F.btrim(general, F.lit("/")), "/+", depth), "")
 
 
-def _child(level: int) -> Column:
-    """The node to which a path's next segment leads. A path that has ended leads to none."""
-    segment = F.get("segments", level)
-    branch = F.coalesce(F.try_element_at("branches", segment), F.lit("*"))
-    return F.concat("node", F.lit("/"), F.when(segment.isNotNull(), branch).otherwise(""))
+def _descend(
+    paths: DataFrame, branches: DataFrame, level: int, spread_by: Column | str
+) -> DataFrame:
+    """Move each path to the node that its next segment leads to. One that has ended finds none."""
+    stepping = paths.withColumn("segment", F.get("segments", level))
+    branch = F.when(F.col("segment").isNull(), "").otherwise(F.coalesce("branch", F.lit("*")))
+    return (
+        lookup(stepping, branches, STEP, spread_by, "left")
+        .withColumn("node", F.concat("node", F.lit("/"), branch))
+        .drop("segment", "branch")
+    )
 
 
 def _totals() -> list[Column]:
@@ -146,27 +151,20 @@ def _nodes(paths: DataFrame, smoothing: float) -> DataFrame:
 
 
 def _branches(paths: DataFrame, nodes: DataFrame, settings: TreeSettings) -> DataFrame:
-    """Per node, the name of the branch for each segment that stands out from its siblings."""
-    frequent = (
-        paths.groupBy(*NODE, "segment").agg(*_totals()).where(F.col("pages") >= settings.min_pages)
-    )
+    """A row with the name of its ``branch`` for each segment that stands out from its siblings."""
+    frequent = paths.groupBy(*STEP).agg(*_totals()).where(F.col("pages") >= settings.min_pages)
     whole, bad, labelled = F.col("whole"), F.col("bad"), F.col("labelled")
     rate = F.try_divide(whole["bad"], whole["labelled"])
     variance = labelled * rate * (1 - rate) * (1 - F.try_divide(labelled, whole["labelled"]))
     chi_squared = F.try_divide(F.pow(bad - labelled * rate, 2), variance)
     band = F.least(F.floor(settings.bands * bad / labelled), F.lit(settings.bands - 1))
-
-    members, first = F.col("members"), F.array_min("members")
-    merged = F.format_string("(%s|%d more)", first, F.size(members) - 1)
-    name = F.when(F.size(members) > 1, merged).otherwise(first)
-    entries = F.transform(members, lambda segment: F.struct(segment, "name"))
-    return (
+    distinctive = materialize(
         lookup(frequent, nodes.select(*NODE, F.struct(*_COUNTS).alias("whole")), NODE, "segment")
-        .where(F.col("pages") >= settings.min_share * whole["pages"])
         .where(chi_squared > settings.significance)
-        .groupBy(*NODE, band)
-        .agg(F.collect_list("segment").alias("members"))
-        .withColumn("name", name)
-        .groupBy(*NODE)
-        .agg(F.map_from_entries(F.flatten(F.collect_list(entries))).alias("branches"))
+        .select(*STEP, band.alias("band"))
     )
+
+    alike, members, first = [*NODE, "band"], F.count("*"), F.min("segment")
+    name = F.when(members > 1, F.format_string("(%s|%d more)", first, members - 1)).otherwise(first)
+    names = materialize(distinctive.groupBy(alike).agg(name.alias("branch")))
+    return lookup(distinctive, names, alike, "segment").select(*STEP, "branch")
