@@ -6,6 +6,7 @@ Every credential here is made up for the test, from random characters.
 import random
 import re
 import string
+from itertools import islice, product
 
 import numpy as np
 import pytest
@@ -17,8 +18,9 @@ from tests.support import frame, table_rows, tuples
 from wellcast.llm import jobs
 from wellcast.llm.secret_candidates import CANDIDATE_HINT, KEY_FORMATS, Describer, find_candidates
 from wellcast.llm.secret_examples import starter_findings
-from wellcast.llm.secret_scan import redact_secrets, scan_secrets
+from wellcast.llm.secret_scan import SecretModel, redact_secrets, scan_secrets
 from wellcast.llm.secret_training import common_words, export_forest, train_secret_model
+from wellcast.operators import skew
 
 WORDS = "abstract factory manager service handler default message buffer reader stream".split()
 MIXED, HEX = string.ascii_letters + string.digits, "0123456789abcdef"
@@ -177,6 +179,24 @@ def test_the_dictionary_has_the_words_that_most_documents_use(spark):
     assert common_words(docs, count=2) == ["alpha", "beta"]
 
 
+def test_the_rarest_words_of_a_large_dictionary_count_too(spark, data_dir, monkeypatch):
+    common = list(map("".join, islice(product(string.ascii_lowercase, repeat=5), 50_000)))
+    rare = [made_up(string.ascii_lowercase, length, length) for length in range(4, 25)]
+    texts = [f"password = {word.title()}{rare[0]}, x_{word}_{rare[8]}" for word in rare]
+    corpus = documents(spark, [" ".join(common)] * 3 + [" ".join(rare)] * 2)
+    model = jobs.fit_secret_model(corpus, data_dir)
+    docs = untidy(documents(spark, [*texts, *ODD_TEXTS]), "word")
+    whole, partial = (SecretModel(words, model.forest) for words in (common + rare, common))
+    expected = tuples(scan_secrets(docs, whole))
+    assert tuples(scan_secrets(docs, model)) == expected != tuples(scan_secrets(docs, partial))
+
+    limits = {"BROADCAST_BYTES": 0, "HOT_KEY_ROWS": 1, "PIECE_ROWS": 1, "PROBE_FRACTION": 1.0}
+    for name, value in limits.items():
+        monkeypatch.setattr(skew, name, value)
+    assert tuples(scan_secrets(docs, model)) == expected
+    assert tuples(redact_secrets(docs, model)) == tuples(redact_secrets(docs, whole))
+
+
 def test_the_job_redacts_the_sample_tokens_only(spark, sample_dir):
     token = re.compile(r'(?<=token = ")[0-9a-f]{40}|AKIA[A-Z0-9]{16}')
     texts = sorted((row["doc_id"], row["text"]) for row in table_rows(sample_dir, "documents"))

@@ -22,7 +22,7 @@ from wellcast.llm.quality_classifier import score_quality, train_quality_model
 from wellcast.llm.quality_rules import RESULT_COLUMNS, apply_quality_rules, learn_quality_rules
 from wellcast.llm.repeated_passages import MIN_LENGTH, remove_repeated_passages
 from wellcast.llm.secret_scan import SecretModel, scan_secrets
-from wellcast.llm.secret_training import common_words, train_secret_model
+from wellcast.llm.secret_training import corpus_dictionary, train_secret_model
 from wellcast.llm.token_store import Layout, TokenStore
 from wellcast.llm.tokenizing import Encoder
 from wellcast.llm.url_filter import UrlRule, judge_urls, learn_url_templates, url_path
@@ -168,7 +168,8 @@ def fit_secret_model(docs: DataFrame, data_dir: str) -> SecretModel:
     spark, reviewed = docs.sparkSession, None
     if has_table(spark, data_dir, "secret_findings"):
         reviewed = read_corpus_table(spark, data_dir, "secret_findings")
-    return train_secret_model(spark, common_words(docs), reviewed)
+    words, rare_words = corpus_dictionary(docs)
+    return train_secret_model(spark, words, reviewed, rare_words=rare_words)
 
 
 def _is_held_out() -> Column:

@@ -9,6 +9,7 @@ import re
 import string
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from copy import copy
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -18,6 +19,7 @@ ALPHANUMERIC = string.ascii_letters + string.digits
 URL_SAFE = ALPHANUMERIC + "_-"
 CONTEXT_CHARS = 48
 SHORTEST_WORD = 4
+LONGEST_WORD = 24
 SHORTEST_VALUE = 6
 
 # Published key formats: their prefixes, the alphabet of what follows, and its least length.
@@ -116,10 +118,15 @@ class Describer:
     """Turns findings into feature vectors, with a dictionary of ordinary words."""
 
     def __init__(self, words: Iterable[str]):
-        self.dictionary = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for word in (*words, *CREDENTIAL_WORDS, *PLACEHOLDER_WORDS):
-            self.dictionary.add_word(word)
-        self.dictionary.make_automaton()
+        self.dictionaries = [_automaton((*words, *CREDENTIAL_WORDS, *PLACEHOLDER_WORDS))]
+
+    def knowing(self, words: list[str] | None) -> "Describer":
+        """A describer whose dictionary has these words too."""
+        if not words:
+            return self
+        wider = copy(self)
+        wider.dictionaries = [*self.dictionaries, _automaton(words)]
+        return wider
 
     def features(self, finding: Finding) -> list[float]:
         """Kind, length, characters and their transitions, coverage, path and neighbouring words."""
@@ -136,11 +143,19 @@ class Describer:
 
     def _coverage(self, candidate: str) -> float:
         """The share of characters that lie in dictionary words."""
-        matches = self.dictionary.iter(candidate)
+        matches = (match for words in self.dictionaries for match in words.iter(candidate))
         covered = {at for last, length in matches for at in range(last - length, last)}
         return len(covered) / max(len(candidate), 1)
 
 
+def _automaton(words: Iterable[str]) -> ahocorasick.Automaton:
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    for word in words:
+        automaton.add_word(word)
+    automaton.make_automaton()
+    return automaton
+
+
 def _shape(candidate: str) -> list[float]:
     length, steps = max(len(candidate), 1), max(len(candidate) - 1, 1)
     classes = [char.islower() + 2 * char.isupper() + 3 * char.isdigit() for char in candidate]

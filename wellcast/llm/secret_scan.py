@@ -1,7 +1,8 @@
 """Scanning for credentials, with a random forest that removes the patterns' false positives.
 
 MLlib fits the forest, in :mod:`secret_training`. Its trees are walked inside the scanning task, so
-finding, judging and redacting are one pass over the texts, without a join or a shuffle.
+finding, judging and redacting are one pass over the texts. Tasks hold the dictionary's commonest
+words. If it has more, a pass before that one joins the candidates' substrings to all the others.
 """
 
 from collections.abc import Iterator
@@ -17,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from wellcast.llm.corpus import text_bytes
 from wellcast.llm.secret_candidates import CANDIDATE_HINT, Describer, find_candidates
+from wellcast.llm.secret_words import RARE_WORDS, with_rare_words
 from wellcast.llm.shipping import ship_library
 
 THRESHOLD = 0.5
@@ -58,10 +60,14 @@ class Forest:
 
 @dataclass(frozen=True)
 class SecretModel:
-    """The dictionary of ordinary words and the forest that was fitted with it."""
+    """The dictionary of ordinary words and the forest that was fitted with it.
+
+    The dictionary is ``words``, which every task holds, and the stored table ``rare_words``.
+    """
 
     words: list[str]
     forest: Forest
+    rare_words: DataFrame | None = None
 
 
 def scan_secrets(
@@ -81,7 +87,9 @@ def scan_secrets(
     """
     scanned = _scan(docs.sparkSession, model, text_column, path_column, threshold)
     result = F.col("findings")
-    return docs.withColumn("findings", scanned).withColumns(
+    docs = with_rare_words(docs, text_column, _candidates, model.rare_words)
+    docs = docs.withColumn("findings", scanned).drop(RARE_WORDS)
+    return docs.withColumns(
         {
             "findings": result["findings"],
             "n_secrets": F.size(F.filter(result["findings"], lambda found: found["is_secret"])),
@@ -99,7 +107,21 @@ def redact_secrets(
 ) -> DataFrame:
     """The same rows and columns, with each secret in the text replaced by ``[SECRET]``."""
     scanned = _scan(docs.sparkSession, model, text_column, path_column, threshold)
-    return docs.withColumn(text_column, F.coalesce(scanned["redacted"].cast("string"), text_column))
+    redacted = F.coalesce(scanned["redacted"].cast("string"), text_column)
+    docs = with_rare_words(docs, text_column, _candidates, model.rare_words)
+    return docs.withColumn(text_column, redacted).drop(RARE_WORDS)
+
+
+def _hinted(texts: pa.Array) -> Iterator[tuple[int, str]]:
+    """The texts of a batch that may hold a candidate, each with its index."""
+    for row in np.flatnonzero(pc.match_substring_regex(texts, CANDIDATE_HINT)):
+        yield row, texts[row].as_py().decode(errors="surrogateescape")
+
+
+def _candidates(texts: pa.Array) -> Iterator[tuple[int, str]]:
+    for row, text in _hinted(texts):
+        for _, found in find_candidates(text, ""):
+            yield row, found.candidate
 
 
 def _scan(
@@ -111,20 +133,21 @@ def _scan(
 ) -> Column:
     """A text's ``findings`` and, only if one is a secret, its ``redacted`` bytes."""
     ship_library(spark)
-    shared = spark.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast((model.words, model.forest))
 
     @F.arrow_udf(from_arrow_type(_SCANNED))
-    def scan(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        describer, forest = Describer(shared.value.words), shared.value.forest
-        for texts, paths in batches:
+    def scan(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        words, forest = shared.value
+        common = Describer(words)
+        for texts, paths, rare_words in batches:
             results = [([], None)] * len(texts)
-            for row in np.flatnonzero(pc.match_substring_regex(texts, CANDIDATE_HINT)):
-                text = texts[row].as_py().decode(errors="surrogateescape")
+            for row, text in _hinted(texts):
                 path = paths[row].as_py().decode(errors="replace")
+                describer = common.knowing(rare_words[row].as_py())
                 results[row] = _scan_text(text, path, describer, forest, threshold)
             yield pa.array(results, _SCANNED)
 
-    return scan(text_bytes(text_column), text_bytes(path_column or F.lit("")))
+    return scan(text_bytes(text_column), text_bytes(path_column or F.lit("")), RARE_WORDS)
 
 
 def _scan_text(

@@ -10,26 +10,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellcast.functions.numbers import SEED
-from wellcast.llm.secret_candidates import SHORTEST_WORD, Describer, Finding
+from wellcast.llm.secret_candidates import LONGEST_WORD, SHORTEST_WORD, Describer, Finding
 from wellcast.llm.secret_examples import starter_findings
 from wellcast.llm.secret_scan import Forest, SecretModel
+from wellcast.llm.secret_words import RARE_WORDS, with_rare_words
 from wellcast.llm.shipping import ship_library
-from wellcast.workspace import output_folder
+from wellcast.workspace import output_folder, store_columns
 
-DICTIONARY_WORDS = 50_000
+# So many words are held by every task. All others are found by a join.
+COMMON_WORDS = 50_000
 MAX_TRAINING_FINDINGS = 100_000
 TREES = 40
 TREE_DEPTH = 10
 
 
 def common_words(
-    docs: DataFrame, count: int = DICTIONARY_WORDS, text_column: str = "text"
+    docs: DataFrame, count: int = COMMON_WORDS, text_column: str = "text"
 ) -> list[str]:
     """The ``count`` words of 4 to 24 ASCII letters that the most documents use, in lower case."""
-    pattern = F.lit(f"[A-Za-z]{{{SHORTEST_WORD},24}}")
+    return _commonest(_word_counts(docs, text_column), count)
+
+
+def corpus_dictionary(
+    docs: DataFrame, count: int = COMMON_WORDS, text_column: str = "text"
+) -> tuple[list[str], DataFrame | None]:
+    """All recurring words: the ``count`` commonest, and a stored table of the others, if any."""
+    counted = store_columns(_word_counts(docs, text_column), "word-counts")
+    common = _commonest(counted, count)
+    if counted.count() == len(common):
+        return common, None
+    held = docs.sparkSession.createDataFrame(pa.table({"word": pa.array(common, pa.string())}))
+    others = counted.select("word").join(F.broadcast(held), "word", "left_anti")
+    return common, store_columns(others, "rare-words")
+
+
+def _word_counts(docs: DataFrame, text_column: str) -> DataFrame:
+    pattern = F.lit(f"[A-Za-z]{{{SHORTEST_WORD},{LONGEST_WORD}}}")
     words = F.explode(F.array_distinct(F.regexp_extract_all(text_column, pattern, 0)))
     counted = docs.select(words.alias("word")).groupBy(F.lower("word").alias("word")).count()
-    commonest = counted.where(F.col("count") > 1).orderBy(F.desc("count"), "word").limit(count)
+    return counted.where(F.col("count") > 1)
+
+
+def _commonest(counted: DataFrame, count: int) -> list[str]:
+    commonest = counted.orderBy(F.desc("count"), "word").limit(count)
     return sorted(commonest.toArrow()["word"].to_pylist())
 
 
@@ -38,19 +61,27 @@ def train_secret_model(
     words: list[str],
     reviewed: DataFrame | None = None,
     max_findings: int = MAX_TRAINING_FINDINGS,
+    rare_words: DataFrame | None = None,
 ) -> SecretModel:
     """Fit the forest on the starter findings and on those that people have ``reviewed``.
 
     Reviewed findings have the text columns ``kind``, ``candidate``, ``before``, ``after`` and
     ``path``, in which null is empty, and ``is_secret``, without which a row is ignored. At most
-    ``max_findings`` findings are used, drawn by a hash of their content.
+    ``max_findings`` findings are used, drawn by a hash of their content. The dictionary is
+    ``words``, in which the starter findings are set, and the stored table ``rare_words``.
     """
 
+    def candidates(texts: pa.Array) -> Iterator[tuple[int, str]]:
+        return enumerate(text.decode(errors="replace") for text in texts.to_pylist())
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         describer = Describer(words)
         for batch in batches:
             findings = zip(*batch.select(Finding._fields).to_pydict().values())
-            features = [np.array(describer.features(Finding(*one)), float) for one in findings]
+            features = [
+                np.array(describer.knowing(rare).features(Finding(*one)), float)
+                for one, rare in zip(findings, batch[RARE_WORDS].to_pylist())
+            ]
             yield pa.record_batch({"features": features, "label": batch["label"]})
 
     ship_library(spark)
@@ -59,7 +90,7 @@ def train_secret_model(
     if reviewed is not None:
         findings = findings.union(reviewed.select(findings.columns).dropna(subset="is_secret"))
     examples = (
-        findings.fillna("")
+        with_rare_words(findings.fillna(""), "candidate", candidates, rare_words)
         .orderBy(F.xxhash64(*findings.columns))
         .limit(max_findings)
         .withColumn("label", F.col("is_secret").cast("double"))
@@ -71,7 +102,7 @@ def train_secret_model(
         learner = RandomForestClassifier(
             numTrees=TREES, maxDepth=TREE_DEPTH, featureSubsetStrategy="onethird", seed=SEED
         )
-        return SecretModel(words, export_forest(spark, learner.fit(examples)))
+        return SecretModel(words, export_forest(spark, learner.fit(examples)), rare_words)
     finally:
         examples.unpersist()
 
