@@ -19,7 +19,7 @@ from wellcast.llm.tokenizing import Encoder
 from wellcast.workspace import output_folder
 
 # Copies have just been removed, so the mix repeats nothing: it evens out by thinning large sources.
-MIX = MixTarget(max_epochs=1.0, budget=0.8)
+MIX = MixTarget(max_epochs=1.0, budget=0.8, fill=True)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep four fifths of the tokens, spread as evenly over the sources as they allow."""
+    """Thin large sources only as far as their weights ask. A balanced corpus passes whole."""
     tokens = Encoder.load(spark, TRAINING_TOKENIZER).count_tokens("text")
     return with_ids_in(docs, mix_sources(docs.select("doc_id", "source", "text"), tokens, MIX))
 

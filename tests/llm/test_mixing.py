@@ -62,6 +62,18 @@ def test_sources_spend_their_budgets_evenly_over_their_documents(spark, target):
     assert tuples(mix_sources(docs.repartition(5), "size", target)) == tuples(mixed)
 
 
+@pytest.mark.parametrize(("books", "least", "most"), [(450, 900, 999), (1, 800, 800)])
+def test_a_filled_mix_keeps_the_small_source_and_at_least_the_budget(spark, books, least, most):
+    docs = spark.range(1000).selectExpr(
+        "id as doc_id", f"if(id < {books}, 'books', 'web') as source", "1 as size"
+    )
+    uses = mix_sources(docs, "size", MixTarget(max_epochs=1, budget=0.8, fill=True)).collect()
+    assert Counter(use.source for use in uses)["books"] == books
+    assert least <= len({use.doc_id for use in uses}) == len(uses) <= most
+    [weight] = {use.weight for use in uses if use.source == "books"}
+    assert books / weight == pytest.approx(len(uses), abs=1)
+
+
 def test_each_epoch_visits_the_blocks_in_another_order(spark):
     mixed = mix_sources(frame(spark, ROWS[:400], SCHEMA), "size", MixTarget(budget=2))
     visits = tuples(mixed.select("epoch", "position", "block").distinct())

@@ -14,6 +14,7 @@ from tests.llm.support import (
     prose,
     save_table,
 )
+from tests.support import frame, tuples
 from wellcast.cli import find_jobs, main
 from wellcast.llm import jobs
 
@@ -52,6 +53,13 @@ def test_from_documents_to_sequences(spark, data_dir, output_dir, plain_ids):
     assert tokens == dict(zip(mixed, map(len, plain_ids(mixed.values()))))
 
 
+@pytest.mark.parametrize("sources", [["web"], ["books", "web", None]])
+def test_a_balanced_corpus_passes_the_mix_whole(spark, data_dir, sources):
+    rows = document_rows([prose(number, 60) for number in range(150)], sources)
+    docs = frame(spark, rows, DOCUMENTS)
+    assert tuples(corpus_pipeline.mix(spark, docs, data_dir)) == tuples(docs)
+
+
 @pytest.mark.parametrize(
     "job", [*find_jobs([jobs]).values(), corpus_pipeline.run], ids=lambda job: job.__name__
 )

@@ -25,12 +25,17 @@ class MixTarget:
     It holds ``budget`` times the corpus's tokens. Weights are flattened until their entropy is
     ``entropy`` times that of equal weights, or until a source would be used more than
     ``max_epochs`` times, whichever comes first.
+
+    With ``fill``, the budget only limits that flattening, so that one tiny source cannot shrink
+    all others to its size. The mix then holds the largest total that has these weights and uses no
+    source more than ``max_epochs`` times, which is never less than the budget.
     """
 
     entropy: float = 0.999
     max_epochs: float = 4.0
     budget: float = 1.0
     seed: int = SEED
+    fill: bool = False
 
     def __post_init__(self) -> None:
         if not (0 <= self.entropy <= 1 and 0 < self.budget <= self.max_epochs):
@@ -116,8 +121,11 @@ def _budgets(sized: DataFrame, target: MixTarget) -> DataFrame:
     histogram = sources.groupBy("size").count().toArrow().sort_by("size")
     sizes, counts = (column.to_numpy().astype(float) for column in histogram.columns)
     exponent = solve_exponent(sizes, counts, target)
-    weight = F.try_divide(F.pow("size", exponent), F.lit(float(counts @ sizes**exponent)))
-    wanted = F.round(weight * float(target.budget * (counts @ sizes))).cast("long")
+    scale, total = counts @ sizes**exponent, target.budget * (counts @ sizes)
+    if target.fill and len(sizes):
+        total = target.max_epochs * scale * (sizes / sizes**exponent).min()
+    weight = F.try_divide(F.pow("size", exponent), F.lit(float(scale)))
+    wanted = F.round(weight * float(total)).cast("long")
     budget = F.least(wanted, F.floor(F.col("size") * target.max_epochs))
     return sources.withColumns({"weight": weight, "budget": budget})
 
