@@ -1 +1 @@
-"""MLlib tree ensembles that forecast oil: fitting, storing, evaluating and explaining them."""
+"""Tree ensembles that forecast oil: fitting, storing, evaluating and explaining them."""

@@ -24,7 +24,7 @@ from wellcast.schema import LABELS, TRAINING_COLUMNS
 from wellcast.session import concurrently
 from wellcast.sources.published import publish
 from wellcast.sources.tables import read_filings
-from wellcast.workspace import materialize, output_folder
+from wellcast.workspace import materialize, output_folder, store_columns
 
 SAME_MONTH_NUMBERS = ["mes", "iny_agua", "iny_gas", "tef"]
 _MODEL_COLUMNS = ["registro_id", "prod_pet", *SAME_MONTH_NUMBERS, *LABELS]
@@ -37,7 +37,7 @@ def compare_exploratory_models(
 
     The last one is tested on October to December, which shows how much a random split flatters.
     """
-    rows = materialize(producing(read_filings(spark, data_dir)).select(_MODEL_COLUMNS))
+    rows = store_columns(producing(read_filings(spark, data_dir)).select(_MODEL_COLUMNS), "designs")
     designs = [
         ("baseline", random_split(), None),
         ("forest", random_split(), learner),
