@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, tuples
@@ -85,3 +85,21 @@ def test_nodes_too_large_for_a_task_may_end_as_leaves(history, monkeypatch):
     model = Forecaster.fit(rows, FOREST)
     assert model.parts[0].nodes.count() == 20 * 3
     assert_same_rows(forecasts(model, rows), tuples(rows, "registro_id", "prod_pet"))
+
+
+def test_boosting_takes_equal_inputs_once_and_gives_the_same_model(history, monkeypatch):
+    sizes, fit = [], GBTRegressor.fit
+
+    def counted_fit(estimator, examples):
+        sizes.append(examples.count())
+        return fit(estimator, examples)
+
+    monkeypatch.setattr(GBTRegressor, "fit", counted_fit)
+    monkeypatch.setattr(forecaster, "TREES_PER_PART", 0)
+    rows, learner = history.development(), Boosting(trees=4, depth=4, rate=0.5, min_leaf=200)
+    by_cell = Forecaster.fit(rows, learner)
+    monkeypatch.setattr(forecaster, "LARGE_FIT_ROWS", by_cell.fitted_rows)
+    by_row = Forecaster.fit(rows, learner)
+    cells = by_row.encoder.levels(rows).select(*by_row.encoder.level_counts).distinct().count()
+    assert sizes == [cells, rows.count()] and cells < rows.count()
+    assert_same_rows(forecasts(by_cell, rows), forecasts(by_row, rows))
