@@ -103,3 +103,16 @@ def test_boosting_takes_equal_inputs_once_and_gives_the_same_model(history, monk
     cells = by_row.encoder.levels(rows).select(*by_row.encoder.level_counts).distinct().count()
     assert sizes == [cells, rows.count()] and cells < rows.count()
     assert_same_rows(forecasts(by_cell, rows), forecasts(by_row, rows))
+
+
+def test_a_large_forest_credits_single_labels(history):
+    basin = F.element_at(F.lit(["a", "b", "c"]), (F.col("registro_id") % 3 + 1).cast("int"))
+    oil = F.when(basin == "b", 100.0).otherwise(0.0) + (F.col("mes") > 6).cast("int")
+    rows = history.development().withColumns({"cuenca": basin, "prod_pet": oil})
+    model = Forecaster.fit(rows, Forest(trees=20, depth=4, one_hot=True))
+    shares = model.importances()
+    assert list(shares) == model.encoder.variables(one_hot=True)
+    assert {name for name, share in shares.items() if share} == {"cuenca=b", "mes"}
+    assert shares["cuenca=b"] > 0.999 and sum(shares.values()) == pytest.approx(1)
+    unseen = model.predict(rows.withColumn("cuenca", F.lit("new")))
+    assert tuples(unseen.select("predicha").distinct()) == [(0,), (1,)]
