@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, tuples
 from wellcast.models import forecaster, large_forest, tree_arrays
 from wellcast.models.forecaster import Forecaster
-from wellcast.models.learners import Boosting, Forest
+from wellcast.models.learners import CANDIDATE_SETS, Boosting, Forest
 from wellcast.models.training import History
 from wellcast.models.tree_arrays import Growth
 from wellcast.operators.encoding import declare_categories
+from wellcast.plans import training
 from wellcast.sources.tables import read_filings
 
 FOREST = Forest(trees=20, depth=15, min_leaf=2)
@@ -116,3 +117,12 @@ def test_a_large_forest_credits_single_labels(history):
     assert shares["cuenca=b"] > 0.999 and sum(shares.values()) == pytest.approx(1)
     unseen = model.predict(rows.withColumn("cuenca", F.lit("new")))
     assert tuples(unseen.select("predicha").distinct()) == [(0,), (1,)]
+
+
+def test_the_report_measures_a_large_forest(spark, sample_dir, history, forest, monkeypatch):
+    monkeypatch.setitem(CANDIDATE_SETS, "large", {"forest": FOREST})
+    figures = training.publish_evaluation_report(spark, sample_dir, candidates="large")
+    reported = figures.where("section = 'metrics_by_model' and item = 'forest' and metric = 'mae'")
+    error = F.avg(F.abs(F.col("prod_pet") - F.col("predicha")))
+    expected = forest.predict(history.rows("test")).agg(error)
+    assert_same_rows(tuples(reported, "value"), tuples(expected))
