@@ -7,8 +7,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, feature_row, frame, tuples
 from wellcast.models import forecaster, large_forest, tree_arrays
+from wellcast.models.bundle import Bundle
 from wellcast.models.forecaster import Forecaster
 from wellcast.models.learners import CANDIDATE_SETS, Boosting, Forest
 from wellcast.models.training import History
@@ -126,3 +127,13 @@ def test_the_report_measures_a_large_forest(spark, sample_dir, history, forest,
     error = F.avg(F.abs(F.col("prod_pet") - F.col("predicha")))
     expected = forest.predict(history.rows("test")).agg(error)
     assert_same_rows(tuples(reported, "value"), tuples(expected))
+
+
+def test_a_reloaded_large_forest_gives_the_same_forecasts(spark, history, forest, output_dir):
+    Bundle(forest).save(spark, output_dir)
+    reloaded = Bundle.load(spark, output_dir).forecaster
+    assert forecasts(reloaded, history.rows("test")) == forecasts(forest, history.rows("test"))
+    odd = [{}, feature_row(), feature_row(prod_pet_lag1=1e15), feature_row(tef_lag1=np.nan)]
+    scored = tuples(reloaded.predict(frame(spark, odd, "score_rows")), "predicha")
+    greatest = history.development().agg(F.max("prod_pet")).first()[0]
+    assert [0 <= forecast <= greatest for (forecast,) in scored] == [True] * len(odd)
