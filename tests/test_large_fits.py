@@ -15,7 +15,7 @@ from wellcast.models.learners import CANDIDATE_SETS, Boosting, Forest
 from wellcast.models.training import History
 from wellcast.models.tree_arrays import Growth
 from wellcast.operators.encoding import declare_categories
-from wellcast.plans import training
+from wellcast.plans import lifecycle, training
 from wellcast.sources.tables import read_filings
 
 FOREST = Forest(trees=20, depth=15, min_leaf=2)
@@ -137,3 +137,14 @@ def test_a_reloaded_large_forest_gives_the_same_forecasts(spark, history, forest
     scored = tuples(reloaded.predict(frame(spark, odd, "score_rows")), "predicha")
     greatest = history.development().agg(F.max("prod_pet")).first()[0]
     assert [0 <= forecast <= greatest for (forecast,) in scored] == [True] * len(odd)
+
+
+def test_large_forests_are_compared_and_one_is_served(spark, sample_dir, output_dir):
+    compared = lifecycle.retrain_and_promote_model(spark, sample_dir, None, output_dir, FOREST)
+    rows = compared.toPandas()
+    old, new = ((rows.real - rows[name]).abs().mean() for name in ("incumbent", "challenger"))
+    assert max(old, new) < (rows.real - rows.real.mean()).abs().mean() / 2
+    assert set(rows.promoted) == {new < old}
+    served = Bundle.load(spark, f"{output_dir}/bundle")
+    assert isinstance(served.forecaster.parts[0], large_forest.LargeForest)
+    assert served.can_predict(spark)

@@ -23,7 +23,7 @@ from wellcast.session import concurrently
 from wellcast.sources.documents import PublishedDocument
 from wellcast.sources.published import publish
 from wellcast.sources.tables import read_filings, read_table
-from wellcast.workspace import output_folder
+from wellcast.workspace import output_folder, store_columns
 
 _TRIAL_COLUMNS = """
     trees int, max_depth int, fold int, validation_from date, train_rows bigint, registros bigint,
@@ -93,7 +93,9 @@ def retrain_and_promote_model(
     filings = read_filings(spark, data_dir)
     updated = updated_filings(filings, read_table(spark, feed_dir or data_dir, "monthly_updates"))
     (old, old_data), (new, new_data) = concurrently(
-        spark, partial(_trainable_history, filings), partial(_trainable_history, updated)
+        spark,
+        partial(_trainable_history, filings),
+        lambda: _trainable_history(store_columns(updated, "updated")),
     )
 
     def stored_model(history: History, fingerprint: str) -> tuple[Forecaster, bool]:
