@@ -148,3 +148,13 @@ def test_large_forests_are_compared_and_one_is_served(spark, sample_dir, output_
     served = Bundle.load(spark, f"{output_dir}/bundle")
     assert isinstance(served.forecaster.parts[0], large_forest.LargeForest)
     assert served.can_predict(spark)
+
+
+def test_forests_of_several_sizes_are_grown_once(history, forest, monkeypatch):
+    fits, fit = [], large_forest.LargeForest.fit
+    monkeypatch.setattr(large_forest.LargeForest, "fit", lambda *args: fits.append(1) or fit(*args))
+    shallow, rows = Forest(trees=25, depth=4, min_leaf=2), history.rows("test")
+    together = list(Forecaster.fit_each(history.development(), [shallow, FOREST]))
+    assert len(fits) == 1
+    for model, alone in zip(together, [Forecaster.fit(history.development(), shallow), forest]):
+        assert_same_rows(forecasts(model, rows), forecasts(alone, rows))
