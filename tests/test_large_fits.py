@@ -158,3 +158,15 @@ def test_forests_of_several_sizes_are_grown_once(history, forest, monkeypatch):
     assert len(fits) == 1
     for model, alone in zip(together, [Forecaster.fit(history.development(), shallow), forest]):
         assert_same_rows(forecasts(model, rows), forecasts(alone, rows))
+
+
+def test_the_bundle_of_a_large_run_repeats_its_holdout(
+    spark, sample_dir, output_dir, history, monkeypatch
+):
+    candidates = {"stumps": Boosting(trees=20, depth=1, rate=0.01), "forest": FOREST}
+    monkeypatch.setitem(CANDIDATE_SETS, "large", candidates)
+    holdout = training.train_forecast_model(spark, sample_dir, output_dir, candidates="large")
+    saved = Bundle.load(spark, f"{output_dir}/bundle").forecaster
+    assert isinstance(saved.parts[0], large_forest.LargeForest)
+    columns = ["idpozo", "fecha", "predicha"]
+    assert tuples(saved.predict(history.rows("test")), *columns) == tuples(holdout, *columns)
