@@ -15,7 +15,7 @@ from wellcast.models.learners import CANDIDATE_SETS, Boosting, Forest
 from wellcast.models.training import History
 from wellcast.models.tree_arrays import Growth
 from wellcast.operators.encoding import declare_categories
-from wellcast.plans import lifecycle, training
+from wellcast.plans import experiments, lifecycle, training
 from wellcast.sources.tables import read_filings
 
 FOREST = Forest(trees=20, depth=15, min_leaf=2)
@@ -170,3 +170,12 @@ def test_the_bundle_of_a_large_run_repeats_its_holdout(
     assert isinstance(saved.parts[0], large_forest.LargeForest)
     columns = ["idpozo", "fecha", "predicha"]
     assert tuples(saved.predict(history.rows("test")), *columns) == tuples(holdout, *columns)
+
+
+def test_large_forests_with_different_inputs_score_the_same_rows(spark, sample_dir):
+    rows = experiments.benchmark_history_feature(spark, sample_dir, learner=FOREST).toPandas()
+    assert rows.with_lag1.isna().equals(rows.prod_pet_lag1.isna())
+    assert rows.without_history.min() > 0 and rows.with_lag1.min() > 0
+    both = rows.dropna()
+    errors = both[["with_lag1", "without_history"]].sub(both.real, axis=0).abs().mean()
+    assert errors.with_lag1 < errors.without_history

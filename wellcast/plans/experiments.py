@@ -61,7 +61,7 @@ def benchmark_history_feature(
     Scoring refuses that bundle, since it takes the same month's injections and operating days.
     """
     output_dir = output_folder(spark, output_dir, "history-benchmark")
-    rows = materialize(producing(_with_previous_filing(read_filings(spark, data_dir))))
+    rows = store_columns(producing(_with_previous_filing(read_filings(spark, data_dir))), "lagged")
     train, test = (rows.where(last_quarter_split() == split) for split in ("train", "test"))
     has_lag = F.col("prod_pet_lag1").isNotNull()
     with_lag = [*SAME_MONTH_NUMBERS, "prod_pet_lag1"]
