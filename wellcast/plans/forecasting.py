@@ -16,8 +16,8 @@ from wellcast.operators.panel import (
     build_panel,
     is_prepared,
     next_month_features,
-    prepare,
     prepared_rows,
+    store_prepared,
     usable_filings,
     with_lags,
 )
@@ -120,7 +120,7 @@ def rolling_retrain_backtest(
     Stores the ``forecasts``, and as ``metrics_by_month`` their MAE beside that of persistence.
     """
     output_dir = output_folder(spark, output_dir, "rolling")
-    prepared = materialize(prepare(read_filings(spark, data_dir)))
+    prepared = store_prepared(read_filings(spark, data_dir))
 
     def retrain_for(month: date) -> DataFrame:
         past = prepared.where(F.col("fecha") < month)
