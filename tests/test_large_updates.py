@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import tuples
+from tests.support import assert_matches_sql, tuples
 from wellcast.operators import skew
+from wellcast.operators.revisions import current_filings
+from wellcast.plans import updates, updates_sql
 from wellcast.schema import FILING_KEY
 from wellcast.sources.published import PublishedTable
 
@@ -47,3 +49,17 @@ def test_reading_joins_only_rows_that_may_have_changed(
     table.upsert(filings(spark, 5000, 200).coalesce(1), FILING_KEY)
     assert tuples(table.read(), "registro_id") == [(number,) for number in range(200, 5200)]
     assert joined_counts == [joined]
+
+
+def test_only_revised_filings_are_joined(spark, joined_counts):
+    current = current_filings(filings(spark, 0, 5000).union(filings(spark, 5000, 200)))
+    expected = [(number, 1 + number // 5000) for number in range(200, 5200)]
+    assert tuples(current, "registro_id", "versions") == expected
+    assert joined_counts == [400]
+
+
+@pytest.mark.parametrize("words", [skew.FILTER_WORDS, 3])
+def test_revisions_are_exact_however_full_the_filter_is(spark, awkward_dir, monkeypatch, words):
+    monkeypatch.setattr(skew, "FILTER_WORDS", words)
+    current = updates.resolve_revisions(spark, awkward_dir)
+    assert_matches_sql(current, updates_sql.CURRENT_FILINGS, awkward_dir)
