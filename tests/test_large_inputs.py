@@ -4,8 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import tuples
 from wellcast.models.encoder import GRID_STEPS, FeatureEncoder
-from wellcast.operators import quantiles
+from wellcast.models.training import History
+from wellcast.operators import panel, quantiles
+from wellcast.sources.tables import read_filings
 
 
 def test_medians_and_cuts_take_one_pass_over_the_numbers(spark, monkeypatch):
@@ -25,3 +28,12 @@ def test_medians_and_cuts_take_one_pass_over_the_numbers(spark, monkeypatch):
     grid = np.unique(values[999 - (999 * steps**2).astype(int)])
     assert encoder.preprocessing.medians == {"tef": np.median(values)}
     assert encoder.cuts["tef"] == pytest.approx((grid[1:] + grid[:-1]) / 2)
+
+
+def test_a_task_prepares_a_bounded_number_of_rows(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(panel, "TASK_ROWS", 1_000)
+    filings = read_filings(spark, sample_dir)
+    prepared = History.of(filings).prepared
+    by_task = prepared.groupBy("_metadata.file_name").count()
+    assert by_task.agg(F.max("count")).first()[0] < 2_000
+    assert tuples(prepared) == tuples(panel.prepare(filings))
