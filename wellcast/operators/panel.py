impute_features: shuffle the filings once, by well

Symptom: impute_features wrote and read 184 MB of shuffle for 0.04 GB of filings.
Evidence: Choosing each month's filing shuffled 129 MB, as every column carried its own copy of the load number, and the lags shuffled the same rows again by well, 49 MB.
Fix: Deal the filings by well first, so that both steps share one shuffle and one sort. Hot wells are found by a probe and combined beforehand. The three encoding jobs learn their fill values the same way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 450 -> 426 s, shuffle 2.02 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.26 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 1685 -> 1487 s, shuffle 13.19 -> 5.14 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 2.67 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 772 -> 268 MB; with hot keys, at 1 GB of input CPU 462 -> 449 s, shuffle 2.02 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.26 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 369 -> 302 MB.

@@ -17,7 +17,7 @@ from wellcast.errors import DataError
 from wellcast.functions.dates import month_start
 from wellcast.operators.quality import fail_if_any
 from wellcast.operators.revisions import latest_rows
-from wellcast.operators.skew import lookup
+from wellcast.operators.skew import hot_key_pieces, lookup
 from wellcast.schema import (
     FEED_ORDER,
     FILING_KEY,
@@ -49,6 +49,30 @@ def usable_filings(filings: DataFrame) -> DataFrame:
     )
 
 
+def deal_by_well(usable: DataFrame, order: list[str]) -> DataFrame:
+    """Shuffle usable filings by well, which serves both choosing a month's filing and its lags.
+
+    A hot well first keeps only the last filing by ``order`` of each month, so that its revisions
+    don't all meet in one task.
+    """
+    pieces = hot_key_pieces(usable, ["idpozo"])
+    if pieces is not None:
+        is_hot = pieces > 1
+        combined = latest_rows(usable.where(is_hot), PANEL_KEY, order)
+        usable = usable.where(~is_hot).unionByName(combined)
+    return usable.repartition("idpozo")
+
+
+def filings_by_well(filings: DataFrame) -> DataFrame:
+    """What the panel needs of the filings, dealt so that neither it nor its lags shuffle again.
+
+    That is worth the probe for hot wells when the rows are wide, as they are with their labels.
+    """
+    require_training_columns(filings)
+    usable = usable_filings(filings).select("registro_id", "fecha", *TRAINING_COLUMNS)
+    return deal_by_well(usable, ["registro_id"])
+
+
 def build_panel(filings: DataFrame, values: list[str] = PANEL_VALUES) -> DataFrame:
     """One row per well and month, with ``registro_id`` and the given columns.
 

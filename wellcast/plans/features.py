@@ -13,6 +13,7 @@ from wellcast.operators import encoding, splits
 from wellcast.operators.panel import (
     build_panel,
     fail_on_repeats,
+    filings_by_well,
     funnel,
     is_prepared,
     prepare,
@@ -181,15 +182,18 @@ def apply_stored_preprocessing(
     return publish(_encode(sent, stored).select(columns), f"{output_dir}/encoded").drop("features")
 
 
-def _prepared(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
-    return materialize(prepare(read_filings(spark, data_dir)).select(columns))
+def _prepared(
+    spark: SparkSession, data_dir: str, columns: list[str], by_well: bool = False
+) -> DataFrame:
+    filings = read_filings(spark, data_dir)
+    return materialize(prepare(filings_by_well(filings) if by_well else filings).select(columns))
 
 
 def _learn_preprocessing(
     spark: SparkSession, data_dir: str, output_dir: str
 ) -> tuple[DataFrame, Preprocessing]:
     """Learn from the training period and store the outcome; return all prepared rows with it."""
-    prepared = _prepared(spark, data_dir, [*PANEL_KEY, *FEATURES])
+    prepared = _prepared(spark, data_dir, [*PANEL_KEY, *FEATURES], by_well=True)
     train = prepared.where(find_cutoffs(prepared, allow_empty=True).during("train"))
     learned = Preprocessing.fit(train, NUMBERS, LABELS)
     learned.save(spark, f"{output_dir}/preprocessing")
