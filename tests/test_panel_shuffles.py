@@ -1,14 +1,14 @@
 """Wide filings are shuffled once for panel and lags, and a hot well doesn't fill a task."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import filing, frame, loaded, physical_plan, tuples
+from tests.support import filing, frame, loaded, physical_plan, stored, tuples, write_table
 from wellcast.operators import skew
 from wellcast.operators.panel import deal_by_well, filings_by_well, prepare
-from wellcast.plans import features
+from wellcast.plans import features, updates
 from wellcast.schema import PANEL_KEY
 
 
@@ -80,3 +80,50 @@ def test_a_hot_well_reaches_its_task_with_one_filing_per_month(spark):
     assert dealt.count() == 160_000 + 12
     last_filed = [(kept,) for kept in range(199_940, 200_000, 5)]
     assert tuples(dealt.where("idpozo = 'hot'"), "id") == last_filed
+
+
+def test_building_the_training_table_deals_filings_and_feed_once_each(
+    spark, sample_dir, materialized_plans
+):
+    updates.refresh_training_panel(spark, sample_dir)
+    assert [plan.count(") Exchange") for plan in materialized_plans] == [1, 1, 0]
+    assert not any("Broadcast" in plan for plan in materialized_plans)
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+    assert spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == "true"
+
+
+def test_an_odd_feed_changes_a_new_table_as_it_does_a_stored_one(
+    spark, data_dir, output_dir, hot_wells
+):
+    def update(number, day, *source):
+        return {**filing(*source), "update_id": number, "sent_at": day and datetime(2026, 1, day)}
+
+    feed = [
+        update(1, 9, "a", 2024, 2, -2.0),
+        update(2, 8, "a", 2024, 2, 99.0),
+        update(3, None, "a", 2024, 2, 98.0),
+        update(4, None, "", 2024, 3, 6.0),
+        update(5, 9, None, 2024, 3, 1.0),
+        update(6, 9, "a", 2024, 3, None),
+    ]
+    write_table(data_dir, "produccion", odd_filings())
+    write_table(data_dir, "monthly_updates", feed * 2)
+    for _ in range(2):
+        changes = updates.refresh_training_panel(spark, data_dir, output_dir)
+        assert tuples(changes, *PANEL_KEY, "outcome", "prod_pet", "prod_pet_lag1") == [
+            ("", date(2024, 3, 1), "inserted", 6.0, 5.0),
+            ("a", date(2024, 2, 1), "deleted", 2.0, -1.0),
+            ("a", date(2024, 3, 1), "updated", 3.0, -2.0),
+        ]
+        rows = tuples(stored(spark, output_dir, "training_rows"), "prod_pet", "prod_pet_lag1")
+        assert rows == [(3, -2), (5, 5), (6, 5)]
+
+
+@pytest.mark.parametrize("empty", ["produccion", "monthly_updates"])
+def test_the_training_table_is_built_from_either_input_alone(spark, data_dir, output_dir, empty):
+    rows = loaded([filing("a", 2024, month, 1.0, update_id=month) for month in (1, 2)])
+    for name in ("produccion", "monthly_updates"):
+        write_table(data_dir, name, [] if name == empty else rows)
+    changes = updates.refresh_training_panel(spark, data_dir, output_dir)
+    assert tuples(changes, "outcome") == ([("inserted",)] if empty == "produccion" else [])
+    assert tuples(stored(spark, output_dir, "training_rows"), "fecha") == [(date(2024, 2, 1),)]

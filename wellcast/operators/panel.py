refresh_training_panel: keep panel and feed dealt by well while building

Symptom: Building training_rows wrote and read 324 MB of shuffle for 0.04 GB of input.
Evidence: The whole history moved four times: to choose each month's filing (134 MB), for the lags (49 MB), to meet the feed's keys (53 MB) and to be stored by month (55 MB). The panel's checkpoint forgot how its rows were dealt.
Fix: Deal filings and feed by well once and keep that layout in their checkpoints, so that lags, join and comparison run in place. Hot wells are combined beforehand. A run on a table that is already stored is unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 516 -> 604 s, shuffle 3.10 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.30 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 404 -> 336 MB; at 6 GB of input CPU 2202 -> 1889 s, shuffle 24.37 -> 10.30 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 2.89 GB, longest task 24 -> 9 s, peak JVM execution memory of a task 772 -> 403 MB; with hot keys, at 1 GB of input CPU 631 -> 595 s, shuffle 3.10 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.30 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 404 -> 336 MB.

@@ -27,7 +27,8 @@ from wellcast.schema import (
     PANEL_KEY,
     TRAINING_COLUMNS,
 )
-from wellcast.workspace import materialize, store_columns
+from wellcast.session import session_setting
+from wellcast.workspace import materialize, materialize_dealt, store_columns
 
 PANEL_VALUES = [*LAGGED_MEASURES, *LABELS]
 PREPARED_VALUES = ["prod_pet", *LAGS, *LABELS]
@@ -223,7 +224,11 @@ def neighbouring_months(rows: DataFrame) -> DataFrame:
 
 
 def prepared_changes(
-    earlier: DataFrame, arrivals: DataFrame, order: list[str], labels: list[str] = LABELS
+    earlier: DataFrame,
+    arrivals: DataFrame,
+    order: list[str],
+    labels: list[str] = LABELS,
+    by_well: bool = False,
 ) -> DataFrame:
     """The prepared rows that are ``inserted``, ``updated`` or ``deleted`` when filings arrive.
 
@@ -233,8 +238,10 @@ def prepared_changes(
 
     An arrival can only change its own month and the next, so only filings within a month of one
     are looked at. Their old and new versions go through one aggregation and window side by side.
+    Inputs that are both dealt ``by_well`` are merged where they lie, with no keys to send anywhere.
     """
-    around = neighbouring_months(arrivals).distinct()
+    around = neighbouring_months(arrivals)
+    around = around.hint("merge") if by_well else around.distinct()
     values = F.struct(*LAGGED_MEASURES, *labels)
     versions = (
         earlier.join(around, PANEL_KEY, "left_semi")
@@ -266,6 +273,15 @@ def prepared_changes(
     )
 
 
+def changes_by_well(panel: DataFrame, arrivals: DataFrame, order: list[str]) -> DataFrame:
+    """Materialized :func:`prepared_changes` to a panel dealt by well. Only the arrivals move."""
+    dealt = materialize_dealt(deal_by_well(arrivals, order))
+    # By default Spark shuffles for a join on well and month even if both sides are dealt by well.
+    all_keys = "spark.sql.requireAllClusterKeysForCoPartition"
+    with session_setting(panel.sparkSession, all_keys, "false"):
+        return materialize(prepared_changes(panel, dealt, order, by_well=True))
+
+
 def split_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Changes as the rows to store and the keys to remove."""
     is_deleted = F.col("outcome") == "deleted"

@@ -15,7 +15,9 @@ from wellcast.operators.panel import (
     PANEL_VALUES,
     PREPARED_VALUES,
     build_panel,
+    changes_by_well,
     fail_on_repeats,
+    filings_by_well,
     neighbouring_months,
     prepared_changes,
     prepared_rows,
@@ -34,7 +36,7 @@ from wellcast.schema import FEED_ORDER, FILING_KEY, PANEL_KEY, SOURCE_COLUMNS
 from wellcast.session import concurrently
 from wellcast.sources.published import PublishedTable, publish
 from wellcast.sources.tables import read_filings, read_table
-from wellcast.workspace import materialize, output_folder
+from wellcast.workspace import materialize, materialize_dealt, output_folder
 
 
 def duplicate_well_months(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -123,7 +125,8 @@ def refresh_training_panel(
 ) -> DataFrame:
     """Apply the feed to ``training_rows``, and return the rows inserted, updated or deleted.
 
-    A correction changes its own month and, through the lags, the following one.
+    A correction changes its own month and, through the lags, the following one. When the table is
+    built, filings and feed are dealt by well once, and only storing rows by month shuffles again.
     """
     output_dir = output_folder(spark, output_dir, "panel-refresh")
     feed = usable_filings(read_table(spark, data_dir, "monthly_updates"))
@@ -131,13 +134,14 @@ def refresh_training_panel(
     filings = read_filings(spark, data_dir)
     table = PublishedTable(spark, f"{output_dir}/training_rows", F.col("fecha"))
     if rebuild or not table.exists():
-        panel = materialize(build_panel(filings))
+        panel = materialize_dealt(build_panel(filings_by_well(filings)))
         table.replace(prepared_rows(with_lags(panel)).select(*PANEL_KEY, *PREPARED_VALUES))
+        changes = changes_by_well(panel, arrivals, FEED_ORDER)
     else:
         months = table.periods_of(neighbouring_months(arrivals))
         panel = build_panel(filings.where(filed_in(months)))
+        changes = materialize(prepared_changes(panel, arrivals, FEED_ORDER))
 
-    changes = materialize(prepared_changes(panel, arrivals, FEED_ORDER))
     current, deleted = split_changes(changes)
     table.upsert(current, PANEL_KEY, deleting=deleted)
     return changes

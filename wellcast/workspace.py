@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellcast.session import compilable_code
+from wellcast.session import compilable_code, session_setting
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,6 +38,15 @@ def materialize(rows: DataFrame) -> DataFrame:
         return rows.checkpoint()
 
 
+def materialize_dealt(rows: DataFrame) -> DataFrame:
+    """Materialize shuffled rows so that readers can rely on how they are dealt and sorted.
+
+    A checkpoint that is made under adaptive execution forgets both, and is shuffled again.
+    """
+    with session_setting(rows.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        return materialize(rows)
+
+
 def store_columns(rows: DataFrame, job: str) -> DataFrame:
     """Compute rows once, into Parquet files of which each reader takes only what it needs."""
     folder = output_folder(rows.sparkSession, None, job)
