stream_forecast_errors: work out a batch's reals and months once

Symptom: stream_forecast_errors scanned its cached batch 7 times and ran 18 stages for one batch of 0.05 GB.
Evidence: The filings were resolved once for the pairs and again for storing, and separate passes looked for the batch's months and the forecasts' years. The input files themselves were read only once.
Fix: Resolve the filings once and use the result for both. Find once the months in which errors can change and hand them to pairing and lookups, so that later batches also skip stored months without forecasts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 428 -> 430 s, shuffle 1.11 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 3.16 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 353 -> 201 MB; at 6 GB of input CPU 1258 -> 1333 s, shuffle 6.75 -> 6.00 GB, spill 0.34 -> 0.06 GB, read 32.87 -> 19.38 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 873 -> 436 MB; with hot keys, at 1 GB of input CPU 391 -> 438 s, shuffle 1.11 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 3.16 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 353 -> 201 MB.

@@ -3,12 +3,12 @@
 A *pair* is a row with a model's name ``modelo``, its forecast ``predicha`` and the ``real`` oil.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellcast.functions.dates import month_start
+from wellcast.functions.dates import filed_in, month_start
 from wellcast.functions.metrics import absolute_error, accuracy, high_producer_range
 from wellcast.functions.numbers import SEED, is_finite, random_draw
 from wellcast.functions.rules import has_full_key
@@ -36,14 +36,23 @@ def filed_oil(filings: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def forecast_pairs(log: DataFrame, filings: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
+def forecast_pairs(
+    log: DataFrame,
+    filings: DataFrame,
+    labels: Sequence[str] = (),
+    months: Collection[str] | None = None,
+) -> DataFrame:
     """Every finite logged forecast whose month has since been filed with non-negative oil.
 
     Forecasts cover few of the years on file, so those years are pushed down to the filings' scan.
+    A caller that knows the ``months`` in which all forecasts lie saves the pass that finds them.
     """
-    years = [row.anio for row in log.select("anio").distinct().take(MAX_PUSHED_YEARS + 1)]
-    if len(years) <= MAX_PUSHED_YEARS:
-        filings = filings.where(F.col("anio").isin(years))
+    if months is not None:
+        filings = filings.where(filed_in(months))
+    else:
+        years = [row.anio for row in log.select("anio").distinct().take(MAX_PUSHED_YEARS + 1)]
+        if len(years) <= MAX_PUSHED_YEARS:
+            filings = filings.where(F.col("anio").isin(years))
     forecasts = log.where(is_finite("predicha") & F.col("idpozo").isNotNull())
     reals = filed_oil(filings, labels).withColumnRenamed("prod_pet", "real")
     return salted_join(forecasts, reals.where(F.col("real") >= 0), FILING_KEY, "forecast_id")

@@ -90,6 +90,10 @@ class PublishedTable:
         written = (name for name in list_names(self.spark, self.path) if name.startswith("write-"))
         return [f"{self.path}/{name}" for name in written if name not in in_use]
 
+    def periods(self) -> list[str]:
+        """The periods for which rows have been stored."""
+        return list(self._manifest.folders)
+
     def periods_of(self, rows: DataFrame) -> list[str]:
         """The periods in which rows belong. The calendar bounds their number."""
         if self._period is None:
@@ -112,9 +116,14 @@ class PublishedTable:
             changes = latest_rows(changes, keys, ["_version"])
         return changes.where(~F.col("_is_deleted")).select(schema.names).unionByName(untouched)
 
-    def read_keys(self, wanted: DataFrame, keys: list[str]) -> DataFrame:
-        """The stored rows that have the keys of some materialized rows."""
-        stored = self.read(self.periods_of(wanted))
+    def read_keys(
+        self, wanted: DataFrame, keys: list[str], periods: Collection[str] | None = None
+    ) -> DataFrame:
+        """The stored rows that have the keys of some materialized rows.
+
+        A caller that knows the ``periods`` of those rows saves a pass over them.
+        """
+        stored = self.read(self.periods_of(wanted) if periods is None else periods)
         return stored.join(broadcast_if_small(wanted.select(keys)), keys, "left_semi")
 
     def arrivals(self, versions: Collection[int]) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellcast.functions.dates import month_start, week_start
+from wellcast.functions.dates import filed_in, month_start, week_start
 from wellcast.functions.numbers import is_finite
 from wellcast.models.bundle import Bundle
 from wellcast.operators.drift import count_labels, label_shares, total_variation
@@ -21,7 +21,7 @@ from wellcast.streaming.runner import (
     run_stream,
     stream_table,
 )
-from wellcast.workspace import materialize, output_folder
+from wellcast.workspace import materialize, materialize_dealt, output_folder
 
 # A sum that is this much smaller than what passed through it has lost digits, and is made anew.
 MAX_TURNOVER = 10_000
@@ -71,7 +71,8 @@ def stream_forecast_errors(
 
     Either may come first, and a revision takes back an earlier real, which a join of two streams
     cannot do. Both are kept by month instead. A batch pairs only its own well-months, as they were
-    and as they are now, and adds the difference to the stored sums of errors.
+    and as they are now, and adds the difference to the stored sums of errors. Filings for months
+    without any forecast are only stored.
     """
     output_dir = output_folder(spark, output_dir, "error-stream")
     forecasts = PublishedTable(spark, f"{output_dir}/forecasts", month_start())
@@ -83,18 +84,26 @@ def stream_forecast_errors(
 
     def update_errors(batch: DataFrame, batch_id: int) -> None:
         issued = batch.where(F.col("forecast_id").isNotNull()).select(forecast_columns)
-        filed = filed_oil(batch)
+        # The first batch's reals are joined as they are dealt; later ones mix with stored reals.
+        keep = materialize if errors.exists() else materialize_dealt
+        filed = keep(filed_oil(batch))
+        may_pair = F.col("forecast_id").isNotNull() | filed_in(forecasts.periods())
+        months = errors.periods_of(batch.where(may_pair))
 
         def terms_with_batch(earlier_forecasts: DataFrame, earlier_reals: DataFrame) -> DataFrame:
             both = earlier_forecasts.unionByName(issued), earlier_reals.unionByName(filed)
-            return error_terms(forecast_pairs(*both))
+            return error_terms(forecast_pairs(*both, months=months))
 
-        def sums_with_batch(months: list[str]) -> DataFrame:
+        def sums_with_batch() -> DataFrame:
             if not errors.exists():
-                return error_sums(error_terms(forecast_pairs(issued, filed)))
-            touched = materialize(batch.select(FILING_KEY).distinct())
-            before = [materialize(one.read_keys(touched, FILING_KEY)) for one in (forecasts, reals)]
-            difference = terms_with_batch(*before).union(error_terms(forecast_pairs(*before), -1))
+                return error_sums(error_terms(forecast_pairs(issued, filed, months=months)))
+            touched = materialize(batch.where(filed_in(months)).select(FILING_KEY).distinct())
+            before = [
+                materialize(one.read_keys(touched, FILING_KEY, months))
+                for one in (forecasts, reals)
+            ]
+            taken_back = error_terms(forecast_pairs(*before, months=months), -1)
+            difference = terms_with_batch(*before).union(taken_back)
             stored = errors.read(months).select(difference.columns)
             sums = materialize(error_sums(stored.union(difference)))
             turnover = F.col("turnover")
@@ -104,8 +113,7 @@ def stream_forecast_errors(
             return error_sums(terms_with_batch(forecasts.read(months), reals.read(months)))
 
         if not errors.holds_batch(batch_id):
-            months = errors.periods_of(batch)
-            errors.replace_periods(sums_with_batch(months).withColumns(metrics), months, batch_id)
+            errors.replace_periods(sums_with_batch().withColumns(metrics), months, batch_id)
         forecasts.append(issued, batch_id)
         reals.append(filed, batch_id)
 
